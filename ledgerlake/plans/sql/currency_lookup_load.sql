@@ -1,0 +1,2 @@
+-- The currency list, unchanged.
+SELECT currency, customer_location, market FROM currency_lookup
