@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 from typing import Protocol
 
@@ -102,3 +103,12 @@ class StoredBook(Book):
     def store_rates(self) -> None:
         """Rebuild the stored rate calendar from the stored quotes."""
         self.lake.store(tables.FX_RATE_CALENDAR, rate_calendar(self.quotes))
+
+
+# A job that needs only the clean tables takes a source folder or a book.
+BookSource = str | Book
+
+
+def open_book(spark: SparkSession, source: BookSource) -> Book:
+    """The book of a source folder, or the book that was given."""
+    return SourceBook(spark, os.fspath(source)) if isinstance(source, str | os.PathLike) else source

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_ends_between
+from ledgerlake.functions.money import money_sum
 from ledgerlake.marts.portfolio import (
     DEFAULT_BUCKET,
     OPEN_BUCKETS,
@@ -16,9 +17,17 @@ from ledgerlake.marts.portfolio import (
     past_due_bucket,
 )
 from ledgerlake.servicing.ledger import ACCOUNT
-from ledgerlake.servicing.state import DEFAULT, PAID_OFF, loans_at_month_ends, turning_points
+from ledgerlake.servicing.state import (
+    DEFAULT,
+    PAID_OFF,
+    loans_at_month_ends,
+    loans_on,
+    turning_points,
+)
 
 UNKNOWN_TIER = "UNKNOWN"
+# An assumption for unsecured loans: the feeds hold no write-offs to estimate it from.
+LOSS_GIVEN_DEFAULT = 0.75
 
 _BUCKETS = (*OPEN_BUCKETS, DEFAULT_BUCKET, PAID_OFF_BUCKET)
 
@@ -84,6 +93,30 @@ def lifetime_default_probability(loans: DataFrame, payments: DataFrame, as_of: d
     return default_chances(monthly_moves(tiered, payments, as_of, ["risk_tier"]), "risk_tier")
 
 
+def expected_loss(
+    loans: DataFrame, payments: DataFrame, as_of: date, loss_share: float = LOSS_GIVEN_DEFAULT
+) -> DataFrame:
+    """Open balances times their lifetime chance of default times the share lost in a default.
+
+    A loan in default has the chance 1. Where a tier's bucket has no history, the loss is null.
+    """
+    groups = ["currency", "risk_tier", "bucket"]
+    exposure = (
+        loans_on(loans.fillna({"risk_tier": UNKNOWN_TIER}), payments, as_of)
+        .where(F.col("loan_status") != PAID_OFF)
+        .withColumn("bucket", past_due_bucket())
+        .groupBy(*groups)
+        .agg(F.count("*").alias("loans"), money_sum("outstanding").alias("outstanding"))
+    )
+    chances = lifetime_default_probability(loans, payments, as_of)
+    chance = F.when(F.col("bucket") == DEFAULT_BUCKET, 1.0).otherwise(F.col("default_probability"))
+    return exposure.join(chances, ["risk_tier", "bucket"], "left").select(
+        *exposure.columns,
+        chance.alias("default_probability"),
+        (F.col("outstanding") * chance * loss_share).alias("expected_loss"),
+    )
+
+
 def default_chances(moves: DataFrame, group: str) -> DataFrame:
     """Solve each group's chain of :func:`monthly_moves` for the chance of ever reaching default.
 

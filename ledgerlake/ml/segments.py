@@ -45,13 +45,14 @@ def segment(borrowers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame
     for any number of borrowers. Every borrower then goes to the nearest centre.
     """
     borrowers = materialize(borrowers)
-    moments = borrowers.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in MEASURES)).first()
-    if moments[0][0] is None:
-        return borrowers.withColumn("segment", F.lit(0))
+    moments = borrowers.agg(*(F.array(F.avg(m), F.stddev_pop(m)) for m in MEASURES)).first()
     standardised = [
-        (F.col(name) - mean) * (1 / spread if spread > _NO_SPREAD else 0.0)
+        (F.col(name) - mean) / spread
         for name, (mean, spread) in zip(MEASURES, moments)
+        if spread and spread > _NO_SPREAD
     ]
+    if not standardised:
+        return borrowers.withColumn("segment", F.lit(0))
     cell = F.array(*(F.floor(value / _CELL) for value in standardised)).alias("cell")
     grid = borrowers.groupBy(cell).agg(
         array_to_vector(F.array(*map(F.avg, standardised))).alias("features"),

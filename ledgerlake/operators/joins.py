@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 HOT_KEYS = 100
 
 _SAMPLE_SHARE = 0.01
+# A key drawn no more often than this may just have been lucky.
+_CHANCE_COUNT = 5
+_PIECES_PER_PARTITION = 16
 _SALT = "_salt"
 
 
@@ -26,24 +30,32 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup with one row per key; the key columns have the same types on both.
 
-    A small lookup is left to Spark, which broadcasts it. Otherwise the most frequent keys are
-    salted: their rows are spread over all shuffle partitions and their lookup rows are copied to
-    each. The salt is a hash of the row, so a retried task places every row as before. A sample
-    picks the keys, which decides only where rows are joined and never which.
+    A small lookup is left to Spark, which broadcasts it. Otherwise frequent keys are salted: their
+    rows are cut into pieces well below the size of a shuffle partition, and their lookup rows are
+    copied for each piece. The salt is a hash of the row, so a retried task places every row as
+    before. A sample sizes the pieces, which decides only where rows are joined and never which.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps no unmatched lookup rows, so it cannot be {how!r}")
     if fits_broadcast(lookup):
         return rows.join(lookup, list(on), how)
-    key = F.xxhash64(*on)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(key.isin(_most_frequent(rows, key)), partitions).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), copies))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+    pieces = _pieces(rows, F.xxhash64(*on))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), pieces))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
-def _most_frequent(rows: DataFrame, key: Column) -> list[int]:
-    counts = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0).groupBy("key").count()
-    repeated = counts.where(F.col("count") > 1)
-    return [row.key for row in repeated.orderBy(F.desc("count")).limit(HOT_KEYS).collect()]
+def _pieces(rows: DataFrame, key: Column) -> Column:
+    """How many pieces a key's rows are cut into: in proportion to their share, and mostly one."""
+    sample = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0)
+    largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(HOT_KEYS + 1)
+    counts = dict(largest.collect())
+    total = counts.pop(None, 0)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_size = max(total / (partitions * _PIECES_PER_PARTITION), 1)
+    hot = [
+        F.when(key == value, ceil(count / piece_size))
+        for value, count in counts.items()
+        if count > max(piece_size, _CHANCE_COUNT)
+    ]
+    return F.coalesce(*hot, F.lit(1))

@@ -1,5 +1,8 @@
 """Ready-made jobs. Each takes a session and a source folder of raw feeds and returns its result.
 
+A job that needs only the clean tables also takes a :class:`~ledgerlake.book.StoredBook` instead
+of the folder, and then cleans nothing again.
+
 A job that stores tables does so in a trial lakehouse of its own, in shared scratch space. To keep
 an environment up to date, use :mod:`ledgerlake.daily_run` or the stages that these jobs call.
 """

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.book import SourceBook
+from ledgerlake.book import BookSource, open_book
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.loans import borrowers, cleaning, documents, inspection, pipeline, pricing
 from ledgerlake.operators.conform import flatten_structs
@@ -81,9 +81,9 @@ def read_loan_files(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def export_loans_ndjson(spark: SparkSession, source: str) -> DataFrame:
+def export_loans_ndjson(spark: SparkSession, source: BookSource) -> DataFrame:
     """Export clean loans as nested JSON lines with explicit nulls, and read the lines back."""
-    folder = pipeline.export(Lakehouse(spark), SourceBook(spark, source).loans)
+    folder = pipeline.export(Lakehouse(spark), open_book(spark, source).loans)
     return documents.describe_lines(spark.read.text(folder))
 
 
@@ -111,25 +111,25 @@ def loan_quality_flags(spark: SparkSession, source: str) -> DataFrame:
     return inspection.quality_flags(_records(spark, source))
 
 
-def emi_check(spark: SparkSession, source: str) -> DataFrame:
+def emi_check(spark: SparkSession, source: BookSource) -> DataFrame:
     """Recompute each loan's instalment from its terms and flag supplied values that disagree."""
-    return pricing.check_instalments(SourceBook(spark, source).loans)
+    return pricing.check_instalments(open_book(spark, source).loans)
 
 
-def effective_interest_rate(spark: SparkSession, source: str) -> DataFrame:
+def effective_interest_rate(spark: SparkSession, source: BookSource) -> DataFrame:
     """The true monthly and yearly cost of each loan, whose stated rate is charged only once."""
-    return pricing.effective_rates(SourceBook(spark, source).loans)
+    return pricing.effective_rates(open_book(spark, source).loans)
 
 
-def borrower_fuzzy_match(spark: SparkSession, source: str) -> DataFrame:
+def borrower_fuzzy_match(spark: SparkSession, source: BookSource) -> DataFrame:
     """Match borrowers without a national id to identified ones, despite typos in their names."""
-    dimension = borrowers.borrower_dimension(SourceBook(spark, source).loans)
+    dimension = borrowers.borrower_dimension(open_book(spark, source).loans)
     return borrowers.match_unidentified(materialize(dimension))
 
 
-def borrower_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
+def borrower_identity_clusters(spark: SparkSession, source: BookSource) -> DataFrame:
     """Cluster loans that share a national id, email or phone: a person, household or ring."""
-    identities = SourceBook(spark, source).loans.select("loan_id", "psn", "email", "phone")
+    identities = open_book(spark, source).loans.select("loan_id", "psn", "email", "phone")
     return borrowers.identity_clusters(materialize(identities))
 
 

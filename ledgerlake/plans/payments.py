@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.book import SourceBook
+from ledgerlake.book import BookSource, open_book
 from ledgerlake.lakehouse import Lakehouse
 from ledgerlake.operators.history import label_changes
 from ledgerlake.operators.timeseries import split_at
@@ -86,27 +86,27 @@ def snake_case_headers(spark: SparkSession, source: str) -> DataFrame:
     return uploads.header_names(_uploads(spark, source))
 
 
-def export_payments_csv(spark: SparkSession, source: str) -> DataFrame:
+def export_payments_csv(spark: SparkSession, source: BookSource) -> DataFrame:
     """Export clean payments as CSV in the gateway's column order, and read the records back."""
-    folder = pipeline.export(Lakehouse(spark), SourceBook(spark, source).payments)
+    folder = pipeline.export(Lakehouse(spark), open_book(spark, source).payments)
     return read_csv(spark, folder, PAYMENT)
 
 
-def enrich_payments(spark: SparkSession, source: str) -> DataFrame:
+def enrich_payments(spark: SparkSession, source: BookSource) -> DataFrame:
     """Attach each payment's loan details, and flag orphans and currency mismatches."""
-    book = SourceBook(spark, source)
+    book = open_book(spark, source)
     return matching.enrich(book.payments, book.loans)
 
 
-def classify_payments(spark: SparkSession, source: str) -> DataFrame:
+def classify_payments(spark: SparkSession, source: BookSource) -> DataFrame:
     """Label each payment as under, exact or over against its loan's instalment."""
-    book = SourceBook(spark, source)
+    book = open_book(spark, source)
     return matching.classify(book.payments, book.loans)
 
 
-def duplicate_charges(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_charges(spark: SparkSession, source: BookSource) -> DataFrame:
     """Settled payments that look like a second charge under a new transaction id."""
-    return monitoring.duplicate_charges(SourceBook(spark, source).payments)
+    return monitoring.duplicate_charges(open_book(spark, source).payments)
 
 
 def approx_hot_references(spark: SparkSession, source: str) -> DataFrame:
@@ -114,14 +114,14 @@ def approx_hot_references(spark: SparkSession, source: str) -> DataFrame:
     return monitoring.hot_references(_records(spark, source))
 
 
-def approx_paying_loans(spark: SparkSession, source: str) -> DataFrame:
+def approx_paying_loans(spark: SparkSession, source: BookSource) -> DataFrame:
     """Estimate the distinct loans that paid in the trailing 30 days, per day and currency."""
-    return monitoring.paying_loans(SourceBook(spark, source).payments)
+    return monitoring.paying_loans(open_book(spark, source).payments)
 
 
-def approx_payment_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_payment_quantiles(spark: SparkSession, source: BookSource) -> DataFrame:
     """Estimate the median and upper percentiles of payment size per channel and month."""
-    book = SourceBook(spark, source)
+    book = open_book(spark, source)
     return monitoring.size_quantiles(payments_in_usd(book.payments, book.rates))
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import daily_run
-from ledgerlake.book import SourceBook
+from ledgerlake.book import BookSource, open_book
 from ledgerlake.functions.dates import from_epoch_seconds, utc_date
 from ledgerlake.functions.money import register_sql_functions
 from ledgerlake.lakehouse import DEFAULT_ENVIRONMENT, Lakehouse, tables
 from ledgerlake.loans.cleaning import HOME_CURRENCY
 from ledgerlake.operators.history import label_changes
 from ledgerlake.operators.timeseries import split_at
-from ledgerlake.rates import conversion, daily, payloads, pipeline
+from ledgerlake.rates import conversion, daily, monitoring, payloads, pipeline
 from ledgerlake.sources.feeds import read_feed
 from ledgerlake.sources.storage import materialize
 
@@ -43,10 +43,10 @@ def fx_silver(spark: SparkSession, source: str) -> DataFrame:
     return pipeline.load_silver(lake)
 
 
-def fx_gold(spark: SparkSession, source: str) -> DataFrame:
+def fx_gold(spark: SparkSession, source: BookSource) -> DataFrame:
     """Rebuild each currency pair's daily rate and its change from the previous quoted day."""
     lake = Lakehouse(spark)
-    lake.store(tables.FX_SILVER, SourceBook(spark, source).quotes)
+    lake.store(tables.FX_SILVER, open_book(spark, source).quotes)
     return daily.order_rates(pipeline.build_gold(lake))
 
 
@@ -120,20 +120,38 @@ def fx_schema_evolution(spark: SparkSession, source: str, cutoff: date = _NEW_YE
     return both.select(*key, "first_run_type", "data_type", "first_landing_date")
 
 
-def fx_rate_calendar(spark: SparkSession, source: str) -> DataFrame:
+def fx_rate_calendar(spark: SparkSession, source: BookSource) -> DataFrame:
     """Each currency's usable US dollar rate for every date, carried over short gaps."""
-    return daily.rate_calendar(SourceBook(spark, source).quotes)
+    return daily.rate_calendar(open_book(spark, source).quotes)
 
 
-def fx_volatility(spark: SparkSession, source: str) -> DataFrame:
+def fx_volatility(spark: SparkSession, source: BookSource) -> DataFrame:
     """Each currency's rolling 30-day volatility against the US dollar."""
-    return daily.volatility(SourceBook(spark, source).quotes)
+    return daily.volatility(open_book(spark, source).quotes)
 
 
-def convert_currency(spark: SparkSession, source: str, target: str = HOME_CURRENCY) -> DataFrame:
+def fx_fetch_health(spark: SparkSession, source: str) -> DataFrame:
+    """How the calls to the rate service went each day, and how stale the newest quote was."""
+    return monitoring.fetch_health(_responses(spark, source))
+
+
+def fx_rate_spikes(spark: SparkSession, source: BookSource) -> DataFrame:
+    """The daily US dollar rates that lie implausibly far from those of the days around them."""
+    return monitoring.rate_spikes(open_book(spark, source).quotes)
+
+
+def fx_cross_rate_check(spark: SparkSession, source: BookSource) -> DataFrame:
+    """Compare rates quoted against other currencies with those implied through the US dollar."""
+    book = open_book(spark, source)
+    return monitoring.cross_rate_gaps(book.quotes, book.rates)
+
+
+def convert_currency(
+    spark: SparkSession, source: BookSource, target: str = HOME_CURRENCY
+) -> DataFrame:
     """Convert every payment into one currency, and offer the conversion to SQL as well."""
     register_sql_functions(spark)
-    book = SourceBook(spark, source)
+    book = open_book(spark, source)
     return conversion.payments_in_currency(book.payments, book.rates, target)
 
 

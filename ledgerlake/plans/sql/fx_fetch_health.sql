@@ -1,0 +1,15 @@
+-- Calls by outcome for every date of the feed, and the age of the newest quote among them.
+WITH days AS (
+    SELECT unnest(generate_series(min(landing_date), max(landing_date), INTERVAL 1 DAY))::DATE
+        AS landing_date
+    FROM fx_land_responses
+)
+SELECT landing_date, count(outcome) AS calls, count(*) FILTER (outcome = 'landed') AS landed,
+       count(*) FILTER (outcome = 'http_error') AS http_errors,
+       count(*) FILTER (outcome = 'bad_body') AS bad_bodies,
+       (landing_date - make_timestamp(1000000 * max(time_last_update_unix)
+           FILTER (time_last_update_unix BETWEEN 0 AND 4102444799))::DATE)::INTEGER AS quote_age_days
+FROM days
+LEFT JOIN fx_land_responses USING (landing_date)
+LEFT JOIN fx_bronze USING (landing_date, fetch_id)
+GROUP BY landing_date

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.book import SourceBook
+from ledgerlake.book import open_book
 from ledgerlake.lakehouse import Lakehouse
 from ledgerlake.sources.feeds import stream_feed
 from ledgerlake.streaming.balances import track_balances
@@ -35,7 +35,7 @@ def stream_channel_health(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_loan_balances(spark: SparkSession, source: str) -> DataFrame:
     """Keep every paying loan's balance current, through redeliveries and corrections."""
-    loans = SourceBook(spark, source).loans
+    loans = open_book(spark, source).loans
     return track_balances(Lakehouse(spark), _payments(spark, source), loans)
 
 

@@ -28,12 +28,19 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
+def first_quotes(quotes: DataFrame) -> DataFrame:
+    """The quote that sets each pair's rate on each ``exchange_date``."""
+    return first_per_day(
+        quotes, PAIR, "exchange_rate_timestamp", ["exchange_rate"], "exchange_date"
+    )
+
+
 def daily_rate_changes(quotes: DataFrame) -> DataFrame:
     """Each pair's daily rate and its change from the previous quoted day, to four places.
 
     The change is taken between the unrounded rates, so rounding alone never shows as a move.
     """
-    daily = _first_quotes(dated_quotes(quotes))
+    daily = first_quotes(dated_quotes(quotes))
     return previous_and_change(daily, PAIR, "exchange_date", "exchange_rate").select(
         "exchange_date",
         *PAIR,
@@ -51,7 +58,7 @@ def order_rates(daily_rates: DataFrame) -> DataFrame:
 def usd_daily_rates(quotes: DataFrame) -> DataFrame:
     """The unrounded units per US dollar of every other currency on each day it was quoted."""
     foreign = usable_quotes(quotes).where(F.col("target_currency") != BASE_CURRENCY)
-    return _first_quotes(foreign).select(
+    return first_quotes(foreign).select(
         F.col("target_currency").alias("currency"),
         F.col("exchange_rate").alias("rate"),
         F.col("exchange_date").alias("rate_date"),
@@ -83,9 +90,3 @@ def volatility(quotes: DataFrame, window_days: int = 30) -> DataFrame:
             F.avg("rate").over(trailing).alias("mean_rate"),
         )
     )
-
-
-def _first_quotes(quotes: DataFrame) -> DataFrame:
-    return first_per_day(
-        quotes, PAIR, "exchange_rate_timestamp", ["exchange_rate"], "exchange_date"
-    )

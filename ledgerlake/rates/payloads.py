@@ -50,16 +50,20 @@ def accepted_payloads(responses: DataFrame) -> DataFrame:
     return accepted.select("fetch_id", on_one_line("body").alias("payload"), "landing_date")
 
 
+def payload_head(payload: str) -> Column:
+    """A payload's ``base_code`` and ``time_last_update_unix``, as a struct."""
+    return parse_json(payload, "base_code string, time_last_update_unix bigint")
+
+
 def bronze_rows(payloads: DataFrame) -> DataFrame:
     """Each payload, whole, next to its known fields and its load time.
 
     ``rates`` is a map, so a new currency changes no schema. It has every member of the payload's
     object, with null for a value that is no finite JSON number.
     """
-    head = parse_json("payload", "base_code string, time_last_update_unix bigint")
     members = parse_json(with_strings_emptied("payload"), "rates map<string, string>")["rates"]
     rates = F.transform_values(members, lambda _, text: _finite(text.try_cast("double")))
-    parsed = with_columns_once(payloads, {"head": head, "rates": rates}).select(
+    parsed = with_columns_once(payloads, {"head": payload_head("payload"), "rates": rates}).select(
         "fetch_id",
         "landing_date",
         "head.*",

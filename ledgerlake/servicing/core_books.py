@@ -62,12 +62,22 @@ def status_versions(trial_balances: DataFrame, open_rows: DataFrame | None = Non
     """
     seen = snapshots(trial_balances).select("loan_id", "core_status", "balance_date")
     if open_rows is not None:
-        merged_through = open_rows.select("loan_id", "checked_through")
-        is_merged = (F.col("balance_date") <= F.col("checked_through")).eqNullSafe(True)
-        seen = seen.join(merged_through, "loan_id", "left").where(~is_merged).select(*seen.columns)
+        seen = _mark_merged(seen, open_rows).where(~F.col("is_merged")).drop("is_merged")
         both_ends = F.explode(F.array_distinct(F.array("valid_from", "checked_through")))
         seen = seen.union(open_rows.select("loan_id", "core_status", both_ends))
     history = type2_history(
         seen, ["loan_id"], "balance_date", "core_status", last_observed="checked_through"
     )
     return history.drop("version")
+
+
+def restated_loans(trial_balances: DataFrame, open_rows: DataFrame) -> DataFrame:
+    """The loans with a snapshot of a date that their history already covers."""
+    earliest = trial_balances.groupBy("loan_id").agg(F.min("balance_date").alias("balance_date"))
+    return _mark_merged(earliest, open_rows).where("is_merged").select("loan_id")
+
+
+def _mark_merged(dated: DataFrame, open_rows: DataFrame) -> DataFrame:
+    is_merged = (F.col("balance_date") <= F.col("checked_through")).eqNullSafe(True)
+    joined = dated.join(open_rows.select("loan_id", "checked_through"), "loan_id", "left")
+    return joined.select(*dated.columns, is_merged.alias("is_merged"))

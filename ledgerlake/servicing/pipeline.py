@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import END_OF_TIME
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.operators.conform import with_audit_time, with_source_file
+from ledgerlake.operators.joins import lookup_join
 from ledgerlake.servicing import core_books
+from ledgerlake.sources.storage import scratch_space
+from ledgerlake.streaming.runner import drain_in_batches
 
 
-def load_trial_balances(lake: Lakehouse, drops: DataFrame) -> DataFrame:
+def load_bronze(lake: Lakehouse, drops: DataFrame) -> DataFrame:
     """Append a stream of balance files to the bronze table, with lineage, and return the table."""
     stamped = with_audit_time(with_source_file(drops), "ingestion_timestamp")
     return lake.append_stream(tables.TRIAL_BALANCE_BRONZE, stamped)
@@ -20,8 +23,7 @@ def load_trial_balances(lake: Lakehouse, drops: DataFrame) -> DataFrame:
 def merge_core_statuses(lake: Lakehouse, trial_balances: DataFrame) -> DataFrame:
     """Extend the stored history of core statuses by later snapshots, and return it.
 
-    Only the open rows are needed for that, and they lie in a partition of their own. To restate
-    dates that are already merged, store ``status_versions`` of all snapshots instead.
+    Only the open rows are needed for that, and they lie in a partition of their own.
     """
     history = lake.open_for_update(tables.CORE_STATUS_HISTORY)
     open_rows = history.read_days([END_OF_TIME]) if history.exists() else None
@@ -29,6 +31,28 @@ def merge_core_statuses(lake: Lakehouse, trial_balances: DataFrame) -> DataFrame
     return history.read()
 
 
+def update_core_history(lake: Lakehouse) -> DataFrame:
+    """Merge the bronze snapshots that are new into the history of core statuses, and return it.
+
+    A late or restated snapshot can change closed rows, so the few loans that have one are rebuilt
+    from all their snapshots in bronze.
+    """
+    history = lake.open_for_update(tables.CORE_STATUS_HISTORY)
+    bronze = lake.table(tables.TRIAL_BALANCE_BRONZE)
+
+    def merge(batch: DataFrame) -> None:
+        if history.exists():
+            with scratch_space(lake.spark) as scratch:
+                open_rows = history.read_days([END_OF_TIME])
+                restated = scratch.keep(core_books.restated_loans(batch, open_rows))
+                archived = lookup_join(bronze.read(), restated, ["loan_id"], "left_semi")
+                history.replace_matching(restated, core_books.status_versions(archived))
+        merge_core_statuses(lake, batch)
+
+    drain_in_batches(bronze.read_stream(), lake.checkpoint(history.spec.name), merge)
+    return history.read()
+
+
 def reconcile(
     lake: Lakehouse, loans: DataFrame, payments: DataFrame, trial_balances: DataFrame
 ) -> DataFrame:

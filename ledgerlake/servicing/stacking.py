@@ -31,7 +31,7 @@ def stacked_loans(loans: DataFrame, payments: DataFrame) -> DataFrame:
     grants = F.collect_list(F.when(is_grant, F.struct("day", "open_until"))).over(earlier)
     still_open = F.filter(grants, lambda grant: grant["open_until"] > F.col("day"))
     exposure = (
-        _daily_changes(runs.where(F.col("loan_status") != PAID_OFF))
+        _daily_changes(runs)
         .select(
             "borrower_key",
             F.col("day").alias("origination_date"),
@@ -47,10 +47,12 @@ def stacked_loans(loans: DataFrame, payments: DataFrame) -> DataFrame:
     return stacked.select("loan_id", *exposure.columns)
 
 
-def _daily_changes(open_runs: DataFrame) -> DataFrame:
+def _daily_changes(runs: DataFrame) -> DataFrame:
     """Per borrower and day: the changes in the counts, and until when that day's loans are open."""
     end = F.coalesce("valid_to", F.lit(END_OF_TIME))
-    in_default = (F.col("loan_status") == DEFAULT).cast("int")
+    is_open, in_default = F.col("loan_status") != PAID_OFF, F.col("loan_status") == DEFAULT
+    # A loan that was prepaid before it began is granted like any other, but is never open.
+    open_until = F.when(is_open, end).otherwise(F.col("origination_date"))
 
     def change(day: Column, step: int) -> Column:
         return F.struct(day.alias("day"), F.lit(step).alias("step"))
@@ -62,11 +64,11 @@ def _daily_changes(open_runs: DataFrame) -> DataFrame:
         change(end, -1),
     )
     return (
-        open_runs.select("*", F.inline(changes))
+        runs.select("*", F.inline(changes))
         .groupBy("borrower_key", "day")
         .agg(
-            F.sum("step").alias("open_change"),
-            F.sum(F.col("step") * in_default).alias("default_change"),
-            F.max(F.when(F.col("step") == 0, end)).alias("open_until"),
+            F.sum(F.col("step") * is_open.cast("int")).alias("open_change"),
+            F.sum(F.col("step") * in_default.cast("int")).alias("default_change"),
+            F.max(F.when(F.col("step") == 0, open_until)).alias("open_until"),
         )
     )

@@ -17,16 +17,28 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every stream gets a session of its own; without isolation they share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, listing a local folder needs no Spark job and small files are worth splitting.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.buffer.pageSize": "2m",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. No result depends on these settings; they only help speed."""
-    builder = SparkSession.builder.appName("ledgerlake")
+    builder = SparkSession.builder.appName("ledgerlake").config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if master and master.partition("[")[0] == "local":
+        builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
