@@ -38,7 +38,8 @@ class UpdatableTable(Table):
 
     def merge(self, rows: DataFrame, resolve: Transform) -> None:
         """Combine new rows with the stored ones; ``resolve`` reduces rows to one per key."""
-        if self._create_if_missing(resolve(rows)):
+        rows = resolve(rows)
+        if self._create_if_missing(rows):
             return
         with cached(rows):
             days = self._days_touched(rows.select(*self.spec.key), rows)

@@ -25,9 +25,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     with scratch_space(memberships.sparkSession) as scratch:
         merges = []
-        remaining = scratch.keep(memberships.select("node", "link"))
+        remaining = memberships.select("node", "link")
         for seed in count():
-            offers = scratch.keep(_offers(remaining, seed))
+            offers = scratch.keep(_offers(scratch.keep(remaining), seed))
             if offers.isEmpty():
                 break
             chosen = offers.groupBy("node").agg(F.min("leader")["node"].alias("component"))
@@ -38,9 +38,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         if not merges:
             return materialize(offers.select("node", F.col("node").alias("component")))
         components = merges.pop()
-        while merges:
+        while len(merges) > 1:
             components = scratch.keep(_follow(merges.pop(), components))
-        return materialize(components)
+        return materialize(_follow(merges.pop(), components) if merges else components)
 
 
 def _offers(memberships: DataFrame, seed: int) -> DataFrame:

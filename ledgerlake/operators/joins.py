@@ -26,28 +26,39 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join rows to a lookup with one row per key; the key columns have the same types on both.
+    """Join rows to a lookup that has one row per key.
 
     A small lookup is left to Spark, which broadcasts it. Otherwise frequent keys are salted: their
     rows are cut into pieces well below the size of a shuffle partition, and their lookup rows are
-    copied for each piece. The salt is a hash of the row, so a retried task places every row as
-    before. A sample sizes the pieces, which decides only where rows are joined and never which.
+    copied for each piece. The salt is a hash of ``spread_by``, by default of the whole row, so a
+    retried task places every row as before.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps no unmatched lookup rows, so it cannot be {how!r}")
+    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in on):
+        raise TypeError(f"{', '.join(on)} must have the same types on both sides to hash alike")
     if fits_broadcast(lookup):
         return rows.join(lookup, list(on), how)
-    pieces = _pieces(rows, F.xxhash64(*on))
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), pieces))
+    spread = F.hash(*(spread_by or rows.columns))
+    pieces = _pieces(rows, F.xxhash64(*on), spread)
+    salted = rows.withColumn(_SALT, F.pmod(spread, pieces))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
-def _pieces(rows: DataFrame, key: Column) -> Column:
-    """How many pieces a key's rows are cut into: in proportion to their share, and mostly one."""
-    sample = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0)
+def _pieces(rows: DataFrame, key: Column, spread: Column) -> Column:
+    """How many pieces a key's rows are cut into: in proportion to their share, and mostly one.
+
+    Shares are estimated from a sample, which decides only where rows are joined and never which.
+    It is drawn by hash, so that the optimizer can move it in front of earlier shuffles.
+    """
+    sample = rows.where(spread.between(0, int(_SAMPLE_SHARE * 2**32))).select(key.alias("key"))
     largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(HOT_KEYS + 1)
     counts = dict(largest.collect())
     total = counts.pop(None, 0)

@@ -31,8 +31,9 @@ def within_two_edits(
     """
     probes = _with_remainders(left, left_text, _GROWTHS)
     index = _with_remainders(right, right_text, [(0, 0)])
+    # Size estimates overlook how much both sides have grown, so neither may be broadcast.
     return (
-        probes.join(index, [*on, "_remainder"])
+        probes.join(index.hint("merge"), [*on, "_remainder"])
         .drop("_remainder")
         .withColumn("distance", F.levenshtein(left_text, right_text, _MAX_EDITS))
         .where(F.col("distance") >= 0)

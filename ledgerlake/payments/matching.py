@@ -15,7 +15,7 @@ def with_loan(
 ) -> DataFrame:
     """Add details of each payment's loan. Pooled loans and placeholders may hold many payments."""
     lookup = loans.select(F.col("loan_id").alias("loan_reference_id"), *details)
-    return lookup_join(payments, lookup, ["loan_reference_id"], how)
+    return lookup_join(payments, lookup, ["loan_reference_id"], how, spread_by=["transaction_id"])
 
 
 def enrich(payments: DataFrame, loans: DataFrame) -> DataFrame:

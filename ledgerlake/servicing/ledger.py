@@ -26,6 +26,15 @@ def receipts(payments: DataFrame) -> DataFrame:
     return settled(payments).withColumnRenamed("loan_reference_id", "loan_id")
 
 
+def loan_credits(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every credit, with the terms of its loan."""
+    received = receipts(payments).select(
+        *ACCOUNT, "transaction_id", "transaction_timestamp", "payment_date", "amount"
+    )
+    terms = loans.select(*ACCOUNT, *TERMS)
+    return lookup_join(received, terms, ACCOUNT, spread_by=["transaction_id"])
+
+
 def loan_ledger(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """One signed event per origination (plus the total due) and per credit (minus its amount)."""
     originations = loans.select(
@@ -36,14 +45,14 @@ def loan_ledger(loans: DataFrame, payments: DataFrame) -> DataFrame:
         "currency",
         total_due().alias("amount"),
     )
-    received = receipts(payments).select(
+    repayments = loan_credits(loans, payments).select(
         *ACCOUNT,
+        F.lit(PAYMENT).alias("event_type"),
         F.col("transaction_id").alias("event_id"),
         F.col("transaction_timestamp").alias("event_time"),
         (-F.col("amount")).alias("amount"),
     )
-    credits = lookup_join(received, loans.select(*ACCOUNT), ACCOUNT)
-    return originations.unionByName(credits.withColumn("event_type", F.lit(PAYMENT)))
+    return originations.unionByName(repayments)
 
 
 def running_balance(ledger: DataFrame) -> DataFrame:
@@ -68,12 +77,8 @@ def allocate_payments(loans: DataFrame, payments: DataFrame) -> DataFrame:
     A credit covers a stretch of the loan's running total paid, and so does each instalment.
     Which ones overlap follows by division, so credits are never joined to the schedule.
     """
-    received = receipts(payments).select(
-        *ACCOUNT, "transaction_id", "transaction_timestamp", "payment_date", "amount"
-    )
-    order = ["transaction_timestamp", "transaction_id"]
-    accumulated = running_totals(received, ACCOUNT, order, {"paid": F.col("amount")})
-    credits = lookup_join(accumulated, loans.select(*ACCOUNT, *TERMS), ACCOUNT)
+    order, totals = ["transaction_timestamp", "transaction_id"], {"paid": F.col("amount")}
+    credited = running_totals(loan_credits(loans, payments), ACCOUNT, order, totals)
 
     after = F.col("paid").cast(MONEY_TOTAL)
     before = after - F.col("amount")
@@ -84,7 +89,7 @@ def allocate_payments(loans: DataFrame, payments: DataFrame) -> DataFrame:
     number = F.col("number")
     scheduled = F.when(number <= F.col("term_months"), number)
     allocated = F.least(after, due_through(scheduled)) - F.greatest(before, due_through(number - 1))
-    return credits.withColumn("number", F.explode(F.sequence(first, last))).select(
+    return credited.withColumn("number", F.explode(F.sequence(first, last))).select(
         "loan_id",
         "transaction_id",
         F.zeroifnull(scheduled).alias("instalment_number"),

@@ -43,7 +43,7 @@ def stacked_loans(loans: DataFrame, payments: DataFrame) -> DataFrame:
         .where(is_grant & (F.col("open_loans") > 0))
         .drop("open_until")
     )
-    stacked = lookup_join(keyed.select("loan_id", *_GRANT), exposure, _GRANT)
+    stacked = lookup_join(keyed.select("loan_id", *_GRANT), exposure, _GRANT, spread_by=["loan_id"])
     return stacked.select("loan_id", *exposure.columns)
 
 

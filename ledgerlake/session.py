@@ -17,6 +17,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Every stream gets a session of its own; without isolation they share generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down plan building.

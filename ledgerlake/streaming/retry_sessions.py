@@ -27,16 +27,29 @@ def attempts_in(records: DataFrame) -> DataFrame:
 
 def sessions(attempts: DataFrame) -> DataFrame:
     """One row per loan and run of attempts with no gap of more than half an hour."""
-    failed = F.when(F.col("status") == FAILED, F.col("transaction_id"))
+    session = [_LOAN, "session_start"]
+    is_attempt = F.col("transaction_id").isNotNull()
+    # One row per transaction and one per channel: distinct counts that a long session can spread.
     return (
         with_session_start(attempts, [_LOAN], _TIME, SESSION_GAP_SECONDS)
-        .groupBy(_LOAN, "session_start")
+        .groupingSets(
+            [[*session, "transaction_id"], [*session, "payment_channel"]],
+            *session,
+            "transaction_id",
+            "payment_channel",
+        )
+        .agg(
+            F.max(_TIME).alias("last"),
+            F.bool_or(F.col("status") == FAILED).alias("failed"),
+            F.bool_or(F.col("status") == SETTLED).alias("settled"),
+        )
+        .groupBy(*session)
         .agg(
-            F.max(_TIME).alias("session_end"),
-            F.count_distinct("transaction_id").alias("attempts"),
-            F.count_distinct(failed).alias("failed_attempts"),
-            F.count_distinct("payment_channel").alias("channels"),
-            F.bool_or(F.col("status") == SETTLED).alias("any_settled"),
+            F.max("last").alias("session_end"),
+            F.count_if(is_attempt).alias("attempts"),
+            F.count_if(is_attempt & F.col("failed")).alias("failed_attempts"),
+            F.count("payment_channel").alias("channels"),
+            F.bool_or("settled").alias("any_settled"),
         )
     )
 
