@@ -12,9 +12,11 @@ from ledgerlake.concurrency import run_together
 from ledgerlake.lakehouse import Lakehouse, TableSpec, tables
 from ledgerlake.loans import pipeline as loans
 from ledgerlake.marts import pipeline as marts
+from ledgerlake.marts.markets import standard_currencies
 from ledgerlake.payments import pipeline as payments
 from ledgerlake.rates import pipeline as rates
 from ledgerlake.sources.feeds import read_feed, stream_feed
+from ledgerlake.sources.storage import Folder
 
 _REPORTED_TABLES = (
     tables.FX_BRONZE,
@@ -50,8 +52,14 @@ def load_payments(lake: Lakehouse, source: str) -> None:
 
 
 def load_currencies(lake: Lakehouse, source: str) -> None:
-    """Replace the currency list."""
-    marts.load_currencies(lake, read_feed(lake.spark, source, "currency_lookup"))
+    """Replace the currency list with the source's CSV file, else its feed, else the standard."""
+    offered = Folder(lake.spark, source).names()
+    if "currency_lookup.csv" in offered:
+        marts.load_currency_file(lake, f"{source}/currency_lookup.csv")
+    elif "currency_lookup.parquet" in offered:
+        marts.load_currencies(lake, read_feed(lake.spark, source, "currency_lookup"))
+    else:
+        marts.load_currencies(lake, standard_currencies(lake.spark))
 
 
 def run(lake: Lakehouse, source: str, as_of: date) -> None:

@@ -24,9 +24,11 @@ def yesterday() -> date:
     return datetime.now(UTC).date() - timedelta(days=1)
 
 
-def parse_mixed_date(text: Column | str, fallback: date | None = None) -> Column:
-    """A real date written ``yyyy-M-d`` or ``M/d/yyyy``; anything else gives ``fallback``."""
-    iso = F.regexp_replace(F.trim(text), _SLASH_DATE, "$3-$1-$2")
+def parse_mixed_date(
+    text: Column | str, fallback: date | None = None, iso_only: bool = False
+) -> Column:
+    """A real date written ``yyyy-M-d`` or, unless ``iso_only``, ``M/d/yyyy``; else ``fallback``."""
+    iso = F.trim(text) if iso_only else F.regexp_replace(F.trim(text), _SLASH_DATE, "$3-$1-$2")
     parsed = F.regexp_extract(iso, _ISO_DATE, 0).try_cast("date")
     return parsed if fallback is None else F.coalesce(parsed, F.lit(fallback))
 

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import date_key, utc_date
-from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.ranking import deduplicate
 from ledgerlake.operators.timeseries import days_spanned
 from ledgerlake.rates.daily import usable_quotes
 from ledgerlake.servicing.schedule import due_date
 
-UNMAPPED_MARKET = "Unmapped"
-
 _SATURDAY = 6
 
 
@@ -42,12 +39,6 @@ def currency_dimension(lookup: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def with_market(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add the ``market`` of each row's currency."""
-    joined = lookup_join(rows, lookup.select("currency", "market"), ["currency"], "left")
-    return joined.fillna({"market": UNMAPPED_MARKET})
-
-
 def date_dimension(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """A calendar without gaps that covers every origination, instalment and payment."""
     lifetime = F.array("origination_date", due_date(F.col("term_months")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import date_key
 from ledgerlake.loans.borrowers import with_borrower_key
-from ledgerlake.marts.dimensions import with_market
+from ledgerlake.marts.markets import with_market
 from ledgerlake.rates.conversion import attach_rate, in_usd
 from ledgerlake.servicing.schedule import total_due
 

@@ -5,26 +5,32 @@ from __future__ import annotations
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # With this many counters for each possible frequent value, few fill up from rare values alone.
 _COUNTERS_PER_RESULT = 16
 
 
+def top_counts(rows: DataFrame, value: Column, limit: int) -> tuple[dict, int]:
+    """The ``limit`` most frequent of a never null value with their counts, and the total count."""
+    counted = rows.select(value.alias("value")).rollup("value").count()
+    counts = dict(counted.orderBy(F.desc("count")).limit(limit + 1).collect())
+    return counts, counts.pop(None, 0)
+
+
 def frequent_values(rows: DataFrame, column: str, min_share: Fraction) -> DataFrame:
     """The non-null values with at least ``min_share`` of all: their ``rows`` and ``total_rows``.
 
-    The first pass counts rows in a fixed number of hashed counters, so what is shuffled and
-    collected does not grow with the number of distinct values. A frequent value can only sit in
-    a full counter, and the second pass counts just the values of those. Nothing is missed.
+    The first pass counts rows in a fixed number of hashed counters, so what is shuffled does not
+    grow with the number of distinct values. A frequent value can only sit in a full counter, of
+    which there are at most 1 / ``min_share``. The second pass counts just their values, exactly.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
     values = rows.select(column).dropna()
     counter = F.pmod(F.xxhash64(column), F.lit(ceil(_COUNTERS_PER_RESULT / min_share)))
-    filled = dict(values.groupBy(counter).count().collect())
-    total = sum(filled.values())
+    filled, total = top_counts(values, counter, ceil(1 / min_share))
     needed = ceil(min_share * total)
     return (
         values.where(counter.isin([number for number, size in filled.items() if size >= needed]))

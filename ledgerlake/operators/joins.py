@@ -8,6 +8,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.frequent import top_counts
+
 # A key that is not among this many most frequent ones has less than 1% of the rows.
 HOT_KEYS = 100
 
@@ -58,10 +60,8 @@ def _pieces(rows: DataFrame, key: Column, spread: Column) -> Column:
     Shares are estimated from a sample, which decides only where rows are joined and never which.
     It is drawn by hash, so that the optimizer can move it in front of earlier shuffles.
     """
-    sample = rows.where(spread.between(0, int(_SAMPLE_SHARE * 2**32))).select(key.alias("key"))
-    largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(HOT_KEYS + 1)
-    counts = dict(largest.collect())
-    total = counts.pop(None, 0)
+    sample = rows.where(spread.between(0, int(_SAMPLE_SHARE * 2**32)))
+    counts, total = top_counts(sample, key, HOT_KEYS)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece_size = max(total / (partitions * _PIECES_PER_PARTITION), 1)
     hot = [

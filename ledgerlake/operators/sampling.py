@@ -4,53 +4,70 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from fractions import Fraction
+from math import floor
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import whole_times
-from ledgerlake.sources.storage import materialize
+_KEY_DIGITS = 32
+# Two more hexadecimal digits cut a band of draw keys into 256 even parts.
+_DIGITS_PER_PASS = 2
 
-# Four hexadecimal digits cut a stratum into 65,536 even bands.
-_BAND_DIGITS = 4
+
+class _Edge(NamedTuple):
+    """The band of draw keys in which a stratum's quota ends."""
+
+    prefix: str
+    rows: int
+    wanted: int
 
 
 def stratified_sample(
-    rows: DataFrame, stratum: str, fractions: Mapping[str, Fraction], key: str, seed: int
+    rows: DataFrame,
+    stratum: str,
+    fractions: Mapping[str, Fraction],
+    key: str,
+    seed: int,
+    max_sorted_rows: int = 2_000_000,
 ) -> DataFrame:
     """Exactly floor(n x fraction) rows of each stratum: those with the smallest ``draw_key``.
 
     ``draw_key`` is the MD5 of ``<seed>:<key>``, so anyone can redraw the sample, and a larger
-    fraction only adds rows. No stratum is sorted. Counting rows per band of draw keys shows which
-    bands are taken whole, and only the one band in which the quota ends is ranked.
+    fraction only adds rows. No stratum is sorted whole. Counting rows per band of draw keys shows
+    the band in which the quota ends, which is narrowed until one task can sort it. The rows below
+    that band are taken by a plain filter.
     """
-    if not all(0 <= fraction <= 1 for fraction in fractions.values()):
-        raise ValueError("fractions must lie between 0 and 1")
+    if not fractions or not all(0 <= fraction <= 1 for fraction in fractions.values()):
+        raise ValueError("every stratum needs a fraction between 0 and 1")
+    draw_key = F.col("draw_key")
     keyed = rows.withColumn("draw_key", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key))))
-    banded = keyed.withColumn("_band", F.substring("draw_key", 1, _BAND_DIGITS))
-
-    whole_stratum = Window.partitionBy(stratum)
-    size = F.sum("_rows").over(whole_stratum)
-    before = F.sum("_rows").over(whole_stratum.orderBy("_band")) - F.col("_rows")
-    bands = materialize(
-        banded.groupBy(stratum, "_band")
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_wanted", _quota(F.col(stratum), size, fractions) - before)
-        .where(F.col("_wanted") > 0)
-    )
-
-    drawn = banded.join(bands, [stratum, "_band"])
-    taken_whole = F.col("_wanted") >= F.col("_rows")
-    rank = F.row_number().over(Window.partitionBy(stratum, "_band").orderBy("draw_key", key))
-    last_band = drawn.where(~taken_whole).withColumn("_rank", rank)
-    rest = last_band.where(F.col("_rank") <= F.col("_wanted"))
-    return drawn.where(taken_whole).select(*keyed.columns).union(rest.select(*keyed.columns))
-
-
-def _quota(stratum: Column, size: Column, fractions: Mapping[str, Fraction]) -> Column:
-    quota = F.lit(0)
-    for name, fraction in fractions.items():
-        scaled = size.cast("decimal(19, 0)") * fraction.numerator
-        exact = whole_times(scaled, F.lit(fraction.denominator))
-        quota = F.when(stratum == name, exact).otherwise(quota)
-    return quota
+    edges = dict.fromkeys(fractions, _Edge("", 0, 0))
+
+    def edge(field: str) -> Column:
+        of_stratum = [F.when(F.col(stratum) == name, getattr(edges[name], field)) for name in edges]
+        return F.coalesce(*of_stratum)
+
+    for digits in range(_DIGITS_PER_PASS, _KEY_DIGITS + 1, _DIGITS_PER_PASS):
+        in_band = keyed.where(draw_key.startswith(edge("prefix")))
+        counts = sorted(in_band.groupBy(stratum, draw_key.substr(1, digits)).count().collect())
+        for name, fraction in fractions.items():
+            parts = {prefix: size for owner, prefix, size in counts if owner == name}
+            is_first = digits == _DIGITS_PER_PASS
+            wanted = floor(sum(parts.values()) * fraction) if is_first else edges[name].wanted
+            edges[name] = _part_with_last_row(parts, wanted)
+        if all(band.rows <= max_sorted_rows for band in edges.values()):
+            break
+
+    rank = F.row_number().over(Window.partitionBy(stratum).orderBy(draw_key, key))
+    last_band = keyed.where(draw_key.startswith(edge("prefix"))).withColumn("_rank", rank)
+    rest = last_band.where(F.col("_rank") <= edge("wanted")).drop("_rank")
+    return keyed.where(draw_key < edge("prefix")).unionByName(rest)
+
+
+def _part_with_last_row(parts: Mapping[str, int], wanted: int) -> _Edge:
+    for prefix, size in parts.items():
+        if wanted <= size:
+            return _Edge(prefix, size, wanted)
+        wanted -= size
+    return _Edge("", 0, 0)

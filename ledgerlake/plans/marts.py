@@ -26,9 +26,7 @@ from ledgerlake.operators.history import label_changes
 from ledgerlake.operators.quality import Rule, column_profile
 from ledgerlake.operators.timeseries import split_at
 from ledgerlake.plans import REPORTING_DATE
-from ledgerlake.schemas import CURRENCY
 from ledgerlake.sources.feeds import read_feed
-from ledgerlake.sources.files import write_csv
 from ledgerlake.sources.storage import materialize
 
 
@@ -45,14 +43,6 @@ def lakehouse_daily_run(
     return daily_run.row_counts(lake)
 
 
-def currency_lookup_load(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Land the currency list as a CSV file and load that file into the lookup table."""
-    lake = Lakehouse(spark)
-    seed = (lake.landing("seeds") / "currencies").path
-    write_csv(open_book(spark, source).currencies, seed, CURRENCY.fieldNames())
-    return pipeline.load_currency_file(lake, seed)
-
-
 def staging_views(spark: SparkSession, source: BookSource) -> DataFrame:
     """Publish SQL views over the three clean tables, and count each column's rows and nulls."""
     lake = _with_silver(spark, source, *pipeline.STAGING_VIEWS.values())

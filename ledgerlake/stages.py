@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ledgerlake.book import StoredBook
+from ledgerlake.daily_run import load_currencies
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.loans import pipeline as loans
 from ledgerlake.marts import pipeline as marts
@@ -65,7 +66,7 @@ STAGES: dict[str, Callable[[Run], object]] = {
     "payments-uploads": lambda run: payments.load_uploads(run.lake, run.feed("payment_uploads")),
     "payments-backfill": lambda run: payments.backfill(run.lake, run.feed("payment_uploads")),
     "payments-export": lambda run: payments.export(run.lake, run.book.payments),
-    "currencies": lambda run: marts.load_currencies(run.lake, run.feed("currency_lookup")),
+    "currencies": lambda run: load_currencies(run.lake, run.source),
     "marts": lambda run: marts.build_marts(run.lake, run.as_of),
     "quality": lambda run: marts.report_quality(run.lake, run.book, STANDARD_RULES),
     "core-bronze": lambda run: servicing.load_bronze(run.lake, run.stream("trial_balances")),

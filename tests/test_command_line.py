@@ -17,7 +17,7 @@ from ledgerlake.plans.registry import JOBS
 from ledgerlake.schemas import LOAN
 from ledgerlake.sources.feeds import read_feed
 from ledgerlake.stages import STAGES
-from tests.builders import PAYMENT_HEADER, deliver, loan, quote, write_source
+from tests.builders import PAYMENT_HEADER, loan, quote, write_source
 from tests.compare import assert_same, rows
 
 PESO = {"currency": "PHP", "customer_location": "Philippines", "market": "Local"}
@@ -40,7 +40,6 @@ def test_dropped_files_reach_the_marts_day_after_day(spark, tmp_path):
     for name, content in drops.items():
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_bytes(content)
-    deliver(source, "currency_lookup", [PESO])
 
     def run_a_day():
         for feed in ("rates", "loans", "payments"):
@@ -55,6 +54,7 @@ def test_dropped_files_reach_the_marts_day_after_day(spark, tmp_path):
     lake = Lakehouse(spark, root, "day_by_day")
     counts = {name: sizes for name, _, *sizes in daily_run.row_counts(lake).collect()}
     assert (counts["payments_bronze"], counts["loans_silver"]) == ([4, None], [1, 1])
+    assert counts["dim_currency"] == [15, None]
     assert rows(lake.read(tables.FCT_SETTLEMENTS), "settled_usd") == [(24,)]
     assert spark.sql("SELECT * FROM stg_payments").count() == 3
 
@@ -88,6 +88,17 @@ def test_a_failed_feed_stops_the_marts(lake, tmp_path):
     assert not lake.table(tables.DIM_BORROWER).exists()
 
 
+@pytest.mark.parametrize("line", ["NA,Elsewhere,Global", " ,Nowhere,Global"])
+def test_a_currency_file_with_a_repeated_or_missing_code_is_refused(lake, tmp_path, line):
+    seed = tmp_path / "currency_lookup.csv"
+    seed.write_text("currency,customer_location,market\nNA,null,Global\n")
+    daily_run.load_currencies(lake, str(tmp_path))
+    seed.write_text(seed.read_text() + line)
+    with pytest.raises(KeyViolation):
+        daily_run.load_currencies(lake, str(tmp_path))
+    assert rows(lake.read(tables.CURRENCY_LOOKUP)) == [("NA", "null", "Global")]
+
+
 def test_a_job_writes_its_result_for_the_date_given(spark, tmp_path):
     source, output = write_source(tmp_path, loan_records=[loan()]), str(tmp_path / "result")
     main(["job", "due_loans", "--source", source, "--as-of", "2024-02-29", "--output", output])

@@ -37,6 +37,14 @@ def test_mixed_dates(spark):
     assert evaluate(spark, dates.parse_mixed_date, list(expected)) == expected
 
 
+def test_iso_only_parsing_sends_slash_dates_to_the_fallback(spark):
+    def parse(value):
+        return dates.parse_mixed_date(value, fallback=date(2026, 7, 28), iso_only=True)
+
+    expected = {"2026-06-28": date(2026, 6, 28), "06/28/2026": date(2026, 7, 28)}
+    assert evaluate(spark, parse, list(expected)) == expected
+
+
 def test_timestamps_are_utc_whatever_the_session_zone(spark):
     expected = {
         written: utc(written.strip()).timestamp()

@@ -80,12 +80,13 @@ def test_sessions_break_only_after_more_than_the_gap(spark):
     assert rows(starts) == list(zip(seconds, [-11, -11, -11, -11, -11, 30, 30, 100]))
 
 
-def test_sample_is_exact_when_the_quota_ends_inside_a_band(spark):
+@pytest.mark.parametrize("max_sorted_rows", [1, 2, 1_000])
+def test_sample_is_exact_when_the_quota_ends_inside_a_band(spark, max_sorted_rows):
     drawn = sorted((md5(f"5:{n}".encode()).hexdigest(), str(n)) for n in range(2_000))
     quota = next(n for n in range(900, 2_000) if drawn[n - 1][0][:4] == drawn[n][0][:4])
     pools = spark.range(2_003).selectExpr("string(id) AS id", "if(id < 2000, 'a', 'b') AS pool")
-    shares = {"a": Fraction(quota, 2_000), "b": Fraction(33, 100)}
-    sample = stratified_sample(pools, "pool", shares, "id", seed=5)
+    shares = {"a": Fraction(quota, 2_000), "b": Fraction(33, 100), "absent": Fraction(1)}
+    sample = stratified_sample(pools, "pool", shares, "id", 5, max_sorted_rows)
     assert rows(sample, "draw_key", "id") == drawn[:quota]
 
 
