@@ -18,6 +18,23 @@ def parse_json(text: Column | str, schema: DataType | str) -> Column:
     return F.from_json(text, schema, _STANDARD_JSON)
 
 
+def number_members(text: Column | str, name: str) -> Column:
+    """The members of the top-level object ``name`` as a map; all but JSON numbers are null in it.
+
+    One mistyped member makes Spark give up on a whole map, so such a text is parsed again with
+    its members as text. Well-formed texts, which are nearly all, are parsed once.
+    """
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_mistyped"}
+    direct = F.from_json(text, f"{name} map<string, double>, _mistyped string", options)
+    as_text = parse_json(with_strings_emptied(text), f"{name} map<string, string>")[name]
+    one_by_one = F.transform_values(as_text, lambda _, value: value.try_cast("double"))
+
+    def members(parsed: Column) -> Column:
+        return F.when(parsed["_mistyped"].isNull(), parsed[name]).otherwise(one_by_one)
+
+    return F.transform(F.array(direct), members)[0]
+
+
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one standard JSON object. Never null.
 
@@ -33,7 +50,7 @@ def is_json_object(text: Column) -> Column:
 
 def on_one_line(text: Column | str) -> Column:
     """Valid JSON without line breaks, which it can only hold as white space."""
-    return F.regexp_replace(text, r"[\r\n]+", " ")
+    return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
 def with_strings_emptied(text: Column | str) -> Column:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.lakehouse.table import Table, TableSpec
 from ledgerlake.lakehouse.updates import UpdatableTable
 from ledgerlake.sources.storage import Folder, WorkFolder, scratch_root
+from ledgerlake.streaming.runner import ProgressMismatch, drain_in_batches, has_progress
 
 DEFAULT_ENVIRONMENT = "dev_finance"
 
@@ -72,6 +74,23 @@ class Lakehouse:
         table.append_stream(stream, self.checkpoint(spec.name))
         return table.read()
 
+    def follow(
+        self,
+        stream: DataFrame,
+        table: Table,
+        step: Callable[[DataFrame], None],
+        output_mode: str = "append",
+    ) -> DataFrame:
+        """Let ``step`` apply each batch of a stream's backlog to a table, and return the table."""
+        checkpoint = self.checkpoint(table.spec.name)
+        if has_progress(checkpoint) and not table.folder.exists():
+            raise ProgressMismatch(f"{checkpoint.path} has progress, but {table.name} is gone")
+        drain_in_batches(stream, checkpoint, step, output_mode)
+        if not table.exists():
+            # A stream without input runs no batch, yet readers need the table.
+            step(self.spark.createDataFrame([], stream.schema))
+        return table.read()
+
     def landing(self, feed: str) -> Folder:
         """The folder in which a feed's files arrive."""
         return (self.folder / "landing" / feed).create()

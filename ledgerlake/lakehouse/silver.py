@@ -13,7 +13,6 @@ from ledgerlake.lakehouse.environment import Lakehouse
 from ledgerlake.lakehouse.table import TableSpec
 from ledgerlake.operators.conform import Conformed, with_audit_time
 from ledgerlake.operators.ranking import drop_copies
-from ledgerlake.streaming.runner import drain_in_batches
 
 
 @dataclass(frozen=True)
@@ -29,8 +28,7 @@ class SilverLoad:
     def run(self, lake: Lakehouse) -> DataFrame:
         """Merge the bronze rows that no earlier run has merged, and return the silver table."""
         new_records = lake.table(self.bronze).read_stream()
-        drain_in_batches(new_records, lake.checkpoint(self.silver.name), partial(self.merge, lake))
-        return lake.read(self.silver)
+        return lake.follow(new_records, lake.table(self.silver), partial(self.merge, lake))
 
     def ingest(self, lake: Lakehouse, records: DataFrame) -> DataFrame:
         """Load records that come as a table rather than as files, and return the silver table."""

@@ -40,6 +40,10 @@ class TableSpec:
         """The partition that holds the rows of a day."""
         return day if self.daily else day.replace(day=1)
 
+    def folder_of(self, day: date) -> str:
+        """The name of that partition's folder."""
+        return f"{self.partition_column}={self.partition_of(day)}"
+
     def day(self, rows: DataFrame) -> Column:
         """The day under which each of these rows is filed."""
         dated = F.col(self.dated_by)
@@ -82,6 +86,10 @@ class Table:
         self._refuse_stream_output()
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.name, mode="overwrite", path=self.folder.path)
+        if self.spec.dated_by and not self.folder.has_data():
+            # No rows give no partitions, and a later session reads the schema from a file.
+            undated = self.folder / self.spec.folder_of(END_OF_TIME)
+            rows.drop(self.spec.partition_column).limit(0).write.parquet(undated.path)
         self.spark.catalog.refreshTable(self.name)
 
     def append(self, rows: DataFrame) -> None:

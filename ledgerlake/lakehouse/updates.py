@@ -19,7 +19,8 @@ from ledgerlake.operators.timeseries import distinct_days
 from ledgerlake.sources.storage import Folder, WorkFolder, cached
 
 _MANIFEST = "manifest.json"
-_PUBLISHED = "published"
+_CREATING = "creating"
+_RECOVERED = "recovered"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -67,19 +68,27 @@ class UpdatableTable(Table):
         self._rewrite(days, lambda stored: stored.where(~replaced).unionByName(rows))
 
     def recover(self) -> None:
-        """Complete a change that was staged but not fully published."""
+        """Complete a change that was cut off, or undo a first write that was."""
         for name in self._staging.names():
             staged = self._staging / name
-            if staged.has_file(_MANIFEST) and not staged.has_file(_PUBLISHED):
+            if staged.has_file(_RECOVERED):
+                continue
+            if staged.has_file(_MANIFEST):
                 self._publish(staged)
-                staged.write_text(_PUBLISHED, "")
+            elif staged.has_file(_CREATING) and self.exists():
+                self.overwrite(self.spark.createDataFrame([], self.read().schema))
+            staged.write_text(_RECOVERED, "")
 
     def _create_if_missing(self, rows: DataFrame) -> bool:
         self.recover()
-        missing = not self.exists()
-        if missing:
-            self.overwrite(rows)
-        return missing
+        if self.exists():
+            return False
+        # With nothing to lose yet, the rows go straight into the table.
+        started = WorkFolder(self._staging, "creation")
+        started.write_text(_CREATING, "")
+        self.overwrite(rows)
+        started.remove()
+        return True
 
     def _days_touched(self, scope: DataFrame, rows: DataFrame) -> list[date]:
         """The days of the new rows and of the stored rows in scope, which may be other days."""
@@ -98,7 +107,7 @@ class UpdatableTable(Table):
         staged = WorkFolder(self._staging, "change")
         self._writer(changed).save((staged / "rows").path)
         manifest = {
-            "partitions": [f"{self.spec.partition_column}={value}" for value in partitions],
+            "partitions": [self.spec.folder_of(partition) for partition in partitions],
             "schema": self._with_partition(changed).schema.jsonValue(),
         }
         staged.write_text(_MANIFEST, json.dumps(manifest))

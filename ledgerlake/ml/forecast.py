@@ -2,7 +2,7 @@
 
 Cash comes in two ways. Most arrives within a few days of a due date: the schedule says when, and
 each loan's recent record says how much of its instalment to expect. The rest, such as catch-up
-payments and payments on unknown loans, arrives evenly and is carried on at its recent level.
+payments, pooled loans and unknown loans, arrives evenly and is carried on at its recent level.
 """
 
 from __future__ import annotations
@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import money_sum, ratio
 from ledgerlake.marts.collections import instalments_by_day
+from ledgerlake.schemas import MONEY_TOTAL
 from ledgerlake.servicing.ledger import ACCOUNT, TERMS, receipts
-from ledgerlake.servicing.schedule import due_date, instalments_due_before
+from ledgerlake.servicing.schedule import due_date, instalments_due_before, total_due
 from ledgerlake.sources.storage import materialize
 
 HORIZON_DAYS = 28
 
 _ON_CYCLE_DAYS = 3
 _RECORD_DAYS = 91
+# A loan that pays on more days of its record than this follows no monthly cycle.
+_STEADY_PAYER_DAYS = 26
 # A loan's own record is blended with this many instalments at the rate of the whole book.
-_PRIOR_INSTALMENTS = 1.5
+_PRIOR_INSTALMENTS = 3
 
 
 def forecast_collections(
@@ -34,33 +37,33 @@ def forecast_collections(
     Next to the forecast stand what actually came in and a baseline, the mean of as many past days.
     """
     day = F.col("payment_date")
-    known = loans.where(F.col("origination_date") < F.lit(start)).select(*ACCOUNT, *TERMS)
+    known = materialize(
+        loans.where(F.col("origination_date") < F.lit(start)).select(*ACCOUNT, *TERMS)
+    )
     cash = materialize(_daily_cash(known, payments))
     past = cash.where(day < F.lit(start))
+    records = _records(past, start, horizon_days)
 
-    def daily_mean(among: Column) -> Column:
-        is_recent = day >= F.lit(start - timedelta(days=horizon_days))
-        return ratio(money_sum(F.when(is_recent & among, F.col("amount"))), F.lit(horizon_days))
-
+    even_cash = F.when(F.col("is_steady"), F.col("recent")).otherwise(F.col("recent_off_cycle"))
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days=horizon_days - 1)))
     levels = (
-        past.groupBy("currency")
+        records.groupBy("currency")
         .agg(
-            daily_mean(F.lit(True)).alias("baseline_amount"),
-            daily_mean(F.col("lag").isNull()).alias("off_cycle"),
+            ratio(money_sum("recent"), F.lit(horizon_days)).alias("baseline_amount"),
+            ratio(money_sum(even_cash), F.lit(horizon_days)).alias("even_level"),
         )
         .withColumn("forecast_date", F.explode(horizon))
     )
     key = ["currency", "forecast_date"]
     actual = cash.groupBy("currency", day.alias("forecast_date")).agg(F.sum("amount").alias("paid"))
     return (
-        levels.join(_on_cycle_cash(known, past, start), key, "left")
+        levels.join(_on_cycle_cash(known, past, records, start), key, "left")
         .join(actual, key, "left")
         .select(
             *key,
-            F.zeroifnull("paid").cast(cash.schema["amount"].dataType).alias("actual_amount"),
+            F.zeroifnull("paid").cast(MONEY_TOTAL).alias("actual_amount"),
             "baseline_amount",
-            (F.zeroifnull("on_cycle") + F.col("off_cycle")).alias("forecast_amount"),
+            (F.zeroifnull("on_cycle") + F.col("even_level")).alias("forecast_amount"),
         )
     )
 
@@ -80,18 +83,35 @@ def _daily_cash(loans: DataFrame, payments: DataFrame) -> DataFrame:
             "payment_date",
             "amount",
             F.when(on_cycle, lag).alias("lag"),
-            ratio(F.col("amount"), F.col("monthly_emi")).alias("instalments"),
+            F.when(on_cycle, ratio(F.col("amount"), F.col("monthly_emi"))).alias("met"),
         )
     )
 
 
-def _on_cycle_cash(loans: DataFrame, past: DataFrame, start: date) -> DataFrame:
+def _within(days: int, start: date) -> Column:
+    return F.col("payment_date") >= F.lit(start - timedelta(days=days))
+
+
+def _records(past: DataFrame, start: date, recent_days: int) -> DataFrame:
+    """Per loan: all it has paid, the instalments it has lately met on time, and its recent cash."""
+    in_record = _within(_RECORD_DAYS, start)
+    recent = F.when(_within(recent_days, start), F.col("amount"))
+    return past.groupBy(*ACCOUNT).agg(
+        money_sum("amount").alias("paid"),
+        F.sum(F.when(in_record, F.col("met"))).alias("met"),
+        (F.count_if(in_record) > _STEADY_PAYER_DAYS).alias("is_steady"),
+        money_sum(recent).alias("recent"),
+        money_sum(F.when(F.col("lag").isNull(), recent)).alias("recent_off_cycle"),
+    )
+
+
+def _on_cycle_cash(loans: DataFrame, past: DataFrame, records: DataFrame, start: date) -> DataFrame:
     """The cash expected around due dates, per currency and day."""
-    since = F.lit(start - timedelta(days=_RECORD_DAYS))
-    punctual = past.where((F.col("payment_date") >= since) & F.col("lag").isNotNull())
-    fell_due = instalments_due_before(F.lit(start)) - instalments_due_before(since)
+    record_start = F.lit(start - timedelta(days=_RECORD_DAYS))
+    fell_due = instalments_due_before(F.lit(start)) - instalments_due_before(record_start)
 
-    met_by_lag = dict(punctual.groupBy("lag").agg(F.sum("instalments")).collect())
+    punctual = past.where(_within(_RECORD_DAYS, start) & F.col("lag").isNotNull())
+    met_by_lag = dict(punctual.groupBy("lag").agg(F.sum("met")).collect())
     all_met = sum(met_by_lag.values())
     book_rate = all_met / (loans.agg(F.sum(fell_due)).first()[0] or 1)
     timing = [
@@ -99,10 +119,9 @@ def _on_cycle_cash(loans: DataFrame, past: DataFrame, start: date) -> DataFrame:
         for lag, met in (met_by_lag or {0: 1.0}).items()
     ]
 
-    own_rate = (F.zeroifnull("met") + _PRIOR_INSTALMENTS * book_rate) / (
-        fell_due + _PRIOR_INSTALMENTS
-    )
-    records = punctual.groupBy(*ACCOUNT).agg(F.sum("instalments").alias("met"))
+    blended = F.zeroifnull("met") + _PRIOR_INSTALMENTS * book_rate
+    off_schedule = F.col("is_steady") | (F.col("paid") >= total_due())
+    own_rate = F.when(off_schedule, 0.0).otherwise(blended / (fell_due + _PRIOR_INSTALMENTS))
     expected = loans.join(records, ACCOUNT, "left").withColumn(
         "monthly_emi", F.col("monthly_emi") * own_rate
     )

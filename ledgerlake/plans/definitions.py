@@ -1,7 +1,7 @@
 """What each job returns, stated as plain DuckDB SQL over the raw feeds.
 
-The statements in ``sql/`` favour the obvious over the fast, which makes them an independent check
-of the jobs. They leave out columns that differ from run to run, such as load times.
+The ``.sql`` files beside the jobs favour the obvious over the fast, which makes them an independent
+check. They leave out columns that differ from run to run, such as load times.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from importlib.resources import files
 @cache
 def statements() -> dict[str, str]:
     """Every statement by name. A statement may select from others by their names."""
-    folder = files(__package__) / "sql"
     return {
         entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
+        for folder in files(__package__).iterdir()
+        if folder.is_dir()
         for entry in folder.iterdir()
         if entry.name.endswith(".sql")
     }
@@ -33,5 +34,6 @@ def inputs_of(name: str) -> list[str]:
 
 def definition(name: str) -> str:
     """A statement that stands alone and needs only the raw feeds as tables."""
-    parts = [f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in inputs_of(name) + [name]]
+    steps = [*inputs_of(name), name]
+    parts = [f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in steps]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

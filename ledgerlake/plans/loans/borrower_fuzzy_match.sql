@@ -2,7 +2,8 @@
 -- characters are first mapped to single bytes.
 WITH people AS (
     SELECT borrower_key, key_basis, dob,
-           string_split(lower(trim(first_name, ' ')) || ' ' || lower(trim(last_name, ' ')), '') AS name
+           string_split(lower(trim(first_name, ' ')) || ' ' || lower(trim(last_name, ' ')), '')
+               AS name
     FROM dim_borrower
     WHERE trim(first_name, ' ') <> '' AND trim(last_name, ' ') <> ''
 ), pairs AS (

@@ -6,7 +6,9 @@ WITH RECURSIVE links AS (
     ]) AS link
     FROM loans_silver
 ), edges AS (
-    SELECT DISTINCT a.loan_id AS here, b.loan_id AS there FROM links AS a JOIN links AS b USING (link)
+    SELECT DISTINCT a.loan_id AS here, b.loan_id AS there
+    FROM links AS a
+    JOIN links AS b USING (link)
 ), reachable(loan_id, other) AS (
     SELECT loan_id, loan_id FROM loans_silver
     UNION

@@ -2,7 +2,8 @@
 WITH typed AS (
     SELECT *,
            list_transform([trim(origination_date, ' '), trim(dob, ' ')], lambda written:
-               CASE WHEN regexp_full_match(written, '(19|20)\d\d-\d\d?-\d\d?|\d\d?/\d\d?/(19|20)\d\d')
+               CASE WHEN regexp_full_match(written, '(19|20)\d\d-\d\d?-\d\d?')
+                      OR regexp_full_match(written, '\d\d?/\d\d?/(19|20)\d\d')
                     THEN try_strptime(written, ['%Y-%m-%d', '%m/%d/%Y'])::DATE END) AS dates,
            round(try_cast(principal_amount::VARCHAR AS DECIMAL(38, 22)), 2) AS principal,
            round(try_cast(monthly_emi::VARCHAR AS DECIMAL(38, 22)), 2) AS instalment,

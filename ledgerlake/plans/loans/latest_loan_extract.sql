@@ -4,4 +4,6 @@ SELECT source_file, line_number, loan_id, monthly_emi,
        coalesce(currency, 'PHP') AS currency,
        coalesce(customer_location, 'Philippines') AS customer_location
 FROM checked_loan_lines
-WHERE source_file = (SELECT max(source_file) FROM loan_records WHERE ends_with(source_file, '.json'))
+WHERE source_file = (
+    SELECT max(source_file) FROM loan_records WHERE ends_with(source_file, '.json')
+)

@@ -3,7 +3,8 @@ WITH loans AS (
     SELECT count(*) AS checked_rows,
            count(*) FILTER (psn IS NULL) AS loan_psn_not_null,
            count(*) FILTER (email IS NULL) AS loan_email_not_null,
-           count(*) FILTER (risk_tier NOT IN ('A+', 'A', 'B', 'C', 'Subprime')) AS loan_tier_accepted,
+           count(*) FILTER (risk_tier NOT IN ('A+', 'A', 'B', 'C', 'Subprime'))
+               AS loan_tier_accepted,
            count(*) FILTER (term_months NOT IN (3, 6, 12, 24, 36)) AS loan_term_accepted,
            count(*) FILTER (internal_credit_score NOT BETWEEN 450 AND 850) AS loan_score_range,
            count(*) FILTER (principal_amount NOT BETWEEN 500 AND 25000) AS loan_principal_range,
@@ -21,7 +22,9 @@ WITH loans AS (
            count(*) FILTER (exchange_rate_timestamp IS NULL) AS fx_time_not_null
     FROM fx_silver
 ), wide AS (
-    SELECT * FROM loans UNION ALL BY NAME SELECT * FROM payments UNION ALL BY NAME SELECT * FROM quotes
+    SELECT * FROM loans
+    UNION ALL BY NAME SELECT * FROM payments
+    UNION ALL BY NAME SELECT * FROM quotes
 )
 SELECT rule_name, checked_rows, violations, violations = 0 AS passed
 FROM (UNPIVOT wide ON COLUMNS(* EXCLUDE (checked_rows)) INTO NAME rule_name VALUE violations)

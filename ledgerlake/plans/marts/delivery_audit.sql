@@ -17,7 +17,8 @@ WITH delivered AS (
     FROM delivered
     GROUP BY feed
 )
-SELECT feed, landing_date, count(DISTINCT source_file) AS files, count(source_file) AS delivered_rows,
+SELECT feed, landing_date, count(DISTINCT source_file) AS files,
+       count(source_file) AS delivered_rows,
        count(DISTINCT line_number || ':' || source_file) AS distinct_lines,
        count(DISTINCT line_number || ':' || source_file) FILTER (delay > 1) AS late_lines,
        max(delay)::INTEGER AS max_delay_days

@@ -7,7 +7,8 @@ WITH valued AS (
     FROM daily_loan_state AS s
     LEFT JOIN fx_rate_calendar AS booked
         ON booked.currency = s.currency AND booked.calendar_date = s.origination_date
-    LEFT JOIN fx_rate_calendar AS today ON today.currency = s.currency AND today.calendar_date = s.as_of
+    LEFT JOIN fx_rate_calendar AS today
+        ON today.currency = s.currency AND today.calendar_date = s.as_of
     WHERE s.as_of = DATE '2024-07-28' AND s.outstanding > 0
 )
 SELECT currency, count(*) AS open_loans, count(gain) AS priced_loans,

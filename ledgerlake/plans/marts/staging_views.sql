@@ -11,4 +11,6 @@ WITH filled AS (
     FROM payments_silver
 )
 SELECT view_name, column_name, row_count, row_count - present AS null_count
-FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (view_name, row_count)) INTO NAME column_name VALUE present)
+FROM (
+    UNPIVOT filled ON COLUMNS(* EXCLUDE (view_name, row_count)) INTO NAME column_name VALUE present
+)

@@ -8,7 +8,8 @@ SELECT landing_date, count(outcome) AS calls, count(*) FILTER (outcome = 'landed
        count(*) FILTER (outcome = 'http_error') AS http_errors,
        count(*) FILTER (outcome = 'bad_body') AS bad_bodies,
        (landing_date - make_timestamp(1000000 * max(time_last_update_unix)
-           FILTER (time_last_update_unix BETWEEN 0 AND 4102444799))::DATE)::INTEGER AS quote_age_days
+           FILTER (time_last_update_unix BETWEEN 0 AND 4102444799))::DATE)::INTEGER
+           AS quote_age_days
 FROM days
 LEFT JOIN fx_land_responses USING (landing_date)
 LEFT JOIN fx_bronze USING (landing_date, fetch_id)

@@ -2,6 +2,7 @@
 SELECT r.currency, r.rate_date, r.rate, median(near.rate) AS usual_rate,
        r.rate / usual_rate - 1 AS deviation
 FROM usd_daily_rates AS r
-JOIN usd_daily_rates AS near ON near.currency = r.currency AND abs(near.rate_date - r.rate_date) <= 7
+JOIN usd_daily_rates AS near
+    ON near.currency = r.currency AND abs(near.rate_date - r.rate_date) <= 7
 GROUP BY r.currency, r.rate_date, r.rate
 HAVING abs(deviation) > 0.02

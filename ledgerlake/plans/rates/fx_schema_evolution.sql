@@ -13,7 +13,8 @@ WITH members AS (
                WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
                WHEN 'OBJECT' THEN 'struct' WHEN 'ARRAY' THEN 'array'
                WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint'
-               WHEN 'UBIGINT' THEN if(try_cast(value::VARCHAR AS BIGINT) IS NULL, 'double', 'bigint')
+               WHEN 'UBIGINT'
+               THEN if(try_cast(value::VARCHAR AS BIGINT) IS NULL, 'double', 'bigint')
            END AS kind,
            unnest(if(landing_date < DATE '2024-01-01', [1, 2], [2])) AS run
     FROM members

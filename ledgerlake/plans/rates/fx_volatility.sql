@@ -6,5 +6,6 @@ FROM (
     FROM usd_daily_rates
 )
 WINDOW recent AS (
-    PARTITION BY currency ORDER BY rate_date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW
+    PARTITION BY currency ORDER BY rate_date
+    RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW
 )

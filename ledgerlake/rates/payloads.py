@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.functions.dates import from_epoch_seconds, utc_date
-from ledgerlake.functions.json_text import (
-    is_json_object,
-    on_one_line,
-    parse_json,
-    with_strings_emptied,
-)
+from ledgerlake.functions.json_text import is_json_object, number_members, on_one_line, parse_json
 from ledgerlake.operators.conform import (
     explode_map,
     project_rename,
@@ -61,8 +56,7 @@ def bronze_rows(payloads: DataFrame) -> DataFrame:
     ``rates`` is a map, so a new currency changes no schema. It has every member of the payload's
     object, with null for a value that is no finite JSON number.
     """
-    members = parse_json(with_strings_emptied("payload"), "rates map<string, string>")["rates"]
-    rates = F.transform_values(members, lambda _, text: _finite(text.try_cast("double")))
+    rates = F.transform_values(number_members("payload", "rates"), lambda _, rate: _finite(rate))
     parsed = with_columns_once(payloads, {"head": payload_head("payload"), "rates": rates}).select(
         "fetch_id",
         "landing_date",

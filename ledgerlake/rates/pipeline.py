@@ -11,7 +11,6 @@ from ledgerlake.operators.timeseries import distinct_days
 from ledgerlake.rates import daily, payload_schema, payloads
 from ledgerlake.schemas import LANDED_PAYLOAD
 from ledgerlake.sources.files import read_json_stream, read_ndjson
-from ledgerlake.streaming.runner import drain_in_batches
 
 _FEED = "exchange_rates"
 
@@ -71,8 +70,7 @@ def evolve_schema(lake: Lakehouse) -> DataFrame:
     def extend(batch: DataFrame) -> None:
         saved.merge(payload_schema.observed_fields(batch), payload_schema.widen)
 
-    drain_in_batches(_new_payloads(lake), lake.checkpoint(saved.spec.name), extend)
-    return saved.read()
+    return lake.follow(_new_payloads(lake), saved, extend)
 
 
 def _new_payloads(lake: Lakehouse) -> DataFrame:

@@ -11,7 +11,6 @@ from ledgerlake.operators.conform import with_audit_time, with_source_file
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.servicing import core_books
 from ledgerlake.sources.storage import scratch_space
-from ledgerlake.streaming.runner import drain_in_batches
 
 
 def load_bronze(lake: Lakehouse, drops: DataFrame) -> DataFrame:
@@ -49,8 +48,7 @@ def update_core_history(lake: Lakehouse) -> DataFrame:
                 history.replace_matching(restated, core_books.status_versions(archived))
         merge_core_statuses(lake, batch)
 
-    drain_in_batches(bronze.read_stream(), lake.checkpoint(history.spec.name), merge)
-    return history.read()
+    return lake.follow(bronze.read_stream(), history, merge)
 
 
 def reconcile(

@@ -56,11 +56,12 @@ def _collect(records: DataFrame, source: str, feed: str) -> None:
         numbered = running_totals(
             in_order, ["source_file"], ["_split", "_position"], {"line_number": F.lit(1)}
         )
-        numbered.select(*records.columns, *LINEAGE.fieldNames()).write.parquet(output.path, "append")
+        delivered = numbered.select(*records.columns, *LINEAGE.fieldNames())
+        delivered.write.parquet(output.path, mode="append")
 
     drain_in_batches(placed, checkpoint, append)
 
 
 def _places(spark: SparkSession, source: str, feed: str) -> tuple[Folder, Folder]:
     folder = Folder(spark, source)
-    return folder / f"{feed}.parquet", folder / "_progress" / feed
+    return (folder / f"{feed}.parquet").create(), folder / "_progress" / feed

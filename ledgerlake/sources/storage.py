@@ -24,6 +24,11 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def _names(self) -> Iterator[str]:
+        file_system, location = self._locate()
+        if file_system.exists(location):
+            yield from (entry.getPath().getName() for entry in file_system.listStatus(location))
+
     def absolute(self) -> Folder:
         """The same folder under its full address, scheme included."""
         file_system, location = self._locate()
@@ -35,20 +40,18 @@ class Folder:
         file_system.mkdirs(location)
         return self
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        file_system, location = self._locate()
+        return file_system.exists(location)
+
     def names(self) -> list[str]:
         """The sorted names directly inside the folder; none if it is missing."""
-        file_system, location = self._locate()
-        if not file_system.exists(location):
-            return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+        return sorted(self._names())
 
     def has_data(self) -> bool:
         """Whether the folder holds anything besides names that Spark hides (``_x`` and ``.x``)."""
-        file_system, location = self._locate()
-        if not file_system.exists(location):
-            return False
-        entries = file_system.listStatus(location)
-        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+        return any(not name.startswith(("_", ".")) for name in self._names())
 
     def has_file(self, name: str) -> bool:
         """Whether ``name`` is a plain file in the folder."""

@@ -12,7 +12,6 @@ from ledgerlake.payments.cleaning import check_payments, winning_reports
 from ledgerlake.servicing.ledger import ACCOUNT, receipts
 from ledgerlake.servicing.state import outstanding
 from ledgerlake.sources.storage import cached
-from ledgerlake.streaming.runner import drain_in_batches
 
 
 def balances(loans: DataFrame, payments: DataFrame) -> DataFrame:
@@ -48,5 +47,4 @@ def track_balances(lake: Lakehouse, records: DataFrame, loans: DataFrame) -> Dat
             payments = lookup_join(winners.read(), touched, ["loan_reference_id"], "left_semi")
             stored.replace_matching(touched.toDF("loan_id"), balances(loans, payments))
 
-    drain_in_batches(records, lake.checkpoint(stored.spec.name), rebalance)
-    return stored.read()
+    return lake.follow(records, stored, rebalance)

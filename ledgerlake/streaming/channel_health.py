@@ -10,7 +10,6 @@ from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.operators.timeseries import distinct_days, widen_days
 from ledgerlake.payments.cleaning import FAILED, PAYMENT_KEY, PENDING, check_payments
 from ledgerlake.sources.storage import cached
-from ledgerlake.streaming.runner import drain_in_batches
 
 ALERT_MIN_OUTCOMES = 5
 ALERT_FAILURE_RATE = 0.5
@@ -52,5 +51,4 @@ def track_channel_health(lake: Lakehouse, records: DataFrame) -> DataFrame:
         windows = health_windows(log.read_days(widen_days(starts, after=1)))
         health.replace_days(starts, windows.where(utc_date("window_start").isin(starts)))
 
-    drain_in_batches(records, lake.checkpoint(health.spec.name), recount)
-    return health.read()
+    return lake.follow(records, health, recount)

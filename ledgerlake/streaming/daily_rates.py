@@ -9,7 +9,6 @@ from ledgerlake.functions.dates import utc_date
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.rates.daily import PAIR, dated_quotes
 from ledgerlake.rates.payloads import quotes_in
-from ledgerlake.streaming.runner import drain_in_batches
 
 
 def daily_ranges(quotes: DataFrame) -> DataFrame:
@@ -36,5 +35,4 @@ def track_daily_ranges(lake: Lakehouse, responses: DataFrame) -> DataFrame:
     """
     table = lake.open_for_update(tables.FX_DAILY_RANGES)
     ranges = daily_ranges(quotes_in(responses))
-    drain_in_batches(ranges, lake.checkpoint(table.spec.name), table.upsert, "update")
-    return table.read()
+    return lake.follow(ranges, table, table.upsert, "update")

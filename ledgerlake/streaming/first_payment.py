@@ -11,7 +11,6 @@ from ledgerlake.operators.timeseries import distinct_days, widen_days
 from ledgerlake.payments.cleaning import check_payments
 from ledgerlake.servicing.ledger import receipts
 from ledgerlake.sources.storage import cached
-from ledgerlake.streaming.runner import drain_in_batches
 
 FIRST_PAYMENT_DAYS = 45
 
@@ -63,5 +62,4 @@ def track_first_payments(
             stored.upsert(first_payments(loans, nearby))
 
     events = loan_events(loan_records, payment_records)
-    drain_in_batches(events, lake.checkpoint(stored.spec.name), match)
-    return stored.read()
+    return lake.follow(events, stored, match)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.payments.cleaning import PAYMENT_KEY, PENDING, check_payments
 from ledgerlake.sources.storage import cached
-from ledgerlake.streaming.runner import drain_in_batches
 
 DEFAULT_PATIENCE = timedelta(hours=72)
 WAITING = "waiting"
@@ -75,5 +74,4 @@ def track_pending(
             changed = payments.join(affected.distinct(), list(PAYMENT_KEY), "left_semi")
             stored.upsert(outcomes(changed, now, patience))
 
-    drain_in_batches(records, lake.checkpoint(stored.spec.name), advance)
-    return stored.read()
+    return lake.follow(records, stored, advance)

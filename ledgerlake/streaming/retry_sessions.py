@@ -12,7 +12,6 @@ from ledgerlake.operators.sessions import with_session_start
 from ledgerlake.operators.timeseries import distinct_days
 from ledgerlake.payments.cleaning import FAILED, PAYMENT_KEY, SETTLED, check_payments
 from ledgerlake.sources.storage import cached
-from ledgerlake.streaming.runner import drain_in_batches
 
 SESSION_GAP_SECONDS = 1_800
 
@@ -71,8 +70,7 @@ def track_sessions(lake: Lakehouse, records: DataFrame) -> DataFrame:
             else:
                 stored.overwrite(sessions(log.read()))
 
-    drain_in_batches(records, lake.checkpoint(stored.spec.name), regroup)
-    return stored.read()
+    return lake.follow(records, stored, regroup)
 
 
 def _regroup_around(new_attempts: DataFrame, log: Table, stored: UpdatableTable) -> None:

@@ -14,6 +14,11 @@ class ProgressMismatch(RuntimeError):
     """A stream's output and its saved progress do not belong together."""
 
 
+def has_progress(checkpoint: Folder) -> bool:
+    """Whether a stream has completed a batch."""
+    return (checkpoint / "commits").has_data()
+
+
 def drain_stream(writer: DataStreamWriter, checkpoint: Folder, table: str | None = None) -> None:
     """Process all input that the checkpoint has not seen yet, then stop."""
     writer = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
@@ -29,16 +34,14 @@ def drain_to_files(
 ) -> None:
     """Append a stream's backlog to a folder of files, exactly once.
 
-    A file sink skips batch numbers it has seen, so with a new checkpoint it would silently drop
-    new data, and with an old checkpoint a new folder would miss old data. Both are refused.
+    A file sink skips batch numbers it has seen and hides files it did not write. So a new
+    checkpoint on an old folder would silently drop data, as would the reverse. Both are refused.
     """
-    has_output = (output / "_spark_metadata").has_data()
-    if has_output and not (checkpoint / "offsets").has_data():
+    has_batches = (output / "_spark_metadata").has_data()
+    if (has_batches or output.has_data()) and not (checkpoint / "offsets").has_data():
         raise ProgressMismatch(f"{output.path} has data, but {checkpoint.path} has no progress")
-    if not has_output and (checkpoint / "commits").has_data():
+    if has_progress(checkpoint) and not has_batches:
         raise ProgressMismatch(f"{checkpoint.path} has progress, but {output.path} has no data")
-    if output.has_data() and not (checkpoint / "offsets").has_data():
-        raise ProgressMismatch(f"{output.path} has files that a stream writing there would hide")
     drain_stream(writer.outputMode("append").option("path", output.path), checkpoint, table)
 
 
@@ -48,11 +51,6 @@ def drain_in_batches(
     step: Callable[[DataFrame], None],
     output_mode: str = "append",
 ) -> None:
-    """Hand each batch of a stream's backlog to ``step``, which must tolerate a replay.
-
-    A stream that has never had input gets one empty batch, so that the step's tables exist.
-    """
+    """Hand each batch of a stream's backlog to ``step``, which must tolerate a replay."""
     writer = stream.writeStream.outputMode(output_mode)
     drain_stream(writer.foreachBatch(lambda batch, _: step(batch)), checkpoint)
-    if not (checkpoint / "commits").has_data():
-        step(stream.sparkSession.createDataFrame([], stream.schema))

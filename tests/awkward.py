@@ -128,10 +128,11 @@ def _payments(random: Random, loans: list[dict]) -> list[dict]:
 
 def _broken_payments() -> list[dict]:
     amounts = ["0.00", "-1", "1.234", "1e3", "1,000", "5.", ".5", "1" * 13, "7\n", "٧", "", None]
-    times = ["2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-03-01T10:00:00", "2024-3-1 1:00:00"]
+    times = ["2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-03-01T10:00:00"]
+    times += ["2024-3-1 1:00:00", "2100-01-01 00:00:00", "2024-03-01", None]
     return [
         *(payment(amount) for amount in amounts),
-        *(payment(at=time) for time in [*times, "2100-01-01 00:00:00", "2024-03-01", None]),
+        *(payment(at=time) for time in times),
         payment(None, None, transaction_id=" ", loan_reference_id="", currency=None, status="NEW"),
         payment(status=" REVERSED", source_file=""),
         payment(currency=" "),
@@ -201,7 +202,8 @@ def _loan_uploads() -> list[dict]:
         "null",
         "\t",
     ]
-    return [upload(content) for content in ("\n".join(lines), "\r\n".join(lines) + "\r\n", "", None)]
+    contents = ("\n".join(lines), "\r\n".join(lines) + "\r\n", "", None)
+    return [upload(content) for content in contents]
 
 
 def _payment_uploads(random: Random) -> list[dict]:

@@ -142,6 +142,8 @@ def _table(feed: str, records: Sequence[dict]) -> pa.Table:
 def _nested(schema: StructType, values: dict) -> dict:
     record = {}
     for field in schema:
-        is_struct = isinstance(field.dataType, StructType) and field.name not in values
-        record[field.name] = _nested(field.dataType, values) if is_struct else values.get(field.name)
+        if isinstance(field.dataType, StructType) and field.name not in values:
+            record[field.name] = _nested(field.dataType, values)
+        else:
+            record[field.name] = values.get(field.name)
     return record

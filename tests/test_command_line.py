@@ -61,7 +61,7 @@ def test_dropped_files_reach_the_marts_day_after_day(spark, tmp_path):
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     (tmp_path / "drops").mkdir()
-    lines = [json.dumps({"loan_id": str(number), "status": "x" * 400}) for number in range(1, 5_001)]
+    lines = [json.dumps({"loan_id": str(n), "status": "x" * 400}) for n in range(1, 5_001)]
     (tmp_path / "drops/extract.json").write_text("\n".join(lines))
     main(["collect", "loans", "--drops", str(tmp_path / "drops"), "--source", str(tmp_path)])
     records = read_feed(spark, str(tmp_path), "loan_records")

@@ -50,7 +50,8 @@ def test_timestamps_are_utc_whatever_the_session_zone(spark):
         written: utc(written.strip()).timestamp()
         for written in ("2024-03-10 02:30:00", " 1900-01-01 00:00:00 ", "2099-12-31 23:59:59")
     }
-    expected |= dict.fromkeys(["2024-03-10 23:59:60", "2024-03-10 02:30:00Z", "2023-02-29 01:00:00"])
+    unreadable = ["2024-03-10 23:59:60", "2024-03-10 02:30:00Z", "2023-02-29 01:00:00"]
+    expected |= dict.fromkeys(unreadable)
 
     def seconds(value):
         return F.unix_seconds(dates.parse_utc_timestamp(value))
@@ -155,7 +156,8 @@ def is_standard_object(body):
 def test_json_objects_are_recognised_like_a_strict_parser_does(spark):
     random = Random(3)
     valid = '{"a": [1, -2.5e3, {"marker": null}], "b\\"": "x\\u00e9\\n", "marker": true} '
-    bodies = ["{}", "{},{}", '{}]', '{},{"marker":"1"}]', "{'a':1}", '{"a":NaN}', '{"a":1,}', "[{}]"]
+    bodies = ["{}", "{},{}", "{}]", '{},{"marker":"1"}]', "{'a':1}", '{"a":NaN}']
+    bodies += ['{"a":1,}', "[{}]"]
     bodies += ['{"a":01}', '{"a":1,"a":2}', '{"a":1e999}', '{"a":"\t"}', "\f{}", "{}/**/", "", "1"]
     for _ in range(3_000):
         cut = random.randrange(len(valid))

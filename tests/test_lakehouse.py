@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerlake.lakehouse import Lakehouse, TableSpec, UpdatableTable
+from ledgerlake.lakehouse import Lakehouse, Table, TableSpec, UpdatableTable
 from ledgerlake.sources.feeds import stream_feed
 from ledgerlake.sources.storage import scratch_root, scratch_space
 from ledgerlake.streaming.runner import ProgressMismatch
@@ -58,6 +58,7 @@ def test_a_moved_row_leaves_its_partition_and_others_stay_untouched(spark, lake)
 def test_an_empty_dated_table_can_be_filled_later(spark, lake):
     table = lake.open_for_update(EVENTS)
     table.upsert(events(spark))
+    spark.sql(f"DROP TABLE {table.name}")
     assert rows(table.read()) == []
     table.upsert(events(spark, (1, JANUARY)))
     assert rows(table.read()) == [(1, JANUARY)]
@@ -81,6 +82,17 @@ def test_a_change_cut_off_while_publishing_loses_nothing(spark, lake, monkeypatc
     assert rows(lake.open_for_update(EVENTS).read()) == [(1, MARCH), (2, FEBRUARY)]
 
 
+def test_a_first_write_that_is_cut_off_is_undone(spark, lake, monkeypatch):
+    def write_half(table, new_rows):
+        Table.overwrite(table, new_rows.where("id = 1"))
+        raise OSError("cut off")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(UpdatableTable, "overwrite", write_half)
+        lake.open_for_update(EVENTS).upsert(events(spark, (1, JANUARY), (2, MARCH)))
+    assert rows(lake.open_for_update(EVENTS).read()) == []
+
+
 def test_a_stream_table_refuses_what_would_silently_lose_rows(spark, lake, tmp_path):
     deliver(tmp_path, "payment_records", [payment()])
     stream = stream_feed(spark, str(tmp_path), "payment_records")
@@ -89,6 +101,8 @@ def test_a_stream_table_refuses_what_would_silently_lose_rows(spark, lake, tmp_p
         lake.table(RAW).append_stream(stream, lake.checkpoint("another"))
     with pytest.raises(ProgressMismatch, match="no data"):
         lake.table(TableSpec("bronze", "other")).append_stream(stream, lake.checkpoint(RAW.name))
+    with pytest.raises(ProgressMismatch, match="is gone"):
+        lake.follow(stream, lake.table(TableSpec("gold", RAW.name)), print)
     with pytest.raises(RuntimeError, match="no batch writes"):
         lake.table(RAW).append(stored)
 

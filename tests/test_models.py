@@ -34,7 +34,8 @@ def test_default_risk_ranks_better_than_the_credit_score(spark, sample_source):
 def test_default_labels_are_the_state_on_day_180(spark, awkward_source, awkward_definitions):
     labels = dict.fromkeys(awkward_definitions["loans_silver"]["loan_id"].to_pylist())
     for day in awkward_definitions["daily_loan_state"].to_pylist():
-        if (day["as_of"] - day["origination_date"]).days == 180 and day["as_of"] <= date(2024, 7, 28):
+        age = (day["as_of"] - day["origination_date"]).days
+        if age == 180 and day["as_of"] <= date(2024, 7, 28):
             labels[day["loan_id"]] = day["loan_status"] == "Default"
     scored = rows(models.default_risk_model(spark, awkward_source))
     assert [(loan_id, label) for loan_id, _, label, _ in scored] == sorted(labels.items())

@@ -43,7 +43,8 @@ def test_bronze_adds_only_new_files_and_keeps_their_lineage(spark, lake, tmp_pat
     for arrivals in ([payment()], [], [payment(), payment()]):
         deliver(tmp_path, "payment_records", arrivals)
         pipeline.land(lake, stream_feed(spark, str(tmp_path), "payment_records"))
-        stored = rows(pipeline.load_bronze(lake), "line_number", "source_path", "ingestion_timestamp")
+        bronze = pipeline.load_bronze(lake)
+        stored = rows(bronze, "line_number", "source_path", "ingestion_timestamp")
         assert stored[: len(seen)] == seen and len(stored) == len(seen) + len(arrivals)
         seen = stored
     assert all(path.endswith(".csv") and loaded for _, path, loaded in seen)

@@ -58,9 +58,19 @@ def test_a_bad_member_drops_only_itself(spark):
     ]
 
 
+def test_only_finite_numbers_are_rates_but_every_member_is_counted(spark):
+    others = ["null", '"5"', '""', '"NaN"', '"Infinity"', "true", "[2]", '{"B": 2}', "-1e999"]
+    responses = [response(f'{{"rates": {{"A": {other}, "B": 1}}}}') for other in others]
+    accepted = payloads.accepted_payloads(frame(spark, "fx_responses", responses))
+    bronze = payloads.bronze_rows(accepted)
+    assert rows(bronze, "rate_entries") == [(2,)] * len(others)
+    assert rows(payloads.silver_rows(bronze), "exchange_rate") == [(1,)] * len(others)
+
+
 def test_landing_keeps_payloads_whole_and_lands_nothing_twice(spark, lake):
-    document = {"notice": 'Über "x"\n ', "rates": {"NEW": 1e-7}, "tags": [None]}
-    responses = [response(json.dumps(document, indent=2, ensure_ascii=False)), response("{}", status=503)]
+    document = {"notice": 'Über "x"\n\N{LINE SEPARATOR}', "rates": {"NEW": 1e-7}, "tags": [None]}
+    body = json.dumps(document, indent=2, ensure_ascii=False)
+    responses = [response(body), response("{}", status=503)]
     pipeline.land(lake, frame(spark, "fx_responses", responses))
     pipeline.land(lake, frame(spark, "fx_responses", [*responses, response("{")]))
 
@@ -98,4 +108,5 @@ def test_the_saved_schema_reads_payloads_that_widened_it(spark, lake):
 
     typed = pipeline.landed_payloads(lake).select(F.from_json("payload", schema).alias("payload"))
     quotes = payloads.silver_rows(with_audit_time(typed.select("payload.*"), "ingestion_timestamp"))
-    assert rows(quotes, "target_currency", "exchange_rate") == [("A.B", 3), ("PEG", 2), ("PEG", 2.5)]
+    rates = rows(quotes, "target_currency", "exchange_rate")
+    assert rates == [("A.B", 3), ("PEG", 2), ("PEG", 2.5)]

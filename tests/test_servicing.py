@@ -127,7 +127,8 @@ def test_core_history_takes_in_late_and_restated_snapshots(spark, lake, tmp_path
     for snapshots in deliveries:
         deliver(tmp_path, "trial_balances", snapshots)
         pipeline.load_bronze(lake, stream_feed(spark, str(tmp_path), "trial_balances"))
-        at_once = rows(core_books.status_versions(read_feed(spark, str(tmp_path), "trial_balances")))
+        delivered = read_feed(spark, str(tmp_path), "trial_balances")
+        at_once = rows(core_books.status_versions(delivered))
         assert rows(pipeline.update_core_history(lake)) == at_once
     again = frame(spark, "trial_balances", deliveries[1])
     assert rows(pipeline.merge_core_statuses(lake, again)) == at_once
@@ -152,9 +153,9 @@ def test_default_chances_equal_the_limit_of_the_chain(spark):
     for number, bucket, moves_out, chance in solved:
         counts, steps = chains[number], np.eye(len(BUCKETS))
         steps[: len(counts)] = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        limit = np.linalg.matrix_power(steps, 2**40)[BUCKETS.index(bucket), BUCKETS.index("default")]
+        limit = np.linalg.matrix_power(steps, 2**40)[BUCKETS.index(bucket)]
         assert moves_out == counts[BUCKETS.index(bucket)].sum()
-        assert chance == pytest.approx(limit, rel=1e-7, abs=0)
+        assert chance == pytest.approx(limit[BUCKETS.index("default")], rel=1e-7, abs=0)
 
 
 def test_expected_loss_follows_the_observed_moves(spark):
