@@ -32,7 +32,7 @@ _QUARANTINES = {load.silver: load.quarantine for load in (loans.SILVER_LOAD, pay
 
 def load_rates(lake: Lakehouse, source: str) -> None:
     """Take new rate responses through landing and bronze into silver."""
-    rates.land(lake, read_feed(lake.spark, source, "fx_responses"))
+    rates.land_stream(lake, stream_feed(lake.spark, source, "fx_responses"))
     rates.load_bronze(lake)
     rates.load_silver(lake)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def land(lake: Lakehouse, responses: DataFrame) -> None:
     failed.append(payloads.classify_responses(dated).where(F.col("outcome") != payloads.LANDED))
 
 
+def land_stream(lake: Lakehouse, responses: DataFrame) -> None:
+    """Land a stream of responses, so that a run reads only the files that are new."""
+    lake.follow(responses, lake.table(tables.FX_FAILED_FETCHES), partial(land, lake))
+
+
 def landed_payloads(lake: Lakehouse) -> DataFrame:
     """Everything in the landing folder."""
     return read_ndjson(lake.spark, lake.landing(_FEED).path, LANDED_PAYLOAD)

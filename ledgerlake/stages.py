@@ -50,7 +50,7 @@ class Run:
 
 
 STAGES: dict[str, Callable[[Run], object]] = {
-    "rates-land": lambda run: rates.land(run.lake, run.feed("fx_responses")),
+    "rates-land": lambda run: rates.land_stream(run.lake, run.stream("fx_responses")),
     "rates-bronze": lambda run: rates.load_bronze(run.lake),
     "rates-silver": lambda run: rates.load_silver(run.lake),
     "rates-gold": lambda run: rates.build_gold(run.lake),

@@ -30,10 +30,14 @@ class Definitions:
         return self.database.table(name).to_arrow_table()
 
 
-def assert_same(result: DataFrame, expected: pa.Table, ignore: Sequence[str] = ()) -> None:
+def assert_same(
+    result: DataFrame | pa.Table, expected: pa.Table, ignore: Sequence[str] = ()
+) -> None:
     """Both have the same columns, types and rows, in any order; doubles may differ by rounding."""
-    actual = _in_naive_utc(result.toArrow().drop_columns(list(ignore)))
-    expected = expected.drop_columns([name for name in ignore if name in expected.column_names])
+    actual, expected = (
+        _in_naive_utc(table.select([name for name in table.column_names if name not in ignore]))
+        for table in (result.toArrow() if isinstance(result, DataFrame) else result, expected)
+    )
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -14,6 +14,7 @@ from ledgerlake.session import build_session
 from tests.awkward import awkward_feeds
 from tests.builders import write_source
 from tests.compare import Definitions
+from tests.settings import plans_of_large_inputs
 
 
 @pytest.fixture(scope="session")
@@ -62,13 +63,6 @@ def lake(spark: SparkSession) -> Lakehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: no broadcasts, no merged partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    """Plan this test's small inputs like large ones."""
+    with plans_of_large_inputs(spark):
+        yield

@@ -2,54 +2,74 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import duckdb
 import pytest
 
 from ledgerlake.plans.definitions import definition, statements
 from ledgerlake.plans.registry import JOBS
 from tests.compare import Definitions, assert_same
+from tests.settings import plans_of_large_inputs
 
 DEFINED_JOBS = [name for name in JOBS if name in statements()]
 
 # Load times, file paths and the spelling of JSON text, which other tests look at.
-OPEN_COLUMNS = {
+OPEN_COLUMNS = (
     "ingestion_timestamp",
     "bronze_ingestion_timestamp",
     "silver_processing_timestamp",
     "source_path",
     "payload",
     "json_line",
-}
+)
+
+
+def run_selected_jobs(request, spark, source) -> dict[str, Future]:
+    """Run the jobs of the selected tests several at a time, as small jobs leave most cores idle."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+
+    def run(name):
+        return JOBS[name](spark, source).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.fixture(scope="module")
-def sample_definitions(sample_source):
-    return Definitions(sample_source("sf0.001"))
+def sample_results(request, spark, sample_source):
+    return run_selected_jobs(request, spark, sample_source("sf0.01"))
 
 
-def assert_job_matches(spark, name, source, definitions):
-    result = JOBS[name](spark, source)
-    assert_same(result, definitions[name], ignore=OPEN_COLUMNS.intersection(result.columns))
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_source):
+    with plans_of_large_inputs(spark):
+        return run_selected_jobs(request, spark, awkward_source)
+
+
+@pytest.fixture(scope="module")
+def sample_definitions(sample_source):
+    return Definitions(sample_source("sf0.01"))
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition_on_sample_feeds(spark, name, sample_source, sample_definitions):
-    assert_job_matches(spark, name, sample_source("sf0.001"), sample_definitions)
+def test_job_matches_its_definition_on_sample_feeds(name, sample_results, sample_definitions):
+    assert_same(sample_results[name].result(), sample_definitions[name], ignore=OPEN_COLUMNS)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition_on_odd_rows(spark, name, awkward_source, awkward_definitions):
+def test_job_matches_its_definition_on_odd_rows(name, awkward_results, awkward_definitions):
     assert awkward_definitions[name].num_rows > 0, "the odd rows must give the job some work"
-    assert_job_matches(spark, name, awkward_source, awkward_definitions)
+    assert_same(awkward_results[name].result(), awkward_definitions[name], ignore=OPEN_COLUMNS)
 
 
 def test_a_definition_needs_only_the_raw_feeds(sample_source, sample_definitions):
     database = duckdb.connect()
-    database.read_parquet(f"{sample_source('sf0.001')}/loan_records.parquet").create_view(
-        "loan_records"
-    )
+    records = database.read_parquet(f"{sample_source('sf0.01')}/loan_records.parquet")
+    records.create_view("loan_records")
     alone = database.sql(definition("dim_borrower")).to_arrow_table()
-    assert alone.sort_by("borrower_key") == sample_definitions["dim_borrower"].sort_by(
-        "borrower_key"
-    )
+    assert_same(alone, sample_definitions["dim_borrower"])
