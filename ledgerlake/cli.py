@@ -45,8 +45,12 @@ def _stage(options: Namespace) -> None:
 def _job(options: Namespace) -> None:
     """Run one job on the raw feeds, and show or save its result."""
     job = JOBS[options.job]
-    dated = {"as_of": options.as_of} if "as_of" in inspect.signature(job).parameters else {}
-    result = job(build_session(options.master), options.source, **dated)
+    dates = {
+        name: day
+        for name, day in (("as_of", options.as_of), ("cutoff", options.cutoff))
+        if day and name in inspect.signature(job).parameters
+    }
+    result = job(build_session(options.master), options.source, **dates)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -93,6 +97,9 @@ def _parser() -> ArgumentParser:
     stage.add_argument("stages", nargs="+", choices=STAGES, metavar="STAGE", help="%(choices)s")
     job = add("job", _job, feeds, dated)
     job.add_argument("job", choices=JOBS, metavar="JOB", help="see the jobs command")
+    job.add_argument(
+        "--cutoff", type=date.fromisoformat, help="where a job splits earlier from later data"
+    )
     job.add_argument("--output", help="new folder to write the result to, as Parquet")
     add("jobs", _jobs)
     collect = add("collect", _collect, feeds)

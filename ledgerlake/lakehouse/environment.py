@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,8 +44,12 @@ class Lakehouse:
         """Create a layer's namespace if it is missing, and return its name."""
         namespace = f"{self._prefix}_{layer}"
         if layer not in self._layers:
-            location = re.sub(r"(['\\])", r"\\\1", (self.folder / layer).path)
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
+            location = (self.folder / layer).path
+            quoted = re.sub(r"(['\\])", r"\\\1", location)
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{quoted}'")
+            known = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
+            if known != location:
+                raise ValueError(f"the catalog has {namespace} at {known}, not at {location}")
             self._layers.add(layer)
         return namespace
 

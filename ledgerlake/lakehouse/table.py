@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from ledgerlake.functions.dates import END_OF_TIME, utc_date
+from ledgerlake.sources.files import stream_reader
 from ledgerlake.sources.storage import Folder
 from ledgerlake.streaming.runner import drain_to_files
 
@@ -68,18 +69,22 @@ class Table:
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        self._attach()
-        return self.spark.table(self.name).drop(_MONTH)
+        return self._read()
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows filed under these days; only their partitions are scanned."""
         rows = self._read_partitions({self.spec.partition_of(day) for day in days})
         return rows.where(self.spec.day(rows).isin(list(days)))
 
+    def read_since(self, day: date) -> DataFrame:
+        """The rows filed under this day or a later one; only their partitions are scanned."""
+        rows = self._read(F.col(self.spec.partition_column) >= self.spec.partition_of(day))
+        return rows.where(self.spec.day(rows) >= day)
+
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
         self._attach()
-        return self.spark.readStream.table(self.name)
+        return stream_reader(self.spark).table(self.name)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table's data and schema."""
@@ -117,10 +122,13 @@ class Table:
         if (self.folder / "_spark_metadata").has_data():
             raise RuntimeError(f"{self.name} belongs to a stream and takes no batch writes")
 
-    def _read_partitions(self, partitions: Collection[date]) -> DataFrame:
+    def _read(self, in_partitions: Column | None = None) -> DataFrame:
         self._attach()
-        wanted = F.col(self.spec.partition_column).isin(list(partitions))
-        return self.spark.table(self.name).where(wanted).drop(_MONTH)
+        rows = self.spark.table(self.name)
+        return (rows if in_partitions is None else rows.where(in_partitions)).drop(_MONTH)
+
+    def _read_partitions(self, partitions: Collection[date]) -> DataFrame:
+        return self._read(F.col(self.spec.partition_column).isin(list(partitions)))
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if self.spec.partition_column != _MONTH:

@@ -72,7 +72,7 @@ CHANNEL_HEALTH = TableSpec(
 LOAN_BALANCES = TableSpec("gold", "loan_balances", _LOAN, "last_paid_at")
 PENDING_PAYMENTS = TableSpec("gold", "pending_payments", _PAYMENT, "pending_at")
 RETRY_SESSIONS = TableSpec(
-    "gold", "retry_sessions", ("loan_reference_id", "session_start"), "session_start"
+    "gold", "retry_sessions", ("loan_reference_id", "session_start"), "session_end"
 )
 FIRST_PAYMENTS = TableSpec(
     "gold", "first_payments", ("loan_id", "origination_date"), "origination_date"

@@ -12,6 +12,7 @@ from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.lakehouse.table import Table, TableSpec
@@ -54,10 +55,12 @@ class UpdatableTable(Table):
         """Drop the stored rows that equal a row of ``scope`` in its columns, and add ``rows``."""
         if self._create_if_missing(rows):
             return
+        others = scope.toDF(*(f"_{name}" for name in scope.columns))
+        equal = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in scope.columns]
         with cached(rows):
             self._rewrite(
                 self._days_touched(scope, rows),
-                lambda stored: stored.join(scope, scope.columns, "left_anti").unionByName(rows),
+                lambda stored: stored.join(others, equal, "left_anti").unionByName(rows),
             )
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
@@ -94,7 +97,11 @@ class UpdatableTable(Table):
         """The days of the new rows and of the stored rows in scope, which may be other days."""
         dated_by = self.spec.dated_by
         if dated_by not in scope.columns:
-            scope = self.read().join(scope, scope.columns, "left_semi")
+            # Only hashes are shuffled. A collision would merely rewrite one more partition.
+            hashed = F.xxhash64(*scope.columns).alias("_hash")
+            stored = self.read()
+            alike = scope.to(stored.select(*scope.columns).schema)
+            scope = stored.select(hashed, dated_by).join(alike.select(hashed), "_hash", "left_semi")
         dated = rows.select(dated_by).unionByName(scope.select(dated_by))
         return distinct_days(dated, self.spec.day(dated))
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerlake.functions.json_text import is_json_object, parse_json, with_strings_emptied
-from ledgerlake.schemas import LOAN
-from ledgerlake.sources.uploads import numbered_lines
+from ledgerlake.schemas import LINEAGE, LOAN
+from ledgerlake.sources.uploads import LINE_ORIGIN, last_versions, numbered_lines, with_lineage
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -18,12 +18,11 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """
     corrupt = F.col("corrupt")
     return (
-        numbered_lines(uploads.select("upload_id", "content"))
+        numbered_lines(uploads)
         .where(F.trim("text") != "")
         .withColumn("corrupt", ~is_json_object(F.col("text")))
         .select(
-            "upload_id",
-            "line_number",
+            *LINE_ORIGIN,
             corrupt,
             F.when(~corrupt, parse_json("text", LOAN)).alias("loan"),
             F.when(corrupt, F.col("text")).alias("text"),
@@ -31,6 +30,12 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def current_records(uploads: DataFrame) -> DataFrame:
+    """The last version of each uploaded file, as raw loan records."""
+    readable = parse_uploads(last_versions(uploads)).where(~F.col("corrupt"))
+    return with_lineage(readable).select("loan.*", *LINEAGE.fieldNames())
+
+
 def nest(loans: DataFrame) -> DataFrame:
     """Clean loans in the layout of the origination system's extracts."""
     return loans.select(*map(_nested, LOAN.fields))

@@ -18,7 +18,7 @@ MEASURES = ("log_loans", "mean_term", "repaid_share", "worst_days")
 
 _WORST_DAYS_CAP = 180
 # The width of a grid cell, in standard deviations.
-_CELL = 0.02
+_CELL = 0.05
 # A spread below this is rounding noise in a constant measure.
 _NO_SPREAD = 1e-9
 

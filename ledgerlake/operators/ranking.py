@@ -15,8 +15,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies a limit on a row number before the shuffle as well, so each task sends at most
-    ``limit`` rows of a group, however large the group is.
+    Spark applies a limit on a row number, by default one of up to 1,000, before the shuffle as
+    well. So each task sends at most ``limit`` rows of a group, however large the group is.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from ledgerlake.functions.dates import days_between, utc_date, utc_midnight
+from ledgerlake.functions.dates import END_OF_TIME, days_between, utc_date, utc_midnight
 from ledgerlake.operators.ranking import Order, deduplicate
 
 
@@ -59,6 +59,11 @@ def days_spanned(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     return rows.groupBy(*keys).agg(span.alias(day)).withColumn(day, F.explode(day))
 
 
+def earliest_day(rows: DataFrame, time: Column | str) -> date:
+    """The UTC date of the earliest time in the rows; the end of time if there is none."""
+    return rows.agg(utc_date(F.min(time))).first()[0] or END_OF_TIME
+
+
 def distinct_days(rows: DataFrame, first: Column, last: Column | None = None) -> list[date]:
     """The sorted dates ``first`` of the rows or, with ``last``, all dates in their ranges.
 

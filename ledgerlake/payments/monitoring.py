@@ -16,6 +16,7 @@ from ledgerlake.payments.cleaning import PAYMENT_KEY, settled
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
+_SKETCHES_PER_GROUP = 4_096
 _QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
 
 
@@ -71,12 +72,20 @@ def paying_loans(payments: DataFrame, window_days: int = 30) -> DataFrame:
 
 
 def size_quantiles(usd_payments: DataFrame) -> DataFrame:
-    """Estimated percentiles of settled payment size in US dollars, per channel and month."""
+    """Estimated percentiles of settled payment size in US dollars, per channel and month.
+
+    Every input task has a few rows of every group, and one task would have to merge all of those
+    barely compressed sketches. So a group's rows are first gathered into a fixed number of parts.
+    """
+    group = ["payment_channel", "payment_month"]
     estimates = F.percentile_approx("amount_usd", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         settled(usd_payments)
         .where(F.col("amount_usd").isNotNull())
-        .groupBy("payment_channel", F.trunc("payment_date", "month").alias("payment_month"))
+        .withColumn("payment_month", F.trunc("payment_date", "month"))
+        .withColumn("part", F.pmod(F.hash("transaction_id"), F.lit(_SKETCHES_PER_GROUP)))
+        .repartition(*group, "part")
+        .groupBy(*group)
         .agg(
             F.count("*").alias("payments"),
             *(estimates[position].alias(name) for position, name in enumerate(_QUANTILES)),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.csv_text import split_csv_line, unquote
 from ledgerlake.functions.text import empty_to_null, first_line, snake_case
 from ledgerlake.operators.conform import with_columns_once
-from ledgerlake.schemas import PAYMENT
-from ledgerlake.sources.uploads import FILE_KEY, numbered_lines
+from ledgerlake.schemas import PAYMENT, PAYMENT_RECORD
+from ledgerlake.sources.uploads import LINE_ORIGIN, last_versions, numbered_lines, with_lineage
 
 OK = "ok"
 
@@ -37,7 +37,7 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     """
     names = PAYMENT.fieldNames()
     good_header = F.transform(_header(), snake_case) == F.lit(names)
-    checked = uploads.select(*FILE_KEY, "upload_id", "content", good_header.alias("good_header"))
+    checked = uploads.withColumn("good_header", good_header)
     lines = numbered_lines(checked).where((F.col("line_number") > 1) & (F.col("text") != ""))
     split = F.when(F.col("good_header"), split_csv_line(F.col("text"), len(names)))
     fields = F.col("fields")
@@ -47,9 +47,7 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
         .otherwise("bad_header")
     )
     return with_columns_once(lines, {"fields": split}).select(
-        *FILE_KEY,
-        "upload_id",
-        "line_number",
+        *LINE_ORIGIN,
         outcome.alias("outcome"),
         *(unquote(fields[position]).alias(name) for position, name in enumerate(names)),
         F.when(fields.isNull(), F.col("text")).alias("text"),
@@ -61,5 +59,11 @@ def uploaded_records(uploads: DataFrame) -> DataFrame:
     return parse_lines(uploads).where(F.col("outcome") == OK).drop("outcome", "text")
 
 
+def current_records(uploads: DataFrame) -> DataFrame:
+    """The last version of each uploaded file, as raw payment records."""
+    records = with_lineage(uploaded_records(last_versions(uploads)))
+    return records.select(*PAYMENT_RECORD.fieldNames())
+
+
 def _header() -> Column:
     return F.split(empty_to_null(first_line("content")), ",")

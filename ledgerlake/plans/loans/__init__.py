@@ -81,6 +81,11 @@ def read_loan_files(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def branch_loans(spark: SparkSession, source: str) -> DataFrame:
+    """The loans in the files that branches uploaded, cleaned by the rules of the silver table."""
+    return cleaning.clean_loans(documents.current_records(read_feed(spark, source, "loan_uploads")))
+
+
 def export_loans_ndjson(spark: SparkSession, source: BookSource) -> DataFrame:
     """Export clean loans as nested JSON lines with explicit nulls, and read the lines back."""
     folder = pipeline.export(Lakehouse(spark), open_book(spark, source).loans)

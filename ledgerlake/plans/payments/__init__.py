@@ -81,6 +81,11 @@ def read_payment_files(spark: SparkSession, source: str) -> DataFrame:
     return lines.select("upload_id", "line_number", "outcome", *PAYMENT.fieldNames())
 
 
+def branch_payments(spark: SparkSession, source: str) -> DataFrame:
+    """The payments in the files that branches uploaded, cleaned like those of the gateway."""
+    return cleaning.clean_payments(uploads.current_records(_uploads(spark, source)))
+
+
 def snake_case_headers(spark: SparkSession, source: str) -> DataFrame:
     """Standardise the column names of uploaded files to snake_case and find those that clash."""
     return uploads.header_names(_uploads(spark, source))

@@ -25,8 +25,12 @@ def merge_core_statuses(lake: Lakehouse, trial_balances: DataFrame) -> DataFrame
     Only the open rows are needed for that, and they lie in a partition of their own.
     """
     history = lake.open_for_update(tables.CORE_STATUS_HISTORY)
-    open_rows = history.read_days([END_OF_TIME]) if history.exists() else None
-    history.upsert(core_books.status_versions(trial_balances, open_rows))
+    if history.exists():
+        open_rows = history.read_days([END_OF_TIME])
+        versions = core_books.status_versions(trial_balances, open_rows)
+        history.replace_matching(open_rows.select("loan_id", "valid_to"), versions)
+    else:
+        history.upsert(core_books.status_versions(trial_balances))
     return history.read()
 
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.running import running_totals
 from ledgerlake.schemas import LINEAGE, LOAN, PAYMENT
-from ledgerlake.sources.files import read_csv_stream, read_json_stream
+from ledgerlake.sources.files import read_csv_stream, read_json_stream, stream_reader
 from ledgerlake.sources.storage import Folder
 from ledgerlake.streaming.runner import drain_in_batches, drain_to_files
 
 
 def collect_rate_drops(spark: SparkSession, drops: str, source: str) -> None:
     """Add each new JSON file under ``drops``, one payload per file, to the rate responses."""
-    files = spark.readStream.text(
+    files = stream_reader(spark).text(
         drops, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
     )
     responses = files.select(

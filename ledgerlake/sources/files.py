@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -37,25 +38,30 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_csv(spark, path, schema, enforceSchema="false", mode="FAILFAST")
 
 
+def stream_reader(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A stream reader that takes every new file. Spark's own skips those over a week old."""
+    return spark.readStream.option("maxFileAge", "36500d").options(**options)
+
+
 def read_json_stream(
     spark: SparkSession, path: str, schema: StructType, **options: str
 ) -> DataFrame:
     """New line-delimited JSON files in a folder, as a stream."""
-    return spark.readStream.schema(schema).options(**options).json(path)
+    return stream_reader(spark, **options).schema(schema).json(path)
 
 
 def read_csv_stream(
     spark: SparkSession, path: str, schema: StructType, **options: str
 ) -> DataFrame:
-    """New CSV files in a folder, as a stream."""
-    return spark.readStream.schema(schema).options(**{**CSV_READ_OPTIONS, **options}).csv(path)
+    """New CSV files in a folder, as a stream. Fields are taken by position."""
+    return stream_reader(spark, **{**CSV_READ_OPTIONS, **options}).schema(schema).csv(path)
 
 
 def read_parquet_stream(
     spark: SparkSession, path: str, schema: StructType, **options: str
 ) -> DataFrame:
     """New Parquet files in a folder, as a stream."""
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return stream_reader(spark, **options).schema(schema).parquet(path)
 
 
 def write_ndjson(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:

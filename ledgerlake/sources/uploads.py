@@ -9,6 +9,7 @@ from ledgerlake.functions.text import split_lines
 from ledgerlake.operators.ranking import deduplicate
 
 FILE_KEY = ("landing_date", "file_name")
+LINE_ORIGIN = (*FILE_KEY, "uploaded_at", "upload_id", "line_number")
 
 
 def numbered_lines(uploads: DataFrame) -> DataFrame:
@@ -30,3 +31,14 @@ def last_versions(uploads: DataFrame) -> DataFrame:
 def reuploaded_files(uploads: DataFrame) -> DataFrame:
     """The files that were uploaded more than once."""
     return uploads.groupBy(*FILE_KEY).count().where(F.col("count") > 1).drop("count")
+
+
+def with_lineage(lines: DataFrame) -> DataFrame:
+    """Give uploaded lines the lineage columns of delivered records, so they are cleaned alike."""
+    return lines.withColumns(
+        {
+            "source_file": F.concat_ws("/", F.col("landing_date").cast("string"), "file_name"),
+            "line_number": F.col("line_number").cast("long"),
+            "landed_at": F.col("uploaded_at"),
+        }
+    )

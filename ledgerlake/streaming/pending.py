@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.lakehouse import Lakehouse, tables
+from ledgerlake.operators.timeseries import earliest_day
 from ledgerlake.payments.cleaning import PAYMENT_KEY, PENDING, check_payments
 from ledgerlake.sources.storage import cached
 
@@ -65,13 +66,13 @@ def track_pending(
     def advance(batch: DataFrame) -> None:
         with cached(sightings(batch)) as seen:
             known.merge(seen, progress)
-            affected = seen.select(*PAYMENT_KEY)
+            affected = seen.select(*PAYMENT_KEY, "last_landed_at")
             if stored.exists():
                 waiting = stored.read().where(F.col("outcome") == WAITING)
-                affected = affected.union(waiting.select(*PAYMENT_KEY))
-            payments = known.read()
-            now = payments.agg(F.max("last_landed_at")).scalar()
-            changed = payments.join(affected.distinct(), list(PAYMENT_KEY), "left_semi")
-            stored.upsert(outcomes(changed, now, patience))
+                affected = affected.union(waiting.select(*PAYMENT_KEY, "pending_at"))
+            recent = known.read_since(earliest_day(affected, "last_landed_at"))
+            now = recent.agg(F.max("last_landed_at")).scalar()
+            keys = affected.select(*PAYMENT_KEY).distinct()
+            stored.upsert(outcomes(recent.join(keys, keys.columns, "left_semi"), now, patience))
 
     return lake.follow(records, stored, advance)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from ledgerlake.functions.dates import utc_date
 from ledgerlake.lakehouse import Lakehouse, Table, UpdatableTable, tables
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.sessions import with_session_start
-from ledgerlake.operators.timeseries import distinct_days
+from ledgerlake.operators.timeseries import distinct_days, earliest_day
 from ledgerlake.payments.cleaning import FAILED, PAYMENT_KEY, SETTLED, check_payments
 from ledgerlake.sources.storage import cached
 
@@ -80,7 +82,8 @@ def _regroup_around(new_attempts: DataFrame, log: Table, stored: UpdatableTable)
         F.unix_seconds("first") - F.unix_seconds("session_end"),
         F.unix_seconds("session_start") - F.unix_seconds("last"),
     )
-    extents = stored.read().select(_LOAN, "session_start", "session_end")
+    since = earliest_day(new_attempts, _TIME) - timedelta(days=1)
+    extents = stored.read_since(since).select(_LOAN, "session_start", "session_end")
     reached = lookup_join(extents, fresh, [_LOAN]).where(gap <= SESSION_GAP_SECONDS)
     with cached(reached.select(*extents.columns)) as superseded:
         stretches = (
@@ -94,4 +97,4 @@ def _regroup_around(new_attempts: DataFrame, log: Table, stored: UpdatableTable)
             .where(F.col(_TIME).between(F.col("first"), F.col("last")))
             .drop("first", "last")
         )
-        stored.replace_matching(superseded.drop("session_end"), sessions(attempts))
+        stored.replace_matching(superseded, sessions(attempts))

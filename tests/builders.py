@@ -121,11 +121,13 @@ def payments_of(spark: SparkSession, *records: dict) -> DataFrame:
     return clean_payments(frame(spark, "payment_records", records))
 
 
-def deliver(source: Path | str, feed: str, records: Sequence[dict]) -> None:
-    """Add a file of records to a feed in a source folder."""
+def deliver(source: Path | str, feed: str, records: Sequence[dict]) -> Path:
+    """Add a file of records to a feed in a source folder, and return its path."""
     folder = Path(source, f"{feed}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_table(feed, records), folder / f"{uuid.uuid4().hex}.parquet")
+    path = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(_table(feed, records), path)
+    return path
 
 
 def write_source(source: Path, **feeds: Sequence[dict]) -> str:

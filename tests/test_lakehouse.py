@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -36,6 +37,8 @@ def test_environments_are_separate_and_queryable_by_name(spark, tmp_path):
     assert [spark.table(f"{name}_bronze.raw").count() for name in ("blue", "green")] == [1, 2]
     with pytest.raises(ValueError, match="identifier"):
         Lakehouse(spark, root, "../blue")
+    with pytest.raises(ValueError, match="the catalog has blue_bronze at"):
+        Lakehouse(spark, str(tmp_path / "another root"), "blue").read(RAW)
 
 
 def test_tables_are_found_again_by_a_catalog_that_forgot_them(spark, tmp_path):
@@ -107,6 +110,14 @@ def test_a_stream_table_refuses_what_would_silently_lose_rows(spark, lake, tmp_p
         lake.table(RAW).append(stored)
 
 
+def test_a_new_file_with_an_old_date_is_still_loaded(spark, lake, tmp_path):
+    deliver(tmp_path, "payment_records", [payment()])
+    stream = stream_feed(spark, str(tmp_path), "payment_records")
+    lake.append_stream(RAW, stream)
+    os.utime(deliver(tmp_path, "payment_records", [payment()]), (1e9, 1e9))
+    assert lake.append_stream(RAW, stream).count() == 2
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_removed(spark):
     with scratch_space(spark) as scratch:
         assert scratch.keep(spark.range(3)).count() == 3

@@ -12,10 +12,11 @@ from ledgerlake.book import SourceBook
 from ledgerlake.lakehouse import tables
 from ledgerlake.loans import pipeline, pricing
 from ledgerlake.operators.conform import flatten_structs
+from ledgerlake.plans.loans import branch_loans
 from ledgerlake.schemas import LOAN
 from ledgerlake.sources.database import Connection, read_database
 from ledgerlake.sources.files import read_ndjson
-from tests.builders import frame, loan, loans_of, upload, utc
+from tests.builders import deliver, frame, loan, loans_of, upload, utc
 from tests.compare import rows
 
 
@@ -64,6 +65,17 @@ def test_corrupt_upload_lines_are_quarantined_with_their_text(spark, lake):
     assert rows(quarantined, "line_number", "text") == [(3, '{"loan_id": "L')]
 
 
+def test_branch_loans_come_from_the_last_version_of_each_file(spark, tmp_path):
+    def file(*records):
+        return "\n".join(json.dumps(record, default=str) for record in records)
+
+    corrected = file(loan("A", currency="usd"), None, loan(" A", currency="eur"), loan("B", None))
+    deliver(tmp_path, "loan_uploads", [upload(file(loan("withdrawn")), hour=8), upload(corrected)])
+    cleaned = branch_loans(spark, str(tmp_path))
+    assert cleaned.dtypes == loans_of(spark).dtypes
+    assert rows(cleaned, "loan_id", "currency") == [("A", "EUR")]
+
+
 def test_merging_replaces_whole_records_and_can_be_repeated(spark, lake):
     first = [loan("L1", risk_tier="A"), loan("L2", risk_tier="B")]
     later = {"landed_at": utc("2024-06-01")}

@@ -17,7 +17,7 @@ from ledgerlake.lakehouse import tables
 from ledgerlake.lakehouse.silver import SilverLoad
 from ledgerlake.marts.settlements import refresh_totals
 from ledgerlake.payments import monitoring, pipeline
-from ledgerlake.plans.payments import approx_paying_loans, approx_payment_quantiles
+from ledgerlake.plans.payments import approx_paying_loans, approx_payment_quantiles, branch_payments
 from ledgerlake.sources.feeds import stream_feed
 from tests.builders import PAYMENT_HEADER, deliver, frame, payment, payments_of, upload, utc
 from tests.compare import rows
@@ -74,6 +74,23 @@ def test_malformed_upload_lines_are_quarantined_with_their_text(spark, lake):
     ]
 
 
+def test_branch_payments_come_from_the_last_version_of_each_file(spark, tmp_path):
+    def file(*reports):
+        lines = [f"{name},L1,5,php,,,{status},2024-02-01 10:00:00" for name, status in reports]
+        return "\n".join([PAYMENT_HEADER, *lines])
+
+    versions = [
+        upload(file(("withdrawn", "SETTLED")), hour=8),
+        upload(file(("a", "FAILED"), ("a", "SETTLED"), ("b", "PENDING"), ("c", "")), hour=9),
+        upload(file(("b", "FAILED")), name="other", hour=7),
+        upload(None, name="empty"),
+    ]
+    deliver(tmp_path, "payment_uploads", versions)
+    cleaned = branch_payments(spark, str(tmp_path))
+    assert cleaned.dtypes == payments_of(spark).dtypes
+    assert rows(cleaned, "transaction_id", "status") == [("A", "SETTLED"), ("B", "FAILED")]
+
+
 def test_a_backfill_touches_only_its_dates_and_can_be_repeated(spark, lake):
     def version(transaction, day, hour):
         return upload(f"{PAYMENT_HEADER}\n{transaction},,,,,,,", day, hour=hour)
@@ -150,6 +167,7 @@ def test_estimates_stay_within_their_bounds_on_odd_rows(spark, awkward_source, a
 
 def test_estimates_stay_within_their_bounds_once_the_sketches_are_full(spark):
     payments = spark.range(120_000).select(
+        F.col("id").cast("string").alias("transaction_id"),
         F.lit("PHP").alias("currency"),
         F.lit("SETTLED").alias("status"),
         F.lit("Wallet").alias("payment_channel"),
