@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import inspect
+import json
+import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from ledgerlake import daily_run
 from ledgerlake.functions.dates import yesterday
 from ledgerlake.lakehouse import DEFAULT_ENVIRONMENT, Lakehouse
+from ledgerlake.loans.pipeline import extract_database
 from ledgerlake.plans.registry import JOBS
 from ledgerlake.session import build_session
 from ledgerlake.sources import drops
+from ledgerlake.sources.database import Connection
 from ledgerlake.stages import STAGES, Run
 
 _COLLECTORS = {
@@ -25,6 +30,8 @@ _COLLECTORS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.command(options)
 
 
@@ -68,14 +75,22 @@ def _collect(options: Namespace) -> None:
     _COLLECTORS[options.feed](build_session(options.master), options.drops, options.source)
 
 
+def _extract(options: Namespace) -> None:
+    """Copy a table of the origination database into bronze, in parallel ranges."""
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    connection = Connection(options.url, properties)
+    extract_database(_lakehouse(options), connection, options.table, options.split, options.ranges)
+
+
 def _lakehouse(options: Namespace) -> Lakehouse:
     return Lakehouse(build_session(options.master), options.root, options.environment)
 
 
 def _parser() -> ArgumentParser:
-    feeds = ArgumentParser(add_help=False)
+    session = ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    feeds = ArgumentParser(add_help=False, parents=[session])
     feeds.add_argument("--source", required=True, help="folder of the raw feeds")
-    feeds.add_argument("--master", help="Spark master, unless spark-submit sets it")
     dated = ArgumentParser(add_help=False)
     dated.add_argument(
         "--as-of", type=date.fromisoformat, default=yesterday(), help="default: yesterday in UTC"
@@ -87,7 +102,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ledgerlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command, *parents: ArgumentParser) -> ArgumentParser:
+    def add(name: str, command: Callable, *parents: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=parents, help=command.__doc__)
         added.set_defaults(command=command)
         return added
@@ -105,4 +120,10 @@ def _parser() -> ArgumentParser:
     collect = add("collect", _collect, feeds)
     collect.add_argument("feed", choices=_COLLECTORS)
     collect.add_argument("--drops", required=True, help="folder of the dropped files")
+    extract = add("extract", _extract, session, stored)
+    extract.add_argument("--url", required=True, help="JDBC address")
+    extract.add_argument("--properties", type=Path, help="JSON file with the user and password")
+    extract.add_argument("--table", required=True)
+    extract.add_argument("--split", required=True, help="numeric or time column to cut ranges in")
+    extract.add_argument("--ranges", type=int, default=8, help="connections; default: %(default)s")
     return parser

@@ -38,16 +38,14 @@ def load_rates(lake: Lakehouse, source: str) -> None:
 
 
 def load_loans(lake: Lakehouse, source: str) -> None:
-    """Take new loan records through landing and bronze into silver."""
-    loans.land(lake, stream_feed(lake.spark, source, "loan_records"))
-    loans.load_bronze(lake)
+    """Take new loan records through bronze into silver."""
+    loans.load_bronze(lake, stream_feed(lake.spark, source, "loan_records"))
     loans.load_silver(lake)
 
 
 def load_payments(lake: Lakehouse, source: str) -> None:
-    """Take new payment records through landing and bronze into silver."""
-    payments.land(lake, stream_feed(lake.spark, source, "payment_records"))
-    payments.load_bronze(lake)
+    """Take new payment records through bronze into silver."""
+    payments.load_bronze(lake, stream_feed(lake.spark, source, "payment_records"))
     payments.load_silver(lake)
 
 
@@ -63,14 +61,15 @@ def load_currencies(lake: Lakehouse, source: str) -> None:
 
 
 def run(lake: Lakehouse, source: str, as_of: date) -> None:
-    """Load what is new in every feed, then rebuild the marts.
+    """Load what is new in every feed, then rebuild the daily rates and the marts.
 
     The feeds load side by side. If one fails, the others finish but no mart is rebuilt; running
     again picks up where each feed stopped and repeats no data.
     """
     loads = (load_rates, load_loans, load_payments, load_currencies)
     run_together(lake.spark, [partial(load, lake, source) for load in loads])
-    marts.build_marts(lake, as_of)
+    builds = [partial(rates.build_gold, lake), partial(marts.build_marts, lake, as_of)]
+    run_together(lake.spark, builds)
 
 
 def row_counts(lake: Lakehouse) -> DataFrame:

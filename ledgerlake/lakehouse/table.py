@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -17,6 +18,8 @@ from ledgerlake.streaming.runner import drain_to_files
 
 _MONTH = "partition_month"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -89,6 +92,7 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table's data and schema."""
         self._refuse_stream_output()
+        _log.info("replacing %s", self.name)
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.name, mode="overwrite", path=self.folder.path)
         if self.spec.dated_by and not self.folder.has_data():

@@ -8,6 +8,7 @@ publishing is cut off, the next writer publishes the staged copy again before it
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection
 from datetime import date
 
@@ -25,6 +26,8 @@ _RECOVERED = "recovered"
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 class UpdatableTable(Table):
     """A dated table whose changes rewrite only the partitions they touch.
@@ -76,6 +79,7 @@ class UpdatableTable(Table):
             staged = self._staging / name
             if staged.has_file(_RECOVERED):
                 continue
+            _log.warning("recovering %s from an interrupted write", self.name)
             if staged.has_file(_MANIFEST):
                 self._publish(staged)
             elif staged.has_file(_CREATING) and self.exists():
@@ -109,6 +113,7 @@ class UpdatableTable(Table):
         partitions = sorted({self.spec.partition_of(day) for day in days})
         if not partitions:
             return
+        _log.info("rewriting %d partitions of %s", len(partitions), self.name)
         stored = self._read_partitions(partitions)
         changed = change(stored).select(*stored.columns)
         staged = WorkFolder(self._staging, "change")

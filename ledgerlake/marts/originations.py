@@ -33,7 +33,7 @@ def new_loans(loans: DataFrame, calendar: DataFrame) -> DataFrame:
         "origination_date",
     )
     return (
-        attach_rate(facts, calendar, F.col("origination_date"))
+        attach_rate(facts, calendar, F.col("origination_date"), spread_by="loan_id")
         .withColumn("principal_usd", in_usd("principal_amount"))
         .drop("origination_date", "rate_date")
     )

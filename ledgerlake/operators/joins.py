@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.frequent import top_counts
+from ledgerlake.session import shuffle_partitions
 
 # A key that is not among this many most frequent ones has less than 1% of the rows.
 HOT_KEYS = 100
@@ -62,8 +63,7 @@ def _pieces(rows: DataFrame, key: Column, spread: Column) -> Column:
     """
     sample = rows.where(spread.between(0, int(_SAMPLE_SHARE * 2**32)))
     counts, total = top_counts(sample, key, HOT_KEYS)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_size = max(total / (partitions * _PIECES_PER_PARTITION), 1)
+    piece_size = max(total / (shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION), 1)
     hot = [
         F.when(key == value, ceil(count / piece_size))
         for value, count in counts.items()

@@ -42,10 +42,14 @@ def land(lake: Lakehouse, records: DataFrame) -> None:
     drain_to_files(writer, lake.landing(_FEED), lake.checkpoint("payments_landing"))
 
 
-def load_bronze(lake: Lakehouse) -> DataFrame:
-    """Append newly landed records, as text and with their lineage, to bronze and return it."""
-    landed = read_csv_stream(lake.spark, lake.landing(_FEED).path, PAYMENT_RECORD)
-    raw = with_source_file(landed).select(
+def landed_records(lake: Lakehouse) -> DataFrame:
+    """The records in the landing folder's CSV files, as a stream."""
+    return read_csv_stream(lake.spark, lake.landing(_FEED).path, PAYMENT_RECORD)
+
+
+def load_bronze(lake: Lakehouse, records: DataFrame) -> DataFrame:
+    """Append a file stream of records, as text and with their lineage, to bronze and return it."""
+    raw = with_source_file(records).select(
         *(empty_to_null(name).alias(name) for name in PAYMENT.fieldNames()),
         *LINEAGE.fieldNames(),
         utc_date("landed_at").alias("landing_date"),

@@ -22,7 +22,7 @@ def loans_bronze(spark: SparkSession, source: str) -> DataFrame:
     """Land loan records as JSON files and stream them, uncleaned, into the bronze table."""
     lake = Lakehouse(spark)
     pipeline.land(lake, stream_feed(spark, source, "loan_records"))
-    return inspection.leaf_columns(pipeline.load_bronze(lake))
+    return inspection.leaf_columns(pipeline.load_bronze(lake, pipeline.landed_records(lake)))
 
 
 def loans_silver(spark: SparkSession, source: str) -> DataFrame:

@@ -24,7 +24,7 @@ def payments_bronze(spark: SparkSession, source: str) -> DataFrame:
     """Land payment records as CSV files and stream them, as text, into the bronze table."""
     lake = Lakehouse(spark)
     pipeline.land(lake, stream_feed(spark, source, "payment_records"))
-    return pipeline.load_bronze(lake)
+    return pipeline.load_bronze(lake, pipeline.landed_records(lake))
 
 
 def payments_silver(spark: SparkSession, source: str) -> DataFrame:

@@ -16,11 +16,13 @@ def attach_rate(
     day: Column,
     currency: Column | None = None,
     name: str = "rate",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Add the units per US dollar as ``name``, and the day they were quoted as ``<name>_date``.
 
     The currency defaults to the rows' own. The US dollar is always 1, and rows without a rate
-    stay, with nulls. The calendar has a row for every date, so this is a plain equi-join.
+    stay, with nulls. The calendar has a row for every date, so this is a plain equi-join. Rows that
+    are not summed per day name their id in ``spread_by``, in case one day and currency dominate.
     """
     quoted_on = f"{name}_date"
     keyed = rows.withColumns(
@@ -29,8 +31,12 @@ def attach_rate(
     rates = calendar.select("currency", "calendar_date", "rate", "rate_date").toDF(
         "_currency", "_day", name, quoted_on
     )
+    if spread_by:
+        priced = lookup_join(keyed, rates, ["_currency", "_day"], "left", [spread_by])
+    else:
+        priced = keyed.join(rates, ["_currency", "_day"], "left")
     is_base = F.col("_currency") == BASE_CURRENCY
-    return lookup_join(keyed, rates, ["_currency", "_day"], "left").select(
+    return priced.select(
         *rows.columns,
         F.when(is_base, 1.0).otherwise(F.col(name)).alias(name),
         F.when(is_base, F.col("_day")).otherwise(F.col(quoted_on)).alias(quoted_on),
@@ -53,7 +59,7 @@ def payments_in_usd(payments: DataFrame, calendar: DataFrame) -> DataFrame:
         "currency",
         "amount",
     )
-    priced = attach_rate(listed, calendar, F.col("payment_date"))
+    priced = attach_rate(listed, calendar, F.col("payment_date"), spread_by="transaction_id")
     return priced.withColumn("amount_usd", in_usd("amount"))
 
 
@@ -64,8 +70,9 @@ def payments_in_currency(payments: DataFrame, calendar: DataFrame, target: str)
     """
     day = F.col("payment_date")
     listed = payments.select("transaction_id", "loan_reference_id", day, "currency", "amount")
-    priced = attach_rate(listed, calendar, day, name="from_rate")
-    priced = attach_rate(priced, calendar, day, F.lit(target), name="to_rate")
+    priced = listed
+    for name, currency in (("from_rate", F.col("currency")), ("to_rate", F.lit(target))):
+        priced = attach_rate(priced, calendar, day, currency, name, spread_by="transaction_id")
     converted = F.when(F.col("currency") == target, F.col("amount").cast("double")).otherwise(
         convert_currency(F.col("amount"), F.col("from_rate"), F.col("to_rate"))
     )

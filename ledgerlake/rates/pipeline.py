@@ -12,6 +12,7 @@ from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.operators.timeseries import distinct_days
 from ledgerlake.rates import daily, payload_schema, payloads
 from ledgerlake.schemas import LANDED_PAYLOAD
+from ledgerlake.session import shuffle_partitions
 from ledgerlake.sources.files import read_json_stream, read_ndjson
 
 _FEED = "exchange_rates"
@@ -29,8 +30,7 @@ def land(lake: Lakehouse, responses: DataFrame) -> None:
         dated = dated.join(earlier, "fetch_id", "left_anti")
 
     # Ranges keep a quiet day in one file and spread a busy day over many tasks.
-    writers = int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = dated.repartitionByRange(writers, "landing_date", "fetch_id")
+    spread = dated.repartitionByRange(shuffle_partitions(lake.spark), "landing_date", "fetch_id")
     writer = payloads.accepted_payloads(spread).write.partitionBy("landing_date")
     writer.json(lake.landing(_FEED).path, mode="append")
     failed.append(payloads.classify_responses(dated).where(F.col("outcome") != payloads.LANDED))

@@ -1,4 +1,4 @@
-"""The Spark session that the command line starts."""
+"""Starting a Spark session, and reading its settings."""
 
 from __future__ import annotations
 
@@ -44,3 +44,9 @@ def build_session(
     if master and master.partition("[")[0] == "local":
         builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle in this session starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -55,14 +55,16 @@ STAGES: dict[str, Callable[[Run], object]] = {
     "rates-silver": lambda run: rates.load_silver(run.lake),
     "rates-gold": lambda run: rates.build_gold(run.lake),
     "rates-schema": lambda run: rates.evolve_schema(run.lake),
-    "loans-land": lambda run: loans.land(run.lake, run.stream("loan_records")),
-    "loans-bronze": lambda run: loans.load_bronze(run.lake),
+    "loans-bronze": lambda run: loans.load_bronze(run.lake, run.stream("loan_records")),
     "loans-silver": lambda run: loans.load_silver(run.lake),
+    "loans-rebuild": lambda run: loans.SILVER_LOAD.rebuild(run.lake),
+    "loans-archive": lambda run: loans.land(run.lake, run.stream("loan_records")),
     "loans-uploads": lambda run: loans.load_uploads(run.lake, run.feed("loan_uploads")),
     "loans-export": lambda run: loans.export(run.lake, run.book.loans),
-    "payments-land": lambda run: payments.land(run.lake, run.stream("payment_records")),
-    "payments-bronze": lambda run: payments.load_bronze(run.lake),
+    "payments-bronze": lambda run: payments.load_bronze(run.lake, run.stream("payment_records")),
     "payments-silver": lambda run: payments.load_silver(run.lake),
+    "payments-rebuild": lambda run: payments.SILVER_LOAD.rebuild(run.lake),
+    "payments-archive": lambda run: payments.land(run.lake, run.stream("payment_records")),
     "payments-uploads": lambda run: payments.load_uploads(run.lake, run.feed("payment_uploads")),
     "payments-backfill": lambda run: payments.backfill(run.lake, run.feed("payment_uploads")),
     "payments-export": lambda run: payments.export(run.lake, run.book.payments),

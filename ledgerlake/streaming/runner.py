@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake.sources.storage import Folder
 
+_log = logging.getLogger(__name__)
+
 
 class ProgressMismatch(RuntimeError):
     """A stream's output and its saved progress do not belong together."""
@@ -21,6 +24,7 @@ def has_progress(checkpoint: Folder) -> bool:
 
 def drain_stream(writer: DataStreamWriter, checkpoint: Folder, table: str | None = None) -> None:
     """Process all input that the checkpoint has not seen yet, then stop."""
+    _log.info("running the stream of %s", checkpoint.path)
     writer = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
     query = writer.toTable(table) if table else writer.start()
     try:

@@ -9,6 +9,7 @@ from itertools import product
 import pytest
 
 from ledgerlake.book import SourceBook
+from ledgerlake.cli import main
 from ledgerlake.lakehouse import tables
 from ledgerlake.loans import pipeline, pricing
 from ledgerlake.operators.conform import flatten_structs
@@ -103,6 +104,14 @@ def test_database_ranges_lose_and_repeat_no_row(spark, database, ranges, bounds)
     assert [n for (n,) in rows(extracted)] == [None, *sorted([*range(20), 7])]
 
 
+def test_the_command_line_extracts_a_table(spark, database, tmp_path):
+    (tmp_path / "login.json").write_text('{"user": "app"}')
+    origin = ["--url", database.url, "--properties", str(tmp_path / "login.json")]
+    target = ["--root", str(tmp_path), "--environment", "extracted"]
+    main(["extract", *origin, "--table", "numbers", "--split", "n", *target])
+    assert spark.table("extracted_bronze.loans_database_bronze").count() == 22
+
+
 def test_a_database_extract_can_be_repeated_and_can_be_empty(lake, database):
     for table, size in [("numbers", 22), ("numbers", 22), ("nothing", 0)]:
         assert pipeline.extract_database(lake, database, table, "n", 4).count() == size

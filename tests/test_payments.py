@@ -43,7 +43,7 @@ def test_bronze_adds_only_new_files_and_keeps_their_lineage(spark, lake, tmp_pat
     for arrivals in ([payment()], [], [payment(), payment()]):
         deliver(tmp_path, "payment_records", arrivals)
         pipeline.land(lake, stream_feed(spark, str(tmp_path), "payment_records"))
-        bronze = pipeline.load_bronze(lake)
+        bronze = pipeline.load_bronze(lake, pipeline.landed_records(lake))
         stored = rows(bronze, "line_number", "source_path", "ingestion_timestamp")
         assert stored[: len(seen)] == seen and len(stored) == len(seen) + len(arrivals)
         seen = stored
