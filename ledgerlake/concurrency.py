@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
 
-def run_together(spark: SparkSession, stages: Iterable[Callable[[], object]]) -> None:
-    """Run all stages to their end, then raise the error of the first one that failed."""
+
+def run_together(spark: SparkSession, stages: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run all stages to their end; return their results, or raise the first error among them."""
     targets = [inheritable_thread_target(spark)(stage) for stage in stages]
     with ThreadPoolExecutor(max(len(targets), 1)) as pool:
         outcomes = [pool.submit(target) for target in targets]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

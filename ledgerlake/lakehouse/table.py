@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from ledgerlake.functions.dates import END_OF_TIME, utc_date
+from ledgerlake.operators.timeseries import on_days
 from ledgerlake.sources.files import stream_reader
 from ledgerlake.sources.storage import Folder
 from ledgerlake.streaming.runner import drain_to_files
@@ -72,17 +73,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._read()
+        return self._scan().drop(_MONTH)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows filed under these days; only their partitions are scanned."""
         rows = self._read_partitions({self.spec.partition_of(day) for day in days})
-        return rows.where(self.spec.day(rows).isin(list(days)))
+        return on_days(rows, self.spec.day(rows), days)
 
     def read_since(self, day: date) -> DataFrame:
         """The rows filed under this day or a later one; only their partitions are scanned."""
-        rows = self._read(F.col(self.spec.partition_column) >= self.spec.partition_of(day))
-        return rows.where(self.spec.day(rows) >= day)
+        rows = self._scan().where(F.col(self.spec.partition_column) >= self.spec.partition_of(day))
+        return rows.where(self.spec.day(rows) >= day).drop(_MONTH)
 
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
@@ -126,13 +127,12 @@ class Table:
         if (self.folder / "_spark_metadata").has_data():
             raise RuntimeError(f"{self.name} belongs to a stream and takes no batch writes")
 
-    def _read(self, in_partitions: Column | None = None) -> DataFrame:
+    def _scan(self) -> DataFrame:
         self._attach()
-        rows = self.spark.table(self.name)
-        return (rows if in_partitions is None else rows.where(in_partitions)).drop(_MONTH)
+        return self.spark.table(self.name)
 
     def _read_partitions(self, partitions: Collection[date]) -> DataFrame:
-        return self._read(F.col(self.spec.partition_column).isin(list(partitions)))
+        return on_days(self._scan(), F.col(self.spec.partition_column), partitions).drop(_MONTH)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if self.spec.partition_column != _MONTH:

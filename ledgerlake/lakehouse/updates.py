@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.lakehouse.table import Table, TableSpec
-from ledgerlake.operators.timeseries import distinct_days
+from ledgerlake.operators.timeseries import distinct_days, on_days
 from ledgerlake.sources.storage import Folder, WorkFolder, cached
 
 _MANIFEST = "manifest.json"
@@ -70,8 +70,8 @@ class UpdatableTable(Table):
         """Make ``rows``, which all lie on these days, the whole content of these days."""
         if self._create_if_missing(rows):
             return
-        replaced = self.spec.day(rows).isin(list(days))
-        self._rewrite(days, lambda stored: stored.where(~replaced).unionByName(rows))
+        day = self.spec.day(rows)
+        self._rewrite(days, lambda stored: on_days(stored, day, days, keep=False).unionByName(rows))
 
     def recover(self) -> None:
         """Complete a change that was cut off, or undo a first write that was."""

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.concurrency import run_together
 from ledgerlake.functions.money import ratio
 from ledgerlake.loans.borrowers import with_borrower_key
 from ledgerlake.servicing.state import loans_on
@@ -21,6 +23,8 @@ _WORST_DAYS_CAP = 180
 _CELL = 0.05
 # A spread below this is rounding noise in a constant measure.
 _NO_SPREAD = 1e-9
+# One start of k-means can end in a poor local optimum, so the best of several is kept.
+_STARTS = 4
 
 
 def behaviour(loans: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
@@ -58,10 +62,10 @@ def segment(borrowers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame
         array_to_vector(F.array(*map(F.avg, standardised))).alias("features"),
         F.count("*").alias("borrowers"),
     )
-    k_means = KMeans(
-        k=segments, weightCol="borrowers", predictionCol="segment", maxIter=200, seed=seed
-    )
+    k_means = KMeans(k=segments, weightCol="borrowers", predictionCol="segment", maxIter=200)
     with scratch_space(borrowers.sparkSession) as scratch:
-        model = k_means.fit(scratch.keep(grid.sortWithinPartitions("cell")))
+        cells = scratch.keep(grid.sortWithinPartitions("cell"))
+        starts = [partial(k_means.fit, cells, {k_means.seed: seed + n}) for n in range(_STARTS)]
+        model = min(run_together(scratch.spark, starts), key=lambda fit: fit.summary.trainingCost)
     points = borrowers.withColumn("features", array_to_vector(F.array(*standardised)))
     return model.transform(points).drop("features")

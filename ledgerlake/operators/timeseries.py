@@ -53,6 +53,15 @@ def split_at(rows: DataFrame, column: str, cutoff: date) -> tuple[DataFrame, Dat
     return rows.where(value < start), rows.where((value >= start) | value.isNull())
 
 
+def on_days(rows: DataFrame, day: Column, days: Iterable[date], keep: bool = True) -> DataFrame:
+    """The rows whose ``day`` is one of ``days`` or, without ``keep``, all the others."""
+    # As SQL text, hundreds of dates reach the JVM in one call instead of one call each.
+    listed = ", ".join(f"DATE '{value.isoformat()}'" for value in days)
+    is_listed = F.expr(f"_on_day IN ({listed})" if listed else "false")
+    wanted = is_listed if keep else ~is_listed.eqNullSafe(True)
+    return rows.withColumn("_on_day", day).where(wanted).drop("_on_day")
+
+
 def days_spanned(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """One row for each key and date from its first ``day`` through its last, without gaps."""
     span = days_between(F.min(day), F.max(day))

@@ -13,7 +13,7 @@ from ledgerlake.functions.text import empty_to_null
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.lakehouse.silver import SilverLoad
 from ledgerlake.operators.conform import with_audit_time, with_source_file
-from ledgerlake.operators.timeseries import distinct_days
+from ledgerlake.operators.timeseries import distinct_days, on_days
 from ledgerlake.payments import cleaning
 from ledgerlake.payments.uploads import OK, parse_lines, uploaded_records
 from ledgerlake.schemas import LINEAGE, PAYMENT, PAYMENT_RECORD
@@ -86,7 +86,7 @@ def backfill(
     """
     if days is None:
         days = distinct_days(reuploaded_files(uploads), F.col("landing_date"))
-    current = last_versions(uploads.where(F.col("landing_date").isin(list(days))))
+    current = last_versions(on_days(uploads, F.col("landing_date"), days))
     table = lake.open_for_update(tables.UPLOADED_PAYMENTS)
     table.replace_days(days, uploaded_records(current).withColumn("reloaded", F.lit(True)))
     return table.read()

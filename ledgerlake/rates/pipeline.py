@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import utc_date
 from ledgerlake.lakehouse import Lakehouse, tables
-from ledgerlake.operators.timeseries import distinct_days
+from ledgerlake.operators.timeseries import distinct_days, on_days
 from ledgerlake.rates import daily, payload_schema, payloads
 from ledgerlake.schemas import LANDED_PAYLOAD
 from ledgerlake.session import shuffle_partitions
@@ -26,7 +26,7 @@ def land(lake: Lakehouse, responses: DataFrame) -> None:
     dated = responses.withColumn("landing_date", utc_date("fetched_at"))
     if lake.landing(_FEED).has_data():
         days = distinct_days(dated, F.col("landing_date"))
-        earlier = landed_payloads(lake).where(F.col("landing_date").isin(days))
+        earlier = on_days(landed_payloads(lake), F.col("landing_date"), days)
         dated = dated.join(earlier, "fetch_id", "left_anti")
 
     # Ranges keep a quiet day in one file and spread a busy day over many tasks.

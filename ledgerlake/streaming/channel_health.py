@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import utc_date
 from ledgerlake.lakehouse import Lakehouse, tables
-from ledgerlake.operators.timeseries import distinct_days, widen_days
+from ledgerlake.operators.timeseries import distinct_days, on_days, widen_days
 from ledgerlake.payments.cleaning import FAILED, PAYMENT_KEY, PENDING, check_payments
 from ledgerlake.sources.storage import cached
 
@@ -49,6 +49,6 @@ def track_channel_health(lake: Lakehouse, records: DataFrame) -> DataFrame:
         # A window starts on the day of an outcome in it or the day before.
         starts = widen_days(touched, before=1)
         windows = health_windows(log.read_days(widen_days(starts, after=1)))
-        health.replace_days(starts, windows.where(utc_date("window_start").isin(starts)))
+        health.replace_days(starts, on_days(windows, utc_date("window_start"), starts))
 
     return lake.follow(records, health, recount)
