@@ -13,17 +13,21 @@ from ledgerlake.book import Book, StoredBook
 from ledgerlake.concurrency import run_together
 from ledgerlake.functions.money import register_sql_functions
 from ledgerlake.functions.text import blank_to_null
-from ledgerlake.lakehouse import Lakehouse, TableSpec, tables
+from ledgerlake.lakehouse import Lakehouse, TableSpec, UpdatableTable, tables
 from ledgerlake.loans.borrowers import borrower_dimension
 from ledgerlake.marts.collections import daily_collections
 from ledgerlake.marts.dimensions import currency_dimension, date_dimension
 from ledgerlake.marts.originations import new_loans
-from ledgerlake.marts.settlements import settlements
+from ledgerlake.marts.settlements import settlement_totals, settlements
 from ledgerlake.operators.quality import Rule, quality_report, require_key
+from ledgerlake.operators.timeseries import distinct_days
+from ledgerlake.payments.cleaning import PAYMENT_KEY, check_payments, winning_reports
+from ledgerlake.payments.pipeline import SILVER_LOAD
 from ledgerlake.rates.conversion import payments_in_usd
 from ledgerlake.schemas import CURRENCY, LINE_KEY
 from ledgerlake.servicing.state import loan_state, status_history
 from ledgerlake.sources.files import load_seed
+from ledgerlake.sources.storage import cached
 
 STAGING_VIEWS = {
     "stg_exchange_rates": tables.FX_SILVER,
@@ -100,3 +104,31 @@ def report_quality(lake: Lakehouse, book: Book, rules: Sequence[Rule]) -> DataFr
     """Test ``loans``, ``payments``, ``quotes`` and ``currencies``; store and return the report."""
     tested = {name: getattr(book, name) for name in ("loans", "payments", "quotes", "currencies")}
     return lake.store(tables.DATA_QUALITY_REPORT, quality_report(tested, rules))
+
+
+def refresh_settlements(lake: Lakehouse, records: DataFrame) -> DataFrame:
+    """Take raw payment records into silver, recompute the days they touch, return the totals.
+
+    The totals go first. A correction can move a payment to another day, and only the unmerged
+    silver table still knows the day it leaves, so this order is the one that can be rerun.
+    """
+    silver = lake.open_for_update(tables.PAYMENTS_SILVER)
+    totals = lake.open_for_update(tables.SETTLEMENT_TOTALS)
+    if silver.exists() and totals.exists():
+        with cached(winning_reports(check_payments(records).valid)) as reports:
+            _recompute_touched_days(totals, silver, reports)
+        SILVER_LOAD.merge(lake, records)
+    else:
+        SILVER_LOAD.merge(lake, records)
+        totals.overwrite(settlement_totals(silver.read()))
+    return totals.read()
+
+
+def _recompute_touched_days(
+    totals: UpdatableTable, silver: UpdatableTable, reports: DataFrame
+) -> None:
+    reported_again = silver.read().join(reports, list(PAYMENT_KEY), "left_semi")
+    day = F.col("payment_date")
+    days = distinct_days(reports.select(day).union(reported_again.select(day)), day)
+    current = winning_reports(silver.read_days(days).unionByName(reports))
+    totals.replace_days(days, settlement_totals(current))

@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import money_sum
-from ledgerlake.lakehouse import Lakehouse, UpdatableTable, tables
-from ledgerlake.operators.timeseries import distinct_days
-from ledgerlake.payments.cleaning import PAYMENT_KEY, STATUSES, check_payments, winning_reports
-from ledgerlake.payments.pipeline import SILVER_LOAD
+from ledgerlake.payments.cleaning import STATUSES
 from ledgerlake.rates.conversion import attach_rate, in_usd
-from ledgerlake.sources.storage import cached
 
 
 def settlement_totals(payments: DataFrame) -> DataFrame:
@@ -34,31 +30,3 @@ def settlements(payments: DataFrame, calendar: DataFrame) -> DataFrame:
         in_usd("settled_amount").alias("settled_usd"),
         (F.col("settled_count") / attempts).alias("settled_share"),
     )
-
-
-def refresh_totals(lake: Lakehouse, records: DataFrame) -> DataFrame:
-    """Take raw payment records into silver, recompute the days they touch, return the totals.
-
-    The totals go first. A correction can move a payment to another day, and only the unmerged
-    silver table still knows the day it leaves, so this order is the one that can be rerun.
-    """
-    silver = lake.open_for_update(tables.PAYMENTS_SILVER)
-    totals = lake.open_for_update(tables.SETTLEMENT_TOTALS)
-    if silver.exists() and totals.exists():
-        with cached(winning_reports(check_payments(records).valid)) as reports:
-            _recompute_touched_days(totals, silver, reports)
-        SILVER_LOAD.merge(lake, records)
-    else:
-        SILVER_LOAD.merge(lake, records)
-        totals.overwrite(settlement_totals(silver.read()))
-    return totals.read()
-
-
-def _recompute_touched_days(
-    totals: UpdatableTable, silver: UpdatableTable, reports: DataFrame
-) -> None:
-    reported_again = silver.read().join(reports, list(PAYMENT_KEY), "left_semi")
-    day = F.col("payment_date")
-    days = distinct_days(reports.select(day).union(reported_again.select(day)), day)
-    current = winning_reports(silver.read_days(days).unionByName(reports))
-    totals.replace_days(days, settlement_totals(current))

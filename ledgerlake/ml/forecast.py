@@ -27,6 +27,8 @@ _RECORD_DAYS = 91
 _STEADY_PAYER_DAYS = 26
 # A loan's own record is blended with this many instalments at the rate of the whole book.
 _PRIOR_INSTALMENTS = 3
+# More than this in a day is a payoff or an error, and says nothing about the next instalment.
+_MAX_INSTALMENTS_MET = 3.0
 
 
 def forecast_collections(
@@ -73,6 +75,7 @@ def _daily_cash(loans: DataFrame, payments: DataFrame) -> DataFrame:
     nearest = F.round(F.months_between("payment_date", "origination_date"))
     lag = F.datediff("payment_date", due_date(nearest))
     on_cycle = nearest.between(1, F.col("term_months")) & (F.abs(lag) <= _ON_CYCLE_DAYS)
+    met = F.least(ratio(F.col("amount"), F.col("monthly_emi")), F.lit(_MAX_INSTALMENTS_MET))
     return (
         receipts(payments)
         .groupBy(*ACCOUNT, "payment_date")
@@ -83,7 +86,7 @@ def _daily_cash(loans: DataFrame, payments: DataFrame) -> DataFrame:
             "payment_date",
             "amount",
             F.when(on_cycle, lag).alias("lag"),
-            F.when(on_cycle, ratio(F.col("amount"), F.col("monthly_emi"))).alias("met"),
+            F.when(on_cycle, met).alias("met"),
         )
     )
 

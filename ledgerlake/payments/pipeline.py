@@ -92,6 +92,17 @@ def backfill(
     return table.read()
 
 
+def follow_uploads(lake: Lakehouse, new_uploads: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Backfill the landing dates on which a stream of uploads brings a new file or version."""
+
+    def reload(batch: DataFrame) -> None:
+        days = distinct_days(batch, F.col("landing_date"))
+        # The batch may hold files that arrived after ``uploads`` was listed.
+        backfill(lake, uploads.unionByName(batch), days)
+
+    return lake.follow(new_uploads, lake.table(tables.UPLOADED_PAYMENTS), reload)
+
+
 def export(lake: Lakehouse, payments: DataFrame) -> str:
     """Replace the environment's CSV export of clean payments, and return its folder."""
     folder = lake.export("payments_csv").path

@@ -1,142 +1 @@
-"""Jobs on loan records and borrowers."""
-
-from __future__ import annotations
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerlake.book import BookSource, open_book
-from ledgerlake.lakehouse import Lakehouse, tables
-from ledgerlake.loans import borrowers, cleaning, documents, inspection, pipeline, pricing
-from ledgerlake.operators.conform import flatten_structs
-from ledgerlake.operators.history import label_changes
-from ledgerlake.operators.timeseries import split_at
-from ledgerlake.plans import REPORTING_DATE
-from ledgerlake.schemas import DELIVERY_ORDER, LINE_KEY
-from ledgerlake.sources.feeds import read_feed, stream_feed
-from ledgerlake.sources.storage import materialize
-
-
-def loans_bronze(spark: SparkSession, source: str) -> DataFrame:
-    """Land loan records as JSON files and stream them, uncleaned, into the bronze table."""
-    lake = Lakehouse(spark)
-    pipeline.land(lake, stream_feed(spark, source, "loan_records"))
-    return inspection.leaf_columns(pipeline.load_bronze(lake, pipeline.landed_records(lake)))
-
-
-def loans_silver(spark: SparkSession, source: str) -> DataFrame:
-    """Turn bronze loan records into one flat, typed and cleaned row per loan."""
-    return pipeline.SILVER_LOAD.ingest(Lakehouse(spark), _records(spark, source)).drop(*LINE_KEY)
-
-
-def loans_quarantine(spark: SparkSession, source: str) -> DataFrame:
-    """Keep every loan line that fails validation, with the reason and where it came from."""
-    lake = Lakehouse(spark)
-    pipeline.SILVER_LOAD.merge(lake, _records(spark, source))
-    return cleaning.quarantine_summary(
-        lake.read(tables.LOANS_QUARANTINE), lake.read(tables.LOANS_SILVER)
-    )
-
-
-def loans_silver_upsert(
-    spark: SparkSession, source: str, cutoff: date = date(2024, 5, 1)
-) -> DataFrame:
-    """Merge the extracts landed from a date on into the earlier clean loans; label each loan."""
-    lake = Lakehouse(spark)
-    early, rest = split_at(_records(spark, source), "landed_at", cutoff)
-    first = materialize(pipeline.SILVER_LOAD.ingest(lake, early).select("loan_id", *DELIVERY_ORDER))
-    merged = pipeline.SILVER_LOAD.ingest(lake, rest)
-    return label_changes(first, merged, ["loan_id"], label="action", same="kept").select(
-        "loan_id",
-        "origination_date",
-        "currency",
-        "email",
-        "risk_tier",
-        "internal_credit_score",
-        "principal_amount",
-        "term_months",
-        "monthly_emi",
-        "landed_at",
-        "action",
-    )
-
-
-def read_loan_files(spark: SparkSession, source: str) -> DataFrame:
-    """Read uploaded JSON loan files, surviving corrupt lines and mistyped fields."""
-    lines = pipeline.load_uploads(Lakehouse(spark), read_feed(spark, source, "loan_uploads"))
-    return flatten_structs(lines).select(
-        "upload_id",
-        "line_number",
-        "corrupt",
-        "loan_id",
-        "origination_date",
-        "currency",
-        "first_name",
-        "email",
-        "principal_amount",
-        "term_months",
-        "monthly_emi",
-        "lat",
-    )
-
-
-def branch_loans(spark: SparkSession, source: str) -> DataFrame:
-    """The loans in the files that branches uploaded, cleaned by the rules of the silver table."""
-    return cleaning.clean_loans(documents.current_records(read_feed(spark, source, "loan_uploads")))
-
-
-def export_loans_ndjson(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Export clean loans as nested JSON lines with explicit nulls, and read the lines back."""
-    folder = pipeline.export(Lakehouse(spark), open_book(spark, source).loans)
-    return documents.describe_lines(spark.read.text(folder))
-
-
-def latest_loan_extract(
-    spark: SparkSession, source: str, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """The fields that billing needs from the newest loan extract."""
-    return inspection.latest_billing_fields(_records(spark, source), as_of)
-
-
-def parse_origination_dates(
-    spark: SparkSession, source: str, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """Read origination dates in both formats, with a fallback for the unreadable ones."""
-    return inspection.origination_dates(_records(spark, source), as_of)
-
-
-def normalize_emails(spark: SparkSession, source: str) -> DataFrame:
-    """Undo plus tags, stray spaces and case in borrowers' email addresses."""
-    return inspection.email_changes(_records(spark, source))
-
-
-def loan_quality_flags(spark: SparkSession, source: str) -> DataFrame:
-    """Flag the known kinds of untidiness on each raw loan line."""
-    return inspection.quality_flags(_records(spark, source))
-
-
-def emi_check(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Recompute each loan's instalment from its terms and flag supplied values that disagree."""
-    return pricing.check_instalments(open_book(spark, source).loans)
-
-
-def effective_interest_rate(spark: SparkSession, source: BookSource) -> DataFrame:
-    """The true monthly and yearly cost of each loan, whose stated rate is charged only once."""
-    return pricing.effective_rates(open_book(spark, source).loans)
-
-
-def borrower_fuzzy_match(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Match borrowers without a national id to identified ones, despite typos in their names."""
-    dimension = borrowers.borrower_dimension(open_book(spark, source).loans)
-    return borrowers.match_unidentified(materialize(dimension))
-
-
-def borrower_identity_clusters(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Cluster loans that share a national id, email or phone: a person, household or ring."""
-    identities = open_book(spark, source).loans.select("loan_id", "psn", "email", "phone")
-    return borrowers.identity_clusters(materialize(identities))
-
-
-def _records(spark: SparkSession, source: str) -> DataFrame:
-    return read_feed(spark, source, "loan_records")
+"""Loan jobs, with SQL that states what they return."""

@@ -1,212 +1 @@
-"""Jobs that build dimensions, facts and portfolio reports."""
-
-from __future__ import annotations
-
-from collections.abc import Sequence
-from datetime import date
-from functools import partial, reduce
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ledgerlake import daily_run
-from ledgerlake.book import BookSource, StoredBook, open_book
-from ledgerlake.concurrency import run_together
-from ledgerlake.lakehouse import DEFAULT_ENVIRONMENT, Lakehouse, TableSpec, tables
-from ledgerlake.marts import (
-    collections,
-    credit_risk,
-    data_quality,
-    originations,
-    pipeline,
-    portfolio,
-    settlements,
-)
-from ledgerlake.operators.history import label_changes
-from ledgerlake.operators.quality import Rule, column_profile
-from ledgerlake.operators.timeseries import split_at
-from ledgerlake.plans import REPORTING_DATE
-from ledgerlake.sources.feeds import read_feed
-from ledgerlake.sources.storage import materialize
-
-
-def lakehouse_daily_run(
-    spark: SparkSession,
-    source: str,
-    environment: str = DEFAULT_ENVIRONMENT,
-    as_of: date = REPORTING_DATE,
-    root: str | None = None,
-) -> DataFrame:
-    """Run rates, loans and payments from raw input to the gold marts, and count every table."""
-    lake = Lakehouse(spark, root, environment)
-    daily_run.run(lake, source, as_of)
-    return daily_run.row_counts(lake)
-
-
-def staging_views(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Publish SQL views over the three clean tables, and count each column's rows and nulls."""
-    lake = _with_silver(spark, source, *pipeline.STAGING_VIEWS.values())
-    profiles = [
-        column_profile(view).select(F.lit(name).alias("view_name"), "*")
-        for name, view in pipeline.publish_staging_views(lake).items()
-    ]
-    return reduce(DataFrame.union, profiles)
-
-
-def int_payments_currency_adjusted(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Store every payment with the rate in force and its amount in US dollars."""
-    return _mart(spark, source, tables.PAYMENTS_CURRENCY_ADJUSTED)
-
-
-def dim_currency(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Store the currency dimension, from the currency list and the quotes seen."""
-    return _mart(spark, source, tables.DIM_CURRENCY)
-
-
-def dim_date(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Store a calendar dimension that covers every origination, instalment and payment."""
-    return _mart(spark, source, tables.DIM_DATE)
-
-
-def dim_borrower(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Store the borrower dimension, derived from loans that carry no borrower id."""
-    return _mart(spark, source, tables.DIM_BORROWER)
-
-
-def fct_new_loans(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Store each loan with its dimension keys, terms, risk and US dollar principal."""
-    return _fact(spark, source, tables.FCT_NEW_LOANS, [tables.LOANS_SILVER])
-
-
-def fct_collections_daily(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """Store the instalments due and the cash collected for each day and currency."""
-    inputs = [tables.LOANS_SILVER, tables.PAYMENTS_SILVER]
-    return _fact(spark, source, tables.FCT_COLLECTIONS_DAILY, inputs, as_of)
-
-
-def fct_settlements(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Store the settled, failed and pending payments for each day, channel and currency."""
-    return _fact(spark, source, tables.FCT_SETTLEMENTS, [tables.PAYMENTS_SILVER])
-
-
-def settlements_incremental_refresh(
-    spark: SparkSession, source: str, cutoff: date = date(2024, 7, 1)
-) -> DataFrame:
-    """Update stored settlement totals for only the days that later deliveries touch."""
-    lake = Lakehouse(spark)
-    early, rest = split_at(read_feed(spark, source, "payment_records"), "landed_at", cutoff)
-    first = materialize(settlements.refresh_totals(lake, early))
-    refreshed = settlements.refresh_totals(lake, rest)
-    return label_changes(first, refreshed, tables.SETTLEMENT_TOTALS.key).drop("previous")
-
-
-def data_quality_report(
-    spark: SparkSession, source: BookSource, rules: Sequence[Rule] = data_quality.STANDARD_RULES
-) -> DataFrame:
-    """Test the clean tables against the quality rules, and store the violations per rule."""
-    return pipeline.report_quality(Lakehouse(spark), open_book(spark, source), rules)
-
-
-def delivery_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Watch the daily loan and payment feeds for missing drops, repeated lines and late records."""
-    return data_quality.delivery_audit(
-        read_feed(spark, source, "loan_records"), read_feed(spark, source, "payment_records")
-    )
-
-
-def originations_by_market(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Roll up new lending by market, currency and month, in US dollars."""
-    book = open_book(spark, source)
-    return originations.by_market(originations.new_loans(book.loans, book.rates), book.currencies)
-
-
-def delinquency_aging(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """Age the loan book into past-due buckets, with each one's share of its currency's balance."""
-    book = open_book(spark, source)
-    return portfolio.aging(book.loans, book.payments, book.rates, as_of)
-
-
-def cash_flow_projection(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """Project the scheduled cash still to come by month and currency, net of prepayments."""
-    book = open_book(spark, source)
-    return portfolio.cash_flows(book.loans, book.payments, as_of)
-
-
-def fx_revaluation(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """Revalue open balances at the current rate, with the US dollar gain since origination."""
-    book = open_book(spark, source)
-    return portfolio.revaluation(book.loans, book.payments, book.rates, as_of)
-
-
-def top_overdue_loans(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """The hundred loans with the largest arrears in each currency, with contact details."""
-    book = open_book(spark, source)
-    return collections.top_overdue(book.loans, book.payments, as_of)
-
-
-def roll_rates(spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE) -> DataFrame:
-    """How loans move between past-due buckets from one month end to the next."""
-    book = open_book(spark, source)
-    return credit_risk.roll_rates(book.loans, book.payments, as_of)
-
-
-def vintage_curves(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """Cumulative default and payoff for each monthly cohort of loans as it ages."""
-    book = open_book(spark, source)
-    return credit_risk.vintage_curves(book.loans, book.payments, as_of)
-
-
-def lifetime_default_probability(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """Each past-due bucket's chance of reaching default before payoff, by risk tier."""
-    book = open_book(spark, source)
-    return credit_risk.lifetime_default_probability(book.loans, book.payments, as_of)
-
-
-def expected_credit_loss(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """The loss to provide for per currency, risk tier and bucket, from lifetime default chances."""
-    book = open_book(spark, source)
-    return credit_risk.expected_loss(book.loans, book.payments, as_of)
-
-
-def _mart(spark: SparkSession, source: BookSource, spec: TableSpec) -> DataFrame:
-    return pipeline.build_mart(Lakehouse(spark), open_book(spark, source), spec, REPORTING_DATE)
-
-
-def _fact(
-    spark: SparkSession,
-    source: BookSource,
-    spec: TableSpec,
-    inputs: Sequence[TableSpec],
-    as_of: date = REPORTING_DATE,
-) -> DataFrame:
-    """Build a fact as the daily run does: from stored clean tables and stored rates."""
-    book = StoredBook(_with_silver(spark, source, tables.FX_SILVER, *inputs))
-    book.store_rates()
-    return pipeline.build_mart(book.lake, book, spec, as_of)
-
-
-def _with_silver(spark: SparkSession, source: BookSource, *specs: TableSpec) -> Lakehouse:
-    lake, book = Lakehouse(spark), open_book(spark, source)
-    clean = {
-        tables.FX_SILVER: book.quotes,
-        tables.LOANS_SILVER: book.loans,
-        tables.PAYMENTS_SILVER: book.payments,
-    }
-    run_together(spark, [partial(lake.store, spec, clean[spec]) for spec in specs])
-    return lake
+"""Mart jobs, with SQL that states what they return."""

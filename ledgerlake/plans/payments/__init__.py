@@ -1,138 +1 @@
-"""Jobs on payment records."""
-
-from __future__ import annotations
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ledgerlake.book import BookSource, open_book
-from ledgerlake.lakehouse import Lakehouse
-from ledgerlake.operators.history import label_changes
-from ledgerlake.operators.timeseries import split_at
-from ledgerlake.payments import cleaning, matching, monitoring, pipeline, uploads
-from ledgerlake.payments.cleaning import PAYMENT_KEY
-from ledgerlake.rates.conversion import payments_in_usd
-from ledgerlake.schemas import DELIVERY_ORDER, LINE_KEY, PAYMENT
-from ledgerlake.sources.feeds import read_feed, stream_feed
-from ledgerlake.sources.files import read_csv
-from ledgerlake.sources.storage import materialize
-
-
-def payments_bronze(spark: SparkSession, source: str) -> DataFrame:
-    """Land payment records as CSV files and stream them, as text, into the bronze table."""
-    lake = Lakehouse(spark)
-    pipeline.land(lake, stream_feed(spark, source, "payment_records"))
-    return pipeline.load_bronze(lake, pipeline.landed_records(lake))
-
-
-def payments_silver(spark: SparkSession, source: str) -> DataFrame:
-    """Turn bronze payment text into one typed, validated row per transaction and loan."""
-    return pipeline.SILVER_LOAD.ingest(Lakehouse(spark), _records(spark, source)).drop(*LINE_KEY)
-
-
-def payments_quarantine(spark: SparkSession, source: str) -> DataFrame:
-    """Keep every payment line that fails validation, with the reason and the offending value."""
-    rejected = cleaning.check_payments(_records(spark, source)).rejected
-    return cleaning.quarantine_summary(pipeline.SILVER_LOAD.set_aside(Lakehouse(spark), rejected))
-
-
-def payments_silver_upsert(
-    spark: SparkSession, source: str, cutoff: date = date(2024, 7, 1)
-) -> DataFrame:
-    """Merge the drops landed from a date on into the earlier clean payments; label each one."""
-    lake = Lakehouse(spark)
-    early, rest = split_at(_records(spark, source), "landed_at", cutoff)
-    first = pipeline.SILVER_LOAD.ingest(lake, early)
-    first = materialize(first.select(*PAYMENT_KEY, "status", *DELIVERY_ORDER))
-    merged = pipeline.SILVER_LOAD.ingest(lake, rest)
-    return label_changes(first, merged, PAYMENT_KEY, label="action", same="kept").select(
-        *PAYMENT_KEY,
-        "amount",
-        "currency",
-        "status",
-        "transaction_timestamp",
-        "landed_at",
-        F.col("previous.status").alias("previous_status"),
-        "action",
-    )
-
-
-def payments_backfill(spark: SparkSession, source: str) -> DataFrame:
-    """Load uploaded files, then reload only the landing dates whose files came again."""
-    lake = Lakehouse(spark)
-    pipeline.load_first_versions(lake, _uploads(spark, source))
-    return pipeline.backfill(lake, _uploads(spark, source)).select(
-        "landing_date",
-        "file_name",
-        "line_number",
-        "upload_id",
-        *PAYMENT_KEY,
-        "amount",
-        "status",
-        "reloaded",
-    )
-
-
-def read_payment_files(spark: SparkSession, source: str) -> DataFrame:
-    """Read uploaded payment CSV files, checking each header and setting malformed lines aside."""
-    lines = pipeline.load_uploads(Lakehouse(spark), _uploads(spark, source))
-    return lines.select("upload_id", "line_number", "outcome", *PAYMENT.fieldNames())
-
-
-def branch_payments(spark: SparkSession, source: str) -> DataFrame:
-    """The payments in the files that branches uploaded, cleaned like those of the gateway."""
-    return cleaning.clean_payments(uploads.current_records(_uploads(spark, source)))
-
-
-def snake_case_headers(spark: SparkSession, source: str) -> DataFrame:
-    """Standardise the column names of uploaded files to snake_case and find those that clash."""
-    return uploads.header_names(_uploads(spark, source))
-
-
-def export_payments_csv(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Export clean payments as CSV in the gateway's column order, and read the records back."""
-    folder = pipeline.export(Lakehouse(spark), open_book(spark, source).payments)
-    return read_csv(spark, folder, PAYMENT)
-
-
-def enrich_payments(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Attach each payment's loan details, and flag orphans and currency mismatches."""
-    book = open_book(spark, source)
-    return matching.enrich(book.payments, book.loans)
-
-
-def classify_payments(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Label each payment as under, exact or over against its loan's instalment."""
-    book = open_book(spark, source)
-    return matching.classify(book.payments, book.loans)
-
-
-def duplicate_charges(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Settled payments that look like a second charge under a new transaction id."""
-    return monitoring.duplicate_charges(open_book(spark, source).payments)
-
-
-def approx_hot_references(spark: SparkSession, source: str) -> DataFrame:
-    """Loan references with an outsized share of raw rows, such as pooled loans and placeholders."""
-    return monitoring.hot_references(_records(spark, source))
-
-
-def approx_paying_loans(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Estimate the distinct loans that paid in the trailing 30 days, per day and currency."""
-    return monitoring.paying_loans(open_book(spark, source).payments)
-
-
-def approx_payment_quantiles(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Estimate the median and upper percentiles of payment size per channel and month."""
-    book = open_book(spark, source)
-    return monitoring.size_quantiles(payments_in_usd(book.payments, book.rates))
-
-
-def _records(spark: SparkSession, source: str) -> DataFrame:
-    return read_feed(spark, source, "payment_records")
-
-
-def _uploads(spark: SparkSession, source: str) -> DataFrame:
-    return read_feed(spark, source, "payment_uploads")
+"""Payment jobs, with SQL that states what they return."""

@@ -1,163 +1 @@
-"""Jobs on exchange rates."""
-
-from __future__ import annotations
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ledgerlake import daily_run
-from ledgerlake.book import BookSource, open_book
-from ledgerlake.functions.dates import from_epoch_seconds, utc_date
-from ledgerlake.functions.money import register_sql_functions
-from ledgerlake.lakehouse import DEFAULT_ENVIRONMENT, Lakehouse, tables
-from ledgerlake.loans.cleaning import HOME_CURRENCY
-from ledgerlake.operators.history import label_changes
-from ledgerlake.operators.timeseries import split_at
-from ledgerlake.rates import conversion, daily, monitoring, payloads, pipeline
-from ledgerlake.sources.feeds import read_feed
-from ledgerlake.sources.storage import materialize
-
-_NEW_YEAR = date(2024, 1, 1)
-
-
-def fx_land_responses(spark: SparkSession, source: str) -> DataFrame:
-    """Land fetched responses as dated JSON files, set failed fetches aside, list each outcome."""
-    lake = Lakehouse(spark)
-    pipeline.land(lake, _responses(spark, source))
-    return pipeline.fetch_outcomes(lake)
-
-
-def fx_bronze(spark: SparkSession, source: str) -> DataFrame:
-    """Stream landed payloads into the append-only bronze table and list what each one holds."""
-    lake = Lakehouse(spark)
-    pipeline.land(lake, _responses(spark, source))
-    return pipeline.load_bronze(lake).drop("rates", "payload")
-
-
-def fx_silver(spark: SparkSession, source: str) -> DataFrame:
-    """Stream the bronze table into silver: one typed quote per payload and target currency."""
-    lake = Lakehouse(spark)
-    lake.store(tables.FX_BRONZE, _bronze_rows(spark, source))
-    return pipeline.load_silver(lake)
-
-
-def fx_gold(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Rebuild each currency pair's daily rate and its change from the previous quoted day."""
-    lake = Lakehouse(spark)
-    lake.store(tables.FX_SILVER, open_book(spark, source).quotes)
-    return daily.order_rates(pipeline.build_gold(lake))
-
-
-def fx_end_to_end(
-    spark: SparkSession,
-    source: str,
-    environment: str = DEFAULT_ENVIRONMENT,
-    root: str | None = None,
-) -> DataFrame:
-    """Take responses through landing, bronze, silver and gold, and count each day's quotes."""
-    lake = Lakehouse(spark, root, environment)
-    daily_run.load_rates(lake, source)
-    gold = pipeline.build_gold(lake)
-    quotes = (
-        lake.read(tables.FX_SILVER)
-        .groupBy(utc_date("exchange_rate_timestamp").alias("exchange_date"), *daily.PAIR)
-        .agg(F.count("*").alias("quotes"))
-    )
-    counted = gold.join(quotes, list(tables.FX_GOLD.key))
-    return counted.select(F.lit(environment).alias("environment"), "*")
-
-
-def fx_resume_after_stop(spark: SparkSession, source: str, cutoff: date = _NEW_YEAR) -> DataFrame:
-    """Stop and restart the rate streams, and report the rows that each run adds to each layer.
-
-    The fetches before ``cutoff`` land for the first run, none for the second, the rest for the
-    third, which shows that every landed file is loaded exactly once.
-    """
-    lake = Lakehouse(spark)
-    early, rest = split_at(_responses(spark, source), "fetched_at", cutoff)
-    loads = {"bronze": pipeline.load_bronze, "silver": pipeline.load_silver}
-    totals = dict.fromkeys(loads, 0)
-    report = []
-    for run_number, arrivals in enumerate((early, None, rest), start=1):
-        if arrivals is not None:
-            pipeline.land(lake, arrivals)
-        for layer, load in loads.items():
-            total = load(lake).count()
-            report.append((run_number, layer, total - totals[layer], total))
-            totals[layer] = total
-    return spark.createDataFrame(
-        report, "run_number int, layer string, rows_added bigint, rows_total bigint"
-    )
-
-
-def fx_late_quote_refresh(spark: SparkSession, source: str) -> DataFrame:
-    """Publish daily rates from punctual quotes, absorb the late ones, and label what changed."""
-    lake = Lakehouse(spark)
-    bronze = _bronze_rows(spark, source)
-    quoted_on = utc_date(from_epoch_seconds(F.col("time_last_update_unix")))
-    is_late = (quoted_on < F.col("landing_date")).eqNullSafe(True)
-
-    silver = lake.table(tables.FX_SILVER)
-    silver.append(payloads.silver_rows(bronze.where(~is_late)))
-    published = materialize(pipeline.build_gold(lake))
-    silver.append(payloads.silver_rows(bronze.where(is_late)))
-    return label_changes(published, pipeline.build_gold(lake), tables.FX_GOLD.key).drop("previous")
-
-
-def fx_schema_evolution(spark: SparkSession, source: str, cutoff: date = _NEW_YEAR) -> DataFrame:
-    """Infer the payload schema from the fetches before a date, then extend it with the rest."""
-    lake = Lakehouse(spark)
-    early, rest = split_at(_responses(spark, source), "fetched_at", cutoff)
-    key = list(tables.FX_PAYLOAD_SCHEMA.key)
-
-    pipeline.land(lake, early)
-    first = pipeline.evolve_schema(lake).select(*key, F.col("data_type").alias("first_run_type"))
-    first = materialize(first)
-    pipeline.land(lake, rest)
-    both = pipeline.evolve_schema(lake).join(first, key, "left")
-    return both.select(*key, "first_run_type", "data_type", "first_landing_date")
-
-
-def fx_rate_calendar(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Each currency's usable US dollar rate for every date, carried over short gaps."""
-    return daily.rate_calendar(open_book(spark, source).quotes)
-
-
-def fx_volatility(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Each currency's rolling 30-day volatility against the US dollar."""
-    return daily.volatility(open_book(spark, source).quotes)
-
-
-def fx_fetch_health(spark: SparkSession, source: str) -> DataFrame:
-    """How the calls to the rate service went each day, and how stale the newest quote was."""
-    return monitoring.fetch_health(_responses(spark, source))
-
-
-def fx_rate_spikes(spark: SparkSession, source: BookSource) -> DataFrame:
-    """The daily US dollar rates that lie implausibly far from those of the days around them."""
-    return monitoring.rate_spikes(open_book(spark, source).quotes)
-
-
-def fx_cross_rate_check(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Compare rates quoted against other currencies with those implied through the US dollar."""
-    book = open_book(spark, source)
-    return monitoring.cross_rate_gaps(book.quotes, book.rates)
-
-
-def convert_currency(
-    spark: SparkSession, source: BookSource, target: str = HOME_CURRENCY
-) -> DataFrame:
-    """Convert every payment into one currency, and offer the conversion to SQL as well."""
-    register_sql_functions(spark)
-    book = open_book(spark, source)
-    return conversion.payments_in_currency(book.payments, book.rates, target)
-
-
-def _responses(spark: SparkSession, source: str) -> DataFrame:
-    return read_feed(spark, source, "fx_responses")
-
-
-def _bronze_rows(spark: SparkSession, source: str) -> DataFrame:
-    return payloads.bronze_rows(payloads.accepted_payloads(_responses(spark, source)))
+"""Rate jobs, with SQL that states what they return."""

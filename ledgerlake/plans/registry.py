@@ -7,7 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.plans import loans, marts, models, payments, rates, servicing, streams
+from ledgerlake.plans.loans import jobs as loans
+from ledgerlake.plans.marts import jobs as marts
+from ledgerlake.plans.models import jobs as models
+from ledgerlake.plans.payments import jobs as payments
+from ledgerlake.plans.rates import jobs as rates
+from ledgerlake.plans.servicing import jobs as servicing
+from ledgerlake.plans.streams import jobs as streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

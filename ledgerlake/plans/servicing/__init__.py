@@ -1,136 +1 @@
-"""Jobs on billing, the ledger and the state of loans."""
-
-from __future__ import annotations
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerlake.book import BookSource, open_book
-from ledgerlake.lakehouse import Lakehouse, tables
-from ledgerlake.operators.timeseries import split_at
-from ledgerlake.plans import REPORTING_DATE
-from ledgerlake.servicing import accounting, billing, ledger, pipeline, schedule, stacking, state
-from ledgerlake.sources.feeds import read_feed, stream_feed
-
-
-def repayment_schedule(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Expand every loan into its monthly instalments with their due dates."""
-    return schedule.repayment_schedule(open_book(spark, source).loans)
-
-
-def due_loans(spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Split the loan book into the loans due around a billing date and the rest."""
-    return billing.due_loans(open_book(spark, source).loans, as_of)
-
-
-def due_pool_counts(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """Count both billing pools for every date, to size the daily collections work."""
-    return billing.pool_counts(open_book(spark, source).loans, as_of)
-
-
-def outreach_sample(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE, seed: int = 42
-) -> DataFrame:
-    """Draw an exact share of each billing pool, as one list that an auditor can draw again."""
-    return billing.outreach_sample(open_book(spark, source).loans, as_of, seed)
-
-
-def missed_payments(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """The loans that were due on a billing date and made no payment that day."""
-    book = open_book(spark, source)
-    return billing.missed_payments(book.loans, book.payments, as_of)
-
-
-def off_cycle_payments(spark: SparkSession, source: BookSource) -> DataFrame:
-    """The payments made when their loan was not due."""
-    book = open_book(spark, source)
-    return billing.off_cycle_payments(book.payments, book.loans)
-
-
-def loan_ledger(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Store originations and settled payments as one signed event ledger."""
-    book = open_book(spark, source)
-    return Lakehouse(spark).store(tables.LOAN_LEDGER, ledger.loan_ledger(book.loans, book.payments))
-
-
-def running_balance(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Each loan's balance after every ledger event."""
-    book = open_book(spark, source)
-    return ledger.running_balance(ledger.loan_ledger(book.loans, book.payments))
-
-
-def payment_allocation(spark: SparkSession, source: BookSource) -> DataFrame:
-    """Apply settled payments to instalments, oldest first, and show how late each piece came."""
-    book = open_book(spark, source)
-    return ledger.allocate_payments(book.loans, book.payments)
-
-
-def loan_state(
-    spark: SparkSession,
-    source: BookSource,
-    as_of: date = REPORTING_DATE,
-    default_days: int = state.DEFAULT_AFTER_DAYS,
-) -> DataFrame:
-    """Store each loan's paid and outstanding amounts, days past due and status."""
-    book = open_book(spark, source)
-    states = state.loan_state(book.loans, book.payments, as_of, default_days)
-    return Lakehouse(spark).store(tables.LOAN_STATE, states)
-
-
-def loan_status_history(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """Store a type 2 history of each loan's derived status."""
-    book = open_book(spark, source)
-    history = state.status_history(book.loans, book.payments, as_of)
-    return Lakehouse(spark).store(tables.LOAN_STATUS_HISTORY, history)
-
-
-def loan_stacking(spark: SparkSession, source: BookSource) -> DataFrame:
-    """The loans granted while their borrower still had other loans open or in default."""
-    book = open_book(spark, source)
-    return stacking.stacked_loans(book.loans, book.payments)
-
-
-def unapplied_cash(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """Settled cash that reduces no balance: unknown loans, wrong currencies and overpayments."""
-    book = open_book(spark, source)
-    return accounting.unapplied_cash(book.loans, book.payments, as_of)
-
-
-def balance_roll_forward(
-    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
-) -> DataFrame:
-    """Each currency's outstanding balance from month to month: opening, lent, repaid, closing."""
-    book = open_book(spark, source)
-    return accounting.roll_forward(book.loans, book.payments, as_of)
-
-
-def trial_balance_bronze(spark: SparkSession, source: str) -> DataFrame:
-    """Stream the core system's Parquet balance drops into the append-only bronze table."""
-    drops = stream_feed(spark, source, "trial_balances")
-    return pipeline.load_bronze(Lakehouse(spark), drops)
-
-
-def core_status_snapshot_merge(
-    spark: SparkSession, source: str, cutoff: date = date(2024, 5, 1)
-) -> DataFrame:
-    """Store the history of core statuses before a date, then merge the later snapshots into it."""
-    lake = Lakehouse(spark)
-    early, rest = split_at(read_feed(spark, source, "trial_balances"), "balance_date", cutoff)
-    pipeline.merge_core_statuses(lake, early)
-    return pipeline.merge_core_statuses(lake, rest).drop("checked_through")
-
-
-def reconcile_balances(spark: SparkSession, source: str) -> DataFrame:
-    """Reconcile derived balances with the core system's trial balances, and store the alerts."""
-    book = open_book(spark, source)
-    trial_balances = read_feed(spark, source, "trial_balances")
-    return pipeline.reconcile(Lakehouse(spark), book.loans, book.payments, trial_balances)
+"""Servicing jobs, with SQL that states what they return."""

@@ -1,59 +1 @@
-"""Jobs that read the feeds as streams. Each works off the backlog and returns its table."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerlake.book import open_book
-from ledgerlake.lakehouse import Lakehouse
-from ledgerlake.sources.feeds import stream_feed
-from ledgerlake.streaming.balances import track_balances
-from ledgerlake.streaming.channel_health import track_channel_health
-from ledgerlake.streaming.daily_rates import track_daily_ranges
-from ledgerlake.streaming.deduplication import DEFAULT_RETENTION, track_payment_reports
-from ledgerlake.streaming.first_payment import track_first_payments
-from ledgerlake.streaming.pending import track_pending
-from ledgerlake.streaming.retry_sessions import track_sessions
-
-
-def stream_payment_dedup(
-    spark: SparkSession, source: str, retention: str = DEFAULT_RETENTION
-) -> DataFrame:
-    """Drop exact redeliveries from the payment stream, across batches and restarts."""
-    return track_payment_reports(Lakehouse(spark), _payments(spark, source), retention)
-
-
-def stream_fx_daily_rates(spark: SparkSession, source: str) -> DataFrame:
-    """Keep each currency pair's daily first, last, lowest and highest rate current."""
-    return track_daily_ranges(Lakehouse(spark), stream_feed(spark, source, "fx_responses"))
-
-
-def stream_channel_health(spark: SparkSession, source: str) -> DataFrame:
-    """Watch failure rates per payment channel in sliding windows, and flag likely outages."""
-    return track_channel_health(Lakehouse(spark), _payments(spark, source))
-
-
-def stream_loan_balances(spark: SparkSession, source: str) -> DataFrame:
-    """Keep every paying loan's balance current, through redeliveries and corrections."""
-    loans = open_book(spark, source).loans
-    return track_balances(Lakehouse(spark), _payments(spark, source), loans)
-
-
-def stream_pending_timeouts(spark: SparkSession, source: str) -> DataFrame:
-    """Follow pending payments, and flag those with no outcome within three days."""
-    return track_pending(Lakehouse(spark), _payments(spark, source))
-
-
-def stream_retry_sessions(spark: SparkSession, source: str) -> DataFrame:
-    """Group each loan's payment attempts into sessions, to show how often borrowers retry."""
-    return track_sessions(Lakehouse(spark), _payments(spark, source))
-
-
-def stream_first_payment(spark: SparkSession, source: str) -> DataFrame:
-    """Join the loan and payment streams to spot loans with no payment in their first 45 days."""
-    loans = stream_feed(spark, source, "loan_records")
-    return track_first_payments(Lakehouse(spark), loans, _payments(spark, source))
-
-
-def _payments(spark: SparkSession, source: str) -> DataFrame:
-    return stream_feed(spark, source, "payment_records")
+"""Streaming jobs, with SQL that states what they return."""

@@ -83,7 +83,7 @@ def allocate_payments(loans: DataFrame, payments: DataFrame) -> DataFrame:
     after = F.col("paid").cast(MONEY_TOTAL)
     before = after - F.col("amount")
     first, last = (
-        (F.least(whole_times(paid, F.col("monthly_emi")), F.col("term_months")) + 1).cast("int")
+        (whole_times(F.least(paid, total_due()), F.col("monthly_emi")) + 1).cast("int")
         for paid in (before, after - F.lit(CENT))
     )
     number = F.col("number")

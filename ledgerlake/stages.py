@@ -66,7 +66,9 @@ STAGES: dict[str, Callable[[Run], object]] = {
     "payments-rebuild": lambda run: payments.SILVER_LOAD.rebuild(run.lake),
     "payments-archive": lambda run: payments.land(run.lake, run.stream("payment_records")),
     "payments-uploads": lambda run: payments.load_uploads(run.lake, run.feed("payment_uploads")),
-    "payments-backfill": lambda run: payments.backfill(run.lake, run.feed("payment_uploads")),
+    "payments-backfill": lambda run: payments.follow_uploads(
+        run.lake, run.stream("payment_uploads"), run.feed("payment_uploads")
+    ),
     "payments-export": lambda run: payments.export(run.lake, run.book.payments),
     "currencies": lambda run: load_currencies(run.lake, run.source),
     "marts": lambda run: marts.build_marts(run.lake, run.as_of),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import money_sum
 from ledgerlake.lakehouse import Lakehouse, tables
-from ledgerlake.operators.joins import lookup_join
 from ledgerlake.payments.cleaning import check_payments, winning_reports
 from ledgerlake.servicing.ledger import ACCOUNT, receipts
 from ledgerlake.servicing.state import outstanding
@@ -34,7 +33,8 @@ def track_balances(lake: Lakehouse, records: DataFrame, loans: DataFrame) -> Dat
     """Update the stored balances of the loans that a payment stream touches, and return them.
 
     A later report can change or withdraw a credit, so the winning report of each payment is kept
-    and a touched loan's balance is derived again from those, never incremented.
+    and a touched loan's balance is derived again from those, never incremented. Load the loans
+    first: a loan that ``loans`` lacks gets its balance only with its next payment report.
     """
     winners = lake.open_for_update(tables.PAYMENT_WINNERS)
     stored = lake.open_for_update(tables.LOAN_BALANCES)
@@ -43,8 +43,9 @@ def track_balances(lake: Lakehouse, records: DataFrame, loans: DataFrame) -> Dat
         valid = check_payments(batch).valid
         with cached(valid.drop("customer_location", "payment_channel", "payment_date")) as reports:
             winners.merge(reports, winning_reports)
-            touched = reports.select("loan_reference_id").distinct()
-            payments = lookup_join(winners.read(), touched, ["loan_reference_id"], "left_semi")
-            stored.replace_matching(touched.toDF("loan_id"), balances(loans, payments))
+            touched = reports.select(F.col("loan_reference_id").alias("loan_id")).distinct()
+            # The optimizer moves this join ahead of the sums when few loans are touched.
+            current = balances(loans, winners.read()).join(touched, "loan_id", "left_semi")
+            stored.replace_matching(touched, current)
 
     return lake.follow(records, stored, rebalance)

@@ -12,7 +12,7 @@ from ledgerlake.book import StoredBook
 from ledgerlake.cli import main
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.operators.quality import KeyViolation
-from ledgerlake.plans.marts import delinquency_aging
+from ledgerlake.plans.marts.jobs import delinquency_aging
 from ledgerlake.plans.registry import JOBS
 from ledgerlake.schemas import LOAN
 from ledgerlake.sources.feeds import read_feed
@@ -76,6 +76,9 @@ def test_every_stage_can_be_started_alone(spark, tmp_path, awkward_source, awkwa
     for spec in (tables.FX_GOLD, tables.FCT_COLLECTIONS_DAILY, tables.LOAN_STATUS_HISTORY):
         assert_same(lake.read(spec), awkward_definitions[spec.name])
     assert_same(lake.read(tables.RECONCILIATION), awkward_definitions["reconcile_balances"])
+    backfilled = awkward_definitions["payments_backfill"]
+    uploaded = lake.read(tables.UPLOADED_PAYMENTS).select(*backfilled.column_names)
+    assert_same(uploaded, backfilled, ignore=["reloaded"])
     aging = delinquency_aging(spark, StoredBook(lake))
     assert_same(aging, awkward_definitions["delinquency_aging"])
 

@@ -13,7 +13,7 @@ from ledgerlake.cli import main
 from ledgerlake.lakehouse import tables
 from ledgerlake.loans import pipeline, pricing
 from ledgerlake.operators.conform import flatten_structs
-from ledgerlake.plans.loans import branch_loans
+from ledgerlake.plans.loans.jobs import branch_loans
 from ledgerlake.schemas import LOAN
 from ledgerlake.sources.database import Connection, read_database
 from ledgerlake.sources.files import read_ndjson

@@ -9,7 +9,7 @@ import pytest
 
 from ledgerlake.book import SourceBook
 from ledgerlake.ml import anomalies, forecast, payment_failure, segments
-from ledgerlake.plans import models
+from ledgerlake.plans.models import jobs as models
 from tests.builders import loan, loans_of, payment, payments_of
 from tests.compare import assert_same, rows
 
@@ -99,6 +99,13 @@ def test_later_data_never_changes_a_forecast(spark, awkward_source):
         assert baseline == pytest.approx(float(recent) / 28) and 0 <= estimate < float("inf")
 
 
+def test_one_absurd_payment_does_not_inflate_other_forecasts(spark):
+    loans = loans_of(spark, loan("L1", monthly_emi=0.01), loan("L2", monthly_emi=400.0))
+    payments = payments_of(spark, payment("999999999999.99"))
+    days = forecast.forecast_collections(loans, payments, date(2024, 3, 15))
+    assert 0 < sum(row.forecast_amount for row in days.collect()) < 2 * 400
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_segments_are_compact_and_settled(spark, sample_source, scale):
     borrowers = models.borrower_segments(spark, sample_source(scale)).toPandas()

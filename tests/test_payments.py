@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from ledgerlake.book import SourceBook
 from ledgerlake.lakehouse import tables
 from ledgerlake.lakehouse.silver import SilverLoad
-from ledgerlake.marts.settlements import refresh_totals
+from ledgerlake.marts.pipeline import refresh_settlements
 from ledgerlake.payments import monitoring, pipeline
-from ledgerlake.plans.payments import approx_paying_loans, approx_payment_quantiles, branch_payments
+from ledgerlake.plans.payments.jobs import (
+    approx_paying_loans,
+    approx_payment_quantiles,
+    branch_payments,
+)
 from ledgerlake.sources.feeds import stream_feed
 from tests.builders import PAYMENT_HEADER, deliver, frame, payment, payments_of, upload, utc
 from tests.compare import rows
@@ -113,16 +117,16 @@ def test_a_backfill_touches_only_its_dates_and_can_be_repeated(spark, lake):
 def test_totals_follow_a_moved_payment_even_if_the_refresh_is_cut_off(spark, lake, monkeypatch):
     first = payment("10", "2024-01-05 10:00:00", transaction_id="T")
     moved = payment("12", "2024-02-05 10:00:00", transaction_id="T", landed_at=utc("2024-04-01"))
-    refresh_totals(lake, frame(spark, "payment_records", [first]))
+    refresh_settlements(lake, frame(spark, "payment_records", [first]))
 
     def cut_off(*_):
         raise OSError("cut off")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(SilverLoad, "merge", cut_off)
-        refresh_totals(lake, frame(spark, "payment_records", [moved]))
+        refresh_settlements(lake, frame(spark, "payment_records", [moved]))
     for _ in range(2):
-        totals = refresh_totals(lake, frame(spark, "payment_records", [moved]))
+        totals = refresh_settlements(lake, frame(spark, "payment_records", [moved]))
         assert rows(totals, "payment_date", "settled_amount") == [(date(2024, 2, 5), 12)]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.operators.conform import with_audit_time
-from ledgerlake.plans.rates import fx_end_to_end
+from ledgerlake.plans.rates.jobs import fx_end_to_end
 from ledgerlake.rates import conversion, daily, payload_schema, payloads, pipeline
 from tests.builders import deliver, frame, payment, payments_of, quote, response
 from tests.compare import rows
