@@ -32,6 +32,7 @@ def number_members(text: Column | str, name: str) -> Column:
     def members(parsed: Column) -> Column:
         return F.when(parsed["_mistyped"].isNull(), parsed[name]).otherwise(one_by_one)
 
+    # Passing the parse through a lambda lets both of its fields be read from a single parse.
     return F.transform(F.array(direct), members)[0]
 
 

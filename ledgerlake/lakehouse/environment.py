@@ -45,11 +45,12 @@ class Lakehouse:
         namespace = f"{self._prefix}_{layer}"
         if layer not in self._layers:
             location = (self.folder / layer).path
+            if self.spark.catalog.databaseExists(namespace):
+                known = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
+                if Folder(self.spark, known).absolute().path != location:
+                    raise ValueError(f"the catalog has {namespace} at {known}, not at {location}")
             quoted = re.sub(r"(['\\])", r"\\\1", location)
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{quoted}'")
-            known = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
-            if known != location:
-                raise ValueError(f"the catalog has {namespace} at {known}, not at {location}")
             self._layers.add(layer)
         return namespace
 

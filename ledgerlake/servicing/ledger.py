@@ -58,6 +58,7 @@ def loan_ledger(loans: DataFrame, payments: DataFrame) -> DataFrame:
 def running_balance(ledger: DataFrame) -> DataFrame:
     """Each loan's events in order, numbered, with the balance after each. It may be negative."""
     events = ledger.select("loan_id", "event_type", "event_id", "event_time", "amount")
+    # At equal times the origination comes first, as its type sorts before the other.
     order = ["event_time", "event_type", "event_id"]
     totals = {"event_number": F.lit(1), "balance": F.col("amount")}
     return running_totals(events, ["loan_id"], order, totals).select(

@@ -70,6 +70,7 @@ def track_pending(
             if stored.exists():
                 waiting = stored.read().where(F.col("outcome") == WAITING)
                 affected = affected.union(waiting.select(*PAYMENT_KEY, "pending_at"))
+            # Every affected payment was last seen at or after the earliest of these times.
             recent = known.read_since(earliest_day(affected, "last_landed_at"))
             now = recent.agg(F.max("last_landed_at")).scalar()
             keys = affected.select(*PAYMENT_KEY).distinct()
