@@ -28,6 +28,7 @@ class TableSpec:
 
     A table with ``dated_by`` is partitioned by the UTC month of that date or timestamp column,
     with undated rows in a month of their own. With ``daily`` the date itself is the partition.
+    ``arrives_dated`` says that the rows come grouped by month, so writing them needs no shuffle.
     """
 
     layer: str
@@ -35,6 +36,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     daily: bool = False
+    arrives_dated: bool = False
 
     @property
     def partition_column(self) -> str | None:
@@ -143,6 +145,8 @@ class Table:
         column = self.spec.partition_column
         if column is None:
             return rows.write.format("parquet")
-        # Rebalancing packs small partitions into few files and splits large ones across tasks.
-        balanced = self._with_partition(rows).hint("rebalance", column)
-        return balanced.write.format("parquet").partitionBy(column)
+        placed = self._with_partition(rows)
+        if not self.spec.arrives_dated:
+            # Rebalancing packs small partitions into few files and splits large ones across tasks.
+            placed = placed.hint("rebalance", column)
+        return placed.write.format("parquet").partitionBy(column)

@@ -48,7 +48,9 @@ PAYMENT_REPORTS = TableSpec("silver", "payment_reports")
 # Gold: business results.
 FX_GOLD = TableSpec("gold", "fx_gold", _PAIR_DAY)
 FX_RATE_CALENDAR = TableSpec("gold", "fx_rate_calendar", ("currency", "calendar_date"))
-PAYMENTS_CURRENCY_ADJUSTED = TableSpec("gold", "int_payments_currency_adjusted", _PAYMENT)
+PAYMENTS_CURRENCY_ADJUSTED = TableSpec(
+    "gold", "int_payments_currency_adjusted", _PAYMENT, "payment_date", arrives_dated=True
+)
 DIM_CURRENCY = TableSpec("gold", "dim_currency", ("currency",))
 DIM_DATE = TableSpec("gold", "dim_date", ("date_key",))
 DIM_BORROWER = TableSpec("gold", "dim_borrower", ("borrower_key",))
@@ -60,8 +62,10 @@ LOAN_LEDGER = TableSpec("gold", "loan_ledger", ("loan_id", "event_type", "event_
 LOAN_STATE = TableSpec("gold", "loan_state", _LOAN)
 LOAN_STATUS_HISTORY = TableSpec("gold", "loan_status_history", _LOAN_VERSION)
 CORE_STATUS_HISTORY = TableSpec("gold", "core_status_history", _LOAN_VERSION, "valid_to")
-RECONCILIATION = TableSpec("gold", "balance_reconciliation", _LOAN_BALANCE)
-RECONCILIATION_ALERTS = TableSpec("gold", "balance_alerts", _LOAN_BALANCE)
+RECONCILIATION = TableSpec("gold", "balance_reconciliation", _LOAN_BALANCE, "balance_date")
+RECONCILIATION_ALERTS = TableSpec(
+    "gold", "balance_alerts", _LOAN_BALANCE, "balance_date", arrives_dated=True
+)
 DATA_QUALITY_REPORT = TableSpec("gold", "data_quality_report", ("rule_name",))
 
 # Gold tables that streams keep current.

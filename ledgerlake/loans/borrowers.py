@@ -58,8 +58,11 @@ def match_unidentified(borrowers: DataFrame) -> DataFrame:
         .agg(F.min("borrower_key").alias("matched_key"), F.count("*").alias("namesakes"))
     )
     names = unidentified.select("dob", "name").distinct()
+    # The search multiplies its rows, so the long keys are left out of it and joined back.
+    known = ["dob", "known_name"]
     nearest = (
-        within_two_edits(names, identified, ["dob"], "name", "known_name")
+        within_two_edits(names, identified.select(*known), ["dob"], "name", "known_name")
+        .join(identified, known)
         .groupBy("dob", "name")
         .agg(
             F.min(F.struct("distance", "matched_key"))["matched_key"].alias("matched_key"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,11 @@ _SLICE = "_slice"
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    totals: Mapping[str, Column],
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Add the sum of each non-null expression over a group's rows up to and including each row.
 
@@ -22,10 +26,8 @@ def running_totals(
     sized slices by key and order, so a large group spans many slices, whatever its values look
     like. Each slice is summed alone and then offset by the group's total in the earlier slices.
     """
-    # The cuts come from a sample, so they are stored: both uses below must see the same ones.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    )
+    # The cuts come from a sample, so ``keep`` stores them: both uses must see the same ones.
+    sliced = keep(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     in_slice = (
         Window.partitionBy(*keys, _SLICE)
         .orderBy(*order)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
@@ -25,6 +26,7 @@ from ledgerlake.operators.history import label_changes
 from ledgerlake.operators.quality import Rule, column_profile
 from ledgerlake.operators.timeseries import split_at
 from ledgerlake.plans import REPORTING_DATE
+from ledgerlake.rates.conversion import payments_in_usd
 from ledgerlake.sources.feeds import read_feed
 from ledgerlake.sources.storage import materialize
 
@@ -54,7 +56,10 @@ def staging_views(spark: SparkSession, source: BookSource) -> DataFrame:
 
 def int_payments_currency_adjusted(spark: SparkSession, source: BookSource) -> DataFrame:
     """Store every payment with the rate in force and its amount in US dollars."""
-    return _mart(spark, source, tables.PAYMENTS_CURRENCY_ADJUSTED)
+    book = open_book(spark, source)
+    # Payments cleaned on the fly are not grouped by month, as the stored ones are.
+    spec = replace(tables.PAYMENTS_CURRENCY_ADJUSTED, arrives_dated=isinstance(book, StoredBook))
+    return Lakehouse(spark).store(spec, payments_in_usd(book.payments, book.rates))
 
 
 def dim_currency(spark: SparkSession, source: BookSource) -> DataFrame:

@@ -53,11 +53,11 @@ def _collect(records: DataFrame, source: str, feed: str) -> None:
 
     def append(batch: DataFrame) -> None:
         in_order = batch.withColumn("_position", F.monotonically_increasing_id())
-        numbered = running_totals(
-            in_order, ["source_file"], ["_split", "_position"], {"line_number": F.lit(1)}
-        )
-        delivered = numbered.select(*records.columns, *LINEAGE.fieldNames())
-        delivered.write.parquet(output.path, mode="append")
+        order, totals = ["_split", "_position"], {"line_number": F.lit(1)}
+        with scratch_space(output.spark) as scratch:
+            numbered = running_totals(in_order, ["source_file"], order, totals, scratch.keep)
+            delivered = numbered.select(*records.columns, *LINEAGE.fieldNames())
+            delivered.write.parquet(output.path, mode="append")
 
     drain_in_batches(placed, checkpoint, append)
 
