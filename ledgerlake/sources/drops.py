@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.running import running_totals
 from ledgerlake.schemas import LINEAGE, LOAN, PAYMENT
 from ledgerlake.sources.files import read_csv_stream, read_json_stream, stream_reader
-from ledgerlake.sources.storage import Folder
+from ledgerlake.sources.storage import Folder, scratch_space
 from ledgerlake.streaming.runner import drain_in_batches, drain_to_files
 
 
