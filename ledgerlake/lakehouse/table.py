@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType
 
 from ledgerlake.functions.dates import END_OF_TIME, utc_date
 from ledgerlake.operators.timeseries import on_days
-from ledgerlake.sources.files import stream_reader
+from ledgerlake.sources.files import appending, stream_reader
 from ledgerlake.sources.storage import Folder
 from ledgerlake.streaming.runner import drain_to_files
 
@@ -110,8 +110,8 @@ class Table:
             self.overwrite(rows)
             return
         self._refuse_stream_output()
-        self._writer(rows).saveAsTable(self.name, mode="append")
-        self.spark.catalog.refreshTable(self.name)
+        appending(self._writer(rows.select(*self.read().columns))).save(self.folder.path)
+        self._rescan()
 
     def append_stream(self, stream: DataFrame, checkpoint: Folder) -> None:
         """Add the rows of a stream that the checkpoint has not seen, exactly once."""
@@ -122,8 +122,13 @@ class Table:
         """Register files of an earlier session that a catalog without a metastore forgot."""
         if not self.spark.catalog.tableExists(self.name) and self.folder.has_data():
             self.spark.catalog.createTable(self.name, self.folder.path, "parquet")
-            if self.spec.dated_by:
-                self.spark.catalog.recoverPartitions(self.name)
+            self._rescan()
+
+    def _rescan(self) -> None:
+        """Make the catalog see the files and partitions that are in the folder now."""
+        if self.spec.dated_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
 
     def _refuse_stream_output(self) -> None:
         if (self.folder / "_spark_metadata").has_data():

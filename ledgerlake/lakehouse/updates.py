@@ -137,4 +137,4 @@ class UpdatableTable(Table):
         for emptied in set(manifest["partitions"]) - set((staged / "rows").names()):
             rows.drop(column).limit(0).write.parquet((self.folder / emptied).path, mode="overwrite")
         self._attach()
-        self.spark.catalog.recoverPartitions(self.name)
+        self._rescan()

@@ -13,7 +13,7 @@ from ledgerlake.operators.timeseries import distinct_days, on_days
 from ledgerlake.rates import daily, payload_schema, payloads
 from ledgerlake.schemas import LANDED_PAYLOAD
 from ledgerlake.session import shuffle_partitions
-from ledgerlake.sources.files import read_json_stream, read_ndjson
+from ledgerlake.sources.files import appending, read_json_stream, read_ndjson
 
 _FEED = "exchange_rates"
 
@@ -32,7 +32,7 @@ def land(lake: Lakehouse, responses: DataFrame) -> None:
     # Ranges keep a quiet day in one file and spread a busy day over many tasks.
     spread = dated.repartitionByRange(shuffle_partitions(lake.spark), "landing_date", "fetch_id")
     writer = payloads.accepted_payloads(spread).write.partitionBy("landing_date")
-    writer.json(lake.landing(_FEED).path, mode="append")
+    appending(writer).json(lake.landing(_FEED).path)
     failed.append(payloads.classify_responses(dated).where(F.col("outcome") != payloads.LANDED))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.running import running_totals
 from ledgerlake.schemas import LINEAGE, LOAN, PAYMENT
-from ledgerlake.sources.files import read_csv_stream, read_json_stream, stream_reader
+from ledgerlake.sources.files import appending, read_csv_stream, read_json_stream, stream_reader
 from ledgerlake.sources.storage import Folder, scratch_space
 from ledgerlake.streaming.runner import drain_in_batches, drain_to_files
 
@@ -57,7 +57,7 @@ def _collect(records: DataFrame, source: str, feed: str) -> None:
         with scratch_space(output.spark) as scratch:
             numbered = running_totals(in_order, ["source_file"], order, totals, scratch.keep)
             delivered = numbered.select(*records.columns, *LINEAGE.fieldNames())
-            delivered.write.parquet(output.path, mode="append")
+            appending(delivered.write).parquet(output.path)
 
     drain_in_batches(placed, checkpoint, append)
 

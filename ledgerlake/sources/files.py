@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -64,6 +65,16 @@ def read_parquet_stream(
     return stream_reader(spark, **options).schema(schema).parquet(path)
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer add its own files, and only those, to a folder.
+
+    Hadoop commits all finished tasks that it finds under a job's attempt number, including those
+    of an earlier job that was killed. A number of its own keeps a rerun from adding them too.
+    """
+    attempt = secrets.randbits(31)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def write_ndjson(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON object per line, with null fields spelled out."""
     rows.write.mode(mode).options(**JSON_WRITE_OPTIONS).json(path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -82,6 +84,18 @@ def test_landing_keeps_payloads_whole_and_lands_nothing_twice(spark, lake):
     assert json.loads(pipeline.load_bronze(lake).first().payload) == document
 
 
+def test_files_left_by_a_killed_landing_are_not_published_by_the_next(spark, lake):
+    fetched = response("{}")
+    # What a task leaves behind when its job is killed before the final commit.
+    landing = Path(urlparse(lake.landing("exchange_rates").path).path)
+    left = landing / "_temporary/0/task_1_0001_m_000000/landing_date=2024-03-01/part-0.json"
+    left.parent.mkdir(parents=True)
+    left.write_text(json.dumps({"fetch_id": fetched["fetch_id"], "payload": "{}"}))
+
+    pipeline.land(lake, frame(spark, "fx_responses", [fetched]))
+    assert pipeline.landed_payloads(lake).count() == 1
+
+
 def test_a_rerun_changes_no_layer_and_a_late_quote_corrects_two_days(spark, tmp_path):
     source, root = str(tmp_path / "source"), str(tmp_path / "lake")
     deliver(source, "fx_responses", JULY)
