@@ -60,15 +60,20 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file, which appears whole or not at all."""
-        file_system, final = (self / name)._locate()
-        _, partial = (self / f".{name}.{uuid.uuid4().hex}")._locate()
-        output = file_system.create(partial)
+        partial = f".{name}.{uuid.uuid4().hex}"
+        file_system, location = (self / partial)._locate()
+        output = file_system.create(location)
         try:
             output.write(bytearray(text, "utf-8"))
         finally:
             output.close()
-        if not file_system.rename(partial, final):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.rename(partial, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file that was just written into the folder its final name."""
+        file_system, location = (self / name)._locate()
+        if not file_system.rename(location, (self / new_name)._locate()[1]):
+            raise OSError(f"could not create {self.path}/{new_name}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
