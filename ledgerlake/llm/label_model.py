@@ -20,8 +20,8 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 # in kinds, so a rule is expected to pass nearly all good documents but to catch only some bad ones.
 _PRIOR_DOCUMENTS = 20
 _PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.8, 0.99, 0.3
-# These limits keep the classes from trading places in a corpus that holds only one of them.
-_LEAST_GOOD_SHARE, _LEAST_ON_GOOD = 0.5, 0.9
+# This limit keeps the classes from trading places in a corpus that is mostly junk.
+_LEAST_ON_GOOD = 0.9
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,7 @@ class LabelModel:
             # A vote may turn out worthless, but it never counts for its opposite.
             on_bad.append(max(_share(bad[BAD], bad[GOOD], _PRIOR_ON_BAD), 1 - on_good[-1]))
         totals = (sum(row[side] for row in split) for side in (1, 2))
-        good_share = max(_share(*totals, _PRIOR_GOOD_SHARE), _LEAST_GOOD_SHARE)
-        return cls(good_share, tuple(on_good), tuple(on_bad))
+        return cls(_share(*totals, _PRIOR_GOOD_SHARE), tuple(on_good), tuple(on_bad))
 
     def _values(self) -> tuple[float, ...]:
         return (self.good_share, *self.on_good, *self.on_bad)
