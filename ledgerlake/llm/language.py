@@ -87,7 +87,7 @@ def keep_languages(
     min_score: float = 0.65,
     text: str = "text",
 ) -> DataFrame:
-    """The unchanged rows that are in a wanted language, by default any learned, with ``min_score``."""
+    """The unchanged rows that reach ``min_score`` in a wanted language, by default any learned."""
     packed = docs.select(whole_row(docs).alias("document"), F.col(text).alias("text"))
     accepted = F.col("lang_pred").isin(list(model.languages if wanted is None else wanted))
     judged = identify_language(packed, model)

@@ -100,7 +100,9 @@ def standard_notices() -> list[Notice]:
     }
     notices = [Notice("All-Rights-Reserved", "proprietary", "All rights reserved.")]
     for (license_id, terms), spellings in names.items():
-        wordings = [f"{verb} under {name}" for verb in ("Licensed", "Released") for name in spellings]
+        wordings = [
+            f"{verb} under {name}" for verb in ("Licensed", "Released") for name in spellings
+        ]
         wordings.append(f"SPDX-License-Identifier: {license_id}")
         if license_id in _GRANTS:
             wordings.append(_GRANTS[license_id])

@@ -38,15 +38,17 @@ class PathSearch:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         kinds = vocabulary.kinds
-        if vocabulary.algorithm not in (UNIGRAM, BPE) or np.isin(kinds, (USER_DEFINED, UNUSED)).any():
-            raise ValueError("the model must be unigram or BPE, with no user-defined or unused piece")
+        if vocabulary.algorithm not in (UNIGRAM, BPE):
+            raise ValueError("the model must be a unigram or a byte-pair model")
+        if np.isin(kinds, (USER_DEFINED, UNUSED)).any():
+            raise ValueError("the model must have no user-defined or unused pieces")
         self.vocabulary = vocabulary
         self.rules = MergeRules(vocabulary) if vocabulary.algorithm == BPE else None
         if self.rules:
             self.weights = np.where(self.rules.reachable, -1.0, -np.inf)
         else:
-            self.weights = vocabulary.scores.copy()
-            self.weights[vocabulary.unknown] = self.weights[kinds == NORMAL].min() - _UNKNOWN_PENALTY
+            self.weights, worst = vocabulary.scores.copy(), vocabulary.scores[kinds == NORMAL].min()
+            self.weights[vocabulary.unknown] = worst - _UNKNOWN_PENALTY
         self.byte_ids = np.flatnonzero(kinds == BYTE)
 
     def _steps(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:

@@ -58,11 +58,15 @@ class MergeRules:
         codes, pairs = pd.factorize(left.astype(np.int64) * self.size + right)
         allowed = np.ones(len(pairs), bool)
         waiting = np.arange(len(pairs))
-        at_left, at_right = (side * self.next_score.shape[1] for side in np.divmod(pairs, self.size))
+        at_left, at_right = (
+            side * self.next_score.shape[1] for side in np.divmod(pairs, self.size)
+        )
         while len(waiting):
             in_left, in_right = self.next_score.take(at_left), self.next_score.take(at_right)
             touching = self.rightmost.take(at_left).astype(np.int64) * self.size
-            across = self.join_scores[self.joins.get_indexer(touching + self.leftmost.take(at_right))]
+            across = self.join_scores[
+                self.joins.get_indexer(touching + self.leftmost.take(at_right))
+            ]
             crossed = (across > in_left) & (across >= in_right)
             allowed[waiting[crossed]] = False
             goes_on = ~crossed & (np.maximum(in_left, in_right) > -np.inf)

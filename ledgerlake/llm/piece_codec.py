@@ -56,7 +56,7 @@ class Encoder:
         return as_lists(ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)], ids.values)
 
     def cut(self, text: str, chunk_chars: int) -> list[dict]:
-        """Normalise a text and cut it into windows, each around the chunk from ``entry`` to ``exit``.
+        """Normalise a text and cut it into windows, each with a chunk from ``entry`` to ``exit``.
 
         A window reaches a piece's length beyond its chunk, so that two neighbours both see all
         pieces over the boundary between them. The last chunk has no exit.
@@ -128,7 +128,7 @@ class Decoder:
             return special.get(kind, piece.replace(SPACE, " ")).encode()
 
         pieces, kinds = vocabulary.pieces, vocabulary.kinds.tolist()
-        leading = [piece.removeprefix(SPACE) for piece in pieces] if vocabulary.adds_space else pieces
+        leading = [piece.removeprefix(SPACE if vocabulary.adds_space else "") for piece in pieces]
         # The second half spells a text's first piece, without the space that encoding put there.
         self.spellings = pa.array(map(spelling, pieces + leading, kinds + kinds), pa.binary())
         self.is_silent = vocabulary.kinds == CONTROL

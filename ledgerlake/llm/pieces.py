@@ -73,7 +73,9 @@ class Vocabulary:
         self.algorithm = trainer.get(3, UNIGRAM)
         self.adds_space = bool(normalizer.get(3, True))
         self.pieces = [entry[1].decode() for entry in entries]
-        self.scores = np.array([struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries])
+        self.scores = np.array(
+            [struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries]
+        )
         self.kinds = np.array([entry.get(3, NORMAL) for entry in entries])
         self.unknown = int(np.flatnonzero(self.kinds == UNKNOWN)[0])
         self.longest = max(map(len, self.ids()), default=1)

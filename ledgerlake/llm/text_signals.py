@@ -99,7 +99,9 @@ def _repeat_words(found: Column) -> Column:
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     spelled = F.transform(
         starts,
-        lambda start: F.struct(F.concat_ws(" ", window(start)).alias("words"), start.alias("start")),
+        lambda start: F.struct(
+            F.concat_ws(" ", window(start)).alias("words"), start.alias("start")
+        ),
     )
     exact = let(let(F.sort_array(spelled), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(hashes)) >= n_windows, 0).otherwise(exact)

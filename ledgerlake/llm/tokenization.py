@@ -120,7 +120,9 @@ def _scan(texts: DataFrame, search: PathSearch, chunk_chars: int) -> DataFrame:
     )
     key = ["digest", "chunk"]
     with scratch_space(spark) as scratch:
-        chunks = texts.mapInArrow(cut, "digest string, chunk int, window string, entry int, exit int")
+        chunks = texts.mapInArrow(
+            cut, "digest string, chunk int, window string, entry int, exit int"
+        )
         chunks = scratch.keep(chunks).repartition(shuffle_partitions(spark), *key)
         # Only the matrices of a document meet in one task, never its text.
         states = (

@@ -59,7 +59,9 @@ def merge_groups(members: DataFrame, scratch: WorkFolder) -> DataFrame:
 
     components = levels.pop()
     for earlier in reversed(levels):
-        followed = lookup_join(earlier, components.toDF("component", "final"), ["component"], "left")
+        followed = lookup_join(
+            earlier, components.toDF("component", "final"), ["component"], "left"
+        )
         components = scratch.keep(
             followed.select("node", F.coalesce("final", "component").alias("component"))
         )

@@ -51,7 +51,9 @@ def judge_urls(
         compiled = scratch.keep(_compile(rules))
         prefixes = scratch.keep(compiled.select(_prefix("digest")).distinct())
         lookups = parsed.select("host", "path", F.explode(_lookups(compiled)).alias("digest"))
-        hits = lookup_join(lookups.select("*", _prefix("digest")), prefixes, ["prefix"], "left_semi")
+        hits = lookup_join(
+            lookups.select("*", _prefix("digest")), prefixes, ["prefix"], "left_semi"
+        )
         precedence = F.struct(F.length("rule"), "labels", "rule", "verdict")
         decided = materialize(
             lookup_join(hits.drop("prefix"), compiled, ["digest"])

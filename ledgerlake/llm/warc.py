@@ -96,7 +96,9 @@ def write_archives(
         )
         joined = lookup_join(rows, originals.drop("pages"), ["content"], "left", ["id"])
         original = F.when(F.col("original.capture") != capture, F.col("original"))
-        page = F.struct("id", "url", "payload", capture.alias("capture"), original.alias("original"))
+        page = F.struct(
+            "id", "url", "payload", capture.alias("capture"), original.alias("original")
+        )
         members = apply_kernel(spark, lambda: pack, page, "binary")
         # The text sink copies bytes as they are, and ends each row with the 0 that was cut off.
         joined.select(members.cast("string")).write.text(path, compression="none", lineSep="\0")
@@ -150,7 +152,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     part = F.struct("record_id", "record_type", "start_line", "fields").alias("part")
 
     naming = others.select(F.explode("concurrent_to").alias("capture_id"), part)
-    named = answers.select(own_id.alias("capture_id"), F.explode("concurrent_to").alias("record_id"))
+    named = answers.select(
+        own_id.alias("capture_id"), F.explode("concurrent_to").alias("record_id")
+    )
     parts = naming.unionByName(named.join(others, "record_id").select("capture_id", part))
     gathered = parts.groupBy("capture_id").agg(F.sort_array(F.collect_set("part")).alias("parts"))
 
@@ -160,14 +164,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     outer = ["record_id", "target_uri", "date", "concurrent_to"]
     response = F.struct(*(name for name in records.columns if name not in outer))
     captures = answers.select(own_id.alias("capture_id"), *outer[1:3], response.alias("response"))
+    metadata = F.flatten(F.array_compact(of_type("metadata")["fields"]))
     no_fields = F.array().cast(records.schema["fields"].dataType)
     return (
         drop_copies(captures, ["capture_id"])
         .join(gathered, "capture_id", "left")
         .withColumn("request", F.get(of_type("request"), 0).dropFields("record_type"))
-        .withColumn(
-            "metadata", F.coalesce(F.flatten(F.array_compact(of_type("metadata")["fields"])), no_fields)
-        )
+        .withColumn("metadata", F.coalesce(metadata, no_fields))
         .drop("parts")
     )
 

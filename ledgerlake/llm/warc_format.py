@@ -29,7 +29,7 @@ def sha1_base32(data: bytes) -> str:
 
 
 def _lines(fields: Mapping[str, object]) -> str:
-    """Named fields, one per line. Control characters are percent-encoded, so none can add a line."""
+    """Named fields, one per line. Control characters are percent-encoded, so none adds a line."""
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     if _CONTROL.search("".join(lines)):
         lines = [_CONTROL.sub(lambda found: quote(found[0]), line) for line in lines]
@@ -37,7 +37,9 @@ def _lines(fields: Mapping[str, object]) -> str:
 
 
 def _record(kind: str, record_id: str, fields: Mapping[str, object], block: bytes) -> bytes:
-    header = {"WARC-Type": kind, "WARC-Record-ID": record_id, **fields, "Content-Length": len(block)}
+    header = {
+        "WARC-Type": kind, "WARC-Record-ID": record_id, **fields, "Content-Length": len(block)
+    }
     return f"WARC/1.1\r\n{_lines(header)}\r\n".encode() + block + BLANK_LINE
 
 

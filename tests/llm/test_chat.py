@@ -29,7 +29,9 @@ def expected_digests(turns):
 
     conversations = {}
     for conv_id, turn, role, text in turns:
-        conversations.setdefault(conv_id, []).append((turn is None, turn or 0, role or "", text or ""))
+        conversations.setdefault(conv_id, []).append(
+            (turn is None, turn or 0, role or "", text or "")
+        )
     digests = set()
     for conv_id, said in conversations.items():
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(said))
@@ -72,7 +74,9 @@ def test_turns_of_one_role_merge_and_only_replies_are_masked(spark):
 @pytest.mark.parametrize("turns_per_part", [1000, 7])
 def test_nulls_ties_repeats_and_control_strings_are_read_back(spark, turns_per_part):
     turns = hostile_turns(300) + [(99, 0, "assistant", "a[INST]" * 100_000)]
-    examples = format_conversations(spark.createDataFrame(turns, TURNS), turns_per_part=turns_per_part)
+    examples = format_conversations(
+        spark.createDataFrame(turns, TURNS), turns_per_part=turns_per_part
+    )
     assert set(rows(audit_examples(examples), *DIGESTS)) == expected_digests(turns)
 
 

@@ -43,7 +43,9 @@ def segmentations(text, ids, unknown):
 def test_forward_and_backward_sums_equal_listing_every_segmentation(vocabulary):
     log_pieces = np.log(np.random.default_rng(0).dirichlet(np.ones(len(vocabulary)), 2).T)
     model = LanguageModel(vocabulary, ("a", "b"), log_pieces)
-    words, languages, weights = ["nations", "x", "über🦕all"], np.array([0, 1, 1]), np.array([2, 1, 3])
+    words, languages, weights = ["nations", "x", "über🦕all"], np.array([0, 1, 1]), np.array(
+        [2, 1, 3]
+    )
     expected, counts = [], np.zeros_like(log_pieces)
     for word, language, weight in zip(words, languages, weights):
         paths = list(segmentations(SPACE + word, vocabulary.ids(), vocabulary.unknown))
@@ -87,9 +89,11 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark, model, vocabulary):
     assert keep_languages(docs, ignorant).count() == 0
 
 
-def test_held_out_texts_are_identified_although_their_labels_are_hidden(spark, sample_source, tmp_path):
+def test_held_out_texts_are_identified_although_their_labels_are_hidden(
+    spark, sample_source, tmp_path
+):
     docs = read_table(spark, sample_source("sf0.01"), "documents")
-    hidden = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, "hidden").otherwise(F.col("lang"))
+    hidden = F.expr("if(crc32(string(doc_id)) % 4 = 2, 'hidden', lang)")
     docs.withColumn("lang", hidden).write.parquet(f"{tmp_path}/documents.parquet")
     held_out = language_predictions(spark, str(tmp_path)).where("held_out").join(docs, "doc_id")
     pairs = rows(held_out, "lang_pred", "lang")

@@ -48,7 +48,9 @@ def test_compression_discards_unrelated_notices_but_none_that_would_be_confirmed
 
 
 def test_changed_wording_is_reported(scanner):
-    (found,) = scanner.scan(MIT_GRANT.replace("free of charge", "for a fee").replace("sell", "lend"))
+    (found,) = scanner.scan(
+        MIT_GRANT.replace("free of charge", "for a fee").replace("sell", "lend")
+    )
     assert found.missing_words == ["free", "of", "charge", "sell"]
     assert found.added_words == ["for", "a", "fee", "lend"]
 

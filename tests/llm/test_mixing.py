@@ -34,7 +34,9 @@ def assert_meets_targets(plan):
         assert total == sum(doc.size for doc in docs)
         assert abs(sum(doc.taken for doc in docs) - target) <= max(doc.size for doc in docs)
         for doc in docs:
-            assert doc.copies in ((floor(target / total), ceil(target / total)) if doc.size else (0,))
+            assert doc.copies in (
+                (floor(target / total), ceil(target / total)) if doc.size else (0,)
+            )
             assert doc.taken == doc.copies * doc.size <= 2 * doc.size
 
 

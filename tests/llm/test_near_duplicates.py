@@ -72,7 +72,9 @@ def one_by_one_signature(elements, length):
 def test_early_stopping_changes_no_signature():
     sizes = np.array([1, 0, 3, 40, 17_000, 2])
     elements = np.random.default_rng(0).integers(0, 2**64, sizes.sum(), np.uint64)
-    expected = [one_by_one_signature(part, 24) for part in np.split(elements, np.cumsum(sizes)[:-1])]
+    expected = [
+        one_by_one_signature(part, 24) for part in np.split(elements, np.cumsum(sizes)[:-1])
+    ]
     assert signatures(elements, sizes, 24).tolist() == expected
 
 
@@ -104,8 +106,12 @@ def test_only_ascii_white_space_and_case_are_ignored():
 
 def test_odd_texts_and_a_pair_on_the_threshold(spark):
     words, long_text = [f"w{n}" for n in range(22)], prose("long", 150_000)
-    texts = [None, None, "", " \n", "one", "ONE", "one two", "one  two", "two one", "a a a a", "a a a"]
-    texts += [" ".join(words), " ".join(words[:19]), " ".join(words[4:]), long_text, f"{long_text} x"]
+    texts = [
+        None, None, "", " \n", "one", "ONE", "one two", "one  two", "two one", "a a a a", "a a a"
+    ]
+    texts += [
+        " ".join(words), " ".join(words[:19]), " ".join(words[4:]), long_text, f"{long_text} x"
+    ]
     found = near_duplicate_groups(texts_frame(spark, texts), NearDuplicateSearch(3, 0.85))
     assert rows(found) == brute_force(enumerate(texts), 3, 0.85)
     assert [row[2] for row in rows(found)[11:]] == [11, 11, 13, 14, 14]
@@ -141,7 +147,8 @@ def test_near_copies_and_pages_of_one_template_take_linear_work(spark, monkeypat
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_chain_of_groups_becomes_one_component(spark):
-    members = [(node + step, node) for node in range(300) for step in (0, 1)] + [(-5, -5), (900, -5)]
+    members = [(node + step, node) for node in range(300) for step in (0, 1)]
+    members += [(-5, -5), (900, -5)]
     with scratch_space(spark) as scratch:
         merged = rows(merge_groups(spark.createDataFrame(members, MEMBERSHIP), scratch))
     assert merged == [(-5, -5), *((node, 0) for node in range(301)), (900, -5)]

@@ -24,7 +24,9 @@ from ledgerlake.llm.tokenization import decode_pieces, encode_pieces
 from tests.compare import rows
 from tests.llm.corpus import by_id, prose, texts_frame
 
-BITS = [" ", "  ", "    ", "a", "aa", "-", "==", "the", "tion", "\n", "\r", ";", "é", "漢", "🦕", "<s>"]
+BITS = [
+    " ", "  ", "    ", "a", "aa", "-", "==", "the", "tion", "\n", "\r", ";", "é", "漢", "🦕", "<s>"
+]
 TEXTS = st.one_of(st.text(max_size=40), st.lists(st.sampled_from(BITS), max_size=40).map("".join))
 
 
@@ -76,7 +78,9 @@ def test_a_unigram_model_gets_the_librarys_ids(tmp_path):
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
     pieces += [(piece, -rng.randint(1, 2**13) / 2**10, NORMAL) for piece in sorted(spellings)]
     model = b"".join(
-        field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+        field(
+            1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+        )
         for piece, score, kind in pieces
     )
     (tmp_path / "unigram.model").write_bytes(model)
@@ -87,7 +91,8 @@ def test_a_unigram_model_gets_the_librarys_ids(tmp_path):
         expected, chunked = library.encode(text), scanned(unigram, text, rng.randint(1, 9))
         assert unigram.encode(pa.array([text])).to_pylist() == [expected]
         # The same pieces in another order are equally good.
-        assert (sorted(chunked), library.decode(chunked)) == (sorted(expected), library.decode(expected))
+        assert sorted(chunked) == sorted(expected)
+        assert library.decode(chunked) == library.decode(expected)
 
 
 def test_the_tree_of_products_finds_the_best_states():
@@ -115,7 +120,9 @@ def test_a_full_memo_forgets_without_mixing_up_results():
 
 def test_odd_ids_are_decoded(vocabulary, library):
     hello = library.encode("hello")
-    lists = pa.array([None, [], [1, *hello, 2], [*hello, None, 10**6], [3 + 0xFF]], pa.list_(pa.int32()))
+    lists = pa.array(
+        [None, [], [1, *hello, 2], [*hello, None, 10**6], [3 + 0xFF]], pa.list_(pa.int32())
+    )
     assert Decoder(vocabulary).decode(lists).to_pylist() == [None, "", "hello", "hello ⁇  ⁇ ", "�"]
 
 

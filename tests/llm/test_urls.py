@@ -27,7 +27,9 @@ def judged(spark, addresses, rules=URL_RULES, **options):
 
 def test_hand_worked_addresses(spark):
     cases = {
-        "https://WWW.Example.NET/en/a?b=/c": ("www.example.net", "/en/a", "example.net/en/", "allow"),
+        "https://WWW.Example.NET/en/a?b=/c": (
+            "www.example.net", "/en/a", "example.net/en/", "allow"
+        ),
         "http://example.net/EN/#top": ("example.net", "/EN/", "net/", "block"),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"),
         "http://example.net": ("example.net", "", None, "allow"),

@@ -68,12 +68,15 @@ def test_odd_pages_and_a_hot_payload(spark, tmp_path):
         *((n, f"http://hot/{n}", "<p>same</p>") for n in range(10, 2000)),
     ]
     clashing = dict.fromkeys(["id", "payload", "content", "original"], F.lit(0))
-    spark.createDataFrame(pages, PAGES).withColumns(clashing).write.parquet(f"{tmp_path}/pages.parquet")
+    table = spark.createDataFrame(pages, PAGES).withColumns(clashing)
+    table.write.parquet(f"{tmp_path}/pages.parquet")
     assert rows(archive_round_trip(spark, str(tmp_path)), *REPORTED) == expected_report(pages)
 
 
 def test_files_hold_one_gzip_member_per_record_and_repeats_are_one_capture(spark, tmp_path):
-    pages = spark.createDataFrame([(1, "http://a/x?y#z", "hi"), *[(2, "http://b", "hi")] * 2], PAGES)
+    pages = spark.createDataFrame(
+        [(1, "http://a/x?y#z", "hi"), *[(2, "http://b", "hi")] * 2], PAGES
+    )
     folder = tmp_path / "some archives"
     write_archives(pages.coalesce(1), str(folder), captured_at=datetime(2024, 1, 2, tzinfo=UTC))
     members, data = [], b"".join(path.read_bytes() for path in folder.glob("[!.]*.warc.gz"))
@@ -120,7 +123,9 @@ def test_foreign_records_join_in_either_direction_across_files(spark, tmp_path):
     assert records.where("record_type = 'damaged'").count() == 2
 
     found, revisit = resolve_revisits(assemble_captures(records)).orderBy("capture_id").collect()
-    assert (found.request.start_line, found.metadata) == ("GET /1 HTTP/1.1", [("via", "a"), ("via", "b")])
+    assert (found.request.start_line, found.metadata) == (
+        "GET /1 HTTP/1.1", [("via", "a"), ("via", "b")]
+    )
     assert (found.response.status, found.response.fields) == (404, [("server", "a b")])
     assert (revisit.request, revisit.metadata, revisit.original) == (None, [], None)
 
