@@ -7,6 +7,7 @@ from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.loans.cleaning import clean_loans
@@ -30,6 +31,11 @@ class Book(Protocol):
     def payments(self) -> DataFrame:
         """One clean row per transaction and loan."""
 
+    @property
+    def references(self) -> DataFrame:
+        """The ``loan_reference_id`` of about every payment, cheap to read: it shows busy loans."""
+        return self.payments.select("loan_reference_id")
+
     @property
     def quotes(self) -> DataFrame:
         """One row per rate payload and target currency."""
@@ -58,6 +64,11 @@ class SourceBook(Book):
     def payments(self) -> DataFrame:
         return clean_payments(read_feed(self.spark, self.source, "payment_records"))
 
+    @cached_property
+    def references(self) -> DataFrame:
+        records = read_feed(self.spark, self.source, "payment_records")
+        return records.select(F.trim("loan_reference_id").alias("loan_reference_id"))
+
     @cached_property
     def quotes(self) -> DataFrame:
         return quotes_in(read_feed(self.spark, self.source, "fx_responses"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.frequent import top_counts
 from ledgerlake.session import shuffle_partitions
 
-# A key that is not among this many most frequent ones has less than 1% of the rows.
-HOT_KEYS = 100
-
+# So a key that is not salted has less than a quarter of the rows of an average partition.
+_HOT_KEYS_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 16
 _SAMPLE_SHARE = 0.01
 # A key drawn no more often than this may just have been lucky.
 _CHANCE_COUNT = 5
-_PIECES_PER_PARTITION = 16
-_SALT = "_salt"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -34,6 +32,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = (),
+    likely_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key.
 
@@ -41,32 +40,40 @@ def lookup_join(
     rows are cut into pieces well below the size of a shuffle partition, and their lookup rows are
     copied for each piece. The salt is a hash of ``spread_by``, by default of the whole row, so a
     retried task places every row as before.
+
+    Frequent keys are found in a sample, which decides only where rows are joined and never which.
+    Where the rows are costly to compute, ``likely_keys`` stands in for them: cheap rows with some
+    of the key columns, in which the same values are frequent.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps no unmatched lookup rows, so it cannot be {how!r}")
-    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in on):
+    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise TypeError(f"{', '.join(on)} must have the same types on both sides to hash alike")
     if fits_broadcast(lookup):
         return rows.join(lookup, list(on), how)
-    spread = F.hash(*(spread_by or rows.columns))
-    pieces = _pieces(rows, F.xxhash64(*on), spread)
-    salted = rows.withColumn(_SALT, F.pmod(spread, pieces))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*on, _SALT], how).drop(_SALT)
-
+    spread = F.hash(*(spread_by or [rows[number] for number in range(len(rows.columns))]))
+    if likely_keys is None:
+        # Drawn by hash, so that the optimizer can move the sample in front of earlier shuffles.
+        sample = rows.where(spread.between(0, int(_SAMPLE_SHARE * 2**32))).select(*on)
+    else:
+        sample = likely_keys.sample(_SAMPLE_SHARE, seed=0)
+    pieces = _pieces(sample)
+    salt = "_salt".ljust(max(map(len, rows.columns + lookup.columns)) + 1, "_")
+    salted = rows.withColumn(salt, F.pmod(spread, pieces))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*on, salt], how).drop(salt)
 
-def _pieces(rows: DataFrame, key: Column, spread: Column) -> Column:
-    """How many pieces a key's rows are cut into: in proportion to their share, and mostly one.
 
-    Shares are estimated from a sample, which decides only where rows are joined and never which.
-    It is drawn by hash, so that the optimizer can move it in front of earlier shuffles.
-    """
-    sample = rows.where(spread.between(0, int(_SAMPLE_SHARE * 2**32)))
-    counts, total = top_counts(sample, key, HOT_KEYS)
-    piece_size = max(total / (shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION), 1)
-    hot = [
-        F.when(key == value, ceil(count / piece_size))
-        for value, count in counts.items()
-        if count > max(piece_size, _CHANCE_COUNT)
-    ]
-    return F.coalesce(*hot, F.lit(1))
+def _pieces(sample: DataFrame) -> Column:
+    """How many pieces a key's rows are cut into: in proportion to their share, and mostly one."""
+    partitions = shuffle_partitions(sample.sparkSession)
+    key = f"xxhash64({', '.join(f'`{name}`' for name in sample.columns)})"
+    counts, total = top_counts(sample, F.expr(key), partitions * _HOT_KEYS_PER_PARTITION)
+    piece_size = max(total / (partitions * _PIECES_PER_PARTITION), 1)
+    # Rounded to powers of two, any number of keys needs only a few set lookups per row.
+    hot: dict[int, list[str]] = {}
+    for value, count in counts.items():
+        if count > max(piece_size, _CHANCE_COUNT):
+            hot.setdefault(2 ** ceil(log2(count / piece_size)), []).append(f"{value}L")
+    tests = [F.when(F.expr(f"{key} IN ({', '.join(keys)})"), size) for size, keys in hot.items()]
+    return F.coalesce(*tests, F.lit(1))

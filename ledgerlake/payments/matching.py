@@ -11,14 +11,21 @@ from ledgerlake.payments.cleaning import PAYMENT_KEY
 
 
 def with_loan(
-    payments: DataFrame, loans: DataFrame, *details: Column | str, how: str = "left"
+    payments: DataFrame,
+    loans: DataFrame,
+    *details: Column | str,
+    how: str = "left",
+    references: DataFrame | None = None,
 ) -> DataFrame:
-    """Add details of each payment's loan. Pooled loans and placeholders may hold many payments."""
+    """Add details of each payment's loan. Pooled loans and placeholders may hold many payments.
+
+    They are found in a book's ``references`` if those are given, and else in the payments.
+    """
     lookup = loans.select(F.col("loan_id").alias("loan_reference_id"), *details)
-    return lookup_join(payments, lookup, ["loan_reference_id"], how, spread_by=["transaction_id"])
+    return lookup_join(payments, lookup, ["loan_reference_id"], how, ["transaction_id"], references)
 
 
-def enrich(payments: DataFrame, loans: DataFrame) -> DataFrame:
+def enrich(payments: DataFrame, loans: DataFrame, references: DataFrame | None = None) -> DataFrame:
     """Every payment with its loan's instalment, currency and location, and what does not fit."""
     listed = payments.select(*PAYMENT_KEY, "amount", "currency", "status")
     return with_loan(
@@ -27,6 +34,7 @@ def enrich(payments: DataFrame, loans: DataFrame) -> DataFrame:
         "monthly_emi",
         F.col("currency").alias("loan_currency"),
         F.col("customer_location").alias("loan_location"),
+        references=references,
     ).select(
         *listed.columns,
         "monthly_emi",
@@ -37,7 +45,9 @@ def enrich(payments: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-def classify(payments: DataFrame, loans: DataFrame) -> DataFrame:
+def classify(
+    payments: DataFrame, loans: DataFrame, references: DataFrame | None = None
+) -> DataFrame:
     """Label payments under, exact or over; unknown without a loan in the same currency."""
     amount, instalment = F.col("amount"), F.col("monthly_emi")
     label = (
@@ -47,7 +57,7 @@ def classify(payments: DataFrame, loans: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        enrich(payments, loans)
+        enrich(payments, loans, references)
         .withColumn("monthly_emi", F.when(~F.col("currency_mismatch"), instalment))
         .select(
             *PAYMENT_KEY,

@@ -117,10 +117,12 @@ def missed_payments(
     )
 
 
-def off_cycle_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
+def off_cycle_payments(
+    payments: DataFrame, loans: DataFrame, references: DataFrame | None = None
+) -> DataFrame:
     """The payments on known loans that were made when the loan was not due."""
     listed = payments.select(*PAYMENT_KEY, "payment_date", "status", "amount")
-    matched = with_loan(listed, loans, "origination_date", how="inner")
+    matched = with_loan(listed, loans, "origination_date", how="inner", references=references)
     return (
         with_pool(matched, F.col("payment_date"))
         .where(F.col("pool") == OFF_CYCLE)

@@ -26,16 +26,21 @@ def receipts(payments: DataFrame) -> DataFrame:
     return settled(payments).withColumnRenamed("loan_reference_id", "loan_id")
 
 
-def loan_credits(loans: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every credit, with the terms of its loan."""
+def loan_credits(
+    loans: DataFrame, payments: DataFrame, references: DataFrame | None = None
+) -> DataFrame:
+    """Every credit, with the terms of its loan. A book's ``references`` show the busy loans."""
     received = receipts(payments).select(
         *ACCOUNT, "transaction_id", "transaction_timestamp", "payment_date", "amount"
     )
     terms = loans.select(*ACCOUNT, *TERMS)
-    return lookup_join(received, terms, ACCOUNT, spread_by=["transaction_id"])
+    likely_keys = None if references is None else references.toDF("loan_id")
+    return lookup_join(received, terms, ACCOUNT, "inner", ["transaction_id"], likely_keys)
 
 
-def loan_ledger(loans: DataFrame, payments: DataFrame) -> DataFrame:
+def loan_ledger(
+    loans: DataFrame, payments: DataFrame, references: DataFrame | None = None
+) -> DataFrame:
     """One signed event per origination (plus the total due) and per credit (minus its amount)."""
     originations = loans.select(
         "loan_id",
@@ -45,7 +50,7 @@ def loan_ledger(loans: DataFrame, payments: DataFrame) -> DataFrame:
         "currency",
         total_due().alias("amount"),
     )
-    repayments = loan_credits(loans, payments).select(
+    repayments = loan_credits(loans, payments, references).select(
         *ACCOUNT,
         F.lit(PAYMENT).alias("event_type"),
         F.col("transaction_id").alias("event_id"),
@@ -72,14 +77,16 @@ def running_balance(ledger: DataFrame) -> DataFrame:
     )
 
 
-def allocate_payments(loans: DataFrame, payments: DataFrame) -> DataFrame:
+def allocate_payments(
+    loans: DataFrame, payments: DataFrame, references: DataFrame | None = None
+) -> DataFrame:
     """Split each credit over the instalments it fills, oldest first; number 0 takes any excess.
 
     A credit covers a stretch of the loan's running total paid, and so does each instalment.
     Which ones overlap follows by division, so credits are never joined to the schedule.
     """
     order, totals = ["transaction_timestamp", "transaction_id"], {"paid": F.col("amount")}
-    credited = running_totals(loan_credits(loans, payments), ACCOUNT, order, totals)
+    credited = running_totals(loan_credits(loans, payments, references), ACCOUNT, order, totals)
 
     after = F.col("paid").cast(MONEY_TOTAL)
     before = after - F.col("amount")
