@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import lookup_join
+from ledgerlake.sources.storage import materialize
+
 _MAX_EDITS = 2
 _SEGMENTS = 5
 # The ways in which two edits can change the lengths of two segments.
@@ -17,6 +21,9 @@ _GROWTHS = [
     for pair in product(range(-_MAX_EDITS, _MAX_EDITS + 1), repeat=2)
     if sum(map(abs, pair)) <= _MAX_EDITS
 ]
+# A block with more right texts than this is divided again.
+_CROWDED = 8
+_BLOCK, _REST = "_block", "_rest"
 
 
 def within_two_edits(
@@ -24,42 +31,67 @@ def within_two_edits(
 ) -> DataFrame:
     """Distinct pairs of rows that agree in ``on`` and whose texts are at most two edits apart.
 
-    Cut a right text into five segments: two edits leave at least three of them as they are. So
-    both sides are keyed by what remains once any two segments are cut out, the left side for each
-    length that those two can have by then. Only texts with an equal remainder are compared, and
-    no match is missed. The smaller input belongs on the left. Adds the Levenshtein ``distance``.
+    No match is missed. The smaller input belongs on the left. Adds the Levenshtein ``distance``.
     """
-    probes = _with_remainders(left, left_text, _GROWTHS)
-    index = _with_remainders(right, right_text, [(0, 0)])
-    # Size estimates overlook how much both sides have grown, so neither may be broadcast.
     return (
-        probes.join(index.hint("merge"), [*on, "_remainder"])
-        .drop("_remainder")
+        candidate_pairs(left, right, on, left_text, right_text)
         .withColumn("distance", F.levenshtein(left_text, right_text, _MAX_EDITS))
         .where(F.col("distance") >= 0)
         .distinct()
     )
 
 
-def _with_remainders(rows: DataFrame, text: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
+def candidate_pairs(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_text: str, right_text: str
+) -> DataFrame:
+    """Pairs of rows, some repeated, among which are all whose texts are within two edits.
+
+    Cut a right text into five segments: two edits leave at least three of them as they are. So
+    both sides are put into blocks by what remains once any two segments are cut out, the left side
+    for each length that those two can have by then. What was cut out of two matching texts is again
+    within two edits, so a crowded block, as of names that start alike, is divided by the same rule.
+    That ends at the latest when its texts differ in only two characters.
+    """
+    probes = left.withColumns({_BLOCK: F.xxhash64(*on), _REST: F.col(left_text)})
+    index = right.withColumns({_BLOCK: F.xxhash64(*on), _REST: F.col(right_text)})
+    found = []
+    while True:
+        probes, index = _divide(probes, _GROWTHS), _divide(index, [(0, 0)])
+        sizes = index.where(F.length(_REST) > _MAX_EDITS).groupBy(_BLOCK).count()
+        crowded = materialize(sizes.where(F.col("count") > _CROWDED).select(_BLOCK))
+        is_last = crowded.isEmpty()
+        roomy = index if is_last else lookup_join(index, crowded, [_BLOCK], "left_anti")
+        # Size estimates overlook how much both sides have grown, so neither may be broadcast.
+        found.append(probes.drop(_REST).join(roomy.drop(_REST).hint("merge"), [*on, _BLOCK]))
+        if is_last:
+            return reduce(DataFrame.unionByName, found).drop(_BLOCK)
+        probes, index = (
+            materialize(lookup_join(side, crowded, [_BLOCK], "left_semi").distinct())
+            for side in (probes, index)
+        )
+
+
+def _divide(rows: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
     """One row for each choice of two segments to cut out and of how much each has grown."""
     cuts = [(*pair, *grown) for pair in combinations(range(_SEGMENTS), 2) for grown in growths]
     first, second, first_growth, second_growth = (F.col("_cut")[i] for i in range(4))
-    original_length = F.length(text) - first_growth - second_growth
+    original_length = F.length(_REST) - first_growth - second_growth
 
     def start(segment: Column) -> Column:
         return F.floor(segment * original_length / _SEGMENTS).cast("int")
 
-    def piece(begin: Column, end: Column) -> Column:
-        return F.col(text).substr(begin + 1, end - begin)
-
-    remainder = F.xxhash64(
-        original_length,
-        first,
-        second,
-        piece(F.lit(0), start(first)),
-        piece(start(first + 1) + first_growth, start(second) + first_growth),
-        piece(start(second + 1) + first_growth + second_growth, F.length(text)),
-    )
+    ends = [
+        F.lit(0),
+        start(first),
+        start(first + 1) + first_growth,
+        start(second) + first_growth,
+        start(second + 1) + first_growth + second_growth,
+        F.length(_REST),
+    ]
+    pieces = [F.col(_REST).substr(begin + 1, end - begin) for begin, end in zip(ends, ends[1:])]
+    divided = {
+        _BLOCK: F.xxhash64(_BLOCK, original_length, first, second, *pieces[::2]),
+        _REST: F.concat(*pieces[1::2]),
+    }
     every_cut = F.explode(F.from_json(F.lit(json.dumps(cuts)), "array<array<int>>"))
-    return rows.withColumn("_cut", every_cut).withColumn("_remainder", remainder).drop("_cut")
+    return rows.withColumn("_cut", every_cut).withColumns(divided).drop("_cut")

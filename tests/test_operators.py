@@ -6,6 +6,7 @@ from collections import Counter
 from fractions import Fraction
 from hashlib import md5
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import Window
@@ -21,7 +22,7 @@ from ledgerlake.operators.ranking import latest_extract
 from ledgerlake.operators.running import running_totals
 from ledgerlake.operators.sampling import stratified_sample
 from ledgerlake.operators.sessions import with_close_predecessor, with_session_start
-from ledgerlake.operators.similarity import within_two_edits
+from ledgerlake.operators.similarity import candidate_pairs, within_two_edits
 from tests.compare import rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -193,3 +194,34 @@ def test_rules_are_configuration_and_all_of_them_run(spark):
 def test_repeated_and_missing_keys_are_refused(spark, keys):
     with pytest.raises(KeyViolation):
         require_key(spark.createDataFrame(keys, "n int, s string"), ["n", "s"], "table")
+
+
+def test_names_that_start_alike_give_candidates_in_proportion_and_every_match(spark):
+    random = Random(6)
+
+    def names(count, column):
+        made_up = [
+            "maria cristina " + "".join(random.choices(ascii_lowercase, k=7)) for _ in range(count)
+        ]
+        return spark.createDataFrame([(1, name) for name in made_up], f"block int, {column} string")
+
+    sizes = []
+    for count in (500, 1000):
+        known = names(count, "known")
+        typed = known.select("block", F.overlay("known", F.lit("#"), 18, 2).alias("typed"))
+        pairs = candidate_pairs(typed, known, ["block"], "typed", "known")
+        matched = F.when(F.levenshtein("typed", "known") <= 2, F.col("known"))
+        total, found = pairs.agg(F.count("*"), F.count_distinct(matched)).first()
+        assert found == count
+        sizes.append(total)
+    assert sizes[1] < 2.3 * sizes[0] and sizes[1] < 50 * 1000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_stand_in_finds_the_dominant_key_without_computing_the_rows(spark, skewed):
+    lookup, likely_keys = spark.range(501).toDF("key"), skewed.select("key")
+    failing = skewed.withColumn("key", F.raise_error(F.lit("computed")).cast("long"))
+    lookup_join(failing, lookup, ["key"], likely_keys=likely_keys)
+    joined = lookup_join(skewed, lookup, ["key"], "left", likely_keys=likely_keys)
+    sizes = Counter(row[0] for row in joined.select(F.spark_partition_id(), "key").collect())
+    assert sum(sizes.values()) == 8_000 and max(sizes.values()) < 8_000 / 5
