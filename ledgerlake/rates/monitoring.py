@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from math import inf
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import from_epoch_seconds, utc_date
+from ledgerlake.functions.json_text import number_members
 from ledgerlake.operators.timeseries import days_spanned
 from ledgerlake.rates.conversion import attach_rate
 from ledgerlake.rates.daily import BASE_CURRENCY, PAIR, dated_quotes, first_quotes, usd_daily_rates
@@ -13,41 +16,64 @@ from ledgerlake.rates.payloads import LANDED, classify_responses, payload_head
 
 
 def fetch_health(responses: DataFrame) -> DataFrame:
-    """Calls by outcome for every date of the feed, and the age in days of its newest quote.
+    """Calls by outcome for every date of the feed, and the age in days of the newest quote so far.
 
-    A day can have good responses and still no new rates, if the service repeats old quotes.
+    A day can have good responses and still no new rates. So only a payload with a base, a positive
+    rate and a date no later than its fetch counts as a quote, and the age keeps growing through an
+    outage. It is null only before the first quote.
     """
-    outcome = F.col("outcome")
-    quoted_at = from_epoch_seconds(payload_head("body")["time_last_update_unix"])
-    age = F.when(outcome == LANDED, F.datediff("landing_date", utc_date(quoted_at)))
+    outcome, day = F.col("outcome"), F.col("landing_date")
+    head = payload_head("body")
+    quoted_on = utc_date(from_epoch_seconds(head["time_last_update_unix"]))
+    has_rate = F.exists(
+        F.map_values(number_members("body", "rates")), lambda rate: (rate > 0) & (rate < inf)
+    )
+    is_quote = (outcome == LANDED) & head["base_code"].isNotNull() & (quoted_on <= day) & has_rate
     counts = {
         "calls": F.count("*"),
         "landed": F.count_if(outcome == LANDED),
         "http_errors": F.count_if(outcome == "http_error"),
         "bad_bodies": F.count_if(outcome == "bad_body"),
     }
+    newest = F.max(F.when(is_quote, quoted_on)).alias("newest")
     daily = (
         classify_responses(responses)
-        .groupBy("landing_date")
-        .agg(*(n.alias(name) for name, n in counts.items()), F.min(age).alias("quote_age_days"))
+        .groupBy(day)
+        .agg(*(count.alias(name) for name, count in counts.items()), newest)
     )
     fetch_days = responses.select(utc_date("fetched_at").alias("landing_date"))
-    calendar = days_spanned(fetch_days, [], "landing_date")
-    return calendar.join(daily, "landing_date", "left").fillna(0, list(counts))
+    # This window has one row per calendar day.
+    age = F.datediff(day, F.max("newest").over(Window.orderBy(day)))
+    return (
+        days_spanned(fetch_days, [], "landing_date")
+        .join(daily, "landing_date", "left")
+        .fillna(0, list(counts))
+        .select(day, *counts, age.alias("quote_age_days"))
+    )
 
 
 def rate_spikes(quotes: DataFrame, tolerance: float = 0.02, reach_days: int = 7) -> DataFrame:
-    """The daily US dollar rates that differ from the median of the days around by over a share."""
-    around = (
-        Window.partitionBy("currency")
-        .orderBy(F.unix_date("rate_date"))
-        .rangeBetween(-reach_days, reach_days)
-    )
+    """The daily US dollar rates that differ by over a share from the median of the days around.
+
+    The day itself is left out of its yardstick. ``neighbours`` says how many rates are in it.
+    """
+    by_day = Window.partitionBy("currency").orderBy(F.unix_date("rate_date"))
+    before = F.collect_list("rate").over(by_day.rangeBetween(-reach_days, -1))
+    after = F.collect_list("rate").over(by_day.rangeBetween(1, reach_days))
+    count = F.size("around")
+    low, high = (F.get("around", F.floor(at / 2).cast("int")) for at in (count - 1, count))
+    usual = low / 2 + high / 2
     return (
         usd_daily_rates(quotes)
-        .select("currency", "rate_date", "rate")
-        .withColumn("usual_rate", F.percentile("rate", 0.5).over(around))
-        .withColumn("deviation", F.col("rate") / F.col("usual_rate") - 1)
+        .withColumn("around", F.sort_array(F.concat(before, after)))
+        .select(
+            "currency",
+            "rate_date",
+            "rate",
+            usual.alias("usual_rate"),
+            (F.try_divide("rate", usual) - 1).alias("deviation"),
+            count.alias("neighbours"),
+        )
         .where(F.abs("deviation") > tolerance)
     )
 
