@@ -31,6 +31,7 @@ class Lakehouse:
             raise ValueError(f"environment must be a lower-case identifier, not {environment!r}")
         self.spark = spark
         self.environment = environment
+        self.is_trial = root is None
         if root is None:
             home = WorkFolder(scratch_root(spark), "trial")
             self._prefix = f"{home.name}_{environment}"
@@ -86,9 +87,13 @@ class Lakehouse:
         table: Table,
         step: Callable[[DataFrame], None],
         output_mode: str = "append",
+        name: str | None = None,
     ) -> DataFrame:
-        """Let ``step`` apply each batch of a stream's backlog to a table, and return the table."""
-        checkpoint = self.checkpoint(table.spec.name)
+        """Let ``step`` apply each batch of a stream's backlog to a table, and return the table.
+
+        Progress is saved under the table's name; several streams into one table each need a name.
+        """
+        checkpoint = self.checkpoint(name or table.spec.name)
         if has_progress(checkpoint) and not table.folder.exists():
             raise ProgressMismatch(f"{checkpoint.path} has progress, but {table.name} is gone")
         drain_in_batches(stream, checkpoint, step, output_mode)

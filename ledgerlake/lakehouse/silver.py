@@ -26,7 +26,12 @@ class SilverLoad:
     resolve: Callable[[DataFrame], DataFrame]
 
     def run(self, lake: Lakehouse) -> DataFrame:
-        """Merge the bronze rows that no earlier run has merged, and return the silver table."""
+        """Merge the bronze rows that no earlier run has merged, and return the silver table.
+
+        A rebuild that was cut off is finished first.
+        """
+        if any(lake.table(spec).is_incomplete() for spec in (self.silver, self.quarantine)):
+            self.rebuild(lake)
         new_records = lake.table(self.bronze).read_stream()
         return lake.follow(new_records, lake.table(self.silver), partial(self.merge, lake))
 
@@ -41,6 +46,11 @@ class SilverLoad:
         lake.table(self.bronze).append(with_audit_time(records, "ingestion_timestamp"))
         return self.run(lake)
 
+    def replace(self, lake: Lakehouse, records: DataFrame) -> DataFrame:
+        """Make these records the feed's whole content, and return the silver table."""
+        lake.store(self.bronze, with_audit_time(records, "ingestion_timestamp"))
+        return self.rebuild(lake)
+
     def merge(self, lake: Lakehouse, records: DataFrame) -> None:
         """Merge raw records into silver and quarantine. Merging them again changes nothing."""
         valid, rejected = self.check(records)
@@ -50,5 +60,5 @@ class SilverLoad:
     def set_aside(self, lake: Lakehouse, rejected: DataFrame) -> DataFrame:
         """Add whole rejected records to the quarantine table, each line once, and return it."""
         quarantine = lake.open_for_update(self.quarantine)
-        quarantine.merge(rejected, partial(drop_copies, keys=self.quarantine.key))
+        quarantine.add_missing(drop_copies(rejected, self.quarantine.key))
         return quarantine.read()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -14,21 +17,27 @@ from pyspark.sql.types import DateType
 from ledgerlake.functions.dates import END_OF_TIME, utc_date
 from ledgerlake.operators.timeseries import on_days
 from ledgerlake.sources.files import appending, stream_reader
-from ledgerlake.sources.storage import Folder
-from ledgerlake.streaming.runner import drain_to_files
+from ledgerlake.sources.storage import Folder, WorkFolder
+from ledgerlake.streaming.runner import ProgressMismatch, drain_to_files
 
-_MONTH = "partition_month"
+_MONTH, _DAY = "partition_month", "partition_day"
+_REPLACING, _FINISHED = "replacing", "finished"
 
 _log = logging.getLogger(__name__)
 
 
+class IncompleteTable(ProgressMismatch):
+    """A table is being replaced, or its replacement was cut off."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's place, key and layout.
 
-    A table with ``dated_by`` is partitioned by the UTC month of that date or timestamp column,
-    with undated rows in a month of their own. With ``daily`` the date itself is the partition.
-    ``arrives_dated`` says that the rows come grouped by month, so writing them needs no shuffle.
+    A table with ``dated_by`` is partitioned by the UTC month of that date or timestamp column, or
+    with ``daily`` by its day. Undated rows have a partition of their own. ``arrives_dated`` says
+    that the rows come grouped by partition, so writing them needs no shuffle. An ``indexed`` table
+    keeps a narrow list of each key's day, so that a merge finds stored rows without a scan.
     """
 
     layer: str
@@ -37,11 +46,12 @@ class TableSpec:
     dated_by: str | None = None
     daily: bool = False
     arrives_dated: bool = False
+    indexed: bool = False
 
     @property
     def partition_column(self) -> str | None:
-        """The column that names the partition folders."""
-        return _MONTH if self.dated_by and not self.daily else self.dated_by
+        """The column that names the partition folders; readers do not see it."""
+        return self.dated_by and (_DAY if self.daily else _MONTH)
 
     def partition_of(self, day: date) -> date:
         """The partition that holds the rows of a day."""
@@ -58,6 +68,10 @@ class TableSpec:
             dated = utc_date(dated)
         return F.coalesce(dated, F.lit(END_OF_TIME))
 
+    def partition(self, rows: DataFrame) -> Column:
+        """The partition of each of these rows."""
+        return self.day(rows) if self.daily else F.trunc(self.day(rows), "month")
+
 
 class Table:
     """Reads and writes one table. A table has one writer at a time."""
@@ -67,56 +81,106 @@ class Table:
         self.spark = layer_folder.spark
         self.name = f"{namespace}.{spec.name}"
         self.folder = layer_folder / spec.name
+        self._replacements = layer_folder / "_replacing" / spec.name
 
     def exists(self) -> bool:
         """Whether the table has been written."""
         self._attach()
         return self.spark.catalog.tableExists(self.name)
 
+    def is_incomplete(self) -> bool:
+        """Whether a replacement has begun but not ended. Only another makes the table usable."""
+        return bool(self._open_replacements())
+
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._scan().drop(_MONTH)
+        return self._scan().drop(_MONTH, _DAY)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows filed under these days; only their partitions are scanned."""
         rows = self._read_partitions({self.spec.partition_of(day) for day in days})
-        return on_days(rows, self.spec.day(rows), days)
+        return rows if self.spec.daily else on_days(rows, self.spec.day(rows), days)
 
     def read_since(self, day: date) -> DataFrame:
         """The rows filed under this day or a later one; only their partitions are scanned."""
         rows = self._scan().where(F.col(self.spec.partition_column) >= self.spec.partition_of(day))
-        return rows.where(self.spec.day(rows) >= day).drop(_MONTH)
+        return rows.where(self.spec.day(rows) >= day).drop(_MONTH, _DAY)
 
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
         self._attach()
         return stream_reader(self.spark).table(self.name)
 
+    def partitions(self) -> list[date]:
+        """The days, or first days of months, that have a partition, in order."""
+        named = (name.partition("=") for name in self.folder.names())
+        column = self.spec.partition_column
+        return [date.fromisoformat(value) for name, _, value in named if name == column]
+
+    def versions(self) -> dict[date, str]:
+        """For each partition, a text that changes whenever its rows do. No data is read.
+
+        It is a digest of the names of the partition's files, which every write chooses anew.
+        """
+        digests = defaultdict(hashlib.sha256)
+        for path in sorted(self._scan().inputFiles()):
+            folder, name = unquote(path).rsplit("/", 2)[1:]
+            digests[date.fromisoformat(folder.partition("=")[2])].update(name.encode())
+        return {day: digest.hexdigest()[:16] for day, digest in digests.items()}
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table's data and schema."""
+        """Replace the table's data and schema.
+
+        The old rows go first. So that nobody takes what is left after a failure for the whole
+        table, it is marked as incomplete until the new rows are all written.
+        """
         self._refuse_stream_output()
         _log.info("replacing %s", self.name)
+        mark = WorkFolder(self._replacements, "replacement")
+        if self.folder.has_data():
+            mark.write_text(_REPLACING, "")
+        self._write_all(rows)
+        mark.remove()
+        for cut_off in self._open_replacements():
+            cut_off.write_text(_FINISHED, "")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, creating the table if it is missing."""
+        if self.spec.indexed:
+            raise ValueError(f"{self.name} lists its keys, so rows must be merged into it")
+        self._require_complete()
+        if self.exists():
+            self._append(rows)
+        else:
+            self.overwrite(rows)
+
+    def append_stream(self, stream: DataFrame, checkpoint: Folder) -> None:
+        """Add the rows of a stream that the checkpoint has not seen, exactly once."""
+        drain_to_files(stream.writeStream.format("parquet"), self.folder, checkpoint, self.name)
+        self.spark.catalog.refreshTable(self.name)
+
+    def _write_all(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.name, mode="overwrite", path=self.folder.path)
         if self.spec.dated_by and not self.folder.has_data():
             # No rows give no partitions, and a later session reads the schema from a file.
-            undated = self.folder / self.spec.folder_of(END_OF_TIME)
-            rows.drop(self.spec.partition_column).limit(0).write.parquet(undated.path)
+            rows.limit(0).write.parquet((self.folder / self.spec.folder_of(END_OF_TIME)).path)
         self.spark.catalog.refreshTable(self.name)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is missing."""
-        if not self.exists():
-            self.overwrite(rows)
-            return
+    def _append(self, rows: DataFrame) -> None:
         self._refuse_stream_output()
         appending(self._writer(rows.select(*self.read().columns))).save(self.folder.path)
         self._rescan()
 
-    def append_stream(self, stream: DataFrame, checkpoint: Folder) -> None:
-        """Add the rows of a stream that the checkpoint has not seen, exactly once."""
-        drain_to_files(stream.writeStream.format("parquet"), self.folder, checkpoint, self.name)
-        self.spark.catalog.refreshTable(self.name)
+    def _open_replacements(self) -> list[Folder]:
+        marks = (self._replacements / name for name in self._replacements.names())
+        return [
+            mark for mark in marks if mark.has_file(_REPLACING) and not mark.has_file(_FINISHED)
+        ]
+
+    def _require_complete(self) -> None:
+        if self.is_incomplete():
+            raise IncompleteTable(f"the replacement of {self.name} has not ended; build it again")
 
     def _attach(self) -> None:
         """Register files of an earlier session that a catalog without a metastore forgot."""
@@ -135,16 +199,16 @@ class Table:
             raise RuntimeError(f"{self.name} belongs to a stream and takes no batch writes")
 
     def _scan(self) -> DataFrame:
+        self._require_complete()
         self._attach()
         return self.spark.table(self.name)
 
     def _read_partitions(self, partitions: Collection[date]) -> DataFrame:
-        return on_days(self._scan(), F.col(self.spec.partition_column), partitions).drop(_MONTH)
+        column = self.spec.partition_column
+        return on_days(self._scan(), F.col(column), partitions).drop(column)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        if self.spec.partition_column != _MONTH:
-            return rows
-        return rows.withColumn(_MONTH, F.trunc(self.spec.day(rows), "month"))
+        return rows.withColumn(self.spec.partition_column, self.spec.partition(rows))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         column = self.spec.partition_column

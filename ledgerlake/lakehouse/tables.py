@@ -9,6 +9,9 @@ _PAIR_DAY = ("exchange_date", "source_currency", "target_currency")
 _CHANNEL_DAY = ("payment_date", "payment_channel", "currency")
 _LOAN_VERSION = ("loan_id", "valid_from")
 _LOAN_BALANCE = ("balance_date", "loan_id")
+_UPLOADED_LINE = ("landing_date", "upload_id", "line_number")
+# The layout of a large table in which every load replaces a few rows by their keys.
+_MERGED = {"daily": True, "indexed": True}
 
 # Bronze: the raw archive, with load metadata.
 FX_FAILED_FETCHES = TableSpec("bronze", "fx_failed_fetches", ("fetch_id",))
@@ -16,10 +19,17 @@ FX_BRONZE = TableSpec("bronze", "fx_bronze", ("fetch_id",))
 FX_PAYLOAD_SCHEMA = TableSpec(
     "bronze", "fx_payload_schema", ("parent", "field_name"), "first_landing_date"
 )
+FX_INFERRED_BRONZE = TableSpec(
+    "bronze", "fx_inferred", ("landing_date", "fetch_id"), "landing_date"
+)
 LOANS_BRONZE = TableSpec("bronze", "loans_bronze")
 LOANS_DATABASE_BRONZE = TableSpec("bronze", "loans_database_bronze")
+LOAN_UPLOADS_BRONZE = TableSpec("bronze", "loan_uploads_bronze", ("upload_id",))
 LOAN_UPLOAD_LINES = TableSpec("bronze", "loan_upload_lines", ("upload_id", "line_number"))
 PAYMENTS_BRONZE = TableSpec("bronze", "payments_bronze")
+PAYMENT_UPLOADS_BRONZE = TableSpec(
+    "bronze", "payment_uploads_bronze", ("landing_date", "upload_id"), "landing_date"
+)
 PAYMENT_UPLOAD_LINES = TableSpec("bronze", "payment_upload_lines", ("upload_id", "line_number"))
 UPLOADED_PAYMENTS = TableSpec(
     "bronze",
@@ -28,37 +38,68 @@ UPLOADED_PAYMENTS = TableSpec(
     "landing_date",
     daily=True,
 )
+BRANCH_LOANS_BRONZE = TableSpec("bronze", "branch_loans_bronze")
+BRANCH_PAYMENTS_BRONZE = TableSpec("bronze", "branch_payments_bronze")
 TRIAL_BALANCE_BRONZE = TableSpec("bronze", "trial_balance_bronze")
 
 # Silver: typed, validated rows, and what failed validation.
 CURRENCY_LOOKUP = TableSpec("silver", "currency_lookup", ("currency",))
 FX_SILVER = TableSpec("silver", "fx_silver")
-LOANS_SILVER = TableSpec("silver", "loans_silver", _LOAN, "origination_date")
+FX_INFERRED_SILVER = TableSpec(
+    "silver", "fx_inferred_silver", ("landing_date", "fetch_id", "target_currency"), "landing_date"
+)
+LOANS_SILVER = TableSpec("silver", "loans_silver", _LOAN, "origination_date", **_MERGED)
 LOANS_QUARANTINE = TableSpec("silver", "loans_quarantine", DELIVERY_ORDER, "landed_at")
 LOAN_UPLOADS_QUARANTINE = TableSpec(
     "silver", "loan_uploads_quarantine", ("upload_id", "line_number")
 )
-PAYMENTS_SILVER = TableSpec("silver", "payments_silver", _PAYMENT, "payment_date")
+PAYMENTS_SILVER = TableSpec("silver", "payments_silver", _PAYMENT, "payment_date", **_MERGED)
 PAYMENTS_QUARANTINE = TableSpec("silver", "payments_quarantine", DELIVERY_ORDER, "landed_at")
 PAYMENT_UPLOADS_QUARANTINE = TableSpec(
     "silver", "payment_uploads_quarantine", ("upload_id", "line_number")
 )
+BRANCH_LOANS = TableSpec("silver", "branch_loans", _LOAN, "origination_date")
+BRANCH_LOANS_QUARANTINE = TableSpec("silver", "branch_loans_quarantine", DELIVERY_ORDER)
+BRANCH_PAYMENTS = TableSpec("silver", "branch_payments", _PAYMENT, "payment_date")
+BRANCH_PAYMENTS_QUARANTINE = TableSpec("silver", "branch_payments_quarantine", DELIVERY_ORDER)
 PAYMENT_REPORTS = TableSpec("silver", "payment_reports")
+CORE_SNAPSHOTS = TableSpec("silver", "core_snapshots", _LOAN_BALANCE, "balance_date")
+
+# Silver tables that hold the branches' uploads together with the central systems' rows.
+ALL_LOANS = TableSpec("silver", "all_loans", _LOAN, "origination_date")
+ALL_LOANS_QUARANTINE = TableSpec("silver", "all_loans_quarantine")
+ALL_PAYMENTS = TableSpec("silver", "all_payments", _PAYMENT, "payment_date", **_MERGED)
+BRANCH_REPORTS = TableSpec("silver", "branch_reports", _UPLOADED_LINE, "landing_date")
+BRANCH_REPORTS_QUARANTINE = TableSpec(
+    "silver", "branch_reports_quarantine", _UPLOADED_LINE, "landing_date"
+)
 
 # Gold: business results.
 FX_GOLD = TableSpec("gold", "fx_gold", _PAIR_DAY)
 FX_RATE_CALENDAR = TableSpec("gold", "fx_rate_calendar", ("currency", "calendar_date"))
 PAYMENTS_CURRENCY_ADJUSTED = TableSpec(
-    "gold", "int_payments_currency_adjusted", _PAYMENT, "payment_date", arrives_dated=True
+    "gold",
+    "int_payments_currency_adjusted",
+    _PAYMENT,
+    "payment_date",
+    daily=True,
+    arrives_dated=True,
 )
 DIM_CURRENCY = TableSpec("gold", "dim_currency", ("currency",))
 DIM_DATE = TableSpec("gold", "dim_date", ("date_key",))
 DIM_BORROWER = TableSpec("gold", "dim_borrower", ("borrower_key",))
 FCT_NEW_LOANS = TableSpec("gold", "fct_new_loans", _LOAN)
+FCT_ALL_NEW_LOANS = TableSpec("gold", "fct_all_new_loans", _LOAN)
 FCT_COLLECTIONS_DAILY = TableSpec("gold", "fct_collections_daily", ("collection_date", "currency"))
-FCT_SETTLEMENTS = TableSpec("gold", "fct_settlements", _CHANNEL_DAY)
+FCT_SETTLEMENTS = TableSpec("gold", "fct_settlements", _CHANNEL_DAY, "payment_date")
 SETTLEMENT_TOTALS = TableSpec("gold", "settlement_totals", _CHANNEL_DAY, "payment_date")
 LOAN_LEDGER = TableSpec("gold", "loan_ledger", ("loan_id", "event_type", "event_id"))
+CREDIT_JOURNAL = TableSpec(
+    "gold",
+    "credit_journal",
+    ("loan_id", "transaction_id", "posting_date", "entry_type"),
+    "posting_date",
+)
 LOAN_STATE = TableSpec("gold", "loan_state", _LOAN)
 LOAN_STATUS_HISTORY = TableSpec("gold", "loan_status_history", _LOAN_VERSION)
 CORE_STATUS_HISTORY = TableSpec("gold", "core_status_history", _LOAN_VERSION, "valid_to")
@@ -67,24 +108,31 @@ RECONCILIATION_ALERTS = TableSpec(
     "gold", "balance_alerts", _LOAN_BALANCE, "balance_date", arrives_dated=True
 )
 DATA_QUALITY_REPORT = TableSpec("gold", "data_quality_report", ("rule_name",))
+CLOSING_RECONCILIATION = TableSpec("gold", "closing_reconciliation", _LOAN_BALANCE)
+CONTROL_LOG = TableSpec("gold", "control_log", ("as_of", "control"), "as_of")
+CLOSING_ALERTS = TableSpec("gold", "closing_alerts", dated_by="as_of", daily=True)
 
 # Gold tables that streams keep current.
 FX_DAILY_RANGES = TableSpec("gold", "fx_daily_ranges", _PAIR_DAY, "exchange_date")
 CHANNEL_HEALTH = TableSpec(
     "gold", "channel_health", ("window_start", "payment_channel"), "window_start"
 )
-LOAN_BALANCES = TableSpec("gold", "loan_balances", _LOAN, "last_paid_at")
-PENDING_PAYMENTS = TableSpec("gold", "pending_payments", _PAYMENT, "pending_at")
+LOAN_BALANCES = TableSpec("gold", "loan_balances", _LOAN, "last_paid_at", **_MERGED)
+PENDING_PAYMENTS = TableSpec("gold", "pending_payments", _PAYMENT, "decided_at", **_MERGED)
 RETRY_SESSIONS = TableSpec(
     "gold", "retry_sessions", ("loan_reference_id", "session_start"), "session_end"
 )
+LINE_SCORES = TableSpec("gold", "line_scores", ("feed", *DELIVERY_ORDER), "landed_at")
 FIRST_PAYMENTS = TableSpec(
     "gold", "first_payments", ("loan_id", "origination_date"), "origination_date"
 )
 
-# State: what those streams remember between batches.
+# State: what streams and incremental loads remember between batches.
 CHANNEL_OUTCOMES = TableSpec("state", "channel_outcomes", dated_by="transaction_timestamp")
-PAYMENT_WINNERS = TableSpec("state", "payment_winners", _PAYMENT, "transaction_timestamp")
-PAYMENT_PROGRESS = TableSpec("state", "payment_progress", _PAYMENT, "last_landed_at")
+PAYMENT_WINNERS = TableSpec("state", "payment_winners", _PAYMENT, "payment_date", **_MERGED)
+LOAN_SUBTOTALS = TableSpec("state", "loan_subtotals", _LOAN, "last_paid_at", **_MERGED)
+PAYMENT_PROGRESS = TableSpec("state", "payment_progress", _PAYMENT, "last_landed_at", **_MERGED)
 PAYMENT_ATTEMPTS = TableSpec("state", "payment_attempts", dated_by="transaction_timestamp")
 PAID_DAYS = TableSpec("state", "paid_days", dated_by="payment_date")
+POSTED_PAYMENTS = TableSpec("state", "posted_payments", _PAYMENT, "posting_date", **_MERGED)
+LOADED_PAYMENT_UPLOADS = TableSpec("state", "loaded_payment_uploads")

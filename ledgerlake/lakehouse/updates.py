@@ -3,26 +3,34 @@
 Parquet has no MERGE, and Spark cannot overwrite files that it is reading. So the new content of
 the touched partitions is staged first and then published by dynamic partition overwrite. If the
 publishing is cut off, the next writer publishes the staged copy again before it reads anything.
+Rows that replace nothing are simply appended.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.lakehouse.table import Table, TableSpec
 from ledgerlake.operators.timeseries import distinct_days, on_days
-from ledgerlake.sources.storage import Folder, WorkFolder, cached
+from ledgerlake.sources.files import appending
+from ledgerlake.sources.storage import Folder, WorkFolder, cached, scratch_space
+
+# Columns that describe a merge: whether a row differs from the stored one, and that one's day.
+IS_CHANGED = "is_changed"
+STORED_DAY = "stored_day"
 
 _MANIFEST = "manifest.json"
 _CREATING = "creating"
 _RECOVERED = "recovered"
+_COMPLETE = "_complete"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -30,7 +38,7 @@ _log = logging.getLogger(__name__)
 
 
 class UpdatableTable(Table):
-    """A dated table whose changes rewrite only the partitions they touch.
+    """A dated table whose changes read and rewrite only the partitions they touch.
 
     Every change creates the table if it is missing.
     """
@@ -40,15 +48,73 @@ class UpdatableTable(Table):
             raise ValueError(f"{spec.name} has no date partitions and can only be replaced")
         super().__init__(spec, namespace, layer_folder)
         self._staging = layer_folder / "_staging" / spec.name
+        # These two describe the stored rows, so they lie where replacing the table clears them.
+        self._key_days = self.folder / "_key_days"
+        self._inputs = self.folder / "_inputs"
+
+    def read_matching(self, scope: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of ``scope`` in its columns, read by their days."""
+        return _join_equal(self.read_days(self._days_holding(scope)), scope, "left_semi")
 
     def merge(self, rows: DataFrame, resolve: Transform) -> None:
         """Combine new rows with the stored ones; ``resolve`` reduces rows to one per key."""
-        rows = resolve(rows)
+        if not self._create_if_missing(resolve(rows)):
+            with self.merging(rows, resolve):
+                pass
+
+    @contextmanager
+    def merging(self, rows: DataFrame, resolve: Transform) -> Iterator[DataFrame]:
+        """Like :meth:`merge`, but first show the block the merged row of each key in ``rows``.
+
+        It comes with ``IS_CHANGED`` and ``STORED_DAY``. The table changes only after the block, so
+        whatever the block derives from the difference is derived again if it is cut off.
+        """
+        self.recover()
+        with scratch_space(self.spark) as scratch, cached(resolve(rows)) as rows:
+            if not self.exists():
+                yield rows.withColumns(
+                    {IS_CHANGED: F.lit(True), STORED_DAY: F.lit(None).cast("date")}
+                )
+                self._create_if_missing(rows)
+                return
+            key = list(self.spec.key)
+            with cached(self.read_matching(rows.select(key))) as stored:
+                values = F.struct(*stored.columns)
+                earlier = stored.select(
+                    F.struct(*key).alias("_key"),
+                    values.alias("_values"),
+                    self.spec.day(stored).alias(STORED_DAY),
+                )
+                is_changed = (~values.eqNullSafe(F.col("_values"))).alias(IS_CHANGED)
+                merged = scratch.keep(
+                    resolve(stored.unionByName(rows))
+                    .join(earlier, F.struct(*key) == F.col("_key"), "left")
+                    .select(*stored.columns, is_changed, STORED_DAY)
+                )
+            yield merged
+            self._apply(merged.where(IS_CHANGED).drop(IS_CHANGED))
+
+    def _apply(self, changed: DataFrame) -> None:
+        """Rewrite the partitions that a replaced row leaves or enters; append the other rows."""
+        replacing, rows = changed.where(F.col(STORED_DAY).isNotNull()), changed.drop(STORED_DAY)
+        days = distinct_days(replacing, F.explode(F.array(self.spec.day(rows), STORED_DAY)))
+        partition, rewritten = self.spec.partition(rows), set(map(self.spec.partition_of, days))
+        inside, outside = (on_days(rows, partition, rewritten, keep) for keep in (True, False))
+        keys = replacing.select(*self.spec.key)
+        self._list_keys(rows)
+        self._rewrite(days, lambda stored: _join_equal(stored, keys, "left_anti").union(inside))
+        if not outside.isEmpty():
+            self._append(outside)
+
+    def add_missing(self, rows: DataFrame) -> None:
+        """Append those of the rows, one per key, whose keys are new. Stored rows never change."""
         if self._create_if_missing(rows):
             return
-        with cached(rows):
-            days = self._days_touched(rows.select(*self.spec.key), rows)
-            self._rewrite(days, lambda stored: resolve(stored.unionByName(rows)))
+        with scratch_space(self.spark) as scratch, cached(rows):
+            known = self.read_matching(rows.select(*self.spec.key)).select(*self.spec.key)
+            missing = scratch.keep(_join_equal(rows, known, "left_anti"))
+            self._list_keys(missing)
+            self._append(missing)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows in place of the stored rows with the same keys."""
@@ -58,21 +124,41 @@ class UpdatableTable(Table):
         """Drop the stored rows that equal a row of ``scope`` in its columns, and add ``rows``."""
         if self._create_if_missing(rows):
             return
-        others = scope.toDF(*(f"_{name}" for name in scope.columns))
-        equal = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in scope.columns]
         with cached(rows):
-            self._rewrite(
-                self._days_touched(scope, rows),
-                lambda stored: stored.join(others, equal, "left_anti").unionByName(rows),
-            )
+            days = {*self._days_holding(scope), *distinct_days(rows, self.spec.day(rows))}
+            self._list_keys(rows)
+            self._rewrite(days, lambda old: _join_equal(old, scope, "left_anti").unionByName(rows))
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Make ``rows``, which all lie on these days, the whole content of these days."""
         if self._create_if_missing(rows):
             return
         day = self.spec.day(rows)
+        self._list_keys(rows)
         self._rewrite(days, lambda stored: on_days(stored, day, days, keep=False).unionByName(rows))
 
+    @contextmanager
+    def catching_up(self, versions: Mapping[date, str]) -> Iterator[list[date] | None]:
+        """Give the block the days whose input differs from when a block last ran to its end.
+
+        ``versions`` names the state of each day's input, as :meth:`Table.versions` does. None means
+        that nothing is known about the table, so the block has to replace all of it.
+        """
+        current = {day.isoformat(): version for day, version in versions.items()}
+        saved = [name for name in self._inputs.names() if name.isdigit()]
+        if saved and not self.is_incomplete():
+            earlier = json.loads(self._inputs.read_text(saved[-1]))
+            stale = sorted(day for day in current | earlier if current.get(day) != earlier.get(day))
+            # Until the block has ended, these days match no version.
+            self._save_inputs(current | dict.fromkeys(stale, ""))
+            yield [date.fromisoformat(day) for day in stale]
+        else:
+            yield None
+        self._save_inputs(current)
+
+    def _save_inputs(self, versions: Mapping[str, str]) -> None:
+        self._inputs.write_text(f"{len(self._inputs.names()):09}", json.dumps(versions))
+
     def recover(self) -> None:
         """Complete a change that was cut off, or undo a first write that was."""
         for name in self._staging.names():
@@ -83,11 +169,12 @@ class UpdatableTable(Table):
             if staged.has_file(_MANIFEST):
                 self._publish(staged)
             elif staged.has_file(_CREATING) and self.exists():
-                self.overwrite(self.spark.createDataFrame([], self.read().schema))
+                self._write_all(self.spark.createDataFrame([], self.read().schema))
             staged.write_text(_RECOVERED, "")
 
     def _create_if_missing(self, rows: DataFrame) -> bool:
         self.recover()
+        self._require_complete()
         if self.exists():
             return False
         # With nothing to lose yet, the rows go straight into the table.
@@ -95,19 +182,41 @@ class UpdatableTable(Table):
         started.write_text(_CREATING, "")
         self.overwrite(rows)
         started.remove()
+        self._list_keys(None)
         return True
 
-    def _days_touched(self, scope: DataFrame, rows: DataFrame) -> list[date]:
-        """The days of the new rows and of the stored rows in scope, which may be other days."""
-        dated_by = self.spec.dated_by
-        if dated_by not in scope.columns:
-            # Only hashes are shuffled. A collision would merely rewrite one more partition.
-            hashed = F.xxhash64(*scope.columns).alias("_hash")
+    def _list_keys(self, coming: DataFrame | None) -> None:
+        """Make the list of an indexed table's keys cover the stored rows and those about to come.
+
+        An entry is never removed. One that is out of date only makes a reader look at a day more.
+        """
+        if not self.spec.indexed:
+            return
+
+        def add(rows: DataFrame) -> None:
+            entries = rows.select(_hashed(self.spec.key), self.spec.day(rows).alias("day"))
+            appending(entries.write).parquet(self._key_days.path)
+
+        if not self._key_days.has_file(_COMPLETE):
+            add(self.read())
+            self._key_days.write_text(_COMPLETE, "")
+        if coming is not None:
+            add(coming)
+
+    def _days_holding(self, scope: DataFrame) -> list[date]:
+        """The days under which the stored rows in scope may be filed."""
+        if self.spec.dated_by in scope.columns:
+            return distinct_days(scope, self.spec.day(scope))
+        if self.spec.indexed and tuple(scope.columns) == self.spec.key:
+            self._list_keys(None)
+            entries = self.spark.read.schema("hash long, day date").parquet(
+                (self._key_days / "*.parquet").path
+            )
+        else:
             stored = self.read()
-            alike = scope.to(stored.select(*scope.columns).schema)
-            scope = stored.select(hashed, dated_by).join(alike.select(hashed), "_hash", "left_semi")
-        dated = rows.select(dated_by).unionByName(scope.select(dated_by))
-        return distinct_days(dated, self.spec.day(dated))
+            entries = stored.select(_hashed(scope.columns), self.spec.day(stored).alias("day"))
+        wanted = scope.select(_hashed(scope.columns))
+        return distinct_days(entries.join(wanted, "hash", "left_semi"), F.col("day"))
 
     def _rewrite(self, days: Collection[date], change: Transform) -> None:
         partitions = sorted({self.spec.partition_of(day) for day in days})
@@ -138,3 +247,15 @@ class UpdatableTable(Table):
             rows.drop(column).limit(0).write.parquet((self.folder / emptied).path, mode="overwrite")
         self._attach()
         self._rescan()
+
+
+def _hashed(columns: Collection[str]) -> Column:
+    # Only hashes are kept and shuffled. A collision merely adds a day to those that are read.
+    return F.xxhash64(*(F.col(name).cast("string") for name in columns)).alias("hash")
+
+
+def _join_equal(rows: DataFrame, scope: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``scope``, in which null equals null."""
+    others = scope.toDF(*(f"_{name}" for name in scope.columns))
+    equal = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in scope.columns]
+    return rows.join(others, equal, how)

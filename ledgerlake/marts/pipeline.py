@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -13,21 +13,19 @@ from ledgerlake.book import Book, StoredBook
 from ledgerlake.concurrency import run_together
 from ledgerlake.functions.money import register_sql_functions
 from ledgerlake.functions.text import blank_to_null
-from ledgerlake.lakehouse import Lakehouse, TableSpec, UpdatableTable, tables
+from ledgerlake.lakehouse import Lakehouse, TableSpec, tables
 from ledgerlake.loans.borrowers import borrower_dimension
 from ledgerlake.marts.collections import daily_collections
 from ledgerlake.marts.dimensions import currency_dimension, date_dimension
 from ledgerlake.marts.originations import new_loans
 from ledgerlake.marts.settlements import settlement_totals, settlements
 from ledgerlake.operators.quality import Rule, quality_report, require_key
-from ledgerlake.operators.timeseries import distinct_days
-from ledgerlake.payments.cleaning import PAYMENT_KEY, check_payments, winning_reports
 from ledgerlake.payments.pipeline import SILVER_LOAD
 from ledgerlake.rates.conversion import payments_in_usd
 from ledgerlake.schemas import CURRENCY, LINE_KEY
 from ledgerlake.servicing.state import loan_state, status_history
 from ledgerlake.sources.files import load_seed
-from ledgerlake.sources.storage import cached
+from ledgerlake.sources.storage import scratch_space
 
 STAGING_VIEWS = {
     "stg_exchange_rates": tables.FX_SILVER,
@@ -51,6 +49,11 @@ MARTS: dict[TableSpec, Callable[[Book, date], DataFrame]] = {
         lambda book, as_of: status_history(book.loans, book.payments, as_of)
     ),
 }
+# The marts in which a day follows from that day's payments and rates alone.
+_DAY_BY_DAY = {
+    tables.PAYMENTS_CURRENCY_ADJUSTED: payments_in_usd,
+    tables.FCT_SETTLEMENTS: settlements,
+}
 
 
 def load_currency_file(lake: Lakehouse, path: str) -> DataFrame:
@@ -65,11 +68,11 @@ def load_currencies(lake: Lakehouse, currencies: DataFrame) -> DataFrame:
     return lake.store(tables.CURRENCY_LOOKUP, currencies)
 
 
-def publish_staging_views(lake: Lakehouse) -> dict[str, DataFrame]:
+def publish_staging_views(lake: Lakehouse, bare_names: bool = False) -> dict[str, DataFrame]:
     """Publish a view over each silver table for SQL models, and return the views by name.
 
-    They live in the gold namespace, and this session also knows them by their bare names. They
-    leave out only the file and line that merges keep in order to rank deliveries.
+    They live in the gold namespace; with ``bare_names`` this session also knows them without it.
+    They leave out only the file and line that merges keep in order to rank deliveries.
     """
     register_sql_functions(lake.spark)
     views = {}
@@ -79,7 +82,8 @@ def publish_staging_views(lake: Lakehouse) -> dict[str, DataFrame]:
         view = f"{lake.ensure_layer('gold')}.{name}"
         lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table.name}")
         views[name] = lake.spark.table(view)
-        lake.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {view}")
+        if bare_names:
+            lake.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {view}")
     return views
 
 
@@ -88,16 +92,40 @@ def build_mart(lake: Lakehouse, book: Book, spec: TableSpec, as_of: date) -> Dat
     return lake.store(spec, MARTS[spec](book, as_of))
 
 
+def publish(
+    lake: Lakehouse, spec: TableSpec, rows: DataFrame, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Replace a gold table, or some of its days, unless the new rows have a bad key."""
+    with scratch_space(lake.spark) as scratch:
+        staged = scratch.keep(rows)
+        require_key(staged, spec.key, spec.name)
+        if days is None:
+            return lake.store(spec, staged)
+        lake.open_for_update(spec).replace_days(days, staged)
+        return lake.read(spec)
+
+
 def build_marts(lake: Lakehouse, as_of: date) -> None:
-    """Rebuild every gold mart from the stored silver tables and check its key."""
-    publish_staging_views(lake)
+    """Bring every gold mart up to date from the stored silver tables.
+
+    The converted payments and the settlements are replaced only on the days whose payments or
+    rates have changed. A mart whose new rows have a missing or repeated key stays as it was.
+    """
+    publish_staging_views(lake, bare_names=not lake.is_trial)
     book = StoredBook(lake)
     book.store_rates()
+    digest = F.bit_xor(F.xxhash64(*book.rates.columns))
+    rate_versions = dict(book.rates.groupBy("calendar_date").agg(digest).collect())
 
-    def build_and_check(spec: TableSpec) -> None:
-        require_key(build_mart(lake, book, spec, as_of), spec.key, spec.name)
+    def build(spec: TableSpec) -> None:
+        if spec in _DAY_BY_DAY:
+            _refresh_days(
+                lake, spec, partial(_DAY_BY_DAY[spec], calendar=book.rates), rate_versions
+            )
+        else:
+            publish(lake, spec, MARTS[spec](book, as_of))
 
-    run_together(lake.spark, [partial(build_and_check, spec) for spec in MARTS])
+    run_together(lake.spark, [partial(build, spec) for spec in MARTS])
 
 
 def report_quality(lake: Lakehouse, book: Book, rules: Sequence[Rule]) -> DataFrame:
@@ -107,28 +135,26 @@ def report_quality(lake: Lakehouse, book: Book, rules: Sequence[Rule]) -> DataFr
 
 
 def refresh_settlements(lake: Lakehouse, records: DataFrame) -> DataFrame:
-    """Take raw payment records into silver, recompute the days they touch, return the totals.
+    """Take raw payment records into silver, recompute the days they change, return the totals."""
+    SILVER_LOAD.merge(lake, records)
+    _refresh_days(lake, tables.SETTLEMENT_TOTALS, settlement_totals, {})
+    return lake.read(tables.SETTLEMENT_TOTALS)
 
-    The totals go first. A correction can move a payment to another day, and only the unmerged
-    silver table still knows the day it leaves, so this order is the one that can be rerun.
-    """
-    silver = lake.open_for_update(tables.PAYMENTS_SILVER)
-    totals = lake.open_for_update(tables.SETTLEMENT_TOTALS)
-    if silver.exists() and totals.exists():
-        with cached(winning_reports(check_payments(records).valid)) as reports:
-            _recompute_touched_days(totals, silver, reports)
-        SILVER_LOAD.merge(lake, records)
-    else:
-        SILVER_LOAD.merge(lake, records)
-        totals.overwrite(settlement_totals(silver.read()))
-    return totals.read()
-
-
-def _recompute_touched_days(
-    totals: UpdatableTable, silver: UpdatableTable, reports: DataFrame
+
+def _refresh_days(
+    lake: Lakehouse,
+    spec: TableSpec,
+    derive: Callable[[DataFrame], DataFrame],
+    other_versions: Mapping[date, object],
 ) -> None:
-    reported_again = silver.read().join(reports, list(PAYMENT_KEY), "left_semi")
-    day = F.col("payment_date")
-    days = distinct_days(reports.select(day).union(reported_again.select(day)), day)
-    current = winning_reports(silver.read_days(days).unionByName(reports))
-    totals.replace_days(days, settlement_totals(current))
+    """Derive a table from the clean payments, for the days on which they or other inputs changed.
+
+    That includes the day which a corrected payment has left, and days of a run that was cut off.
+    """
+    silver = lake.table(tables.PAYMENTS_SILVER)
+    versions = {day: f"{own} {other_versions.get(day)}" for day, own in silver.versions().items()}
+    with lake.open_for_update(spec).catching_up(versions) as days:
+        if days is None:
+            publish(lake, spec, derive(silver.read()))
+        elif days:
+            publish(lake, spec, derive(silver.read_days(days)), days)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.book import open_book
 from ledgerlake.lakehouse import Lakehouse
+from ledgerlake.servicing.ledger import ACCOUNT, TERMS
 from ledgerlake.sources.feeds import stream_feed
+from ledgerlake.sources.storage import materialize
 from ledgerlake.streaming.balances import track_balances
 from ledgerlake.streaming.channel_health import track_channel_health
 from ledgerlake.streaming.daily_rates import track_daily_ranges
@@ -35,7 +37,7 @@ def stream_channel_health(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_loan_balances(spark: SparkSession, source: str) -> DataFrame:
     """Keep every paying loan's balance current, through redeliveries and corrections."""
-    loans = open_book(spark, source).loans
+    loans = materialize(open_book(spark, source).loans.select(*ACCOUNT, *TERMS))
     return track_balances(Lakehouse(spark), _payments(spark, source), loans)
 
 

@@ -30,6 +30,7 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.buffer.pageSize": "2m",
 }
 

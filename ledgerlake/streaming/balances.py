@@ -6,24 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import money_sum
-from ledgerlake.lakehouse import Lakehouse, tables
-from ledgerlake.payments.cleaning import check_payments, winning_reports
+from ledgerlake.lakehouse import Lakehouse, UpdatableTable, tables
+from ledgerlake.lakehouse.updates import IS_CHANGED, STORED_DAY
+from ledgerlake.operators.timeseries import distinct_days, on_days
+from ledgerlake.payments.cleaning import PAYMENT_KEY, check_payments, winning_reports
 from ledgerlake.servicing.ledger import ACCOUNT, receipts
 from ledgerlake.servicing.state import outstanding
-from ledgerlake.sources.storage import cached
+from ledgerlake.sources.storage import scratch_space
 
+_SUBTOTAL = ("currency", "payment_date", "credits", "paid", "last_paid_at")
 
-def balances(loans: DataFrame, payments: DataFrame) -> DataFrame:
-    """The credits and remaining balance of every loan that has a credit."""
-    credited = (
+
+def daily_subtotals(payments: DataFrame) -> DataFrame:
+    """The number, sum and latest time of the settled payments per loan, currency and day."""
+    return (
         receipts(payments)
-        .groupBy(*ACCOUNT)
+        .groupBy(*ACCOUNT, "payment_date")
         .agg(
             F.count("*").alias("credits"),
             money_sum("amount").alias("paid"),
             F.max("transaction_timestamp").alias("last_paid_at"),
         )
     )
+
+
+def balances(loans: DataFrame, subtotals: DataFrame) -> DataFrame:
+    """The credits and remaining balance of every loan that has a subtotal in its currency."""
+    credited = subtotals.groupBy(*ACCOUNT).agg(
+        F.sum("credits").alias("credits"),
+        money_sum("paid").alias("paid"),
+        F.max("last_paid_at").alias("last_paid_at"),
+    )
     return credited.join(loans, ACCOUNT).select(
         *ACCOUNT, "credits", "paid", outstanding().alias("outstanding"), "last_paid_at"
     )
@@ -32,20 +45,46 @@ def balances(loans: DataFrame, payments: DataFrame) -> DataFrame:
 def track_balances(lake: Lakehouse, records: DataFrame, loans: DataFrame) -> DataFrame:
     """Update the stored balances of the loans that a payment stream touches, and return them.
 
-    A later report can change or withdraw a credit, so the winning report of each payment is kept
-    and a touched loan's balance is derived again from those, never incremented. Load the loans
-    first: a loan that ``loans`` lacks gets its balance only with its next payment report.
+    A later report can change or withdraw a credit, so nothing is incremented. The winning report
+    of each payment is kept, and so are each loan's subtotals per day. A batch sums again only the
+    days that it changes. ``loans`` is read by every batch and should be a stored table. Load it
+    first: a loan that it lacks gets its balance only with its next payment report.
     """
     winners = lake.open_for_update(tables.PAYMENT_WINNERS)
+    by_loan = lake.open_for_update(tables.LOAN_SUBTOTALS)
     stored = lake.open_for_update(tables.LOAN_BALANCES)
 
     def rebalance(batch: DataFrame) -> None:
-        valid = check_payments(batch).valid
-        with cached(valid.drop("customer_location", "payment_channel", "payment_date")) as reports:
-            winners.merge(reports, winning_reports)
-            touched = reports.select(F.col("loan_reference_id").alias("loan_id")).distinct()
-            # The optimizer moves this join ahead of the sums when few loans are touched.
-            current = balances(loans, winners.read()).join(touched, "loan_id", "left_semi")
-            stored.replace_matching(touched, current)
+        reports = check_payments(batch).valid.drop("customer_location", "payment_channel")
+        with winners.merging(reports, winning_reports) as merged, scratch_space(lake.spark) as work:
+            changed = merged.where(IS_CHANGED).drop(IS_CHANGED)
+            touched = changed.select(F.col("loan_reference_id").alias("loan_id")).distinct()
+            # A loan has a subtotal for each day and currency, however many payments it has.
+            current = work.keep(
+                _current_subtotals(changed, touched, winners, by_loan)
+                .groupBy("loan_id")
+                .agg(
+                    F.collect_list(F.struct(*_SUBTOTAL)).alias("subtotals"),
+                    F.max("last_paid_at").alias("last_paid_at"),
+                )
+            )
+            by_loan.replace_matching(touched, current)
+            subtotals = current.select("loan_id", F.inline("subtotals"))
+            stored.replace_matching(touched, balances(loans, subtotals))
 
     return lake.follow(records, stored, rebalance)
+
+
+def _current_subtotals(
+    changed: DataFrame, touched: DataFrame, winners: UpdatableTable, by_loan: UpdatableTable
+) -> DataFrame:
+    """All subtotals of the touched loans, once the changed reports have won."""
+    reports = changed.drop(STORED_DAY)
+    if not winners.exists():
+        return daily_subtotals(reports)
+    days = distinct_days(changed, F.explode(F.array("payment_date", STORED_DAY)))
+    unchanged = winners.read_days(days).join(reports, list(PAYMENT_KEY), "left_anti")
+    summed = daily_subtotals(unchanged.unionByName(reports))
+    earlier = by_loan.read_matching(touched).select("loan_id", F.inline("subtotals"))
+    other_days = on_days(earlier, F.col("payment_date"), days, keep=False)
+    return summed.join(touched, "loan_id", "left_semi").unionByName(other_days)

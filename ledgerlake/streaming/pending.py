@@ -7,10 +7,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import END_OF_TIME
 from ledgerlake.lakehouse import Lakehouse, tables
-from ledgerlake.operators.timeseries import earliest_day
+from ledgerlake.lakehouse.updates import IS_CHANGED
 from ledgerlake.payments.cleaning import PAYMENT_KEY, PENDING, check_payments
-from ledgerlake.sources.storage import cached
+from ledgerlake.sources.storage import scratch_space
 
 DEFAULT_PATIENCE = timedelta(hours=72)
 WAITING = "waiting"
@@ -37,7 +38,10 @@ def progress(seen: DataFrame) -> DataFrame:
 
 
 def outcomes(payments: DataFrame, now: Column, patience: timedelta) -> DataFrame:
-    """Label the payments that were ever pending as on_time, late, stuck or waiting."""
+    """Label the payments that were ever pending as on_time, late, stuck or waiting.
+
+    ``decided_at`` is when the label became true, and null while a payment is waiting.
+    """
     deadline = F.timestamp_micros(
         F.unix_micros("pending_at") + patience // timedelta(microseconds=1)
     )
@@ -47,8 +51,9 @@ def outcomes(payments: DataFrame, now: Column, patience: timedelta) -> DataFrame
         .when(now > deadline, "stuck")
         .otherwise(WAITING)
     )
+    decided_at = F.coalesce("resolved_at", F.when(now > deadline, deadline)).alias("decided_at")
     return payments.where(F.col("pending_at").isNotNull()).select(
-        *PAYMENT_KEY, "pending_at", "resolved_at", outcome.alias("outcome")
+        *PAYMENT_KEY, "pending_at", "resolved_at", outcome.alias("outcome"), decided_at
     )
 
 
@@ -58,22 +63,23 @@ def track_pending(
     """Update the stored outcomes from a payment stream, and return the table.
 
     Time is the latest landing seen, not the wall clock, so a backfill gives the same result. All
-    payments are remembered, because a stale PENDING can arrive long after its outcome.
+    payments are remembered, because a stale PENDING can arrive long after its outcome. A batch
+    reads the days of the payments that it names, and the partition of the waiting ones.
     """
     known = lake.open_for_update(tables.PAYMENT_PROGRESS)
     stored = lake.open_for_update(tables.PENDING_PAYMENTS)
 
     def advance(batch: DataFrame) -> None:
-        with cached(sightings(batch)) as seen:
-            known.merge(seen, progress)
-            affected = seen.select(*PAYMENT_KEY, "last_landed_at")
+        with known.merging(sightings(batch), progress) as merged, scratch_space(lake.spark) as work:
+            latest = merged.select("last_landed_at")
+            if days := [day for day in known.partitions() if day < END_OF_TIME]:
+                latest = latest.union(known.read_days(days[-1:]).select("last_landed_at"))
+            now = latest.agg(F.max("last_landed_at")).scalar()
+            affected = outcomes(merged.where(IS_CHANGED), now, patience)
             if stored.exists():
-                waiting = stored.read().where(F.col("outcome") == WAITING)
-                affected = affected.union(waiting.select(*PAYMENT_KEY, "pending_at"))
-            # Every affected payment was last seen at or after the earliest of these times.
-            recent = known.read_since(earliest_day(affected, "last_landed_at"))
-            now = recent.agg(F.max("last_landed_at")).scalar()
-            keys = affected.select(*PAYMENT_KEY).distinct()
-            stored.upsert(outcomes(recent.join(keys, keys.columns, "left_semi"), now, patience))
-
-    return lake.follow(records, stored, advance)
+                waiting = stored.read_days([END_OF_TIME])
+                expired = outcomes(waiting, now, patience).where(F.col("outcome") != WAITING)
+                affected = affected.union(expired.join(affected, list(PAYMENT_KEY), "left_anti"))
+            stored.upsert(work.keep(affected))
+
+    return lake.follow(records, stored, advance).drop("decided_at")

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.loans.cleaning import clean_loans
 from ledgerlake.payments.cleaning import clean_payments
-from ledgerlake.schemas import LOAN_RECORD, PAYMENT
+from ledgerlake.schemas import LOAN, LOAN_RECORD, PAYMENT
 from ledgerlake.sources.feeds import FEED_SCHEMAS
 
 PAYMENT_HEADER = ",".join(PAYMENT.fieldNames())
@@ -108,6 +108,16 @@ def upload(content: str | None, day: str = "2024-03-01", name: str = "a", hour:
     }
 
 
+def loan_file(*records: dict) -> str:
+    """Loan records as the content of a line-delimited JSON file."""
+    return "\n".join(json.dumps({name: record[name] for name in LOAN.names}) for record in records)
+
+
+def payment_line(transaction: str, amount: str = "400.00", location: str = "") -> str:
+    """A settled payment on the loan L1 as a line of a CSV file."""
+    return f"{transaction},L1,{amount},PHP,{location},Wallet,SETTLED,2024-02-01 10:00:00"
+
+
 def frame(spark: SparkSession, feed: str, records: Sequence[dict]) -> DataFrame:
     """Records as a DataFrame with a feed's schema."""
     return spark.createDataFrame(_table(feed, records), FEED_SCHEMAS[feed])

@@ -41,6 +41,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_source() -> Callable[[str], str]:
     """The folder of the sample feeds at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

@@ -1,12 +1,15 @@
-"""Session settings that tests switch on for a while."""
+"""Conditions that tests switch on for a while."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import SparkSession
 
+from ledgerlake.lakehouse import Table, TableSpec
+
 
 @contextmanager
 def plans_of_large_inputs(spark: SparkSession) -> Iterator[None]:
@@ -22,3 +25,18 @@ def plans_of_large_inputs(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+@contextmanager
+def cut_off(kind: type[Table], method: str, spec: TableSpec) -> Iterator[None]:
+    """Expect the block to fail where it calls a method of one table, as if its process had died."""
+    original = getattr(kind, method)
+
+    def failing(table: Table, *arguments):
+        if table.spec == spec:
+            raise OSError("cut off")
+        return original(table, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="cut off"):
+        patch.setattr(kind, method, failing)
+        yield
