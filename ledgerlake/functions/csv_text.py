@@ -1,4 +1,4 @@
-"""Strict reading of single CSV lines."""
+"""Strict reading of CSV text."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from ledgerlake.functions.text import empty_to_null
 
 # Wholly in double quotes with the inner ones doubled, or free of commas and quotes.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_FIELD_IN_LINE = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 
 
 def split_csv_line(line: Column, width: int) -> Column:
@@ -22,3 +23,13 @@ def unquote(field: Column) -> Column:
     """The text of a well-formed field, or null if it is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return empty_to_null(F.when(field.startswith('"'), inner).otherwise(field))
+
+
+def split_csv_records(content: Column, width: int) -> Column:
+    """The records of a file whose quoted fields may hold line breaks, the header first.
+
+    Where no ``width`` well-formed fields follow, just that line is taken, so one stray quote does
+    not swallow the records after it.
+    """
+    record = rf"{_FIELD_IN_LINE}(?:,{_FIELD_IN_LINE}){{{width - 1}}}"
+    return F.regexp_extract_all(content, F.lit(rf"({record}|[^\n]*?)(?:\r?\n|\z)"), 1)

@@ -1,67 +1,149 @@
 """Turning the files that upstream systems drop into the raw feeds of a source folder.
 
 Such files say nothing about their own delivery, so that comes from the file system: a record's
-file name, its position in the file, and the time at which the file was last modified.
+file name, its position in the file, and the time at which the file was last modified. A file that
+is replaced under the same name is read again, as ``<name>@2``, ``<name>@3`` and so on.
+
+Text that is no record of its feed goes whole, with the reason, to ``<feed>_rejects.parquet``. The
+feed gets a record without values in its place, so the line also shows in the silver quarantine.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.csv_text import split_csv_line, split_csv_records, unquote
+from ledgerlake.functions.json_text import is_json_object, parse_json
+from ledgerlake.functions.text import first_line, snake_case
+from ledgerlake.operators.conform import with_columns_once
 from ledgerlake.operators.running import running_totals
-from ledgerlake.schemas import LINEAGE, LOAN, PAYMENT
-from ledgerlake.sources.files import appending, read_csv_stream, read_json_stream, stream_reader
-from ledgerlake.sources.storage import Folder, scratch_space
-from ledgerlake.streaming.runner import drain_in_batches, drain_to_files
+from ledgerlake.schemas import FX_RESPONSE, LINEAGE, LOAN, PAYMENT
+from ledgerlake.sources.files import appending
+from ledgerlake.sources.storage import Folder, WorkFolder, scratch_space
+
+_FILE = "file_name string, landed_at timestamp, length long"
 
 
 def collect_rate_drops(spark: SparkSession, drops: str, source: str) -> None:
-    """Add each new JSON file under ``drops``, one payload per file, to the rate responses."""
-    files = stream_reader(spark).text(
-        drops, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
-    )
-    responses = files.select(
-        F.xxhash64("_metadata.file_path").alias("fetch_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.lit(200).alias("status_code"),
-        F.col("value").alias("body"),
-    )
-    drain_to_files(responses.writeStream.format("parquet"), *_places(spark, source, "fx_responses"))
+    """Add each new or replaced JSON file under ``drops``, one payload each, to the responses."""
+    feed = (Folder(spark, source) / "fx_responses.parquet").create().path
+    fetch_id = F.xxhash64("path", "modificationTime", "length").alias("fetch_id")
+    listed = _list_files(spark, drops, "*.json", recursiveFileLookup=True).select("path", fetch_id)
+    known = spark.read.schema(FX_RESPONSE).parquet(feed)
+    if paths := _paths(listed.join(known, "fetch_id", "left_anti")):
+        responses = (
+            spark.read.format("binaryFile")
+            .load(paths)
+            .select(fetch_id, "modificationTime", F.lit(200), F.col("content").cast("string"))
+        )
+        appending(responses.toDF(*FX_RESPONSE.fieldNames()).write).parquet(feed)
 
 
 def collect_loan_drops(spark: SparkSession, drops: str, source: str) -> None:
-    """Add each new line-delimited JSON extract in ``drops`` to the loan records."""
-    _collect(read_json_stream(spark, drops, LOAN, pathGlobFilter="*.json"), source, "loan_records")
+    """Add each new or replaced line-delimited JSON extract in ``drops`` to the loan records."""
+    _collect(_list_files(spark, drops, "*.json"), source, "loan_records", _loan_lines)
 
 
 def collect_payment_drops(spark: SparkSession, drops: str, source: str) -> None:
-    """Add each new CSV file in ``drops`` to the payment records."""
-    records = read_csv_stream(spark, drops, PAYMENT, pathGlobFilter="*.csv")
-    _collect(records, source, "payment_records")
-
-
-def _collect(records: DataFrame, source: str, feed: str) -> None:
-    """Number and append records. A replayed batch adds exact copies, which silver ignores."""
-    output, checkpoint = _places(records.sparkSession, source, feed)
-    placed = records.select(
-        "*",
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("_split"),
+    """Add each new or replaced CSV file in ``drops`` to the payment records.
+
+    Quoted fields may hold line breaks, so one task reads a whole file. After a malformed record,
+    such as one with an unclosed quote, reading goes on at the next line.
+    """
+    _collect(_list_files(spark, drops, "*.csv"), source, "payment_records", _payment_lines)
+
+
+def rejected_lines(spark: SparkSession, source: str, feed: str) -> DataFrame:
+    """The dropped text that was no record of a feed, with its lineage and ``reason``."""
+    return spark.read.parquet(f"{source}/{feed}_rejects.parquet").distinct()
+
+
+def _list_files(spark: SparkSession, drops: str, pattern: str, **options: bool) -> DataFrame:
+    # The content of a binary file is read only if it is selected.
+    return spark.read.format("binaryFile").load(drops, pathGlobFilter=pattern, **options)
+
+
+def _paths(files: DataFrame) -> list[str]:
+    """The paths of listed files, escaped so that a reader does not take them for patterns."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files.select("path").collect()]
+
+
+def _collect(
+    files: DataFrame, source: str, feed: str, read: Callable[[list[str], WorkFolder], DataFrame]
+) -> None:
+    """Append the lines of new files. A run that is repeated adds copies, which silver ignores."""
+    spark = files.sparkSession
+    progress = (Folder(spark, source) / "_progress" / f"{feed}_files").create().path
+    done = spark.read.schema(_FILE).parquet(progress)
+    listed = files.select("_metadata.file_name", "modificationTime", "length", "path")
+    version = F.concat_ws("@", "file_name", F.col("count") + 1).alias("source_file")
+    with scratch_space(spark) as scratch:
+        new = scratch.keep(
+            listed.toDF(*done.columns, "path")
+            .join(done, done.columns, "left_anti")
+            .join(done.groupBy("file_name").count(), "file_name", "left")
+            .select(*done.columns, "path", version)
+        )
+        output = (Folder(spark, source) / f"{feed}.parquet").create().path
+        if paths := _paths(new):
+            lines = scratch.keep(read(paths, scratch).join(new.drop("path"), "file_name"))
+            appending(lines.select("record.*", *LINEAGE.fieldNames()).write).parquet(output)
+            rejects = lines.dropna(subset="reason").select(*LINEAGE.fieldNames(), "reason", "text")
+            appending(rejects.write).parquet(f"{source}/{feed}_rejects.parquet")
+            appending(new.select(done.columns).write).parquet(progress)
+
+
+def _loan_lines(paths: list[str], scratch: WorkFolder) -> DataFrame:
+    """Each line that is not blank, as a ``record`` or with its ``reason`` and ``text``."""
+    placed = scratch.spark.read.text(paths).select(
+        "value",
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("position"),
+    )
+    order, totals = ["file_block_start", "position"], {"line_number": F.lit(1)}
+    numbered = running_totals(placed, ["file_name"], order, totals, scratch.keep)
+    line, is_record = F.col("value"), F.col("is_record")
+    checked = with_columns_once(
+        numbered.where(F.trim(line) != ""), {"is_record": is_json_object(line)}
+    )
+    return checked.select(
+        "file_name",
+        "line_number",
+        F.when(is_record, parse_json(line, LOAN)).alias("record"),
+        F.when(~is_record, "corrupt").alias("reason"),
+        F.when(~is_record, line).alias("text"),
     )
-
-    def append(batch: DataFrame) -> None:
-        in_order = batch.withColumn("_position", F.monotonically_increasing_id())
-        order, totals = ["_split", "_position"], {"line_number": F.lit(1)}
-        with scratch_space(output.spark) as scratch:
-            numbered = running_totals(in_order, ["source_file"], order, totals, scratch.keep)
-            delivered = numbered.select(*records.columns, *LINEAGE.fieldNames())
-            appending(delivered.write).parquet(output.path)
-
-    drain_in_batches(placed, checkpoint, append)
 
 
-def _places(spark: SparkSession, source: str, feed: str) -> tuple[Folder, Folder]:
-    folder = Folder(spark, source)
-    return (folder / f"{feed}.parquet").create(), folder / "_progress" / feed
+def _payment_lines(paths: list[str], scratch: WorkFolder) -> DataFrame:
+    """Each record after the header, numbered from 1, or its ``reason`` and ``text``.
+
+    A wrong header may be a record, so it is kept too, under the number 0.
+    """
+    names, text, fields = PAYMENT.fieldNames(), F.col("text"), F.col("fields")
+    good_header = F.transform(F.split(first_line("value"), ","), snake_case) == F.lit(names)
+    lines = (
+        scratch.spark.read.text(paths, wholetext=True)
+        .select("value", "_metadata.file_name", good_header.alias("good_header"))
+        .select(
+            "file_name",
+            "good_header",
+            F.posexplode(split_csv_records(F.col("value"), len(names))).alias("number", "text"),
+        )
+        .where((text != "") & ((F.col("number") > 0) | ~F.col("good_header")))
+    )
+    split = F.when(F.col("good_header"), split_csv_line(text, len(names)))
+    record = F.struct(*(unquote(fields[at]).alias(name) for at, name in enumerate(names)))
+    reason = F.when(~F.col("good_header"), "bad_header").when(fields.isNull(), "bad_shape")
+    return with_columns_once(lines, {"fields": split}).select(
+        "file_name",
+        F.col("number").cast("long").alias("line_number"),
+        F.when(fields.isNotNull(), record).alias("record"),
+        reason.alias("reason"),
+        F.when(fields.isNull(), text).alias("text"),
+    )

@@ -20,8 +20,8 @@ _CSV_DIALECT = {
 
 JSON_WRITE_OPTIONS = {**_EXACT_TIMES, "ignoreNullFields": "false"}
 CSV_WRITE_OPTIONS = {**_EXACT_TIMES, **_CSV_DIALECT}
-# With a Unicode noncharacter as the null marker, a bare empty field is null and "" is empty text.
-CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff"}
+# With a null marker that no file holds, a bare empty field is null and "" is empty text.
+CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": secrets.token_hex(16)}
 
 
 def read_ndjson(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
