@@ -9,11 +9,16 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
+from typing import get_type_hints
 
-from ledgerlake import daily_run
+from pyspark.sql import DataFrame
+
+from ledgerlake import daily_run, end_of_day
+from ledgerlake.book import BookSource, StoredBook
 from ledgerlake.functions.dates import yesterday
 from ledgerlake.lakehouse import DEFAULT_ENVIRONMENT, Lakehouse
 from ledgerlake.loans.pipeline import extract_database
+from ledgerlake.marts.dashboard import REPORTS
 from ledgerlake.plans.registry import JOBS
 from ledgerlake.session import build_session
 from ledgerlake.sources import drops
@@ -42,6 +47,12 @@ def _daily(options: Namespace) -> None:
     daily_run.row_counts(lake).orderBy("layer", "table_name").show(truncate=False)
 
 
+def _close(options: Namespace) -> None:
+    """Do the daily run, then reconcile balances, test quality and raise alerts."""
+    log = end_of_day.close(_lakehouse(options), options.source, options.as_of)
+    log.where(log.as_of == options.as_of).orderBy("passed", "control").show(100, truncate=False)
+
+
 def _stage(options: Namespace) -> None:
     """Run single stages in the order given; a failure stops the later ones."""
     run = Run(_lakehouse(options), options.source, options.as_of)
@@ -50,16 +61,28 @@ def _stage(options: Namespace) -> None:
 
 
 def _job(options: Namespace) -> None:
-    """Run one job on the raw feeds, and show or save its result."""
+    """Run one job on the raw feeds or on an environment's clean tables; show or save its result."""
     job = JOBS[options.job]
+    parameters = inspect.signature(job).parameters
     dates = {
         name: day
         for name, day in (("as_of", options.as_of), ("cutoff", options.cutoff))
-        if day and name in inspect.signature(job).parameters
+        if day and name in parameters
     }
-    result = job(build_session(options.master), options.source, **dates)
-    if options.output:
-        result.write.parquet(options.output)
+    if options.root and get_type_hints(job)["source"] != BookSource:
+        raise SystemExit(f"{options.job} reads raw feeds, so it needs --source instead of --root")
+    source = StoredBook(_lakehouse(options)) if options.root else options.source
+    _deliver(job(build_session(options.master), source, **dates), options.output)
+
+
+def _report(options: Namespace) -> None:
+    """Run a report on an environment's stored gold tables, and show or save it."""
+    _deliver(REPORTS[options.report](_lakehouse(options), options.as_of), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -95,9 +118,12 @@ def _parser() -> ArgumentParser:
     dated.add_argument(
         "--as-of", type=date.fromisoformat, default=yesterday(), help="default: yesterday in UTC"
     )
-    stored = ArgumentParser(add_help=False)
+    named = ArgumentParser(add_help=False)
+    named.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="default: %(default)s")
+    stored = ArgumentParser(add_help=False, parents=[named])
     stored.add_argument("--root", required=True, help="folder that holds the environments")
-    stored.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="default: %(default)s")
+    saved = ArgumentParser(add_help=False)
+    saved.add_argument("--output", help="new folder to write the result to, as Parquet")
 
     parser = ArgumentParser(prog="ledgerlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -108,14 +134,19 @@ def _parser() -> ArgumentParser:
         return added
 
     add("daily", _daily, feeds, stored, dated)
+    add("close", _close, feeds, stored, dated)
     stage = add("stage", _stage, feeds, stored, dated)
     stage.add_argument("stages", nargs="+", choices=STAGES, metavar="STAGE", help="%(choices)s")
-    job = add("job", _job, feeds, dated)
+    report = add("report", _report, session, stored, dated, saved)
+    report.add_argument("report", choices=REPORTS)
+    job = add("job", _job, session, named, dated, saved)
+    job_input = job.add_mutually_exclusive_group(required=True)
+    job_input.add_argument("--source", help="folder of the raw feeds")
+    job_input.add_argument("--root", help="folder that holds the environments")
     job.add_argument("job", choices=JOBS, metavar="JOB", help="see the jobs command")
     job.add_argument(
         "--cutoff", type=date.fromisoformat, help="where a job splits earlier from later data"
     )
-    job.add_argument("--output", help="new folder to write the result to, as Parquet")
     add("jobs", _jobs)
     collect = add("collect", _collect, feeds)
     collect.add_argument("feed", choices=_COLLECTORS)

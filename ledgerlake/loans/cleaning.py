@@ -21,14 +21,19 @@ MAX_TERM_MONTHS = 600
 
 
 def check_loans(records: DataFrame) -> Conformed:
-    """Flatten loan records and split them into cleaned valid ones and rejected ones.
+    """Flatten loan records and split them into cleaned valid ones and rejected ones."""
+    return check_flat_loans(flatten_structs(records.select(*LOAN_RECORD.fieldNames())))
+
+
+def check_flat_loans(records: DataFrame) -> Conformed:
+    """Split records with a column for each leaf field into cleaned valid and rejected ones.
 
     A loan needs an id, an origination date, a principal, an instalment and a term. Any other
     unreadable value becomes null or its default. Every delivery of a loan stays.
     """
     term = F.col("term_months")
     valid, rejected = conform(
-        flatten_structs(records.select(*LOAN_RECORD.fieldNames())),
+        records,
         {
             "loan_id": blank_to_null("loan_id"),
             "origination_date": parse_mixed_date("origination_date"),

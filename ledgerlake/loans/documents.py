@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerlake.functions.json_text import is_json_object, parse_json, with_strings_emptied
 from ledgerlake.schemas import LINEAGE, LOAN
-from ledgerlake.sources.uploads import LINE_ORIGIN, last_versions, numbered_lines, with_lineage
+from ledgerlake.sources.uploads import LINE_ORIGIN, in_last_versions, numbered_lines, with_lineage
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -30,14 +30,14 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def current_records(uploads: DataFrame) -> DataFrame:
-    """The last version of each uploaded file, as raw loan records."""
-    readable = parse_uploads(last_versions(uploads)).where(~F.col("corrupt"))
+def current_records(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The readable ones of the parsed lines of each file's last version, as raw loan records."""
+    readable = in_last_versions(lines, uploads).where(~F.col("corrupt"))
     return with_lineage(readable).select("loan.*", *LINEAGE.fieldNames())
 
 
 def nest(loans: DataFrame) -> DataFrame:
-    """Clean loans in the layout of the origination system's extracts."""
+    """Clean loans in the layout of the origination system's extracts; NaN and infinity are null."""
     return loans.select(*map(_nested, LOAN.fields))
 
 
@@ -51,9 +51,13 @@ def describe_lines(lines: DataFrame) -> DataFrame:
 
 
 def _nested(field: StructField) -> Column:
+    if isinstance(field.dataType, DoubleType):
+        # JSON has no NaN or infinity, and Spark would write them as strings.
+        return F.when(F.abs(field.name) < float("inf"), F.col(field.name)).alias(field.name)
     if not isinstance(field.dataType, StructType):
         return F.col(field.name)
-    record = F.struct(*map(_nested, field.dataType.fields))
+    members = [_nested(member) for member in field.dataType.fields]
+    record = F.struct(*members)
     if field.name == "gps_coordinates":
-        record = F.when(F.coalesce(*field.dataType.fieldNames()).isNotNull(), record)
+        record = F.when(F.coalesce(*members).isNotNull(), record)
     return record.alias(field.name)

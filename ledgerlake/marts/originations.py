@@ -14,8 +14,11 @@ from ledgerlake.servicing.schedule import total_due
 ROLLED_UP = "ALL"
 
 
-def new_loans(loans: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each loan with its dimension keys, terms, risk and principal in US dollars at origination."""
+def new_loans(loans: DataFrame, calendar: DataFrame, *carried: str) -> DataFrame:
+    """Each loan with its dimension keys, terms, risk and principal in US dollars at origination.
+
+    Further columns of the loans can be ``carried`` along.
+    """
     facts = with_borrower_key(loans).select(
         "loan_id",
         "borrower_key",
@@ -31,6 +34,7 @@ def new_loans(loans: DataFrame, calendar: DataFrame) -> DataFrame:
         "risk_tier",
         "disbursement_method",
         "origination_date",
+        *carried,
     )
     return (
         attach_rate(facts, calendar, F.col("origination_date"), spread_by="loan_id")

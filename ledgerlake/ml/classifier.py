@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.storage import Folder, WorkFolder, scratch_space
@@ -18,22 +18,35 @@ from ledgerlake.sources.storage import Folder, WorkFolder, scratch_space
 _HASHED_FEATURES = 1 << 13
 # The precision of the prior on a coefficient: one step of an input moves the log odds by about 0.3.
 _PRIOR_PRECISION = 10.0
+_SAVED = "_saved"
 
 
-def in_steps(value: Column, centre: float, step: float, bounds: Sequence) -> Column:
-    """A number in whole steps from its centre. A missing or implausible one counts as central."""
-    steps = F.round((value.cast("double") - centre) / step)
-    return F.when(value.between(*bounds), steps).otherwise(0.0)
+class MissingModel(LookupError):
+    """No version of a model has been saved."""
 
 
-def fit(examples: DataFrame, inputs: Sequence[str], label: str) -> PipelineModel:
+def in_steps(value: str, centre: float, step: float, bounds: Sequence) -> str:
+    """SQL for a number in whole steps from its centre.
+
+    A missing number counts as central, and one beyond the bounds as the nearer bound.
+    """
+    bounded = f"least(greatest(coalesce({value}, {centre}), {bounds[0]}), {bounds[1]})"
+    return f"round((double({bounded}) - {centre}) / {step})"
+
+
+def fit(examples: DataFrame, inputs: Mapping[str, str], label: str) -> PipelineModel:
     """Fit a ridge logistic regression of a boolean label on categories and stepped numbers.
 
-    Such inputs have few combinations. The examples are counted per combination, and the optimizer
-    iterates over those weighted counts, which gives the same model as iterating over all rows.
+    Each input is a SQL expression, which becomes part of the model. Such inputs have few
+    combinations. The examples are counted per combination, and the optimizer iterates over those
+    weighted counts, which gives the same model as iterating over all rows.
     """
-    counts = examples.groupBy(*inputs, F.col(label).cast("double").alias("_label")).agg(
-        F.count("*").cast("double").alias("_weight")
+    prepared = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
+    preparation = SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__")
+    counts = (
+        preparation.transform(examples)
+        .groupBy(*inputs, F.col(label).cast("double").alias("_label"))
+        .agg(F.count("*").cast("double").alias("_weight"))
     )
     # Half an example of each label keeps the estimate defined when the data lacks one or both.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
@@ -53,17 +66,25 @@ def fit(examples: DataFrame, inputs: Sequence[str], label: str) -> PipelineModel
             standardization=False,
             regParam=_PRIOR_PRECISION / cells.agg(F.sum("_weight")).first()[0],
         )
-        return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
+        return PipelineModel([preparation, hasher, regression.fit(hasher.transform(cells))])
+
+
+def save(model: PipelineModel, versions: Folder) -> None:
+    """Save a model as a new version, next to any earlier ones."""
+    version = WorkFolder(versions, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+    model.save(version.path)
+    version.write_text(_SAVED, "")
 
 
-def save(model: PipelineModel, versions: Folder) -> str:
-    """Save a model as a new version, next to any earlier ones, and return its path."""
-    path = WorkFolder(versions, f"{datetime.now(UTC):%Y%m%dT%H%M%S}").path
-    model.save(path)
-    return path
+def load_latest(versions: Folder) -> PipelineModel:
+    """The newest version of a model that was saved to the end."""
+    for name in reversed(versions.names()):
+        if (versions / name).has_file(_SAVED):
+            return PipelineModel.load((versions / name).path)
+    raise MissingModel(f"no model is saved in {versions.path}")
 
 
-def score(rows: DataFrame, model_path: str, name: str) -> DataFrame:
-    """Add the probability that a saved model gives each row."""
-    scored = PipelineModel.load(model_path).transform(rows)
-    return scored.select(*rows.columns, vector_to_array("_probability")[1].alias(name))
+def score(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+    """Add the probability that a model gives each row."""
+    probability = vector_to_array("_probability")[1].alias(name)
+    return model.transform(rows).select(*rows.columns, probability)

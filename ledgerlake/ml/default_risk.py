@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.loans.policy import APR_PERCENTS, CREDIT_SCORES, RISK_TIERS
@@ -12,29 +12,26 @@ from ledgerlake.ml import classifier
 from ledgerlake.servicing.state import DEFAULT, loans_at_age
 from ledgerlake.sources.storage import Folder, materialize
 
+NAME = "default_risk"
 HORIZON_DAYS = 180
 # Loans originated on every fifth day of the month are held out.
 _HOLD_OUT_EVERY = 5
 
-
-def creditworthiness() -> dict[str, Column]:
-    """The lender's own view of a loan, as model inputs."""
-    tier = F.nullif(F.array_position(F.lit(list(RISK_TIERS)), F.col("risk_tier")), F.lit(0))
-    return {
-        "score_step": classifier.in_steps(F.col("internal_credit_score"), 650, 5, CREDIT_SCORES),
-        "tier_step": classifier.in_steps(tier, 3, 1, (1, len(RISK_TIERS))),
-    }
-
-
-def origination_inputs() -> dict[str, Column]:
-    """The model's inputs, all of which a loan has on its first day."""
-    return {
-        **creditworthiness(),
-        "apr_step": classifier.in_steps(F.col("apr_pct"), 21, 5, APR_PERCENTS),
-        "product": F.col("product_type"),
-        "unverified": (~F.col("liveness_check_status").eqNullSafe("PASSED")).cast("double"),
-        "unlocated": (F.col("lat").isNull() | F.col("lon").isNull()).cast("double"),
-    }
+_TIER = f"nullif(array_position(array{tuple(RISK_TIERS)}, risk_tier), 0)"
+# The lender's own view of a loan: its columns, and the model inputs made from them.
+STANDING = ("internal_credit_score", "risk_tier")
+CREDITWORTHINESS = {
+    "score_step": classifier.in_steps("internal_credit_score", 650, 5, CREDIT_SCORES),
+    "tier_step": classifier.in_steps(_TIER, 3, 1, (1, len(RISK_TIERS))),
+}
+# Likewise for this model, which sees only what a loan has on its first day.
+_COLUMNS = (*STANDING, "apr_pct", "product_type", "liveness_check_status", "lat", "lon")
+_INPUTS = CREDITWORTHINESS | {
+    "apr_step": classifier.in_steps("apr_pct", 21, 5, APR_PERCENTS),
+    "product": "product_type",
+    "unverified": "double(liveness_check_status IS DISTINCT FROM 'PASSED')",
+    "unlocated": "double(lat IS NULL OR lon IS NULL)",
+}
 
 
 def score_book(loans: DataFrame, payments: DataFrame, as_of: date, versions: Folder) -> DataFrame:
@@ -48,15 +45,15 @@ def score_book(loans: DataFrame, payments: DataFrame, as_of: date, versions: Fol
         .when(F.dayofmonth("origination_date") % _HOLD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    inputs = origination_inputs()
     examples = materialize(
         loans_at_age(loans, payments, HORIZON_DAYS).select(
             "loan_id",
             split.alias("data_split"),
             F.when(is_mature, F.col("loan_status") == DEFAULT).alias("defaulted"),
-            *(value.alias(name) for name, value in inputs.items()),
+            *_COLUMNS,
         )
     )
     train = examples.where(F.col("data_split") == "train")
-    saved = classifier.save(classifier.fit(train, list(inputs), "defaulted"), versions)
-    return classifier.score(examples, saved, "default_probability").drop(*inputs)
+    classifier.save(classifier.fit(train, _INPUTS, "defaulted"), versions)
+    saved = classifier.load_latest(versions)
+    return classifier.score(examples, saved, "default_probability").drop(*_COLUMNS)

@@ -27,22 +27,26 @@ _RECORD_DAYS = 91
 _STEADY_PAYER_DAYS = 26
 # A loan's own record is blended with this many instalments at the rate of the whole book.
 _PRIOR_INSTALMENTS = 3
-# More than this in a day is a payoff or an error, and says nothing about the next instalment.
-_MAX_INSTALMENTS_MET = 3.0
 
 
 def forecast_collections(
-    loans: DataFrame, payments: DataFrame, start: date, horizon_days: int = HORIZON_DAYS
+    loans: DataFrame,
+    payments: DataFrame,
+    start: date,
+    horizon_days: int = HORIZON_DAYS,
+    max_instalments_met: float = 3.0,
 ) -> DataFrame:
     """Forecast each currency's cash from ``start`` on, using only what is dated before it.
 
     Next to the forecast stand what actually came in and a baseline, the mean of as many past days.
+    In a loan's record, one day counts for at most ``max_instalments_met`` instalments: more is a
+    payoff or an error, and says nothing about the next one. Infinity lifts that limit.
     """
     day = F.col("payment_date")
     known = materialize(
         loans.where(F.col("origination_date") < F.lit(start)).select(*ACCOUNT, *TERMS)
     )
-    cash = materialize(_daily_cash(known, payments))
+    cash = materialize(_daily_cash(known, payments, max_instalments_met))
     past = cash.where(day < F.lit(start))
     records = _records(past, start, horizon_days)
 
@@ -70,12 +74,12 @@ def forecast_collections(
     )
 
 
-def _daily_cash(loans: DataFrame, payments: DataFrame) -> DataFrame:
+def _daily_cash(loans: DataFrame, payments: DataFrame, max_instalments_met: float) -> DataFrame:
     """Cash per loan and day; if it came near a due date, with its ``lag`` behind that date."""
     nearest = F.round(F.months_between("payment_date", "origination_date"))
     lag = F.datediff("payment_date", due_date(nearest))
     on_cycle = nearest.between(1, F.col("term_months")) & (F.abs(lag) <= _ON_CYCLE_DAYS)
-    met = F.least(ratio(F.col("amount"), F.col("monthly_emi")), F.lit(_MAX_INSTALMENTS_MET))
+    met = F.least(ratio(F.col("amount"), F.col("monthly_emi")), F.lit(max_instalments_met))
     return (
         receipts(payments)
         .groupBy(*ACCOUNT, "payment_date")

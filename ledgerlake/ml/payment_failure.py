@@ -4,46 +4,45 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import time_bucket
 from ledgerlake.ml import classifier
-from ledgerlake.ml.default_risk import creditworthiness
+from ledgerlake.ml.default_risk import CREDITWORTHINESS, STANDING
 from ledgerlake.payments.cleaning import FAILED, PAYMENT_KEY, PENDING
 from ledgerlake.payments.matching import with_loan
 from ledgerlake.sources.storage import Folder, materialize
 
-_HOURS_PER_PART_OF_DAY = 3
+NAME = "payment_failure"
 
+# The model's inputs: the standing of the loan, the channel, and the UTC time in steps of 3 hours.
+_COLUMNS = ("payment_channel", "transaction_timestamp")
+_INPUTS = CREDITWORTHINESS | {
+    "channel": "payment_channel",
+    "part_of_day": "string(pmod(unix_seconds(transaction_timestamp), 86400) DIV 10800)",
+}
 
-def attempt_inputs() -> dict[str, Column]:
-    """The model's inputs: the channel, the time of day and the standing of the loan, if known."""
-    hour = F.pmod(time_bucket("transaction_timestamp", 3_600), F.lit(24))
-    return {
-        **creditworthiness(),
-        "channel": F.col("payment_channel"),
-        "part_of_day": F.floor(hour / _HOURS_PER_PART_OF_DAY).cast("string"),
-    }
+
+def with_standing(payments: DataFrame, loans: DataFrame, references: DataFrame | None) -> DataFrame:
+    """Add what the model needs to know about each payment's loan; null if the loan is unknown."""
+    return with_loan(payments, loans, *STANDING, references=references)
 
 
 def score_attempts(
-    payments: DataFrame, loans: DataFrame, test_from: date, versions: Folder
+    payments: DataFrame,
+    loans: DataFrame,
+    test_from: date,
+    versions: Folder,
+    references: DataFrame | None = None,
 ) -> DataFrame:
     """Learn from the attempts before ``test_from``, save the model, and score all finished ones."""
-    finished = payments.where(F.col("status") != PENDING).select(
-        *PAYMENT_KEY, "status", "payment_date", "payment_channel", "transaction_timestamp"
-    )
     split = F.when(F.col("payment_date") < F.lit(test_from), "train").otherwise("test")
-    inputs = attempt_inputs()
-    examples = materialize(
-        with_loan(finished, loans, "internal_credit_score", "risk_tier").select(
-            *PAYMENT_KEY,
-            split.alias("data_split"),
-            (F.col("status") == FAILED).alias("failed"),
-            *(value.alias(name) for name, value in inputs.items()),
-        )
+    failed = (F.col("status") == FAILED).alias("failed")
+    finished = payments.where(F.col("status") != PENDING).select(
+        *PAYMENT_KEY, split.alias("data_split"), failed, *_COLUMNS
     )
+    examples = materialize(with_standing(finished, loans, references))
     train = examples.where(F.col("data_split") == "train")
-    saved = classifier.save(classifier.fit(train, list(inputs), "failed"), versions)
-    return classifier.score(examples, saved, "failure_probability").drop(*inputs)
+    classifier.save(classifier.fit(train, _INPUTS, "failed"), versions)
+    scored = classifier.score(examples, classifier.load_latest(versions), "failure_probability")
+    return scored.select(*PAYMENT_KEY, "data_split", "failed", "failure_probability")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,6 @@ from ledgerlake.sources.storage import materialize, scratch_space
 MEASURES = ("log_loans", "mean_term", "repaid_share", "worst_days")
 
 _WORST_DAYS_CAP = 180
-# The width of a grid cell, in standard deviations.
-_CELL = 0.05
 # A spread below this is rounding noise in a constant measure.
 _NO_SPREAD = 1e-9
 # One start of k-means can end in a poor local optimum, so the best of several is kept.
@@ -45,8 +43,8 @@ def behaviour(loans: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
 def segment(borrowers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Add each borrower's ``segment``, by k-means over the standardised measures.
 
-    The centres are fitted to the weighted means of a fine grid, so the iterations cost the same
-    for any number of borrowers. Every borrower then goes to the nearest centre.
+    The centres are fitted to the distinct points, weighted by their borrowers, until they no longer
+    move. Every borrower then goes to the nearest centre.
     """
     borrowers = materialize(borrowers)
     moments = borrowers.agg(*(F.array(F.avg(m), F.stddev_pop(m)) for m in MEASURES)).first()
@@ -57,15 +55,19 @@ def segment(borrowers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame
     ]
     if not standardised:
         return borrowers.withColumn("segment", F.lit(0))
-    cell = F.array(*(F.floor(value / _CELL) for value in standardised)).alias("cell")
-    grid = borrowers.groupBy(cell).agg(
-        array_to_vector(F.array(*map(F.avg, standardised))).alias("features"),
-        F.count("*").alias("borrowers"),
-    )
-    k_means = KMeans(k=segments, weightCol="borrowers", predictionCol="segment", maxIter=200)
+    features = array_to_vector(F.array(*standardised)).alias("features")
+    distinct = borrowers.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES)
+    # With a seeding step for each segment, even tight clusters far apart yield enough seeds.
+    k_means = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", initSteps=segments, tol=1e-12
+    ).setMaxIter(200)
     with scratch_space(borrowers.sparkSession) as scratch:
-        cells = scratch.keep(grid.sortWithinPartitions("cell"))
-        starts = [partial(k_means.fit, cells, {k_means.seed: seed + n}) for n in range(_STARTS)]
-        model = min(run_together(scratch.spark, starts), key=lambda fit: fit.summary.trainingCost)
-    points = borrowers.withColumn("features", array_to_vector(F.array(*standardised)))
-    return model.transform(points).drop("features")
+        points = scratch.keep(distinct.select(features, "count"))
+        starts = [partial(k_means.fit, points, {k_means.seed: seed + n}) for n in range(_STARTS)]
+        model = min(run_together(scratch.spark, starts), key=_shortcomings)
+    return model.transform(borrowers.select("*", features)).drop("features")
+
+
+def _shortcomings(model: KMeansModel) -> tuple[int, float]:
+    """Fits are ranked by the segments that they use, and then by how compact those are."""
+    return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost

@@ -6,16 +6,18 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from math import inf
 from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from ledgerlake.functions.text import snake_case_name
 
 _ONCE = "_evaluated"
+_JSON_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 
 
 class Conformed(NamedTuple):
@@ -50,11 +52,21 @@ def project_rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 
 def struct_to_map(rows: DataFrame, column: str) -> DataFrame:
-    """Turn a wide struct of numbers into a map of name to double, without its null fields."""
-    names = rows.schema[column].dataType.fieldNames()
-    values = [F.col(column)[name].try_cast("double") for name in names]
-    entries = F.map_from_arrays(F.lit(names), F.array(*values)).cast("map<string, double>")
-    return rows.withColumn(column, F.map_filter(entries, lambda _, value: value.isNotNull()))
+    """Turn a wide struct into a map of name to double.
+
+    Only the fields stay that hold a finite number, or text that spells one as JSON would.
+    """
+
+    def number(field: StructField) -> Column:
+        value = F.col(column)[field.name]
+        if not isinstance(field.dataType, NumericType):
+            value = F.regexp_extract(value.cast("string"), _JSON_NUMBER, 0)
+        return value.try_cast("double")
+
+    fields = rows.schema[column].dataType
+    entries = F.map_from_arrays(F.lit(fields.names), F.array(*map(number, fields)))
+    finite = F.map_filter(entries.cast("map<string, double>"), lambda _, value: F.abs(value) < inf)
+    return rows.withColumn(column, finite)
 
 
 def explode_map(rows: DataFrame, column: str, key: str, value: str) -> DataFrame:

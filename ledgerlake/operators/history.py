@@ -62,3 +62,10 @@ def label_changes(
     )
     labelled = after.join(earlier, list(keys), "left")
     return labelled.select(*after.columns, "previous", change.alias(label))
+
+
+def deleted_rows(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], label: str = "change_type"
+) -> DataFrame:
+    """The rows of ``before`` whose keys ``after`` lacks, labelled as deleted."""
+    return before.join(after, list(keys), "left_anti").withColumn(label, F.lit("deleted"))

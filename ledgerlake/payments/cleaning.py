@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,14 @@ UNKNOWN_CHANNEL = "UNKNOWN"
 PAYMENT_KEY = ("transaction_id", "loan_reference_id")
 
 
-def check_payments(records: DataFrame) -> Conformed:
-    """Split payment records into cleaned valid ones and rejected ones. Every delivery stays."""
+def check_payments(records: DataFrame, carried: Sequence[str] = ()) -> Conformed:
+    """Split payment records into cleaned valid ones and rejected ones.
+
+    Every delivery stays, and so do any further columns named in ``carried``.
+    """
     status = F.upper(F.trim("status"))
     valid, rejected = conform(
-        records.select(*PAYMENT_RECORD.fieldNames()),
+        records.select(*PAYMENT_RECORD.fieldNames(), *carried),
         {
             "transaction_id": F.upper(blank_to_null("transaction_id")),
             "loan_reference_id": blank_to_null("loan_reference_id"),
@@ -44,14 +49,17 @@ def check_payments(records: DataFrame) -> Conformed:
             "payment_date": utc_date("transaction_timestamp"),
         }
     )
-    columns = [*PAYMENT.fieldNames(), "payment_date", *DELIVERY_ORDER]
+    columns = [*PAYMENT.fieldNames(), "payment_date", *DELIVERY_ORDER, *carried]
     return Conformed(tidied.select(*columns), rejected)
 
 
-def winning_reports(valid: DataFrame) -> DataFrame:
-    """The report that counts for each payment: an outcome beats PENDING, then the latest wins."""
+def winning_reports(valid: DataFrame, *within: str) -> DataFrame:
+    """The report that counts for each payment, and for each value of the columns ``within``.
+
+    An outcome beats PENDING, and then the latest wins.
+    """
     precedence = [F.col("status") == PENDING, *(F.desc(name) for name in DELIVERY_ORDER)]
-    return deduplicate(valid, PAYMENT_KEY, precedence)
+    return deduplicate(valid, [*PAYMENT_KEY, *within], precedence)
 
 
 def clean_payments(records: DataFrame) -> DataFrame:

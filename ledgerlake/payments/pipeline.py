@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from ledgerlake.lakehouse.silver import SilverLoad
 from ledgerlake.operators.conform import with_audit_time, with_source_file
 from ledgerlake.operators.timeseries import distinct_days, on_days
 from ledgerlake.payments import cleaning
-from ledgerlake.payments.uploads import OK, parse_lines, uploaded_records
+from ledgerlake.payments.uploads import OK, current_records, parse_lines, uploaded_records
 from ledgerlake.schemas import LINEAGE, PAYMENT, PAYMENT_RECORD
 from ledgerlake.sources.files import CSV_WRITE_OPTIONS, read_csv_stream, write_csv
 from ledgerlake.sources.uploads import first_versions, last_versions, reuploaded_files
@@ -28,6 +29,12 @@ SILVER_LOAD = SilverLoad(
     cleaning.check_payments,
     cleaning.winning_reports,
 )
+BRANCH_LOAD = replace(
+    SILVER_LOAD,
+    bronze=tables.BRANCH_PAYMENTS_BRONZE,
+    silver=tables.BRANCH_PAYMENTS,
+    quarantine=tables.BRANCH_PAYMENTS_QUARANTINE,
+)
 
 _FEED = "payments"
 # One task reads a CSV file whose fields may span lines, so landed files are kept small.
@@ -63,6 +70,12 @@ def load_silver(lake: Lakehouse) -> DataFrame:
     return SILVER_LOAD.run(lake)
 
 
+def archive_uploads(lake: Lakehouse, uploads: DataFrame) -> None:
+    """Add the uploaded files that are new, whole, to their bronze table."""
+    stamped = with_audit_time(uploads, "ingestion_timestamp")
+    lake.open_for_update(tables.PAYMENT_UPLOADS_BRONZE).add_missing(stamped)
+
+
 def load_uploads(lake: Lakehouse, uploads: DataFrame) -> DataFrame:
     """Store the parsed lines of uploaded payment files, quarantine the bad ones, return all."""
     lines = lake.store(tables.PAYMENT_UPLOAD_LINES, parse_lines(uploads))
@@ -103,6 +116,14 @@ def follow_uploads(lake: Lakehouse, new_uploads: DataFrame, uploads: DataFrame)
     return lake.follow(new_uploads, lake.table(tables.UPLOADED_PAYMENTS), reload)
 
 
+def load_branch_payments(lake: Lakehouse, uploads: DataFrame) -> DataFrame:
+    """Clean the last version of each uploaded file into the branch table, and return it.
+
+    Unreadable lines go to the quarantine of the uploads, and invalid records to the branch one.
+    """
+    return BRANCH_LOAD.replace(lake, current_records(load_uploads(lake, uploads), uploads))
+
+
 def export(lake: Lakehouse, payments: DataFrame) -> str:
     """Replace the environment's CSV export of clean payments, and return its folder."""
     folder = lake.export("payments_csv").path

@@ -9,7 +9,7 @@ from ledgerlake.functions.csv_text import split_csv_line, unquote
 from ledgerlake.functions.text import empty_to_null, first_line, snake_case
 from ledgerlake.operators.conform import with_columns_once
 from ledgerlake.schemas import PAYMENT, PAYMENT_RECORD
-from ledgerlake.sources.uploads import LINE_ORIGIN, last_versions, numbered_lines, with_lineage
+from ledgerlake.sources.uploads import LINE_ORIGIN, in_last_versions, numbered_lines, with_lineage
 
 OK = "ok"
 
@@ -29,11 +29,11 @@ def header_names(uploads: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(uploads: DataFrame) -> DataFrame:
+def parse_lines(uploads: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per non-empty line after the header, with its ``outcome``.
 
     An ok line has the payment's fields as text. A line under a wrong header (bad_header) or with
-    the wrong fields (bad_shape) keeps its ``text`` instead.
+    the wrong fields (bad_shape) keeps its ``text`` instead, as every line does with ``keep_text``.
     """
     names = PAYMENT.fieldNames()
     good_header = F.transform(_header(), snake_case) == F.lit(names)
@@ -50,7 +50,7 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
         *LINE_ORIGIN,
         outcome.alias("outcome"),
         *(unquote(fields[position]).alias(name) for position, name in enumerate(names)),
-        F.when(fields.isNull(), F.col("text")).alias("text"),
+        F.when(fields.isNull() | keep_text, F.col("text")).alias("text"),
     )
 
 
@@ -59,10 +59,10 @@ def uploaded_records(uploads: DataFrame) -> DataFrame:
     return parse_lines(uploads).where(F.col("outcome") == OK).drop("outcome", "text")
 
 
-def current_records(uploads: DataFrame) -> DataFrame:
-    """The last version of each uploaded file, as raw payment records."""
-    records = with_lineage(uploaded_records(last_versions(uploads)))
-    return records.select(*PAYMENT_RECORD.fieldNames())
+def current_records(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The ok ones of the parsed lines of each file's last version, as raw payment records."""
+    records = in_last_versions(lines, uploads).where(F.col("outcome") == OK)
+    return with_lineage(records).select(*PAYMENT_RECORD.fieldNames())
 
 
 def _header() -> Column:

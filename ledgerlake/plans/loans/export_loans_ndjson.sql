@@ -4,5 +4,11 @@ SELECT loan_id,
            AS null_values
 FROM (
     SELECT loan_id, lat, lon, list_value(*COLUMNS(*)) AS fields
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM loans_silver)
+    FROM (
+        SELECT COLUMNS(*)::VARCHAR
+        FROM (
+            SELECT * REPLACE (if(isfinite(lat), lat, NULL) AS lat, if(isfinite(lon), lon, NULL) AS lon)
+            FROM loans_silver
+        )
+    )
 )

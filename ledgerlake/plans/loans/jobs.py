@@ -82,8 +82,9 @@ def read_loan_files(spark: SparkSession, source: str) -> DataFrame:
 
 
 def branch_loans(spark: SparkSession, source: str) -> DataFrame:
-    """The loans in the files that branches uploaded, cleaned by the rules of the silver table."""
-    return cleaning.clean_loans(documents.current_records(read_feed(spark, source, "loan_uploads")))
+    """Clean the loans that branches uploaded by the silver rules, and quarantine the rejects."""
+    uploads = read_feed(spark, source, "loan_uploads")
+    return pipeline.load_branch_loans(Lakehouse(spark), uploads).drop(*LINE_KEY)
 
 
 def export_loans_ndjson(spark: SparkSession, source: BookSource) -> DataFrame:

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake import daily_run
+from ledgerlake import daily_run, end_of_day
 from ledgerlake.book import BookSource, StoredBook, open_book
 from ledgerlake.concurrency import run_together
 from ledgerlake.lakehouse import DEFAULT_ENVIRONMENT, Lakehouse, TableSpec, tables
 from ledgerlake.marts import (
     collections,
     credit_risk,
+    dashboard,
     data_quality,
     originations,
     pipeline,
@@ -30,6 +31,15 @@ from ledgerlake.rates.conversion import payments_in_usd
 from ledgerlake.sources.feeds import read_feed
 from ledgerlake.sources.storage import materialize
 
+# When each feed's rows arrived, and the time of day at which the day before is closed.
+_ARRIVAL_TIMES = {
+    "fx_responses": "fetched_at",
+    "loan_records": "landed_at",
+    "payment_records": "landed_at",
+    "trial_balances": "exported_at",
+}
+_CLOSING_TIME = time(6, tzinfo=UTC)
+
 
 def lakehouse_daily_run(
     spark: SparkSession,
@@ -44,6 +54,37 @@ def lakehouse_daily_run(
     return daily_run.row_counts(lake)
 
 
+def end_of_day_close(
+    spark: SparkSession, source: str, as_of: date = date(2024, 7, 31)
+) -> DataFrame:
+    """Close two days in a row, and list the controls of both.
+
+    The day before ``as_of`` is closed with what had arrived by the next morning, and then ``as_of``
+    with everything. :func:`ledgerlake.end_of_day.close` closes a day of a real environment.
+    """
+    lake = Lakehouse(spark)
+    arrived = (lake.folder / "arrived").path
+    read_feed(spark, source, "currency_lookup").write.parquet(f"{arrived}/currency_lookup.parquet")
+    for day in (as_of - timedelta(days=1), as_of):
+        for name, column in _ARRIVAL_TIMES.items():
+            is_early = F.col(column) < F.lit(datetime.combine(as_of, _CLOSING_TIME))
+            new = read_feed(spark, source, name).where(is_early if day < as_of else ~is_early)
+            new.write.parquet(f"{arrived}/{name}.parquet", mode="append")
+        end_of_day.close(lake, arrived, day)
+    return lake.read(tables.CONTROL_LOG)
+
+
+def gold_dashboard_report(
+    spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Store four gold tables, then report each market's month from those tables alone."""
+    lake, book = Lakehouse(spark), open_book(spark, source)
+    run_together(
+        spark, [partial(pipeline.build_mart, lake, book, spec, as_of) for spec in dashboard.INPUTS]
+    )
+    return dashboard.REPORTS["dashboard"](lake, as_of)
+
+
 def staging_views(spark: SparkSession, source: BookSource) -> DataFrame:
     """Publish SQL views over the three clean tables, and count each column's rows and nulls."""
     lake = _with_silver(spark, source, *pipeline.STAGING_VIEWS.values())
@@ -57,8 +98,9 @@ def staging_views(spark: SparkSession, source: BookSource) -> DataFrame:
 def int_payments_currency_adjusted(spark: SparkSession, source: BookSource) -> DataFrame:
     """Store every payment with the rate in force and its amount in US dollars."""
     book = open_book(spark, source)
-    # Payments cleaned on the fly are not grouped by month, as the stored ones are.
-    spec = replace(tables.PAYMENTS_CURRENCY_ADJUSTED, arrives_dated=isinstance(book, StoredBook))
+    # Payments cleaned on the fly are not grouped by date, as the stored ones are.
+    spec = _written_once(tables.PAYMENTS_CURRENCY_ADJUSTED)
+    spec = replace(spec, arrives_dated=isinstance(book, StoredBook))
     return Lakehouse(spark).store(spec, payments_in_usd(book.payments, book.rates))
 
 
@@ -212,5 +254,10 @@ def _with_silver(spark: SparkSession, source: BookSource, *specs: TableSpec) ->
         tables.LOANS_SILVER: book.loans,
         tables.PAYMENTS_SILVER: book.payments,
     }
-    run_together(spark, [partial(lake.store, spec, clean[spec]) for spec in specs])
+    run_together(spark, [partial(lake.store, _written_once(spec), clean[spec]) for spec in specs])
     return lake
+
+
+def _written_once(spec: TableSpec) -> TableSpec:
+    """The layout for a trial table that is never merged into: months, which make fewer files."""
+    return replace(spec, daily=False)

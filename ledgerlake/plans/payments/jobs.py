@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from ledgerlake.book import BookSource, open_book
 from ledgerlake.lakehouse import Lakehouse
-from ledgerlake.operators.history import label_changes
+from ledgerlake.operators.history import deleted_rows, label_changes
 from ledgerlake.operators.timeseries import split_at
-from ledgerlake.payments import cleaning, matching, monitoring, pipeline, uploads
+from ledgerlake.payments import all_sources, cleaning, matching, monitoring, pipeline, uploads
 from ledgerlake.payments.cleaning import PAYMENT_KEY
 from ledgerlake.rates.conversion import payments_in_usd
 from ledgerlake.schemas import DELIVERY_ORDER, LINE_KEY, PAYMENT
 from ledgerlake.sources.feeds import read_feed, stream_feed
 from ledgerlake.sources.files import read_csv
 from ledgerlake.sources.storage import materialize
+from ledgerlake.sources.uploads import first_versions
 
 
 def payments_bronze(spark: SparkSession, source: str) -> DataFrame:
@@ -75,6 +76,19 @@ def payments_backfill(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def payments_reupload_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Replace the first versions of uploaded files in the shared table; label each payment."""
+    lake, files = Lakehouse(spark), _uploads(spark, source)
+    shown = [*PAYMENT_KEY, "amount", "currency", "status", "transaction_timestamp", "upload_id"]
+    pipeline.SILVER_LOAD.ingest(lake, _records(spark, source))
+    pipeline.archive_uploads(lake, first_versions(files))
+    first = materialize(all_sources.refresh(lake).select(*shown, *LINE_KEY))
+    pipeline.archive_uploads(lake, files)
+    final = all_sources.refresh(lake).select(first.columns)
+    stored = label_changes(first, final, PAYMENT_KEY, label="action", same="kept").drop("previous")
+    return stored.unionByName(deleted_rows(first, final, PAYMENT_KEY, "action")).drop(*LINE_KEY)
+
+
 def read_payment_files(spark: SparkSession, source: str) -> DataFrame:
     """Read uploaded payment CSV files, checking each header and setting malformed lines aside."""
     lines = pipeline.load_uploads(Lakehouse(spark), _uploads(spark, source))
@@ -82,8 +96,8 @@ def read_payment_files(spark: SparkSession, source: str) -> DataFrame:
 
 
 def branch_payments(spark: SparkSession, source: str) -> DataFrame:
-    """The payments in the files that branches uploaded, cleaned like those of the gateway."""
-    return cleaning.clean_payments(uploads.current_records(_uploads(spark, source)))
+    """Clean the payments that branches uploaded by the silver rules, and quarantine the rejects."""
+    return pipeline.load_branch_payments(Lakehouse(spark), _uploads(spark, source)).drop(*LINE_KEY)
 
 
 def snake_case_headers(spark: SparkSession, source: str) -> DataFrame:
@@ -100,13 +114,13 @@ def export_payments_csv(spark: SparkSession, source: BookSource) -> DataFrame:
 def enrich_payments(spark: SparkSession, source: BookSource) -> DataFrame:
     """Attach each payment's loan details, and flag orphans and currency mismatches."""
     book = open_book(spark, source)
-    return matching.enrich(book.payments, book.loans)
+    return matching.enrich(book.payments, book.loans, book.references)
 
 
 def classify_payments(spark: SparkSession, source: BookSource) -> DataFrame:
     """Label each payment as under, exact or over against its loan's instalment."""
     book = open_book(spark, source)
-    return matching.classify(book.payments, book.loans)
+    return matching.classify(book.payments, book.loans, book.references)
 
 
 def duplicate_charges(spark: SparkSession, source: BookSource) -> DataFrame:

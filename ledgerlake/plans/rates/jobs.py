@@ -15,7 +15,7 @@ from ledgerlake.lakehouse import DEFAULT_ENVIRONMENT, Lakehouse, tables
 from ledgerlake.loans.cleaning import HOME_CURRENCY
 from ledgerlake.operators.history import label_changes
 from ledgerlake.operators.timeseries import split_at
-from ledgerlake.rates import conversion, daily, monitoring, payloads, pipeline
+from ledgerlake.rates import conversion, daily, inferred, monitoring, payloads, pipeline
 from ledgerlake.sources.feeds import read_feed
 from ledgerlake.sources.storage import materialize
 
@@ -120,6 +120,18 @@ def fx_schema_evolution(spark: SparkSession, source: str, cutoff: date = _NEW_YE
     return both.select(*key, "first_run_type", "data_type", "first_landing_date")
 
 
+def fx_inferred_schema_load(
+    spark: SparkSession, source: str, cutoff: date = _NEW_YEAR
+) -> DataFrame:
+    """Load payloads in two runs with the inferred schema, and unnest their wide rates record."""
+    lake = Lakehouse(spark)
+    deliveries = split_at(_responses(spark, source), "fetched_at", cutoff)
+    for run_number, arrivals in enumerate(deliveries, start=1):
+        pipeline.land(lake, arrivals)
+        inferred.load(lake, run_number)
+    return lake.read(tables.FX_INFERRED_SILVER).drop("landing_date")
+
+
 def fx_rate_calendar(spark: SparkSession, source: BookSource) -> DataFrame:
     """Each currency's usable US dollar rate for every date, carried over short gaps."""
     return daily.rate_calendar(open_book(spark, source).quotes)

@@ -5,13 +5,27 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.book import BookSource, open_book
 from ledgerlake.lakehouse import Lakehouse, tables
+from ledgerlake.operators.history import deleted_rows, label_changes
 from ledgerlake.operators.timeseries import split_at
 from ledgerlake.plans import REPORTING_DATE
-from ledgerlake.servicing import accounting, billing, ledger, pipeline, schedule, stacking, state
+from ledgerlake.servicing import (
+    accounting,
+    billing,
+    core_books,
+    journal,
+    ledger,
+    pipeline,
+    restatements,
+    schedule,
+    stacking,
+    state,
+)
 from ledgerlake.sources.feeds import read_feed, stream_feed
+from ledgerlake.sources.storage import materialize
 
 
 def repayment_schedule(spark: SparkSession, source: BookSource) -> DataFrame:
@@ -49,25 +63,26 @@ def missed_payments(
 def off_cycle_payments(spark: SparkSession, source: BookSource) -> DataFrame:
     """The payments made when their loan was not due."""
     book = open_book(spark, source)
-    return billing.off_cycle_payments(book.payments, book.loans)
+    return billing.off_cycle_payments(book.payments, book.loans, book.references)
 
 
 def loan_ledger(spark: SparkSession, source: BookSource) -> DataFrame:
     """Store originations and settled payments as one signed event ledger."""
     book = open_book(spark, source)
-    return Lakehouse(spark).store(tables.LOAN_LEDGER, ledger.loan_ledger(book.loans, book.payments))
+    events = ledger.loan_ledger(book.loans, book.payments, book.references)
+    return Lakehouse(spark).store(tables.LOAN_LEDGER, events)
 
 
 def running_balance(spark: SparkSession, source: BookSource) -> DataFrame:
     """Each loan's balance after every ledger event."""
     book = open_book(spark, source)
-    return ledger.running_balance(ledger.loan_ledger(book.loans, book.payments))
+    return ledger.running_balance(ledger.loan_ledger(book.loans, book.payments, book.references))
 
 
 def payment_allocation(spark: SparkSession, source: BookSource) -> DataFrame:
     """Apply settled payments to instalments, oldest first, and show how late each piece came."""
     book = open_book(spark, source)
-    return ledger.allocate_payments(book.loans, book.payments)
+    return ledger.allocate_payments(book.loans, book.payments, book.references)
 
 
 def loan_state(
@@ -113,6 +128,25 @@ def balance_roll_forward(
     return accounting.roll_forward(book.loans, book.payments, as_of)
 
 
+def ledger_reversal_journal(
+    spark: SparkSession, source: str, cutoff: date = date(2024, 7, 1)
+) -> DataFrame:
+    """Post credits to a journal in two runs, reversing corrected ones instead of changing them."""
+    lake = Lakehouse(spark)
+    loans = materialize(open_book(spark, source).loans.select(*ledger.ACCOUNT))
+    early, rest = split_at(read_feed(spark, source, "payment_records"), "landed_at", cutoff)
+    journal.post(lake, early, loans)
+    return journal.post(lake, rest, loans)
+
+
+def month_end_restatements(
+    spark: SparkSession, source: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """The loans whose balance or status at a month end was changed by later deliveries."""
+    records = (read_feed(spark, source, name) for name in ("loan_records", "payment_records"))
+    return restatements.month_end_restatements(*records, as_of)
+
+
 def trial_balance_bronze(spark: SparkSession, source: str) -> DataFrame:
     """Stream the core system's Parquet balance drops into the append-only bronze table."""
     drops = stream_feed(spark, source, "trial_balances")
@@ -129,6 +163,22 @@ def core_status_snapshot_merge(
     return pipeline.merge_core_statuses(lake, rest).drop("checked_through")
 
 
+def core_status_restatement(
+    spark: SparkSession, source: str, cutoff: date = date(2024, 7, 2)
+) -> DataFrame:
+    """Correct the history of core statuses by reports exported from a date on; label each row."""
+    lake, key = Lakehouse(spark), tables.CORE_STATUS_HISTORY.key
+    monthly, late = (
+        core_books.status_reports(read_feed(spark, source, name))
+        for name in ("trial_balances", "late_snapshots")
+    )
+    early, rest = split_at(monthly.union(late), "exported_at", cutoff)
+    first = materialize(pipeline.correct_core_statuses(lake, early).drop("checked_through"))
+    corrected = pipeline.correct_core_statuses(lake, rest).drop("checked_through")
+    deleted = deleted_rows(first, corrected, key).withColumn("is_current", F.lit(False))
+    return label_changes(first, corrected, key).drop("previous").unionByName(deleted)
+
+
 def reconcile_balances(spark: SparkSession, source: str) -> DataFrame:
     """Reconcile derived balances with the core system's trial balances, and store the alerts."""
     book = open_book(spark, source)

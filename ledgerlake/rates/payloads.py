@@ -41,7 +41,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 def accepted_payloads(responses: DataFrame) -> DataFrame:
     """The JSON objects that came with status 200, each on one line."""
-    accepted = classify_responses(responses).where(F.col("outcome") == LANDED)
+    return payloads_of(classify_responses(responses))
+
+
+def payloads_of(classified: DataFrame) -> DataFrame:
+    """Like :func:`accepted_payloads`, for responses that are already classified."""
+    accepted = classified.where(F.col("outcome") == LANDED)
     return accepted.select("fetch_id", on_one_line("body").alias("payload"), "landing_date")
 
 

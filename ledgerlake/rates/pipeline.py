@@ -14,6 +14,7 @@ from ledgerlake.rates import daily, payload_schema, payloads
 from ledgerlake.schemas import LANDED_PAYLOAD
 from ledgerlake.session import shuffle_partitions
 from ledgerlake.sources.files import appending, read_json_stream, read_ndjson
+from ledgerlake.sources.storage import cached
 
 _FEED = "exchange_rates"
 
@@ -29,11 +30,13 @@ def land(lake: Lakehouse, responses: DataFrame) -> None:
         earlier = on_days(landed_payloads(lake), F.col("landing_date"), days)
         dated = dated.join(earlier, "fetch_id", "left_anti")
 
-    # Ranges keep a quiet day in one file and spread a busy day over many tasks.
-    spread = dated.repartitionByRange(shuffle_partitions(lake.spark), "landing_date", "fetch_id")
-    writer = payloads.accepted_payloads(spread).write.partitionBy("landing_date")
-    appending(writer).json(lake.landing(_FEED).path)
-    failed.append(payloads.classify_responses(dated).where(F.col("outcome") != payloads.LANDED))
+    with cached(payloads.classify_responses(dated)) as classified:
+        # Ranges keep a quiet day in one file and spread a busy day over many tasks.
+        spread = payloads.payloads_of(classified).repartitionByRange(
+            shuffle_partitions(lake.spark), "landing_date", "fetch_id"
+        )
+        appending(spread.write.partitionBy("landing_date")).json(lake.landing(_FEED).path)
+        failed.append(classified.where(F.col("outcome") != payloads.LANDED))
 
 
 def land_stream(lake: Lakehouse, responses: DataFrame) -> None:
@@ -55,7 +58,7 @@ def fetch_outcomes(lake: Lakehouse) -> DataFrame:
 
 def load_bronze(lake: Lakehouse) -> DataFrame:
     """Append newly landed payloads to the bronze table, and return the table."""
-    return lake.append_stream(tables.FX_BRONZE, payloads.bronze_rows(_new_payloads(lake)))
+    return lake.append_stream(tables.FX_BRONZE, payloads.bronze_rows(new_payloads(lake)))
 
 
 def load_silver(lake: Lakehouse) -> DataFrame:
@@ -66,19 +69,22 @@ def load_silver(lake: Lakehouse) -> DataFrame:
 
 def build_gold(lake: Lakehouse) -> DataFrame:
     """Rebuild the daily rates from all of silver, which also takes in every late quote."""
-    changes = daily.daily_rate_changes(lake.read(tables.FX_SILVER))
-    return lake.store(tables.FX_GOLD, daily.order_rates(changes))
+    return lake.store(tables.FX_GOLD, daily.daily_rate_changes(lake.read(tables.FX_SILVER)))
 
 
-def evolve_schema(lake: Lakehouse) -> DataFrame:
-    """Extend the saved payload schema from newly landed files only, and return it."""
+def extend_schema(lake: Lakehouse, landed: DataFrame) -> DataFrame:
+    """Extend the saved payload schema by the fields and types of these payloads, and return it."""
     saved = lake.open_for_update(tables.FX_PAYLOAD_SCHEMA)
+    saved.merge(payload_schema.observed_fields(landed), payload_schema.widen)
+    return saved.read()
 
-    def extend(batch: DataFrame) -> None:
-        saved.merge(payload_schema.observed_fields(batch), payload_schema.widen)
 
-    return lake.follow(_new_payloads(lake), saved, extend)
+def evolve_schema(lake: Lakehouse) -> DataFrame:
+    """Extend the saved payload schema from newly landed files only, and return it."""
+    saved = lake.table(tables.FX_PAYLOAD_SCHEMA)
+    return lake.follow(new_payloads(lake), saved, partial(extend_schema, lake))
 
 
-def _new_payloads(lake: Lakehouse) -> DataFrame:
+def new_payloads(lake: Lakehouse) -> DataFrame:
+    """The landing folder as a stream."""
     return read_json_stream(lake.spark, lake.landing(_FEED).path, LANDED_PAYLOAD)

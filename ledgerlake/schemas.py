@@ -94,6 +94,14 @@ TRIAL_BALANCE = _record(
     exported_at=TimestampType(),
 )
 
+LATE_SNAPSHOT = _record(
+    snapshot_id=LongType(),
+    loan_id=_TEXT,
+    balance_date=DateType(),
+    core_status=_TEXT,
+    exported_at=TimestampType(),
+)
+
 UPLOAD = _record(
     upload_id=LongType(),
     landing_date=DateType(),

@@ -11,7 +11,7 @@ from ledgerlake.functions.money import CENT
 from ledgerlake.operators.history import type2_history
 from ledgerlake.operators.ranking import deduplicate
 from ledgerlake.operators.timeseries import distinct_days
-from ledgerlake.schemas import MONEY_TOTAL
+from ledgerlake.schemas import LATE_SNAPSHOT, MONEY_TOTAL
 from ledgerlake.servicing.state import loans_on_days
 
 MATCHED = "matched"
@@ -19,9 +19,20 @@ MATCHED = "matched"
 _BALANCE_KEY = ["balance_date", "loan_id"]
 
 
-def snapshots(trial_balances: DataFrame) -> DataFrame:
-    """One row per loan and date: the latest export, which restates any earlier one."""
-    return deduplicate(trial_balances, ["loan_id", "balance_date"], [F.desc("exported_at")])
+def status_reports(rows: DataFrame) -> DataFrame:
+    """Trial balances or late snapshots as reports of a status; only the latter have an id."""
+    if "snapshot_id" not in rows.columns:
+        rows = rows.withColumn("snapshot_id", F.lit(None).cast("long"))
+    return rows.select(*LATE_SNAPSHOT.fieldNames())
+
+
+def snapshots(reports: DataFrame) -> DataFrame:
+    """One row per loan and date: the latest export, which restates any earlier one.
+
+    Of reports exported at the same time, the late snapshot with the greatest id counts.
+    """
+    latest = [F.desc(name) for name in ("exported_at", "snapshot_id") if name in reports.columns]
+    return deduplicate(reports, ["loan_id", "balance_date"], latest)
 
 
 def reconcile(

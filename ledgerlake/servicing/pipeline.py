@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import END_OF_TIME
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.operators.conform import with_audit_time, with_source_file
-from ledgerlake.operators.joins import lookup_join
 from ledgerlake.servicing import core_books
 from ledgerlake.sources.storage import scratch_space
 
@@ -19,40 +20,50 @@ def load_bronze(lake: Lakehouse, drops: DataFrame) -> DataFrame:
     return lake.append_stream(tables.TRIAL_BALANCE_BRONZE, stamped)
 
 
-def merge_core_statuses(lake: Lakehouse, trial_balances: DataFrame) -> DataFrame:
+def merge_core_statuses(lake: Lakehouse, reports: DataFrame) -> DataFrame:
     """Extend the stored history of core statuses by later snapshots, and return it.
 
-    Only the open rows are needed for that, and they lie in a partition of their own.
+    Only the open rows of their loans are needed for that, which lie in a partition of their own.
     """
     history = lake.open_for_update(tables.CORE_STATUS_HISTORY)
     if history.exists():
-        open_rows = history.read_days([END_OF_TIME])
-        versions = core_books.status_versions(trial_balances, open_rows)
+        reported = reports.select("loan_id").distinct()
+        open_rows = history.read_days([END_OF_TIME]).join(reported, "loan_id", "left_semi")
+        versions = core_books.status_versions(reports, open_rows)
         history.replace_matching(open_rows.select("loan_id", "valid_to"), versions)
     else:
-        history.upsert(core_books.status_versions(trial_balances))
+        history.upsert(core_books.status_versions(reports))
     return history.read()
 
 
-def update_core_history(lake: Lakehouse) -> DataFrame:
-    """Merge the bronze snapshots that are new into the history of core statuses, and return it.
+def correct_core_statuses(lake: Lakehouse, reports: DataFrame) -> DataFrame:
+    """Take status reports of any age into the history of core statuses, and return it.
 
-    A late or restated snapshot can change closed rows, so the few loans that have one are rebuilt
-    from all their snapshots in bronze.
+    A late or restated report can change closed rows, so the loans that have one are rebuilt from
+    their stored snapshots. The other loans' histories are only extended.
     """
     history = lake.open_for_update(tables.CORE_STATUS_HISTORY)
-    bronze = lake.table(tables.TRIAL_BALANCE_BRONZE)
-
-    def merge(batch: DataFrame) -> None:
-        if history.exists():
-            with scratch_space(lake.spark) as scratch:
-                open_rows = history.read_days([END_OF_TIME])
-                restated = scratch.keep(core_books.restated_loans(batch, open_rows))
-                archived = lookup_join(bronze.read(), restated, ["loan_id"], "left_semi")
-                history.replace_matching(restated, core_books.status_versions(archived))
-        merge_core_statuses(lake, batch)
-
-    return lake.follow(bronze.read_stream(), history, merge)
+    archive = lake.open_for_update(tables.CORE_SNAPSHOTS)
+    archive.merge(reports, core_books.snapshots)
+    if history.exists():
+        with scratch_space(lake.spark) as scratch:
+            open_rows = history.read_days([END_OF_TIME])
+            restated = scratch.keep(core_books.restated_loans(reports, open_rows))
+            archived = archive.read().join(restated, "loan_id", "left_semi")
+            history.replace_matching(restated, core_books.status_versions(archived))
+    return merge_core_statuses(lake, reports)
+
+
+def update_core_history(lake: Lakehouse, late_snapshots: DataFrame | None = None) -> DataFrame:
+    """Correct the history by a stream of late snapshots or, without one, by new bronze balances."""
+    is_late = late_snapshots is not None
+    new = late_snapshots if is_late else lake.table(tables.TRIAL_BALANCE_BRONZE).read_stream()
+    return lake.follow(
+        core_books.status_reports(new),
+        lake.table(tables.CORE_STATUS_HISTORY),
+        partial(correct_core_statuses, lake),
+        name="late_snapshots" if is_late else None,
+    )
 
 
 def reconcile(

@@ -51,7 +51,7 @@ def loans_on(
         .join(paid, ACCOUNT, "left")
         .withColumn("paid", F.zeroifnull("paid").cast(MONEY_TOTAL))
     )
-    return _with_standing(credited, F.lit(as_of), default_days)
+    return with_standing(credited, F.lit(as_of), default_days)
 
 
 def loan_state(
@@ -160,10 +160,13 @@ def _sample_spans(
     spans: DataFrame, days: Column, default_days: int = DEFAULT_AFTER_DAYS
 ) -> DataFrame:
     sampled = spans.withColumn("day", F.explode(days)).drop("span_from", "span_to")
-    return _with_standing(sampled, F.col("day"), default_days)
+    return with_standing(sampled, F.col("day"), default_days)
 
 
-def _with_standing(credited: DataFrame, day: Column, default_days: int) -> DataFrame:
+def with_standing(
+    credited: DataFrame, day: Column, default_days: int = DEFAULT_AFTER_DAYS
+) -> DataFrame:
+    """Add the amounts, days past due and status on ``day`` to loans with a column ``paid``."""
     status = (
         F.when(F.col("next_due_date").isNull(), PAID_OFF)
         .when(F.col("days_past_due") >= default_days, DEFAULT)

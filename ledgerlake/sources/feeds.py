@@ -13,6 +13,7 @@ FEED_SCHEMAS = {
     "loan_records": schemas.LOAN_RECORD,
     "payment_records": schemas.PAYMENT_RECORD,
     "trial_balances": schemas.TRIAL_BALANCE,
+    "late_snapshots": schemas.LATE_SNAPSHOT,
     "loan_uploads": schemas.UPLOAD,
     "payment_uploads": schemas.UPLOAD,
     "currency_lookup": schemas.CURRENCY,

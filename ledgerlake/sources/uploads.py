@@ -28,6 +28,11 @@ def last_versions(uploads: DataFrame) -> DataFrame:
     return deduplicate(uploads, FILE_KEY, [F.desc("uploaded_at"), F.desc("upload_id")])
 
 
+def in_last_versions(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The lines that come from the latest upload of their file."""
+    return lines.join(last_versions(uploads), "upload_id", "left_semi")
+
+
 def reuploaded_files(uploads: DataFrame) -> DataFrame:
     """The files that were uploaded more than once."""
     return uploads.groupBy(*FILE_KEY).count().where(F.col("count") > 1).drop("count")

@@ -32,6 +32,7 @@ def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
         "trial_balances": _with_copies(random, _balances(random)),
         "loan_uploads": _loan_uploads(),
         "payment_uploads": _payment_uploads(random),
+        "late_snapshots": _late_snapshots(random),
         "currency_lookup": [
             {"currency": "PHP", "customer_location": "Philippines", "market": "Local"},
             {"currency": "USD", "customer_location": ' "US", A\\ ', "market": "Global"},
@@ -188,6 +189,20 @@ def _balances(random: Random) -> list[dict]:
     ]
 
 
+def _late_snapshots(random: Random) -> list[dict]:
+    days = ["2023-12-31", "2024-01-15", "2024-02-29", "2024-04-30", "2024-05-01", "2024-09-30"]
+    return [
+        {
+            "snapshot_id": number,
+            "loan_id": f"L{random.randrange(33)}",
+            "balance_date": date.fromisoformat(day),
+            "core_status": random.choice(["Active", "Active", "Closed", None]),
+            "exported_at": random.choice([utc(day) + timedelta(days=90), utc("2024-07-02")]),
+        }
+        for number, day in enumerate(random.choices(days, k=150), start=-20)
+    ]
+
+
 def _loan_uploads() -> list[dict]:
     whole = {name: value for name, value in loan(first_name="Añá").items() if name != "landed_at"}
     lines = [

@@ -5,14 +5,13 @@ from __future__ import annotations
 import json
 from datetime import date
 
+import pyarrow.compute as pc
 import pytest
 
 from ledgerlake import daily_run
-from ledgerlake.book import StoredBook
 from ledgerlake.cli import main
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.operators.quality import KeyViolation
-from ledgerlake.plans.marts.jobs import delinquency_aging
 from ledgerlake.plans.registry import JOBS
 from ledgerlake.schemas import LOAN
 from ledgerlake.sources.feeds import read_feed
@@ -79,8 +78,19 @@ def test_every_stage_can_be_started_alone(spark, tmp_path, awkward_source, awkwa
     backfilled = awkward_definitions["payments_backfill"]
     uploaded = lake.read(tables.UPLOADED_PAYMENTS).select(*backfilled.column_names)
     assert_same(uploaded, backfilled, ignore=["reloaded"])
-    aging = delinquency_aging(spark, StoredBook(lake))
-    assert_same(aging, awkward_definitions["delinquency_aging"])
+    history = awkward_definitions["core_status_restatement"]
+    history = history.filter(pc.field("change_type") != "deleted")
+    assert_same(lake.read(tables.CORE_STATUS_HISTORY), history, ["change_type", "checked_through"])
+
+    for command, name, expected in (
+        ("job", "delinquency_aging", "delinquency_aging"),
+        ("report", "dashboard", "gold_dashboard_report"),
+    ):
+        output = str(tmp_path / name)
+        main([command, name, *place[2:], "--as-of", "2024-07-28", "--output", output])
+        assert_same(spark.read.parquet(output), awkward_definitions[expected])
+    with pytest.raises(SystemExit, match="needs --source"):
+        main(["job", "delivery_audit", *place[2:]])
 
 
 def test_a_failed_feed_stops_the_marts(lake, tmp_path):

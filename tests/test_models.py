@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from ledgerlake.book import SourceBook
-from ledgerlake.ml import anomalies, forecast, payment_failure, segments
+from ledgerlake.ml import anomalies, classifier, forecast, payment_failure, pipeline, segments
 from ledgerlake.plans.models import jobs as models
-from tests.builders import loan, loans_of, payment, payments_of
+from ledgerlake.sources.feeds import stream_feed
+from tests.builders import deliver, loan, loans_of, payment, payments_of, write_source
 from tests.compare import assert_same, rows
 
 
@@ -106,7 +107,7 @@ def test_one_absurd_payment_does_not_inflate_other_forecasts(spark):
     assert 0 < sum(row.forecast_amount for row in days.collect()) < 2 * 400
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_compact_and_settled(spark, sample_source, scale):
     borrowers = models.borrower_segments(spark, sample_source(scale)).toPandas()
     points = borrowers[list(segments.MEASURES)]
@@ -167,3 +168,45 @@ def test_every_odd_application_gets_a_finite_score(spark, awkward_source, awkwar
     scores = rows(models.application_anomaly_scores(spark, awkward_source), "anomaly_score")
     assert len(scores) == awkward_definitions["loans_silver"].num_rows
     assert all(0 <= score < float("inf") for (score,) in scores)
+
+
+def test_tight_clusters_far_apart_still_fill_five_segments(spark):
+    young = [loan(f"Y{n}", "2024-07-01") for n in range(120)]
+    old = [loan(f"O{n}", "2023-07-01") for n in range(120)]
+    at = "2024-07-02 10:00:00"
+    paid = [payment(f"{400 + n / 100:.2f}", at, loan_reference_id=f"Y{n}") for n in range(120)]
+    paid += [payment("1200", at, loan_reference_id=f"O{n}") for n in range(60)]
+    loans, payments = loans_of(spark, *young, *old), payments_of(spark, *paid)
+    found = segments.segment(segments.behaviour(loans, payments, date(2024, 7, 28)))
+    assert rows(found.select("segment").distinct()) == [(n,) for n in range(5)]
+
+
+def test_an_input_beyond_its_bounds_counts_as_the_nearer_bound(spark):
+    scores = spark.createDataFrame([(None,), (449,), (450,), (9999,)], "score int")
+    steps = scores.selectExpr("score", classifier.in_steps("score", 650, 5, (450, 850)))
+    assert rows(steps) == [(None, 0), (449, -40), (450, -40), (9999, 40)]
+
+
+def test_saved_models_score_each_valid_line_once_without_training(
+    spark, lake, tmp_path, monkeypatch
+):
+    attempts = [payment(), payment(status="FAILED", payment_channel="Bank")]
+    source = write_source(tmp_path, loan_records=[loan(), loan(None)], payment_records=attempts * 2)
+    book = SourceBook(spark, source)
+
+    def score():
+        streams = (stream_feed(spark, source, feed) for feed in ("loan_records", "payment_records"))
+        scores = pipeline.score_arrivals(lake, *streams, book.loans)
+        return rows(scores, "feed", "line_number", "probability")
+
+    with pytest.raises(classifier.MissingModel, match="default_risk"):
+        score()
+    pipeline.train(lake, book, date(2024, 12, 31), date(2024, 12, 31))
+    monkeypatch.delattr(classifier, "fit")
+    first = score()
+    assert [feed for feed, *_ in first] == ["loans", "payments", "payments"]
+
+    later = [payment(status="PENDING"), payment(loan_reference_id="?", payment_channel="New")]
+    deliver(source, "payment_records", [attempts[0], *later])
+    *earlier, pending, orphan = score()
+    assert earlier == first and pending[2] == first[1][2] < first[2][2] and 0 < orphan[2] < 1

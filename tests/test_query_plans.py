@@ -15,13 +15,16 @@ from ledgerlake.servicing.billing import due_loans
 
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 REPORTS = (
+    "borrower_fuzzy_match",
     "convert_currency",
     "delinquency_aging",
     "due_pool_counts",
     "duplicate_charges",
     "fx_revaluation",
     "loan_stacking",
+    "payment_allocation",
     "roll_rates",
+    "running_balance",
     "vintage_curves",
 )
 
@@ -72,4 +75,10 @@ def test_a_report_reads_only_the_nested_fields_it_needs(book, plan_of):
 def test_reading_days_prunes_partitions(book, lake, plan_of):
     lake.store(tables.PAYMENTS_SILVER, book.payments)
     plan = plan_of(lake.table(tables.PAYMENTS_SILVER).read_days([REPORTING_DATE]))
-    assert re.search(r"PartitionFilters: .*2024-07-01", plan)
+    assert re.search(r"PartitionFilters: .*2024-07-28", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_busy_loans_are_found_from_one_raw_column(book, plan_of):
+    assert "ReadSchema: struct<loan_reference_id:string>" in plan_of(book.references)
+    assert plan_of(JOBS["enrich_payments"](book.spark, book)).count("payment_records") == 1

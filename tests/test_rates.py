@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.operators.conform import with_audit_time
 from ledgerlake.plans.rates.jobs import fx_end_to_end
-from ledgerlake.rates import conversion, daily, payload_schema, payloads, pipeline
+from ledgerlake.rates import conversion, daily, inferred, payload_schema, payloads, pipeline
 from tests.builders import deliver, frame, payment, payments_of, quote, response
 from tests.compare import rows
 
@@ -124,3 +124,23 @@ def test_the_saved_schema_reads_payloads_that_widened_it(spark, lake):
     quotes = payloads.silver_rows(with_audit_time(typed.select("payload.*"), "ingestion_timestamp"))
     rates = rows(quotes, "target_currency", "exchange_rate")
     assert rates == [("A.B", 3), ("PEG", 2), ("PEG", 2.5)]
+
+
+def test_bronze_rows_stay_readable_as_the_inferred_schema_grows(spark, lake):
+    arrivals = [
+        response("{}"),
+        quote("2024-01-01", {"PEG": 2, "TXT": 1, "YES": True}),
+        quote("2024-01-02", {"PEG": 2.5, "peg": 3, "TXT": "4e0", "NO": " 5"}),
+    ]
+    for run_number, arrival in enumerate(arrivals):
+        pipeline.land(lake, frame(spark, "fx_responses", [arrival]))
+        inferred.load(lake, run_number)
+    assert rows(inferred.load(lake, 9), "run_number", "target_currency", "exchange_rate") == [
+        (1, "PEG", 2),
+        (1, "TXT", 1),
+        (2, "PEG", 2.5),
+        (2, "TXT", 4),
+        (2, "peg", 3),
+    ]
+    stored = rows(inferred.read_bronze(lake), "fields.rates.PEG", "fields.rates.TXT")
+    assert stored == [(None, None), (2, "1"), (2.5, "4e0")]
