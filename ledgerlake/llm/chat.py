@@ -113,7 +113,9 @@ def format_conversations(
     )
     pieces = let(F.col("turns"), lambda said: _pieces(said, template, trained_roles))
     example = let(pieces, lambda laid_out: _concatenate(laid_out, template.begin))
-    return parts.select("conv_id", "part", "n_parts", F.inline(F.array(example)))
+    # As the one element of a generator, the example is built once for both of its fields.
+    built = parts.withColumn("example", F.explode(F.array(example)))
+    return built.select("conv_id", "part", "n_parts", "example.*")
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
