@@ -51,7 +51,8 @@ def lookup_join(
         raise TypeError(f"{', '.join(on)} must have the same types on both sides to hash alike")
     if fits_broadcast(lookup):
         return rows.join(lookup, list(on), how)
-    spread = F.hash(*(spread_by or [rows[number] for number in range(len(rows.columns))]))
+    hashable = [rows[number] for number, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
+    spread = F.hash(*(spread_by or hashable))
     if likely_keys is None:
         # Drawn by hash, so that the optimizer can move the sample in front of earlier shuffles.
         sample = rows.where(spread.between(0, int(_SAMPLE_SHARE * 2**32))).select(*on)
