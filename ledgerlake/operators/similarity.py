@@ -22,7 +22,7 @@ _GROWTHS = [
     if sum(map(abs, pair)) <= _MAX_EDITS
 ]
 # A block with more right texts than this is divided again.
-_CROWDED = 8
+_CROWDED = 2
 _BLOCK, _REST = "_block", "_rest"
 
 

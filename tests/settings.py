@@ -1,8 +1,9 @@
-"""Conditions that tests switch on for a while."""
+"""Conditions under which tests run."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -40,3 +41,17 @@ def cut_off(kind: type[Table], method: str, spec: TableSpec) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="cut off"):
         patch.setattr(kind, method, failing)
         yield
+
+
+def run_side_by_side(request, run: Callable[[str], object]) -> dict[str, Future]:
+    """For a fixture: the outcome of ``run`` for the ``name`` of each selected test that uses it.
+
+    Several run at a time, as small jobs leave most cores idle.
+    """
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in selected}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import duckdb
 import pytest
@@ -10,7 +10,7 @@ import pytest
 from ledgerlake.plans.definitions import definition, statements
 from ledgerlake.plans.registry import JOBS
 from tests.compare import Definitions, assert_same
-from tests.settings import plans_of_large_inputs
+from tests.settings import plans_of_large_inputs, run_side_by_side
 
 DEFINED_JOBS = [name for name in JOBS if name in statements()]
 
@@ -26,18 +26,7 @@ OPEN_COLUMNS = (
 
 
 def run_selected_jobs(request, spark, source) -> dict[str, Future]:
-    """Run the jobs of the selected tests several at a time, as small jobs leave most cores idle."""
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if request.fixturename in item.fixturenames
-    ]
-
-    def run(name):
-        return JOBS[name](spark, source).toArrow()
-
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in selected}
+    return run_side_by_side(request, lambda name: JOBS[name](spark, source).toArrow())
 
 
 @pytest.fixture(scope="module")

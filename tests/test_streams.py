@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from ledgerlake.book import SourceBook
+from ledgerlake.lakehouse import Lakehouse
 from ledgerlake.sources.feeds import stream_feed
 from ledgerlake.streaming.balances import track_balances
 from ledgerlake.streaming.channel_health import track_channel_health
@@ -19,6 +20,7 @@ from ledgerlake.streaming.retry_sessions import track_sessions
 from tests.awkward import awkward_feeds
 from tests.builders import deliver, loan, loans_of, payment, utc
 from tests.compare import assert_same, rows
+from tests.settings import run_side_by_side
 
 TRACKERS = {
     "stream_payment_dedup": (track_payment_reports, ["payment_records"]),
@@ -39,20 +41,27 @@ def forget_last_commit(lake):
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", TRACKERS)
-def test_shuffled_deliveries_with_a_replay(
-    spark, lake, tmp_path, name, awkward_source, awkward_definitions
-):
-    track, feeds = TRACKERS[name]
-    static = [SourceBook(spark, awkward_source).loans] if track is track_balances else []
+@pytest.fixture(scope="module")
+def replayed(request, spark, tmp_path_factory, awkward_source):
+    def in_three_deliveries(name):
+        lake, source = Lakehouse(spark), str(tmp_path_factory.mktemp(name, numbered=False))
+        track, feeds = TRACKERS[name]
+        static = [SourceBook(spark, awkward_source).loans] if track is track_balances else []
+        for number, part in enumerate((slice(0, -40), slice(-40, -10), slice(-10, None))):
+            for feed in feeds:
+                deliver(source, feed, records[feed][part])
+            stored = track(lake, *(stream_feed(spark, source, feed) for feed in feeds), *static)
+            if number == 1:
+                forget_last_commit(lake)
+        return stored
+
     records = awkward_feeds()
-    for number, part in enumerate((slice(0, -40), slice(-40, -10), slice(-10, None))):
-        for feed in feeds:
-            deliver(tmp_path, feed, records[feed][part])
-        stored = track(lake, *(stream_feed(spark, str(tmp_path), feed) for feed in feeds), *static)
-        if number == 1:
-            forget_last_commit(lake)
-    assert_same(stored, awkward_definitions[name])
+    return run_side_by_side(request, in_three_deliveries)
+
+
+@pytest.mark.parametrize("name", TRACKERS)
+def test_shuffled_deliveries_with_a_replay(name, replayed, awkward_definitions):
+    assert_same(replayed[name].result(), awkward_definitions[name])
 
 
 @pytest.fixture
