@@ -8,8 +8,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import fits_broadcast
-
 
 def words(text: Column) -> Column:
     """The words of a text; none for null."""
@@ -41,9 +39,9 @@ def whole_row(rows: DataFrame) -> Column:
 
 
 def narrow_side(verdicts: DataFrame) -> DataFrame:
-    """Mark stored rows of a few small columns for a join with whole documents.
+    """Mark rows of a few small columns for a join with whole documents on their unique key.
 
-    They are broadcast if within the session's limit, and else hashed partition by partition.
-    Either way the texts are not sorted.
+    They grow with the corpus, so they are never broadcast. They are hashed partition by partition,
+    which spares the texts a sort.
     """
-    return verdicts.hint("broadcast" if fits_broadcast(verdicts) else "shuffle_hash")
+    return verdicts.hint("shuffle_hash")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import narrow_side, whole_row, words
 from ledgerlake.operators.running import running_totals
-from ledgerlake.sources.storage import materialize, scratch_space
+from ledgerlake.sources.storage import scratch_space
 
 Source = str | None
 Weights = Mapping[Source, float]
@@ -109,7 +109,7 @@ def mix_sources(
     rows = docs.select(identity, whole_row(docs).alias("row"))
     drawn = _draw(docs, mixture, id_column, source, text).where(F.col("copies") > 0)
     wanted = drawn.select(F.struct("id", "source", "key").alias("identity"), "copies")
-    joined = rows.join(narrow_side(materialize(wanted)), "identity")
+    joined = rows.join(narrow_side(wanted), "identity")
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
