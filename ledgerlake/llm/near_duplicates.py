@@ -123,7 +123,7 @@ def _groups(docs: DataFrame, search: NearDuplicateSearch, id_column: str, text:
             .agg(first.alias("first"), F.count("*").alias("copies"))
             .select("fingerprint", "copies", "first.*")
         )
-        places = scratch.keep(_neighbourhoods(originals, search, scratch))
+        places = _neighbourhoods(originals, search, scratch)
         candidates = texts.join(narrow_side(places), ["id", "key"])
         candidates = scratch.keep(drop_copies(candidates, ["id", "key", "anchor"]))
         components = merge_groups(_link_cells(candidates, search), scratch)
@@ -152,26 +152,29 @@ def _neighbourhoods(
     """The members of each neighbourhood, named by its ``anchor``, and its number of ``cells``.
 
     A bucket is led by its smallest id and goes, whole, to the smallest leader of that document's
-    own buckets. Buckets are counted by partial aggregation, and adaptive execution splits the
-    joins of crowded ones.
+    own buckets. Buckets are counted by partial aggregation, and joined back with salt.
     """
     entries = originals.select("id", F.explode("bands").alias("bucket"))
-    shared = (
+    shared = scratch.keep(
         entries.groupBy("bucket")
         .agg(F.min("id").alias("leader"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
+        .drop("size")
     )
-    led = scratch.keep(entries.join(shared, "bucket").select("leader", "id").distinct())
-    homes = led.groupBy("id").agg(F.min("leader")).toDF("leader", "anchor")
-    anchors = led.join(homes, "leader").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    led = lookup_join(entries, shared, ["bucket"], spread_by=["id"]).select("leader", "id")
+    led = scratch.keep(led.distinct())
+    homes = scratch.keep(led.groupBy("id").agg(F.min("leader")).toDF("leader", "anchor"))
+    pooled = lookup_join(led, homes, ["leader"])
+    anchors = pooled.groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     members = scratch.keep(
         originals.join(anchors, "id").select(
             "id", "key", "n_shingles", F.explode("anchors").alias("anchor")
         )
     )
     cells = F.least(F.ceil(F.sum(_weight(search))), F.ceil(F.count("*") / 2)).alias("cells")
-    crowded = members.groupBy("anchor").agg(cells).where(F.col("cells") > 1)
-    return members.join(crowded, "anchor", "left").fillna({"cells": 1})
+    sizes = members.groupBy("anchor").agg(cells, F.min("n_shingles").alias("smallest"))
+    crowded = scratch.keep(sizes.where(F.col("cells") > 1))
+    return lookup_join(members, crowded, ["anchor"], "left").fillna({"cells": 1})
 
 
 def _draw(choices: Column, purpose: str) -> Column:
@@ -232,12 +235,10 @@ def _able_to_link(crowded: DataFrame, search: NearDuplicateSearch) -> DataFrame:
         .groupBy("anchor", "key")
         .agg(F.count("*").alias("own"))
     )
-    smallest = crowded.groupBy("anchor").agg(F.min("n_shingles").alias("smallest"))
     most_shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
     return (
-        crowded.join(smallest, "anchor")
-        .join(own, ["anchor", "key"], "left")
+        crowded.join(own, ["anchor", "key"], "left")
         .where(most_shared * ratio.denominator >= least_union * ratio.numerator)
         .select(crowded.columns)
     )
