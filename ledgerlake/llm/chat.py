@@ -127,7 +127,6 @@ def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     only_part = {"part": F.lit(0), "n_parts": F.lit(1)}
     if overlong.isEmpty():
         return rows.withColumns(only_part)
-    keyed = keyed.withColumn("key", F.col("key").cast(overlong.schema["key"].dataType))
     ordinary = lookup_join(keyed, overlong, ["key"], "left_anti").withColumns(only_part)
     numbered = running_totals(
         lookup_join(keyed, overlong, ["key"]), ["conv_id"], ["said"], {"number": F.lit(1)}
