@@ -46,24 +46,30 @@ def judge_urls(
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW!r} or {BLOCK!r}")
     host, path = host_and_path(F.col(url))
-    parsed = pages.withColumns({"host": host, "path": path}).drop("rule", "verdict")
+    parsed = pages.select(whole_row(pages).alias("row"), host.alias("host"), path.alias("path"))
+    # Addresses compress so well that their stored size would pass for small; digests do not.
+    parsed = parsed.withColumn("address", _digest(F.col("host"), F.col("path")))
     with scratch_space(pages.sparkSession) as scratch:
         compiled = scratch.keep(_compile(rules))
         prefixes = scratch.keep(compiled.select(_prefix("digest")).distinct())
-        lookups = parsed.select("host", "path", F.explode(_lookups(compiled)).alias("digest"))
-        hits = lookup_join(
-            lookups.select("*", _prefix("digest")), prefixes, ["prefix"], "left_semi"
-        )
+        lookups = parsed.withColumn("digest", F.explode(_lookups(compiled)))
+        # Copies of one URL differ in this hash of their row, by which the joins spread them.
+        lookups = lookups.select("address", "digest", _prefix("digest"), _spread(pages))
+        hits = lookup_join(lookups, prefixes, ["prefix"], "left_semi").drop("prefix")
         precedence = F.struct(F.length("rule"), "labels", "rule", "verdict")
         decided = materialize(
-            lookup_join(hits.drop("prefix"), compiled, ["digest"])
-            .groupBy("host", "path")
+            lookup_join(hits, compiled, ["digest"])
+            .groupBy("address")
             .agg(F.max(precedence).alias("winner"))
-            .select("host", "path", "winner.rule", "winner.verdict")
+            .select("address", "winner.rule", "winner.verdict")
         )
-    judged = lookup_join(parsed, decided, ["host", "path"], "left")
-    columns = [judged[f"`{name.replace('`', '``')}`"] for name in parsed.columns]
-    return judged.select(*columns, "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
+    judged = lookup_join(
+        parsed.select("*", _spread(pages)), decided, ["address"], "left", ["spread"]
+    )
+    row = F.col("row")
+    for name in ("host", "path", "rule", "verdict"):
+        row = row.withField(name, F.col(name))
+    return judged.fillna({"verdict": default}).select(row.alias("row")).select("row.*")
 
 
 def drop_blocked(
@@ -80,6 +86,11 @@ def _digest(host: Column, path: Column) -> Column:
     return F.unhex(F.sha2(F.concat(host, F.lit("?"), path), 256))
 
 
+def _spread(pages: DataFrame) -> Column:
+    hashable = [F.col("row")[name] for name, kind in pages.dtypes if "map<" not in kind]
+    return F.hash(*hashable).alias("spread")
+
+
 def _prefix(digest: str) -> Column:
     return F.substring(digest, 1, _PREFIX_BYTES).alias("prefix")
 
