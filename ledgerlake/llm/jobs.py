@@ -18,7 +18,7 @@ from ledgerlake.llm.near_duplicates import NearDuplicateSearch, near_duplicate_g
 from ledgerlake.llm.neighbours import nearest_neighbours
 from ledgerlake.llm.pieces import Vocabulary
 from ledgerlake.llm.quality import score_quality
-from ledgerlake.llm.tokenization import decode_pieces, encode_pieces
+from ledgerlake.llm.tokenization import encode_pieces
 from ledgerlake.llm.urls import ALLOW, BLOCK, judge_urls
 from ledgerlake.sources.storage import scratch_space
 
@@ -106,14 +106,9 @@ def license_findings(spark: SparkSession, source: str) -> DataFrame:
 
 def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``ids`` and whether decoding them restores its text."""
-    vocabulary = Vocabulary(model_path)
-    encoded = encode_pieces(docs.select("doc_id", "text"), vocabulary)
-    return decode_pieces(encoded, vocabulary, text="decoded").select(
-        "doc_id",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        "ids",
-        F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"),
-    )
+    encoded = encode_pieces(docs.select("doc_id", "text"), Vocabulary(model_path))
+    n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "round_trip")
 
 
 def piece_ids(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:

@@ -10,9 +10,11 @@ has no boundary to fix, so it is backtraced where it is read, without a shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,38 +40,53 @@ _CHUNKS_PER_BATCH = 64
 
 
 def encode_pieces(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    text: str = "text",
-    ids: str = "ids",
-    chunk_chars: int = 1 << 15,
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", chunk_chars: int = 1 << 15
 ) -> DataFrame:
     """Add the ``ids`` that the SentencePiece library gives each whole text, whatever its length.
 
     Only where a unigram model has equally good segmentations may another of them be chosen.
-    Decoding restores the text as far as the model's normalisation allows; as in the library, a
-    literal U+2581 comes back as a space.
+    ``round_trip`` says whether decoding the ids restores the text. It does unless the model's
+    normalisation loses something; as in the library, a literal U+2581 comes back as a space.
 
     A null text has null ids and an empty one none. Every row stays, with all its columns; no id
     column is needed, and equal giant texts are encoded once. No rows give no rows.
     """
     if chunk_chars < 1:
         raise ValueError("a chunk needs at least one character")
-    spark, search = docs.sparkSession, PathSearch(vocabulary)
-    body = F.col(text)
+    spark, search, decoder = docs.sparkSession, PathSearch(vocabulary), Decoder(vocabulary)
+    rows = docs.select(whole_row(docs).alias("row"))
+    body = F.col("row")[text]
     is_giant = F.coalesce(F.octet_length(body) > chunk_chars, F.lit(False))
-    encoded = apply_kernel(spark, lambda: Encoder(search).encode, body, "array<int>")
-    ordinary = docs.where(~is_giant).withColumn(ids, F.when(body.isNotNull(), encoded))
 
-    digest = F.sha2(body, 256).alias("digest")
-    giants = materialize(docs.where(is_giant).select(digest, whole_row(docs).alias("row")))
+    def unpacked(encoded: DataFrame) -> DataFrame:
+        row = F.col("row").withField("ids", F.when(body.isNotNull(), F.col("ids")))
+        whole = row.withField("round_trip", F.col("round_trip"))
+        return encoded.select(whole.alias("row")).select("row.*")
+
+    encoded = apply_kernel(
+        spark,
+        lambda: partial(_encode_and_check, Encoder(search), decoder),
+        body,
+        "struct<ids:array<int>,round_trip:boolean>",
+    )
+    ordinary = rows.where(~is_giant).select("row", encoded.alias("found")).select("row", "found.*")
+    giants = materialize(rows.where(is_giant).withColumn("digest", F.sha2(body, 256)))
     if giants.isEmpty():
-        return ordinary
-    distinct = drop_copies(giants.select("digest", F.col(f"row.{text}").alias("text")), ["digest"])
-    scanned = giants.join(_scan(distinct, search, chunk_chars), "digest", "left")
-    found = F.coalesce("ids", F.array().cast("array<int>"))
-    rows = scanned.select(F.col("row").withField(ids, found).alias("row")).select("row.*")
-    return ordinary.union(rows)
+        return unpacked(ordinary)
+
+    distinct = drop_copies(giants.select("digest", body.alias("text")), ["digest"])
+    scanned = decode_pieces(_scan(distinct, search, chunk_chars), vocabulary)
+    is_restored = (F.sha2("text", 256) == F.col("digest")).alias("round_trip")
+    joined = giants.join(scanned.select("digest", "ids", is_restored), "digest", "left")
+    # A model's normalisation may leave nothing of a text, which then has no chunks.
+    joined = joined.withColumn("ids", F.coalesce("ids", F.array())).fillna({"round_trip": False})
+    return unpacked(ordinary).union(unpacked(joined))
+
+
+def _encode_and_check(encoder: Encoder, decoder: Decoder, texts: pa.Array) -> pa.StructArray:
+    ids = encoder.encode(texts)
+    is_restored = pc.equal(decoder.decode(ids), texts.fill_null(""))
+    return pa.StructArray.from_arrays([ids, is_restored], ["ids", "round_trip"])
 
 
 def decode_pieces(

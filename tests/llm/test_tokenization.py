@@ -137,9 +137,15 @@ def test_giant_odd_and_repeated_rows_make_the_round_trip(spark, vocabulary, libr
     expected = [(n, text and library.encode(text), text, "x") for n, text in enumerate(texts)]
     expected[1] = (1, [], "", "x")
     assert found[::2] == found[1::2] == expected
+    assert encoded.where("round_trip").count() == 2 * len(texts)
     assert encode_pieces(docs.limit(0), vocabulary).count() == 0
 
 
+def test_a_text_that_the_model_cannot_restore_is_flagged(spark, vocabulary):
+    encoded = encode_pieces(texts_frame(spark, ["a▁b", "a▁b" * 20]), vocabulary, chunk_chars=30)
+    assert rows(encoded, "round_trip") == [(False,), (False,)]
+
+
 def test_sample_documents_get_the_librarys_ids(spark, sample_source, library):
     found = by_id(piece_ids(spark, sample_source("sf0.01")))
     for doc in read_table(spark, sample_source("sf0.01"), "documents").collect():
