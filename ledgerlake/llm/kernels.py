@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,21 @@ def apply_kernel(
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
 
 
+def per_worker(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size, which each Python worker then keeps from task to task."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    """Unpickles as the given object, also where this package is not installed."""
+
+    def __init__(self, value: object) -> None:
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
+
+
 def _halved_to_fit(batch: pa.Array) -> Iterator[pa.Array]:
     if len(batch) > 1 and batch.nbytes > 2 * BATCH_BYTES:
         yield from _halved_to_fit(batch[: len(batch) // 2])

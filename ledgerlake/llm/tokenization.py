@@ -15,11 +15,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import whole_row
-from ledgerlake.llm.kernels import Kernel, apply_kernel, limit_batches
+from ledgerlake.llm.kernels import Kernel, apply_kernel, limit_batches, per_worker
 from ledgerlake.llm.max_plus import PathSearch, boundary_states
 from ledgerlake.llm.piece_codec import Decoder, Encoder
 from ledgerlake.llm.pieces import Vocabulary
@@ -53,7 +54,9 @@ def encode_pieces(
     """
     if chunk_chars < 1:
         raise ValueError("a chunk needs at least one character")
-    spark, search, decoder = docs.sparkSession, PathSearch(vocabulary), Decoder(vocabulary)
+    spark, decoder = docs.sparkSession, Decoder(vocabulary)
+    # The vocabulary bounds its size. A worker's later tasks reuse the words that it has searched.
+    encoder = per_worker(spark, Encoder(PathSearch(vocabulary)))
     rows = docs.select(whole_row(docs).alias("row"))
     body = F.col("row")[text]
     is_giant = F.coalesce(F.octet_length(body) > chunk_chars, F.lit(False))
@@ -65,7 +68,7 @@ def encode_pieces(
 
     encoded = apply_kernel(
         spark,
-        lambda: partial(_encode_and_check, Encoder(search), decoder),
+        lambda: partial(_encode_and_check, encoder.value, decoder),
         body,
         "struct<ids:array<int>,round_trip:boolean>",
     )
@@ -75,7 +78,7 @@ def encode_pieces(
         return unpacked(ordinary)
 
     distinct = drop_copies(giants.select("digest", body.alias("text")), ["digest"])
-    scanned = decode_pieces(_scan(distinct, search, chunk_chars), vocabulary)
+    scanned = decode_pieces(_scan(distinct, encoder, chunk_chars), vocabulary)
     is_restored = (F.sha2("text", 256) == F.col("digest")).alias("round_trip")
     joined = giants.join(scanned.select("digest", "ids", is_restored), "digest", "left")
     # A model's normalisation may leave nothing of a text, which then has no chunks.
@@ -102,13 +105,13 @@ def decode_pieces(
     return rows.withColumn(text, decoded)
 
 
-def _scan(texts: DataFrame, search: PathSearch, chunk_chars: int) -> DataFrame:
+def _scan(texts: DataFrame, shared: Broadcast[Encoder], chunk_chars: int) -> DataFrame:
     """The ``ids`` of each ``digest``'s ``text``, with its chunks spread over the cluster."""
     spark = texts.sparkSession
     limit_batches(spark)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(search)
+        encoder = shared.value
         for row in (row for batch in batches for row in batch.to_pylist()):
             chunks = [
                 chunk | {"digest": row["digest"], "chunk": number}
@@ -118,7 +121,7 @@ def _scan(texts: DataFrame, search: PathSearch, chunk_chars: int) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(chunks[start : start + _CHUNKS_PER_BATCH], _CHUNK)
 
     def for_each_chunk(method, result_type: pa.DataType) -> Kernel:
-        encoder = Encoder(search)
+        encoder = shared.value
         return lambda chunks: pa.array(
             [method(encoder, *chunk.values()).tolist() for chunk in chunks.to_pylist()], result_type
         )
