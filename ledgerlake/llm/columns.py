@@ -38,6 +38,15 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(rows["*"])
 
 
+def with_fields(rows: DataFrame, results: Column) -> DataFrame:
+    """Add the fields of a struct, computed once, as columns in place of any of the same names."""
+    both = rows.select(whole_row(rows).alias("row"), results.alias("results"))
+    row = F.col("row")
+    for name in both.schema["results"].dataType.names:
+        row = row.withField(name, F.col("results")[name])
+    return both.select(row.alias("row")).select("row.*")
+
+
 def narrow_side(verdicts: DataFrame) -> DataFrame:
     """Mark rows of a few small columns for a join with whole documents on their unique key.
 

@@ -1,7 +1,8 @@
 """Ready-made corpus jobs. Each takes a session and a source folder and returns its whole result.
 
-The folder holds ``documents``, ``pages``, ``conversations`` and ``embeddings`` as Parquet, each one
-file or a folder of files with the ending ``.parquet``. A job needs only the table that it reads.
+The folder holds ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings`` as
+Parquet, each one file or a folder of files with the ending ``.parquet``. A job needs only the
+tables that it reads.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from ledgerlake.llm import warc
 from ledgerlake.llm.chat import audit_examples, format_conversations
 from ledgerlake.llm.language import identify_language, train_language_model
 from ledgerlake.llm.licenses import scan_licenses
+from ledgerlake.llm.merkle import build_manifest, proof_digest
 from ledgerlake.llm.mixing import Mixture, plan_mixture, repeating_weights
 from ledgerlake.llm.near_duplicates import NearDuplicateSearch, near_duplicate_groups
 from ledgerlake.llm.neighbours import nearest_neighbours
 from ledgerlake.llm.pieces import Vocabulary
 from ledgerlake.llm.quality import score_quality
+from ledgerlake.llm.quality_classifier import classify_quality, train_quality_classifier
 from ledgerlake.llm.tokenization import encode_pieces
 from ledgerlake.llm.urls import ALLOW, BLOCK, judge_urls
 from ledgerlake.sources.storage import scratch_space
@@ -137,3 +140,31 @@ def language_predictions(
     model = train_language_model(docs.where(~held_out), Vocabulary(model_path))
     predicted = identify_language(docs.select("doc_id", "text"), model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def audit_documents(originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Build the manifest of a corpus, and say for each document of a copy if it is unchanged."""
+    return build_manifest(originals).versions(copies).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        F.col("new_root").alias("folded_root"),
+        "verified",
+        F.array_size("copied").alias("copied_nodes"),
+    )
+
+
+def quality_scores(spark: SparkSession, source: str, min_score: float = 0.3) -> DataFrame:
+    """Score every document's quality. A fifth is ``held_out`` of training, to judge it by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    labels = read_table(spark, source, "labels").where(~held_out)
+    return classify_quality(docs, train_quality_classifier(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= min_score).cast("int").alias("predicted"),
+        "good_share",
+    )
