@@ -25,11 +25,8 @@ def unquote(field: Column) -> Column:
     return empty_to_null(F.when(field.startswith('"'), inner).otherwise(field))
 
 
-def split_csv_records(content: Column, width: int) -> Column:
-    """The records of a file whose quoted fields may hold line breaks, the header first.
-
-    Where no ``width`` well-formed fields follow, just that line is taken, so one stray quote does
-    not swallow the records after it.
-    """
-    record = rf"{_FIELD_IN_LINE}(?:,{_FIELD_IN_LINE}){{{width - 1}}}"
-    return F.regexp_extract_all(content, F.lit(rf"({record}|[^\n]*?)(?:\r?\n|\z)"), 1)
+def count_separators(text: Column) -> Column:
+    """How many commas separate fields in a text; null unless it is all well-formed fields."""
+    well_formed = text.rlike(rf"\A{_FIELD_IN_LINE}(?:,{_FIELD_IN_LINE})*+\z")
+    outside_quotes = F.regexp_replace(text, '"[^"]*+"', "")
+    return F.when(well_formed, F.regexp_count(outside_quotes, F.lit(",")))

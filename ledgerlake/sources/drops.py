@@ -16,12 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.csv_text import split_csv_line, split_csv_records, unquote
 from ledgerlake.functions.json_text import is_json_object, parse_json
-from ledgerlake.functions.text import first_line, snake_case
 from ledgerlake.operators.conform import with_columns_once
 from ledgerlake.operators.running import running_totals
 from ledgerlake.schemas import FX_RESPONSE, LINEAGE, LOAN, PAYMENT
+from ledgerlake.sources.csv_records import read_csv_records
 from ledgerlake.sources.files import appending
 from ledgerlake.sources.storage import Folder, WorkFolder, scratch_space
 
@@ -51,12 +50,21 @@ def collect_loan_drops(spark: SparkSession, drops: str, source: str) -> None:
 def collect_payment_drops(spark: SparkSession, drops: str, source: str) -> None:
     """Add each new or replaced CSV file in ``drops`` to the payment records.
 
-    Quoted fields may hold line breaks, so one task reads a whole file. After a malformed record,
-    such as one with an unclosed quote, reading goes on at the next line.
+    A large file is read by many tasks, also where quoted fields hold line breaks. After a malformed
+    record, such as one with an unclosed quote, reading goes on at the next line.
     """
     _collect(_list_files(spark, drops, "*.csv"), source, "payment_records", _payment_lines)
 
 
+def read_payment_drop(spark: SparkSession, path: str, scratch: WorkFolder) -> DataFrame:
+    """Each ``record`` of one CSV file, or its ``reason`` and ``text``, with lineage and place."""
+    listed = _list_files(spark, _literal(path), "*")
+    named = listed.select("_metadata.file_name", F.col("modificationTime").alias("landed_at"))
+    lines = _payment_lines(_paths(listed) or [_literal(path)], scratch)
+    dated = lines.join(scratch.keep(named), "file_name")
+    return dated.withColumnRenamed("file_name", "source_file")
+
+
 def rejected_lines(spark: SparkSession, source: str, feed: str) -> DataFrame:
     """The dropped text that was no record of a feed, with its lineage and ``reason``."""
     return spark.read.parquet(f"{source}/{feed}_rejects.parquet").distinct()
@@ -68,8 +76,12 @@ def _list_files(spark: SparkSession, drops: str, pattern: str, **options: bool)
 
 
 def _paths(files: DataFrame) -> list[str]:
-    """The paths of listed files, escaped so that a reader does not take them for patterns."""
-    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files.select("path").collect()]
+    return [_literal(file.path) for file in files.select("path").collect()]
+
+
+def _literal(path: str) -> str:
+    """A path, escaped so that a reader does not take it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def _collect(
@@ -121,29 +133,5 @@ def _loan_lines(paths: list[str], scratch: WorkFolder) -> DataFrame:
 
 
 def _payment_lines(paths: list[str], scratch: WorkFolder) -> DataFrame:
-    """Each record after the header, numbered from 1, or its ``reason`` and ``text``.
-
-    A wrong header may be a record, so it is kept too, under the number 0.
-    """
-    names, text, fields = PAYMENT.fieldNames(), F.col("text"), F.col("fields")
-    good_header = F.transform(F.split(first_line("value"), ","), snake_case) == F.lit(names)
-    lines = (
-        scratch.spark.read.text(paths, wholetext=True)
-        .select("value", "_metadata.file_name", good_header.alias("good_header"))
-        .select(
-            "file_name",
-            "good_header",
-            F.posexplode(split_csv_records(F.col("value"), len(names))).alias("number", "text"),
-        )
-        .where((text != "") & ((F.col("number") > 0) | ~F.col("good_header")))
-    )
-    split = F.when(F.col("good_header"), split_csv_line(text, len(names)))
-    record = F.struct(*(unquote(fields[at]).alias(name) for at, name in enumerate(names)))
-    reason = F.when(~F.col("good_header"), "bad_header").when(fields.isNull(), "bad_shape")
-    return with_columns_once(lines, {"fields": split}).select(
-        "file_name",
-        F.col("number").cast("long").alias("line_number"),
-        F.when(fields.isNotNull(), record).alias("record"),
-        reason.alias("reason"),
-        F.when(fields.isNull(), text).alias("text"),
-    )
+    records = read_csv_records(paths, PAYMENT.fieldNames(), scratch)
+    return records.withColumnRenamed("number", "line_number")
