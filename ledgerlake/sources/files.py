@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from ledgerlake.session import shuffle_partitions
+
+# The session setting for the most bytes of files that one batch of a stream takes.
+BATCH_BYTES_SETTING = "spark.ledgerlake.maxBytesPerBatch"
+_BATCH_BYTES_PER_PARTITION = 64 << 20
+
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # RFC 4180: a quote is escaped by doubling it, and a backslash is an ordinary character.
 _CSV_DIALECT = {
@@ -40,7 +46,15 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def stream_reader(spark: SparkSession, **options: str) -> DataStreamReader:
-    """A stream reader that takes every new file. Spark's own skips those over a week old."""
+    """A stream reader that takes every new file, in batches of bounded size.
+
+    Spark's own skips files over a week old, and makes one batch of a whole backlog. Here a backlog
+    is committed piece by piece, so a failure repeats only the last. Unless the session says
+    otherwise, a batch gives each shuffle partition 64 MB. A larger file is a batch of its own.
+    """
+    if "maxFilesPerTrigger" not in options:
+        standard = shuffle_partitions(spark) * _BATCH_BYTES_PER_PARTITION
+        options.setdefault("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(standard)))
     return spark.readStream.option("maxFileAge", "36500d").options(**options)
 
 
