@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
+from datetime import date
 from functools import cached_property
 from typing import Protocol
 
@@ -12,11 +14,12 @@ from pyspark.sql import functions as F
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.loans.cleaning import clean_loans
 from ledgerlake.operators.joins import fits_broadcast
+from ledgerlake.operators.timeseries import split_at
 from ledgerlake.payments.cleaning import clean_payments
 from ledgerlake.rates.daily import rate_calendar
 from ledgerlake.rates.payloads import quotes_in
 from ledgerlake.schemas import LINE_KEY
-from ledgerlake.sources.feeds import read_feed
+from ledgerlake.sources.feeds import ARRIVAL_TIMES, read_feed
 from ledgerlake.sources.storage import materialize
 
 
@@ -50,28 +53,33 @@ class Book(Protocol):
 
 
 class SourceBook(Book):
-    """Clean tables as transformations of the raw feeds in a source folder."""
+    """Clean tables as transformations of the raw feeds, or of what had arrived ``before`` a date."""
 
-    def __init__(self, spark: SparkSession, source: str) -> None:
+    def __init__(self, spark: SparkSession, source: str, before: date | None = None) -> None:
         self.spark = spark
         self.source = source
+        self.before = before
+
+    def _feed(self, name: str) -> DataFrame:
+        rows = read_feed(self.spark, self.source, name)
+        return split_at(rows, ARRIVAL_TIMES[name], self.before)[0] if self.before else rows
 
     @cached_property
     def loans(self) -> DataFrame:
-        return clean_loans(read_feed(self.spark, self.source, "loan_records"))
+        return clean_loans(self._feed("loan_records"))
 
     @cached_property
     def payments(self) -> DataFrame:
-        return clean_payments(read_feed(self.spark, self.source, "payment_records"))
+        return clean_payments(self._feed("payment_records"))
 
     @cached_property
     def references(self) -> DataFrame:
-        records = read_feed(self.spark, self.source, "payment_records")
+        records = self._feed("payment_records")
         return records.select(F.trim("loan_reference_id").alias("loan_reference_id"))
 
     @cached_property
     def quotes(self) -> DataFrame:
-        return quotes_in(read_feed(self.spark, self.source, "fx_responses"))
+        return quotes_in(self._feed("fx_responses"))
 
     @cached_property
     def rates(self) -> DataFrame:
@@ -86,18 +94,26 @@ class SourceBook(Book):
 
 
 class StoredBook(Book):
-    """The clean tables that an environment has stored."""
+    """The clean tables that an environment has stored.
+
+    They are those of the central systems or, with ``all_sources``, the ones that these share with
+    the branches.
+    """
 
-    def __init__(self, lake: Lakehouse) -> None:
+    def __init__(self, lake: Lakehouse, all_sources: bool = False) -> None:
         self.lake = lake
+        self.specs = {
+            "loans": tables.ALL_LOANS if all_sources else tables.LOANS_SILVER,
+            "payments": tables.ALL_PAYMENTS if all_sources else tables.PAYMENTS_SILVER,
+        }
 
     @property
     def loans(self) -> DataFrame:
-        return self.lake.read(tables.LOANS_SILVER).drop(*LINE_KEY)
+        return self.with_retained_keys(self.lake.read(self.specs["loans"]).drop(*LINE_KEY))
 
     @property
     def payments(self) -> DataFrame:
-        return self.lake.read(tables.PAYMENTS_SILVER).drop(*LINE_KEY)
+        return self.lake.read(self.specs["payments"]).drop(*LINE_KEY)
 
     @property
     def quotes(self) -> DataFrame:
@@ -111,6 +127,19 @@ class StoredBook(Book):
     def currencies(self) -> DataFrame:
         return self.lake.read(tables.CURRENCY_LOOKUP)
 
+    def with_retained_keys(self, loans: DataFrame) -> DataFrame:
+        """Give loans whose personal data has been erased the borrower key that they had."""
+        register = self.lake.table(tables.ERASED_LOANS)
+        if not register.exists():
+            return loans
+        retained = F.struct("borrower_key", "key_basis").alias("retained")
+        return loans.join(register.read().select("loan_id", retained), "loan_id", "left")
+
+    def loans_of_days(self, days: Collection[date]) -> DataFrame:
+        """The loans that were originated on these days; only their partitions are scanned."""
+        stored = self.lake.table(self.specs["loans"]).read_days(days)
+        return self.with_retained_keys(stored.drop(*LINE_KEY))
+
     def store_rates(self) -> None:
         """Rebuild the stored rate calendar from the stored quotes."""
         self.lake.store(tables.FX_RATE_CALENDAR, rate_calendar(self.quotes))

@@ -17,9 +17,14 @@ from ledgerlake import daily_run, end_of_day
 from ledgerlake.book import BookSource, StoredBook
 from ledgerlake.functions.dates import yesterday
 from ledgerlake.lakehouse import DEFAULT_ENVIRONMENT, Lakehouse
+from ledgerlake.loans.erasure import erase_expired
 from ledgerlake.loans.pipeline import extract_database
+from ledgerlake.marts.branches import branch_cash_effect
+from ledgerlake.marts.comparison import compare_environments
 from ledgerlake.marts.dashboard import REPORTS
+from ledgerlake.payments import pipeline as payments
 from ledgerlake.plans.registry import JOBS
+from ledgerlake.rates.inferred import field_coverage, read_bronze
 from ledgerlake.session import build_session
 from ledgerlake.sources import drops
 from ledgerlake.sources.database import Connection
@@ -30,6 +35,10 @@ _COLLECTORS = {
     "loans": drops.collect_loan_drops,
     "payments": drops.collect_payment_drops,
 }
+_REPORTS = REPORTS | {
+    "branch-cash": branch_cash_effect,
+    "rate-fields": lambda lake, _: field_coverage(read_bronze(lake)),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -41,21 +50,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _daily(options: Namespace) -> None:
-    """Load what is new in every feed and rebuild the marts."""
+    """Load what is new in every feed and bring the marts up to date."""
     lake = _lakehouse(options)
-    daily_run.run(lake, options.source, options.as_of)
-    daily_run.row_counts(lake).orderBy("layer", "table_name").show(truncate=False)
+    daily_run.run(lake, options.source, options.as_of, options.all_sources)
+    counts = daily_run.row_counts(lake, options.all_sources)
+    counts.orderBy("layer", "table_name").show(truncate=False)
 
 
 def _close(options: Namespace) -> None:
     """Do the daily run, then reconcile balances, test quality and raise alerts."""
-    log = end_of_day.close(_lakehouse(options), options.source, options.as_of)
+    log = end_of_day.close(_lakehouse(options), options.source, options.as_of, options.all_sources)
     log.where(log.as_of == options.as_of).orderBy("passed", "control").show(100, truncate=False)
 
 
 def _stage(options: Namespace) -> None:
     """Run single stages in the order given; a failure stops the later ones."""
-    run = Run(_lakehouse(options), options.source, options.as_of)
+    run = Run(_lakehouse(options), options.source, options.as_of, options.all_sources)
     for name in options.stages:
         STAGES[name](run)
 
@@ -71,13 +81,13 @@ def _job(options: Namespace) -> None:
     }
     if options.root and get_type_hints(job)["source"] != BookSource:
         raise SystemExit(f"{options.job} reads raw feeds, so it needs --source instead of --root")
-    source = StoredBook(_lakehouse(options)) if options.root else options.source
+    source = options.source or StoredBook(_lakehouse(options), options.all_sources)
     _deliver(job(build_session(options.master), source, **dates), options.output)
 
 
 def _report(options: Namespace) -> None:
-    """Run a report on an environment's stored gold tables, and show or save it."""
-    _deliver(REPORTS[options.report](_lakehouse(options), options.as_of), options.output)
+    """Run a report on an environment's stored tables, and show or save it."""
+    _deliver(_REPORTS[options.report](_lakehouse(options), options.as_of), options.output)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -105,6 +115,25 @@ def _extract(options: Namespace) -> None:
     extract_database(_lakehouse(options), connection, options.table, options.split, options.ranges)
 
 
+def _load_drop(options: Namespace) -> None:
+    """Load one payment CSV file of any size into bronze, and merge it into the clean payments."""
+    lake = _lakehouse(options)
+    payments.SILVER_LOAD.merge(lake, payments.load_drop(lake, options.file))
+
+
+def _compare(options: Namespace) -> None:
+    """Compare an environment's gold tables with those of a baseline, row by row."""
+    candidate = _lakehouse(options)
+    baseline = Lakehouse(candidate.spark, options.root, options.baseline)
+    counts = compare_environments(baseline, candidate)
+    _deliver(counts.orderBy(counts.changed_values.desc(), "table_name"), options.output)
+
+
+def _erase(options: Namespace) -> None:
+    """Erase, for good, the personal data of borrowers who had repaid all loans by a date."""
+    print(f"{erase_expired(_lakehouse(options), options.cutoff).count()} loans are erased")
+
+
 def _lakehouse(options: Namespace) -> Lakehouse:
     return Lakehouse(build_session(options.master), options.root, options.environment)
 
@@ -118,6 +147,10 @@ def _parser() -> ArgumentParser:
     dated.add_argument(
         "--as-of", type=date.fromisoformat, default=yesterday(), help="default: yesterday in UTC"
     )
+    branches = ArgumentParser(add_help=False)
+    branches.add_argument(
+        "--all-sources", action="store_true", help="count the branches' loans and payments too"
+    )
     named = ArgumentParser(add_help=False)
     named.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="default: %(default)s")
     stored = ArgumentParser(add_help=False, parents=[named])
@@ -133,13 +166,13 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("daily", _daily, feeds, stored, dated)
-    add("close", _close, feeds, stored, dated)
-    stage = add("stage", _stage, feeds, stored, dated)
+    add("daily", _daily, feeds, stored, dated, branches)
+    add("close", _close, feeds, stored, dated, branches)
+    stage = add("stage", _stage, feeds, stored, dated, branches)
     stage.add_argument("stages", nargs="+", choices=STAGES, metavar="STAGE", help="%(choices)s")
     report = add("report", _report, session, stored, dated, saved)
-    report.add_argument("report", choices=REPORTS)
-    job = add("job", _job, session, named, dated, saved)
+    report.add_argument("report", choices=_REPORTS)
+    job = add("job", _job, session, named, dated, saved, branches)
     job_input = job.add_mutually_exclusive_group(required=True)
     job_input.add_argument("--source", help="folder of the raw feeds")
     job_input.add_argument("--root", help="folder that holds the environments")
@@ -151,6 +184,12 @@ def _parser() -> ArgumentParser:
     collect = add("collect", _collect, feeds)
     collect.add_argument("feed", choices=_COLLECTORS)
     collect.add_argument("--drops", required=True, help="folder of the dropped files")
+    load_drop = add("load-drop", _load_drop, session, stored)
+    load_drop.add_argument("file", help="path of the CSV file")
+    compare = add("compare", _compare, session, stored, saved)
+    compare.add_argument("--baseline", required=True, help="environment to compare with")
+    erase = add("erase", _erase, session, stored)
+    erase.add_argument("--cutoff", type=date.fromisoformat, required=True)
     extract = add("extract", _extract, session, stored)
     extract.add_argument("--url", required=True, help="JDBC address")
     extract.add_argument("--properties", type=Path, help="JSON file with the user and password")

@@ -8,26 +8,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.book import StoredBook
 from ledgerlake.concurrency import run_together
 from ledgerlake.lakehouse import Lakehouse, TableSpec, tables
+from ledgerlake.loans import all_sources as all_loans
 from ledgerlake.loans import pipeline as loans
 from ledgerlake.marts import pipeline as marts
 from ledgerlake.marts.markets import standard_currencies
+from ledgerlake.payments import all_sources as all_payments
 from ledgerlake.payments import pipeline as payments
 from ledgerlake.rates import pipeline as rates
 from ledgerlake.sources.feeds import read_feed, stream_feed
 from ledgerlake.sources.storage import Folder
 
-_REPORTED_TABLES = (
-    tables.FX_BRONZE,
-    tables.LOANS_BRONZE,
-    tables.PAYMENTS_BRONZE,
-    tables.FX_SILVER,
-    tables.LOANS_SILVER,
-    tables.PAYMENTS_SILVER,
-    *marts.MARTS,
-)
-_QUARANTINES = {load.silver: load.quarantine for load in (loans.SILVER_LOAD, payments.SILVER_LOAD)}
+_FIRST_TABLES = (tables.FX_BRONZE, tables.LOANS_BRONZE, tables.PAYMENTS_BRONZE, tables.FX_SILVER)
+_CENTRAL_LOADS = (loans.SILVER_LOAD, payments.SILVER_LOAD)
 
 
 def load_rates(lake: Lakehouse, source: str) -> None:
@@ -49,6 +44,22 @@ def load_payments(lake: Lakehouse, source: str) -> None:
     payments.load_silver(lake)
 
 
+def load_all_loans(lake: Lakehouse, source: str) -> None:
+    """Take new loan records and the branches' files through bronze into their shared table."""
+    loans.load_bronze(lake, stream_feed(lake.spark, source, "loan_records"))
+    loans.archive_uploads(lake, stream_feed(lake.spark, source, "loan_uploads"))
+    all_loans.build_silver(lake, tables.LOANS_BRONZE)
+
+
+def load_all_payments(lake: Lakehouse, source: str) -> None:
+    """Take new payment records and the branches' files through bronze into their shared table."""
+    load_payments(lake, source)
+    archive = lake.table(tables.PAYMENT_UPLOADS_BRONZE)
+    uploads = stream_feed(lake.spark, source, "payment_uploads")
+    lake.follow(uploads, archive, partial(payments.archive_uploads, lake))
+    all_payments.refresh(lake)
+
+
 def load_currencies(lake: Lakehouse, source: str) -> None:
     """Replace the currency list with the source's CSV file, else its feed, else the standard."""
     offered = Folder(lake.spark, source).names()
@@ -60,20 +71,31 @@ def load_currencies(lake: Lakehouse, source: str) -> None:
         marts.load_currencies(lake, standard_currencies(lake.spark))
 
 
-def run(lake: Lakehouse, source: str, as_of: date) -> None:
-    """Load what is new in every feed, then rebuild the daily rates and the marts.
+def run(lake: Lakehouse, source: str, as_of: date, all_sources: bool = False) -> None:
+    """Load what is new in every feed, then bring the daily rates and the marts up to date.
 
-    The feeds load side by side. If one fails, the others finish but no mart is rebuilt; running
-    again picks up where each feed stopped and repeats no data.
+    With ``all_sources``, the branches' loans and payments reach the marts too, so cash that is paid
+    at a branch reduces balances. The feeds load side by side. If one fails, the others finish but
+    no mart changes; running again picks up where each feed stopped and repeats no data.
     """
-    loads = (load_rates, load_loans, load_payments, load_currencies)
+    lending = (load_all_loans, load_all_payments) if all_sources else (load_loans, load_payments)
+    loads = (load_rates, *lending, load_currencies)
     run_together(lake.spark, [partial(load, lake, source) for load in loads])
-    builds = [partial(rates.build_gold, lake), partial(marts.build_marts, lake, as_of)]
+    book = StoredBook(lake, all_sources)
+    builds = [partial(rates.build_gold, lake), partial(marts.build_marts, book, as_of)]
     run_together(lake.spark, builds)
 
 
-def row_counts(lake: Lakehouse) -> DataFrame:
+def row_counts(lake: Lakehouse, all_sources: bool = False) -> DataFrame:
     """The rows stored in each table of the run and, for silver tables, the rows rejected."""
+    quarantines = [(load.silver, load.quarantine) for load in _CENTRAL_LOADS]
+    if all_sources:
+        quarantines = [
+            (tables.ALL_LOANS, tables.ALL_LOANS_QUARANTINE),
+            (tables.ALL_PAYMENTS, tables.PAYMENTS_QUARANTINE),
+            (tables.ALL_PAYMENTS, tables.BRANCH_REPORTS_QUARANTINE),
+        ]
+    clean = StoredBook(lake, all_sources).specs.values()
 
     def counted(reported: TableSpec, stored: TableSpec, name: str) -> DataFrame:
         return lake.read(stored).agg(
@@ -82,8 +104,7 @@ def row_counts(lake: Lakehouse) -> DataFrame:
             F.count("*").alias(name),
         )
 
-    kept = [counted(spec, spec, "row_count") for spec in _REPORTED_TABLES]
-    rejected = [counted(*pair, "rejected_rows") for pair in _QUARANTINES.items()]
-    return reduce(DataFrame.union, kept).join(
-        reduce(DataFrame.union, rejected), ["table_name", "layer"], "left"
-    )
+    kept = [counted(spec, spec, "row_count") for spec in (*_FIRST_TABLES, *clean, *marts.MARTS)]
+    rejected = reduce(DataFrame.union, [counted(*pair, "rows") for pair in quarantines])
+    per_table = rejected.groupBy("table_name", "layer").agg(F.sum("rows").alias("rejected_rows"))
+    return reduce(DataFrame.union, kept).join(per_table, ["table_name", "layer"], "left")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,78 +11,65 @@ from pyspark.sql import functions as F
 from ledgerlake import daily_run
 from ledgerlake.book import StoredBook
 from ledgerlake.concurrency import run_together
-from ledgerlake.lakehouse import Lakehouse, TableSpec, tables
+from ledgerlake.lakehouse import Lakehouse, tables
+from ledgerlake.marts.controls import CONTROL, Control, rule_controls, table_control
 from ledgerlake.marts.data_quality import STANDARD_RULES
-from ledgerlake.marts.pipeline import MARTS, report_quality
+from ledgerlake.marts.pipeline import MARTS
 from ledgerlake.servicing import core_books
 from ledgerlake.servicing import pipeline as servicing
+from ledgerlake.servicing.accounts import standing_on
 from ledgerlake.sources.feeds import stream_feed
 
 RECONCILIATION = "reconciliation"
 
 
-def close(lake: Lakehouse, source: str, as_of: date) -> DataFrame:
+def close(lake: Lakehouse, source: str, as_of: date, all_sources: bool = False) -> DataFrame:
     """Bring an environment forward to ``as_of``, log its controls and alerts, and return the log.
 
     A failed control raises alerts and does not stop the run. Closing a day again replaces that
     day's log and alerts, so a run that was cut off is simply repeated.
     """
-    balances = stream_feed(lake.spark, source, "trial_balances")
     loads = [
-        partial(daily_run.run, lake, source, as_of), partial(servicing.load_bronze, lake, balances)
+        partial(daily_run.run, lake, source, as_of, all_sources),
+        partial(servicing.load_bronze, lake, stream_feed(lake.spark, source, "trial_balances")),
     ]
     run_together(lake.spark, loads)
     checks = [
+        partial(rule_controls, StoredBook(lake, all_sources), STANDARD_RULES),
         partial(_reconcile_latest, lake, as_of),
-        partial(report_quality, lake, StoredBook(lake), STANDARD_RULES),
+        *(partial(table_control, lake, spec) for spec in MARTS),
     ]
-    reconciled, rules = run_together(lake.spark, checks)
+    rules, *others = run_together(lake.spark, checks)
 
-    is_unmatched = F.col("outcome") != core_books.MATCHED
-    controls = [
-        *(_table_control(lake, spec) for spec in MARTS),
-        rules.select(F.col("rule_name").alias("control"), "checked_rows", "violations"),
-        reconciled.agg(
-            F.lit(RECONCILIATION).alias("control"),
-            F.count("*").alias("checked_rows"),
-            F.count_if(is_unmatched).alias("violations"),
-        ),
-    ]
     day, passed = F.lit(as_of).alias("as_of"), (F.col("violations") == 0).alias("passed")
+    controls = lake.spark.createDataFrame(rules + others, CONTROL)
     log = lake.open_for_update(tables.CONTROL_LOG)
-    log.replace_days([as_of], reduce(_stack, controls).select(day, "*", passed))
+    log.replace_days([as_of], controls.select(day, "*", passed))
 
     failed = log.read_days([as_of]).where(~F.col("passed")).select("as_of", "control", "violations")
-    unmatched = reconciled.where(is_unmatched).select(
-        day, F.lit(RECONCILIATION).alias("control"), "*"
+    unmatched = (
+        lake.read(tables.CLOSING_RECONCILIATION)
+        .where(F.col("outcome") != core_books.MATCHED)
+        .select(day, F.lit(RECONCILIATION).alias("control"), "*")
     )
-    lake.open_for_update(tables.CLOSING_ALERTS).replace_days([as_of], _stack(failed, unmatched))
+    alerts = failed.unionByName(unmatched, allowMissingColumns=True)
+    lake.open_for_update(tables.CLOSING_ALERTS).replace_days([as_of], alerts)
     return log.read()
 
 
-def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:
-    return upper.unionByName(lower, allowMissingColumns=True)
-
+def latest_reconciliation(lake: Lakehouse, as_of: date) -> DataFrame:
+    """Reconcile the last day that the core system has closed by ``as_of``, if there is one.
 
-def _reconcile_latest(lake: Lakehouse, as_of: date) -> DataFrame:
-    """Store the reconciliation of the last day that the core system has closed by ``as_of``."""
-    book, day = StoredBook(lake), F.col("balance_date")
-    closed = lake.read(tables.TRIAL_BALANCE_BRONZE).where(day <= F.lit(as_of))
-    latest = closed.where(day == F.lit(closed.agg(F.max(day)).first()[0]))
-    return lake.store(
-        tables.CLOSING_RECONCILIATION, core_books.reconcile(book.loans, book.payments, latest)
-    )
+    That reads one partition of the balance archive and the loans' accounts, but no payment.
+    """
+    archive = lake.table(tables.TRIAL_BALANCE_BRONZE)
+    closed = sorted(day for day in archive.versions() if day <= as_of)[-1:]
+    day = closed[0] if closed else as_of
+    derived = standing_on(lake.read(tables.LOAN_ACCOUNTS), day).withColumn("day", F.lit(day))
+    return core_books.compare(archive.read_days(closed), derived if closed else derived.limit(0))
 
 
-def _table_control(lake: Lakehouse, spec: TableSpec) -> DataFrame:
-    """A gold table's rows, those with a null or repeated key, and its total in US dollars."""
-    stored = lake.read(spec)
-    dollars = next((name for name in stored.columns if name.endswith("_usd")), F.lit(None))
-    per_key = stored.groupBy(*spec.key).agg(F.count("*").alias("rows"), F.sum(dollars).alias("usd"))
-    is_bad = F.greatest(F.col("rows") > 1, *(F.isnull(name) for name in spec.key))
-    return per_key.agg(
-        F.lit(spec.name).alias("control"),
-        F.zeroifnull(F.sum("rows")).alias("checked_rows"),
-        F.zeroifnull(F.sum(F.when(is_bad, F.col("rows")))).alias("violations"),
-        F.sum("usd").alias("total_usd"),
-    )
+def _reconcile_latest(lake: Lakehouse, as_of: date) -> Control:
+    stored = lake.store(tables.CLOSING_RECONCILIATION, latest_reconciliation(lake, as_of))
+    counts = stored.agg(F.count("*"), F.count_if(F.col("outcome") != core_books.MATCHED))
+    return Control(RECONCILIATION, *counts.first())

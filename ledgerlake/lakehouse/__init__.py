@@ -1,7 +1,15 @@
 """Where an environment keeps its tables, landing files and stream progress."""
 
 from ledgerlake.lakehouse.environment import DEFAULT_ENVIRONMENT, Lakehouse
+from ledgerlake.lakehouse.revisions import RevisedTable
 from ledgerlake.lakehouse.table import Table, TableSpec
 from ledgerlake.lakehouse.updates import UpdatableTable
 
-__all__ = ["DEFAULT_ENVIRONMENT", "Lakehouse", "Table", "TableSpec", "UpdatableTable"]
+__all__ = [
+    "DEFAULT_ENVIRONMENT",
+    "Lakehouse",
+    "RevisedTable",
+    "Table",
+    "TableSpec",
+    "UpdatableTable",
+]

@@ -8,6 +8,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.lakehouse.buckets import sql_text
+from ledgerlake.lakehouse.revisions import RevisedTable
 from ledgerlake.lakehouse.table import Table, TableSpec
 from ledgerlake.lakehouse.updates import UpdatableTable
 from ledgerlake.sources.storage import Folder, WorkFolder, scratch_root
@@ -50,14 +52,15 @@ class Lakehouse:
                 known = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
                 if Folder(self.spark, known).absolute().path != location:
                     raise ValueError(f"the catalog has {namespace} at {known}, not at {location}")
-            quoted = re.sub(r"(['\\])", r"\\\1", location)
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{quoted}'")
+            quoted = sql_text(location)
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {quoted}")
             self._layers.add(layer)
         return namespace
 
     def table(self, spec: TableSpec) -> Table:
-        """A table to read, append to or replace."""
-        return Table(spec, self.ensure_layer(spec.layer), self.folder / spec.layer)
+        """A table to read, append to or replace; one that is ``revised`` can also be that."""
+        kind = RevisedTable if spec.revised else Table
+        return kind(spec, self.ensure_layer(spec.layer), self.folder / spec.layer)
 
     def open_for_update(self, spec: TableSpec) -> UpdatableTable:
         """A dated table to change in place, with any interrupted change completed."""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 from collections import defaultdict
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
 from urllib.parse import unquote
 
@@ -17,11 +19,17 @@ from pyspark.sql.types import DateType
 from ledgerlake.functions.dates import END_OF_TIME, utc_date
 from ledgerlake.operators.timeseries import on_days
 from ledgerlake.sources.files import appending, stream_reader
-from ledgerlake.sources.storage import Folder, WorkFolder
-from ledgerlake.streaming.runner import ProgressMismatch, drain_to_files
+from ledgerlake.sources.storage import Folder, Notes, WorkFolder
+from ledgerlake.streaming.runner import (
+    ProgressMismatch,
+    drain_stream,
+    drain_to_files,
+    require_match,
+)
 
 _MONTH, _DAY = "partition_month", "partition_day"
 _REPLACING, _FINISHED = "replacing", "finished"
+_COPIED = "copied.json"
 
 _log = logging.getLogger(__name__)
 
@@ -38,6 +46,10 @@ class TableSpec:
     with ``daily`` by its day. Undated rows have a partition of their own. ``arrives_dated`` says
     that the rows come grouped by partition, so writing them needs no shuffle. An ``indexed`` table
     keeps a narrow list of each key's day, so that a merge finds stored rows without a scan.
+
+    A ``revised`` table has no dates. It is changed by appending, and keeps its number of rows and
+    the sum of its ``totalled`` column as it goes. An ``erasable`` table takes a stream by plain
+    appends rather than through a file sink's log, so that it can be rewritten.
     """
 
     layer: str
@@ -47,12 +59,19 @@ class TableSpec:
     daily: bool = False
     arrives_dated: bool = False
     indexed: bool = False
+    revised: bool = False
+    totalled: str | None = None
+    erasable: bool = False
 
     @property
     def partition_column(self) -> str | None:
         """The column that names the partition folders; readers do not see it."""
         return self.dated_by and (_DAY if self.daily else _MONTH)
 
+    def written_once(self) -> TableSpec:
+        """The plainer layout, with fewer files, for a trial table that is never changed."""
+        return replace(self, daily=False, revised=False)
+
     def partition_of(self, day: date) -> date:
         """The partition that holds the rows of a day."""
         return day if self.daily else day.replace(day=1)
@@ -82,6 +101,7 @@ class Table:
         self.name = f"{namespace}.{spec.name}"
         self.folder = layer_folder / spec.name
         self._replacements = layer_folder / "_replacing" / spec.name
+        self._staging = layer_folder / "_staging" / spec.name
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -96,9 +116,14 @@ class Table:
         """All stored rows."""
         return self._scan().drop(_MONTH, _DAY)
 
+    def read_partitions(self, partitions: Collection[date]) -> DataFrame:
+        """The rows of these partitions; no other is scanned."""
+        column = self.spec.partition_column
+        return on_days(self._scan(), F.col(column), partitions).drop(column)
+
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows filed under these days; only their partitions are scanned."""
-        rows = self._read_partitions({self.spec.partition_of(day) for day in days})
+        rows = self.read_partitions({self.spec.partition_of(day) for day in days})
         return rows if self.spec.daily else on_days(rows, self.spec.day(rows), days)
 
     def read_since(self, day: date) -> DataFrame:
@@ -109,7 +134,7 @@ class Table:
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
         self._attach()
-        return stream_reader(self.spark).table(self.name)
+        return stream_reader(self.spark).table(self.name).drop(_MONTH, _DAY)
 
     def partitions(self) -> list[date]:
         """The days, or first days of months, that have a partition, in order."""
@@ -135,14 +160,31 @@ class Table:
         table, it is marked as incomplete until the new rows are all written.
         """
         self._refuse_stream_output()
-        _log.info("replacing %s", self.name)
-        mark = WorkFolder(self._replacements, "replacement")
-        if self.folder.has_data():
-            mark.write_text(_REPLACING, "")
-        self._write_all(rows)
-        mark.remove()
-        for cut_off in self._open_replacements():
-            cut_off.write_text(_FINISHED, "")
+        with self._replacing():
+            self._write_all(rows)
+
+    def rewrite(self, rows: DataFrame, **details: object) -> None:
+        """Replace the table by rows that are derived from it, by way of a copy.
+
+        If that is cut off, :meth:`finish_rewrite` completes it from the copy, so no row is lost.
+        """
+        copy = WorkFolder(self._staging, "copy")
+        rows.write.parquet((copy / "rows").path)
+        copy.write_text(_COPIED, json.dumps(details))
+        self._restore(copy)
+        copy.remove(first=_COPIED)
+
+    def finish_rewrite(self) -> None:
+        """Complete a rewrite that was cut off after the old rows had begun to go."""
+        for copy in self.leftovers():
+            if copy.has_file(_COPIED) and not copy.has_file(_FINISHED):
+                if self.is_incomplete() or not self.exists():
+                    self._restore(copy)
+                copy.write_text(_FINISHED, "")
+
+    def leftovers(self) -> list[Folder]:
+        """The working folders of writes that were cut off. Later runs use but never remove them."""
+        return [self._staging / name for name in self._staging.names()]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
@@ -155,10 +197,55 @@ class Table:
             self.overwrite(rows)
 
     def append_stream(self, stream: DataFrame, checkpoint: Folder) -> None:
-        """Add the rows of a stream that the checkpoint has not seen, exactly once."""
-        drain_to_files(stream.writeStream.format("parquet"), self.folder, checkpoint, self.name)
+        """Add the rows of a stream that the checkpoint has not seen, exactly once.
+
+        Those of a dated table go straight into their partitions, without a shuffle.
+        """
+        if self.spec.erasable:
+            self._append_batches(stream, checkpoint)
+            return
+        column, writer = self.spec.partition_column, stream.writeStream
+        if column:
+            writer = self._with_partition(stream).writeStream.partitionBy(column)
+        drain_to_files(writer.format("parquet"), self.folder, checkpoint, self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    def _append_batches(self, stream: DataFrame, checkpoint: Folder) -> None:
+        """A repeated batch has the same ``ingestion_timestamp``, and adds only what is missing."""
+        begun = Notes(checkpoint / "begun")
+
+        def add(batch: DataFrame, number: int) -> None:
+            if begun.read() == {"batch": number} and self.exists():
+                load = batch.select("ingestion_timestamp").limit(1)
+                stored = self.read().join(load, "ingestion_timestamp", "left_semi")
+                batch = batch.exceptAll(stored.select(batch.columns))
+            begun.save({"batch": number})
+            self.append(batch)
+
+        self.finish_rewrite()
+        require_match(self.folder, checkpoint, self.exists())
+        drain_stream(stream.writeStream.foreachBatch(add), checkpoint)
+        if not self.exists():
+            self.overwrite(self.spark.createDataFrame([], stream.schema))
+
+    def _restore(self, copy: Folder) -> None:
+        rows = self.spark.read.parquet((copy / "rows").path)
+        self._write_copy(rows, **json.loads(copy.read_text(_COPIED)))
+
+    def _write_copy(self, rows: DataFrame) -> None:
+        self.overwrite(rows)
+
+    @contextmanager
+    def _replacing(self) -> Iterator[None]:
+        _log.info("replacing %s", self.name)
+        mark = WorkFolder(self._replacements, "replacement")
+        if self.folder.has_data():
+            mark.write_text(_REPLACING, "")
+        yield
+        mark.remove()
+        for cut_off in self._open_replacements():
+            cut_off.write_text(_FINISHED, "")
+
     def _write_all(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.name, mode="overwrite", path=self.folder.path)
@@ -203,10 +290,6 @@ class Table:
         self._attach()
         return self.spark.table(self.name)
 
-    def _read_partitions(self, partitions: Collection[date]) -> DataFrame:
-        column = self.spec.partition_column
-        return on_days(self._scan(), F.col(column), partitions).drop(column)
-
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.spec.partition_column, self.spec.partition(rows))
 

@@ -22,7 +22,7 @@ FX_PAYLOAD_SCHEMA = TableSpec(
 FX_INFERRED_BRONZE = TableSpec(
     "bronze", "fx_inferred", ("landing_date", "fetch_id"), "landing_date"
 )
-LOANS_BRONZE = TableSpec("bronze", "loans_bronze")
+LOANS_BRONZE = TableSpec("bronze", "loans_bronze", erasable=True)
 LOANS_DATABASE_BRONZE = TableSpec("bronze", "loans_database_bronze")
 LOAN_UPLOADS_BRONZE = TableSpec("bronze", "loan_uploads_bronze", ("upload_id",))
 LOAN_UPLOAD_LINES = TableSpec("bronze", "loan_upload_lines", ("upload_id", "line_number"))
@@ -40,7 +40,12 @@ UPLOADED_PAYMENTS = TableSpec(
 )
 BRANCH_LOANS_BRONZE = TableSpec("bronze", "branch_loans_bronze")
 BRANCH_PAYMENTS_BRONZE = TableSpec("bronze", "branch_payments_bronze")
-TRIAL_BALANCE_BRONZE = TableSpec("bronze", "trial_balance_bronze")
+PAYMENT_DROPS_BRONZE = TableSpec(
+    "bronze", "payment_drops_bronze", DELIVERY_ORDER, "landed_at", daily=True, arrives_dated=True
+)
+TRIAL_BALANCE_BRONZE = TableSpec(
+    "bronze", "trial_balance_bronze", dated_by="balance_date", daily=True
+)
 
 # Silver: typed, validated rows, and what failed validation.
 CURRENCY_LOOKUP = TableSpec("silver", "currency_lookup", ("currency",))
@@ -58,6 +63,9 @@ PAYMENTS_QUARANTINE = TableSpec("silver", "payments_quarantine", DELIVERY_ORDER,
 PAYMENT_UPLOADS_QUARANTINE = TableSpec(
     "silver", "payment_uploads_quarantine", ("upload_id", "line_number")
 )
+PAYMENT_DROPS_QUARANTINE = TableSpec(
+    "silver", "payment_drops_quarantine", DELIVERY_ORDER, "landed_at"
+)
 BRANCH_LOANS = TableSpec("silver", "branch_loans", _LOAN, "origination_date")
 BRANCH_LOANS_QUARANTINE = TableSpec("silver", "branch_loans_quarantine", DELIVERY_ORDER)
 BRANCH_PAYMENTS = TableSpec("silver", "branch_payments", _PAYMENT, "payment_date")
@@ -66,7 +74,7 @@ PAYMENT_REPORTS = TableSpec("silver", "payment_reports")
 CORE_SNAPSHOTS = TableSpec("silver", "core_snapshots", _LOAN_BALANCE, "balance_date")
 
 # Silver tables that hold the branches' uploads together with the central systems' rows.
-ALL_LOANS = TableSpec("silver", "all_loans", _LOAN, "origination_date")
+ALL_LOANS = TableSpec("silver", "all_loans", _LOAN, "origination_date", indexed=True)
 ALL_LOANS_QUARANTINE = TableSpec("silver", "all_loans_quarantine")
 ALL_PAYMENTS = TableSpec("silver", "all_payments", _PAYMENT, "payment_date", **_MERGED)
 BRANCH_REPORTS = TableSpec("silver", "branch_reports", _UPLOADED_LINE, "landing_date")
@@ -87,8 +95,8 @@ PAYMENTS_CURRENCY_ADJUSTED = TableSpec(
 )
 DIM_CURRENCY = TableSpec("gold", "dim_currency", ("currency",))
 DIM_DATE = TableSpec("gold", "dim_date", ("date_key",))
-DIM_BORROWER = TableSpec("gold", "dim_borrower", ("borrower_key",))
-FCT_NEW_LOANS = TableSpec("gold", "fct_new_loans", _LOAN)
+DIM_BORROWER = TableSpec("gold", "dim_borrower", ("borrower_key",), revised=True)
+FCT_NEW_LOANS = TableSpec("gold", "fct_new_loans", _LOAN, revised=True, totalled="principal_usd")
 FCT_ALL_NEW_LOANS = TableSpec("gold", "fct_all_new_loans", _LOAN)
 FCT_COLLECTIONS_DAILY = TableSpec("gold", "fct_collections_daily", ("collection_date", "currency"))
 FCT_SETTLEMENTS = TableSpec("gold", "fct_settlements", _CHANNEL_DAY, "payment_date")
@@ -100,8 +108,8 @@ CREDIT_JOURNAL = TableSpec(
     ("loan_id", "transaction_id", "posting_date", "entry_type"),
     "posting_date",
 )
-LOAN_STATE = TableSpec("gold", "loan_state", _LOAN)
-LOAN_STATUS_HISTORY = TableSpec("gold", "loan_status_history", _LOAN_VERSION)
+LOAN_STATE = TableSpec("gold", "loan_state", _LOAN, revised=True)
+LOAN_STATUS_HISTORY = TableSpec("gold", "loan_status_history", _LOAN_VERSION, revised=True)
 CORE_STATUS_HISTORY = TableSpec("gold", "core_status_history", _LOAN_VERSION, "valid_to")
 RECONCILIATION = TableSpec("gold", "balance_reconciliation", _LOAN_BALANCE, "balance_date")
 RECONCILIATION_ALERTS = TableSpec(
@@ -117,7 +125,7 @@ FX_DAILY_RANGES = TableSpec("gold", "fx_daily_ranges", _PAIR_DAY, "exchange_date
 CHANNEL_HEALTH = TableSpec(
     "gold", "channel_health", ("window_start", "payment_channel"), "window_start"
 )
-LOAN_BALANCES = TableSpec("gold", "loan_balances", _LOAN, "last_paid_at", **_MERGED)
+LOAN_BALANCES = TableSpec("gold", "loan_balances", _LOAN, revised=True)
 PENDING_PAYMENTS = TableSpec("gold", "pending_payments", _PAYMENT, "decided_at", **_MERGED)
 RETRY_SESSIONS = TableSpec(
     "gold", "retry_sessions", ("loan_reference_id", "session_start"), "session_end"
@@ -130,9 +138,16 @@ FIRST_PAYMENTS = TableSpec(
 # State: what streams and incremental loads remember between batches.
 CHANNEL_OUTCOMES = TableSpec("state", "channel_outcomes", dated_by="transaction_timestamp")
 PAYMENT_WINNERS = TableSpec("state", "payment_winners", _PAYMENT, "payment_date", **_MERGED)
-LOAN_SUBTOTALS = TableSpec("state", "loan_subtotals", _LOAN, "last_paid_at", **_MERGED)
+LOAN_SUBTOTALS = TableSpec("state", "loan_subtotals", _LOAN, revised=True)
+LOAN_ACCOUNTS = TableSpec("state", "loan_accounts", _LOAN, revised=True)
+LOAN_TIMERS = TableSpec("state", "loan_timers", dated_by="turns_on", daily=True)
+DAILY_TOTALS = TableSpec("state", "daily_totals", ("collection_date", "currency"), revised=True)
 PAYMENT_PROGRESS = TableSpec("state", "payment_progress", _PAYMENT, "last_landed_at", **_MERGED)
 PAYMENT_ATTEMPTS = TableSpec("state", "payment_attempts", dated_by="transaction_timestamp")
 PAID_DAYS = TableSpec("state", "paid_days", dated_by="payment_date")
 POSTED_PAYMENTS = TableSpec("state", "posted_payments", _PAYMENT, "posting_date", **_MERGED)
 LOADED_PAYMENT_UPLOADS = TableSpec("state", "loaded_payment_uploads")
+
+# Audit: what was done to an environment, or found in it.
+ERASED_LOANS = TableSpec("audit", "erased_loans", _LOAN, "expired_on")
+GOLD_DIFFERENCES = TableSpec("audit", "gold_differences", ("table_name", "row_key"))

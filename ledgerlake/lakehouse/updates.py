@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlake.lakehouse.buckets import Buckets
+from ledgerlake.lakehouse.changes import ChangeLog, added, difference
 from ledgerlake.lakehouse.table import Table, TableSpec
 from ledgerlake.operators.timeseries import distinct_days, on_days
-from ledgerlake.sources.files import appending
-from ledgerlake.sources.storage import Folder, WorkFolder, cached, scratch_space
+from ledgerlake.sources.storage import Folder, Notes, WorkFolder, cached, scratch_space
 
 # Columns that describe a merge: whether a row differs from the stored one, and that one's day.
 IS_CHANGED = "is_changed"
@@ -30,7 +31,6 @@ STORED_DAY = "stored_day"
 _MANIFEST = "manifest.json"
 _CREATING = "creating"
 _RECOVERED = "recovered"
-_COMPLETE = "_complete"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -47,14 +47,31 @@ class UpdatableTable(Table):
         if not spec.dated_by:
             raise ValueError(f"{spec.name} has no date partitions and can only be replaced")
         super().__init__(spec, namespace, layer_folder)
-        self._staging = layer_folder / "_staging" / spec.name
-        # These two describe the stored rows, so they lie where replacing the table clears them.
-        self._key_days = self.folder / "_key_days"
-        self._inputs = self.folder / "_inputs"
+        # These three describe the stored rows, so they lie where replacing the table clears them.
+        self._key_days = Buckets(f"{self.name}_keys", self.folder / "_keys" / "days", "hash")
+        self._inputs = Notes(self.folder / "_inputs")
+        self._changes = ChangeLog(self.folder / "_changes")
+
+    def change_log(self) -> ChangeLog:
+        """The rows that the table has lost and gained."""
+        if not self.spec.indexed:
+            raise ValueError(f"{self.name} takes plain appends, which no log would show")
+        return self._changes
+
+    def days_holding(self, scope: DataFrame) -> DataFrame:
+        """Each ``day`` under which stored rows that equal a row of ``scope`` may be filed."""
+        if self.spec.dated_by in scope.columns:
+            return scope.select(self.spec.day(scope).alias("day"))
+        if self.spec.indexed and tuple(scope.columns) == self.spec.key:
+            entries = self._key_list().read()
+        else:
+            entries = self._entries(self.read(), scope.columns)
+        return entries.join(scope.select(_hashed(scope.columns)), "hash", "left_semi").drop("hash")
 
     def read_matching(self, scope: DataFrame) -> DataFrame:
         """The stored rows that equal a row of ``scope`` in its columns, read by their days."""
-        return _join_equal(self.read_days(self._days_holding(scope)), scope, "left_semi")
+        days = distinct_days(self.days_holding(scope), F.col("day"))
+        return _join_equal(self.read_days(days), scope, "left_semi")
 
     def merge(self, rows: DataFrame, resolve: Transform) -> None:
         """Combine new rows with the stored ones; ``resolve`` reduces rows to one per key."""
@@ -89,10 +106,13 @@ class UpdatableTable(Table):
                 merged = scratch.keep(
                     resolve(stored.unionByName(rows))
                     .join(earlier, F.struct(*key) == F.col("_key"), "left")
-                    .select(*stored.columns, is_changed, STORED_DAY)
+                    .select(*stored.columns, is_changed, STORED_DAY, "_values")
                 )
-            yield merged
-            self._apply(merged.where(IS_CHANGED).drop(IS_CHANGED))
+            yield merged.drop("_values")
+            changed = merged.where(IS_CHANGED)
+            replaced = changed.where(F.col("_values").isNotNull()).select("_values.*")
+            with self._changes.recording(replaced, changed.select(*stored.columns)):
+                self._apply(changed.drop(IS_CHANGED, "_values"))
 
     def _apply(self, changed: DataFrame) -> None:
         """Rewrite the partitions that a replaced row leaves or enters; append the other rows."""
@@ -113,8 +133,9 @@ class UpdatableTable(Table):
         with scratch_space(self.spark) as scratch, cached(rows):
             known = self.read_matching(rows.select(*self.spec.key)).select(*self.spec.key)
             missing = scratch.keep(_join_equal(rows, known, "left_anti"))
-            self._list_keys(missing)
-            self._append(missing)
+            with self._changes.recording(missing.limit(0), missing):
+                self._list_keys(missing)
+                self._append(missing)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows in place of the stored rows with the same keys."""
@@ -125,17 +146,40 @@ class UpdatableTable(Table):
         if self._create_if_missing(rows):
             return
         with cached(rows):
-            days = {*self._days_holding(scope), *distinct_days(rows, self.spec.day(rows))}
-            self._list_keys(rows)
-            self._rewrite(days, lambda old: _join_equal(old, scope, "left_anti").unionByName(rows))
+            days = self._days_touched(scope, rows)
+            replaced = _join_equal(self.read_days(days), scope, "left_semi")
+            with self._changes.recording(replaced, rows):
+                self._replace(days, scope, rows)
+
+    def mirror(self, rows: DataFrame) -> None:
+        """Make these rows the table's whole content, rewriting only where it differs from them."""
+        if self.is_incomplete():
+            self.overwrite(rows)
+        elif not self._create_if_missing(rows):
+            with scratch_space(self.spark) as scratch:
+                changes = scratch.keep(difference(self.read(), rows))
+                self.replace_matching(changes.select(*self.spec.key), added(changes))
+
+    def _days_touched(self, scope: DataFrame, rows: DataFrame) -> list[date]:
+        both = self.days_holding(scope).union(rows.select(self.spec.day(rows)))
+        return distinct_days(both, F.col("day"))
+
+    def _replace(self, days: Collection[date], scope: DataFrame, rows: DataFrame) -> None:
+        self._list_keys(rows)
+        self._rewrite(days, lambda old: _join_equal(old, scope, "left_anti").unionByName(rows))
+
+    def _replay(self, changes: DataFrame) -> None:
+        scope, rows = changes.select(*self.spec.key), added(changes)
+        self._replace(self._days_touched(scope, rows), scope, rows)
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Make ``rows``, which all lie on these days, the whole content of these days."""
         if self._create_if_missing(rows):
             return
         day = self.spec.day(rows)
-        self._list_keys(rows)
-        self._rewrite(days, lambda stored: on_days(stored, day, days, keep=False).unionByName(rows))
+        with self._changes.recording(self.read_days(days), rows):
+            self._list_keys(rows)
+            self._rewrite(days, lambda old: on_days(old, day, days, keep=False).unionByName(rows))
 
     @contextmanager
     def catching_up(self, versions: Mapping[date, str]) -> Iterator[list[date] | None]:
@@ -145,19 +189,15 @@ class UpdatableTable(Table):
         that nothing is known about the table, so the block has to replace all of it.
         """
         current = {day.isoformat(): version for day, version in versions.items()}
-        saved = [name for name in self._inputs.names() if name.isdigit()]
-        if saved and not self.is_incomplete():
-            earlier = json.loads(self._inputs.read_text(saved[-1]))
+        earlier = self._inputs.read()
+        if earlier is not None and not self.is_incomplete():
             stale = sorted(day for day in current | earlier if current.get(day) != earlier.get(day))
             # Until the block has ended, these days match no version.
-            self._save_inputs(current | dict.fromkeys(stale, ""))
+            self._inputs.save(current | dict.fromkeys(stale, ""))
             yield [date.fromisoformat(day) for day in stale]
         else:
             yield None
-        self._save_inputs(current)
-
-    def _save_inputs(self, versions: Mapping[str, str]) -> None:
-        self._inputs.write_text(f"{len(self._inputs.names()):09}", json.dumps(versions))
+        self._inputs.save(current)
 
     def recover(self) -> None:
         """Complete a change that was cut off, or undo a first write that was."""
@@ -171,6 +211,8 @@ class UpdatableTable(Table):
             elif staged.has_file(_CREATING) and self.exists():
                 self._write_all(self.spark.createDataFrame([], self.read().schema))
             staged.write_text(_RECOVERED, "")
+        if not self.is_incomplete():
+            self._changes.complete(self._replay)
 
     def _create_if_missing(self, rows: DataFrame) -> bool:
         self.recover()
@@ -180,50 +222,43 @@ class UpdatableTable(Table):
         # With nothing to lose yet, the rows go straight into the table.
         started = WorkFolder(self._staging, "creation")
         started.write_text(_CREATING, "")
-        self.overwrite(rows)
+        if self.spec.indexed:
+            with cached(rows):
+                self.overwrite(rows)
+                self._list_all_keys(rows)
+        else:
+            self.overwrite(rows)
         started.remove()
-        self._list_keys(None)
         return True
 
-    def _list_keys(self, coming: DataFrame | None) -> None:
-        """Make the list of an indexed table's keys cover the stored rows and those about to come.
+    def _entries(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
+        return rows.select(_hashed(columns), self.spec.day(rows).alias("day"))
 
-        An entry is never removed. One that is out of date only makes a reader look at a day more.
-        """
-        if not self.spec.indexed:
-            return
+    def _key_list(self) -> Buckets:
+        """The list of each key's day, made anew if it is missing or appends have fragmented it."""
+        if not self._key_days.exists() or self._key_days.is_fragmented():
+            self._list_all_keys(self.read())
+        return self._key_days
 
-        def add(rows: DataFrame) -> None:
-            entries = rows.select(_hashed(self.spec.key), self.spec.day(rows).alias("day"))
-            appending(entries.write).parquet(self._key_days.path)
+    def _list_all_keys(self, rows: DataFrame) -> None:
+        self._key_days.replace(self._key_days.deal(self._entries(rows, self.spec.key), anew=True))
 
-        if not self._key_days.has_file(_COMPLETE):
-            add(self.read())
-            self._key_days.write_text(_COMPLETE, "")
-        if coming is not None:
-            add(coming)
+    def _list_keys(self, coming: DataFrame) -> None:
+        """Add rows that are about to be stored to the list of an indexed table's keys.
 
-    def _days_holding(self, scope: DataFrame) -> list[date]:
-        """The days under which the stored rows in scope may be filed."""
-        if self.spec.dated_by in scope.columns:
-            return distinct_days(scope, self.spec.day(scope))
-        if self.spec.indexed and tuple(scope.columns) == self.spec.key:
-            self._list_keys(None)
-            entries = self.spark.read.schema("hash long, day date").parquet(
-                (self._key_days / "*.parquet").path
-            )
-        else:
-            stored = self.read()
-            entries = stored.select(_hashed(scope.columns), self.spec.day(stored).alias("day"))
-        wanted = scope.select(_hashed(scope.columns))
-        return distinct_days(entries.join(wanted, "hash", "left_semi"), F.col("day"))
+        An entry that is out of date stays until the list is made anew. It only makes a reader look
+        at a day more.
+        """
+        if self.spec.indexed:
+            listed = self._key_list()
+            listed.append(listed.deal(self._entries(coming, self.spec.key)))
 
     def _rewrite(self, days: Collection[date], change: Transform) -> None:
         partitions = sorted({self.spec.partition_of(day) for day in days})
         if not partitions:
             return
         _log.info("rewriting %d partitions of %s", len(partitions), self.name)
-        stored = self._read_partitions(partitions)
+        stored = self.read_partitions(partitions)
         changed = change(stored).select(*stored.columns)
         staged = WorkFolder(self._staging, "change")
         self._writer(changed).save((staged / "rows").path)

@@ -1,7 +1,8 @@
 """One loan book from the origination database and the files that branches upload.
 
 Each source is delivered whole: an extract replaces the one before it, and an upload replaces the
-earlier versions of its file. So the tables here are rebuilt, and the order of loads cannot matter.
+earlier versions of its file. So all loans are cleaned again, and the order of loads cannot matter.
+Only those that come out differently are written, and reach the marts as changes.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.book import StoredBook
-from ledgerlake.lakehouse import Lakehouse, tables
+from ledgerlake.lakehouse import Lakehouse, TableSpec, tables
 from ledgerlake.loans.cleaning import check_flat_loans
 from ledgerlake.loans.documents import parse_uploads
 from ledgerlake.marts.originations import new_loans
@@ -26,25 +27,27 @@ DATABASE, BRANCH = "database", "branch"
 _LINE = ("source", "landed_at", "upload_id", "source_file", "line_number")
 
 
-def build_silver(lake: Lakehouse) -> DataFrame:
+def build_silver(lake: Lakehouse, central: TableSpec = tables.LOANS_DATABASE_BRONZE) -> DataFrame:
     """Clean both bronze tables into one row per loan, and quarantine every other kind of line.
 
-    The extract has the leaf fields of a loan record as columns; those that it lacks are null.
-    Until there is an extract, the table has the branches' loans alone.
+    The ``central`` table has the fields of a loan record, nested or flat; those that it lacks are
+    null. Until it exists, the result has the branches' loans alone.
     """
     lines = with_lineage(parse_uploads(last_versions(lake.read(tables.LOAN_UPLOADS_BRONZE))))
     lines = lines.withColumn("source", F.lit(BRANCH))
     origin = ["source", "upload_id", *LINEAGE.fieldNames()]
     records = flatten_structs(lines.where(~F.col("corrupt")).select("loan", *origin))
-    if lake.table(tables.LOANS_DATABASE_BRONZE).exists():
-        extracted = lake.read(tables.LOANS_DATABASE_BRONZE).withColumn("source", F.lit(DATABASE))
+    if lake.table(central).exists():
+        extracted = flatten_structs(lake.read(central)).withColumn("source", F.lit(DATABASE))
         records = records.unionByName(extracted, allowMissingColumns=True).select(records.columns)
 
     valid, invalid = check_flat_loans(records)
     corrupt = lines.where("corrupt").select(*origin, "text", F.lit("corrupt").alias("reason"))
     rejected = invalid.unionByName(corrupt, allowMissingColumns=True)
     lake.store(tables.ALL_LOANS_QUARANTINE, drop_copies(rejected, _LINE))
-    return lake.store(tables.ALL_LOANS, deduplicate(valid, ["loan_id"], [*map(F.desc, _LINE)]))
+    silver = lake.open_for_update(tables.ALL_LOANS)
+    silver.mirror(deduplicate(valid, ["loan_id"], [*map(F.desc, _LINE)]))
+    return silver.read()
 
 
 def build_fact(lake: Lakehouse) -> DataFrame:

@@ -17,15 +17,17 @@ def with_borrower_key(loans: DataFrame) -> DataFrame:
     """Add ``borrower_key`` and its ``key_basis``.
 
     The key is a hash of the national id, else of name and birth date, else of the loan's own id.
+    Where those have been erased, a loan has the key that it had before, as ``retained``.
     """
     identity = F.coalesce(
         F.concat(F.lit("psn:"), "psn"),
         F.concat(F.lit("name:"), _full_name("|"), F.lit("|"), F.col("dob").cast("string")),
         F.concat(F.lit("loan:"), "loan_id"),
     )
-    return loans.withColumns(
-        {"borrower_key": F.sha2(identity, 256), "key_basis": F.substring_index(identity, ":", 1)}
-    )
+    keyed = {"borrower_key": F.sha2(identity, 256), "key_basis": F.substring_index(identity, ":", 1)}
+    if "retained" in loans.columns:
+        keyed = {name: F.coalesce(f"retained.{name}", value) for name, value in keyed.items()}
+    return loans.withColumns(keyed)
 
 
 def borrower_dimension(loans: DataFrame) -> DataFrame:

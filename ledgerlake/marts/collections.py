@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import money_sum, ratio
@@ -16,13 +16,14 @@ from ledgerlake.servicing.schedule import due_through, instalments_due_before, w
 from ledgerlake.servicing.state import loans_on
 
 
-def instalments_by_day(loans: DataFrame) -> DataFrame:
+def instalments_by_day(loans: DataFrame, weight: Column | int = 1) -> DataFrame:
     """The number and sum of the instalments due per ``due_date`` and currency.
 
-    Loans with the same schedule are added up before they are expanded into instalments.
+    Loans with the same schedule are added up before they are expanded into instalments. A loan
+    with a ``weight`` of -1 is subtracted.
     """
     schedules = loans.groupBy("currency", "origination_date", "term_months").agg(
-        F.count("*").alias("loans"), F.sum("monthly_emi").alias("amount")
+        F.sum(F.lit(weight)).alias("loans"), F.sum(F.col("monthly_emi") * weight).alias("amount")
     )
     return (
         with_instalments(schedules)
@@ -54,8 +55,13 @@ def daily_collections(
         F.zeroifnull("collected_amount").cast(MONEY_TOTAL).alias("collected_amount"),
         F.zeroifnull("paying_loans").alias("paying_loans"),
     )
-    return attach_rate(both, calendar, day).select(
-        *both.columns,
+    return with_collection_rates(both, calendar)
+
+
+def with_collection_rates(totals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add each day's collected amount in US dollars, and as a share of what was expected."""
+    return attach_rate(totals, calendar, F.col("collection_date")).select(
+        *totals.columns,
         in_usd("collected_amount").alias("collected_usd"),
         ratio(F.col("collected_amount"), F.col("expected_amount")).alias("collection_rate"),
     )

@@ -30,7 +30,7 @@ def monthly_dashboard(lake: Lakehouse, as_of: date) -> DataFrame:
 
     The three facts are stacked rather than joined, so each of their rows counts exactly once.
     """
-    currencies, loans, collections, settlements = _gold(lake, *INPUTS)
+    currencies, loans, collections, settlements = gold_tables(lake, *INPUTS)
     facts = [
         loans.select(
             _origination_date().alias("day"),
@@ -80,7 +80,7 @@ def monthly_dashboard(lake: Lakehouse, as_of: date) -> DataFrame:
 
 def lending_by_market(lake: Lakehouse, as_of: date) -> DataFrame:
     """New lending through ``as_of``, rolled up by month, currency and market."""
-    currencies, loans = _gold(lake, tables.DIM_CURRENCY, tables.FCT_NEW_LOANS)
+    currencies, loans = gold_tables(lake, tables.DIM_CURRENCY, tables.FCT_NEW_LOANS)
     return by_market(loans.where(_origination_date() <= F.lit(as_of)), currencies)
 
 
@@ -94,7 +94,8 @@ def _origination_date() -> Column:
     return F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
 
 
-def _gold(lake: Lakehouse, *specs: TableSpec) -> list[DataFrame]:
+def gold_tables(lake: Lakehouse, *specs: TableSpec) -> list[DataFrame]:
+    """The stored tables. Raises :class:`MissingTable` with the names of any that are not built."""
     if missing := [spec.name for spec in specs if not lake.table(spec).exists()]:
         raise MissingTable(f"{lake.environment} has no table {', '.join(missing)}")
     return [lake.read(spec) for spec in specs]

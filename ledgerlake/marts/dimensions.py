@@ -42,7 +42,11 @@ def currency_dimension(lookup: DataFrame, quotes: DataFrame) -> DataFrame:
 def date_dimension(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """A calendar without gaps that covers every origination, instalment and payment."""
     lifetime = F.array("origination_date", due_date(F.col("term_months")))
-    used = loans.select(F.explode(lifetime)).union(payments.select("payment_date"))
+    return calendar_over(loans.select(F.explode(lifetime)).union(payments.select("payment_date")))
+
+
+def calendar_over(used: DataFrame) -> DataFrame:
+    """A calendar without gaps from the first to the last of the dates in a single column."""
     day = F.col("calendar_date")
     weekday = F.weekday(day) + 1
     return days_spanned(used.toDF("calendar_date"), [], "calendar_date").select(

@@ -15,8 +15,9 @@ from ledgerlake.functions.money import register_sql_functions
 from ledgerlake.functions.text import blank_to_null
 from ledgerlake.lakehouse import Lakehouse, TableSpec, tables
 from ledgerlake.loans.borrowers import borrower_dimension
-from ledgerlake.marts.collections import daily_collections
-from ledgerlake.marts.dimensions import currency_dimension, date_dimension
+from ledgerlake.marts.collections import daily_collections, with_collection_rates
+from ledgerlake.marts.dimensions import calendar_over, currency_dimension, date_dimension
+from ledgerlake.marts.incremental import keep_up
 from ledgerlake.marts.originations import new_loans
 from ledgerlake.marts.settlements import settlement_totals, settlements
 from ledgerlake.operators.quality import Rule, quality_report, require_key
@@ -27,12 +28,6 @@ from ledgerlake.servicing.state import loan_state, status_history
 from ledgerlake.sources.files import load_seed
 from ledgerlake.sources.storage import scratch_space
 
-STAGING_VIEWS = {
-    "stg_exchange_rates": tables.FX_SILVER,
-    "stg_loan_collections": tables.LOANS_SILVER,
-    "stg_payments": tables.PAYMENTS_SILVER,
-}
-
 # Each gold table, as a function of the clean tables and the reporting date.
 MARTS: dict[TableSpec, Callable[[Book, date], DataFrame]] = {
     tables.PAYMENTS_CURRENCY_ADJUSTED: lambda book, _: payments_in_usd(book.payments, book.rates),
@@ -68,15 +63,20 @@ def load_currencies(lake: Lakehouse, currencies: DataFrame) -> DataFrame:
     return lake.store(tables.CURRENCY_LOOKUP, currencies)
 
 
-def publish_staging_views(lake: Lakehouse, bare_names: bool = False) -> dict[str, DataFrame]:
+def publish_staging_views(book: StoredBook, bare_names: bool = False) -> dict[str, DataFrame]:
     """Publish a view over each silver table for SQL models, and return the views by name.
 
     They live in the gold namespace; with ``bare_names`` this session also knows them without it.
     They leave out only the file and line that merges keep in order to rank deliveries.
     """
+    lake, views = book.lake, {}
     register_sql_functions(lake.spark)
-    views = {}
-    for name, spec in STAGING_VIEWS.items():
+    viewed = {
+        "stg_exchange_rates": tables.FX_SILVER,
+        "stg_loan_collections": book.specs["loans"],
+        "stg_payments": book.specs["payments"],
+    }
+    for name, spec in viewed.items():
         table = lake.table(spec)
         columns = ", ".join(table.read().drop(*LINE_KEY).columns)
         view = f"{lake.ensure_layer('gold')}.{name}"
@@ -87,11 +87,6 @@ def publish_staging_views(lake: Lakehouse, bare_names: bool = False) -> dict[str
     return views
 
 
-def build_mart(lake: Lakehouse, book: Book, spec: TableSpec, as_of: date) -> DataFrame:
-    """Replace one gold table and return it."""
-    return lake.store(spec, MARTS[spec](book, as_of))
-
-
 def publish(
     lake: Lakehouse, spec: TableSpec, rows: DataFrame, days: Sequence[date] | None = None
 ) -> DataFrame:
@@ -105,27 +100,38 @@ def publish(
         return lake.read(spec)
 
 
-def build_marts(lake: Lakehouse, as_of: date) -> None:
-    """Bring every gold mart up to date from the stored silver tables.
+def build_marts(book: StoredBook, as_of: date) -> None:
+    """Bring every gold mart up to date from an environment's stored silver tables.
 
-    The converted payments and the settlements are replaced only on the days whose payments or
-    rates have changed. A mart whose new rows have a missing or repeated key stays as it was.
+    The results are those of ``MARTS``, but only what has changed is worked out: the days with other
+    payments or rates, and the loans that were touched or reached a turning date. A mart whose new
+    rows have a missing or repeated key stays as it was.
     """
-    publish_staging_views(lake, bare_names=not lake.is_trial)
-    book = StoredBook(lake)
+    lake = book.lake
+    publish_staging_views(book, bare_names=not lake.is_trial)
     book.store_rates()
     digest = F.bit_xor(F.xxhash64(*book.rates.columns))
     rate_versions = dict(book.rates.groupBy("calendar_date").agg(digest).collect())
 
-    def build(spec: TableSpec) -> None:
-        if spec in _DAY_BY_DAY:
-            _refresh_days(
-                lake, spec, partial(_DAY_BY_DAY[spec], calendar=book.rates), rate_versions
-            )
-        else:
-            publish(lake, spec, MARTS[spec](book, as_of))
+    def by_day(spec: TableSpec) -> None:
+        derive = partial(_DAY_BY_DAY[spec], calendar=book.rates)
+        _refresh_days(lake, book.specs["payments"], spec, derive, rate_versions)
+
+    def by_loan() -> None:
+        keep_up(book, as_of, rate_versions)
+        totals, day = lake.read(tables.DAILY_TOTALS).drop("events"), F.col("collection_date")
+        is_reported = (day <= as_of) & (F.col("instalments_due") + F.col("paying_loans") > 0)
+        collections = with_collection_rates(totals.where(is_reported), book.rates)
+        publishing = [
+            partial(publish, lake, tables.FCT_COLLECTIONS_DAILY, collections),
+            partial(publish, lake, tables.DIM_DATE, calendar_over(totals.select(day))),
+        ]
+        run_together(lake.spark, publishing)
+
+    def by_currency() -> None:
+        publish(lake, tables.DIM_CURRENCY, MARTS[tables.DIM_CURRENCY](book, as_of))
 
-    run_together(lake.spark, [partial(build, spec) for spec in MARTS])
+    run_together(lake.spark, [by_loan, by_currency, *(partial(by_day, s) for s in _DAY_BY_DAY)])
 
 
 def report_quality(lake: Lakehouse, book: Book, rules: Sequence[Rule]) -> DataFrame:
@@ -137,12 +143,13 @@ def report_quality(lake: Lakehouse, book: Book, rules: Sequence[Rule]) -> DataFr
 def refresh_settlements(lake: Lakehouse, records: DataFrame) -> DataFrame:
     """Take raw payment records into silver, recompute the days they change, return the totals."""
     SILVER_LOAD.merge(lake, records)
-    _refresh_days(lake, tables.SETTLEMENT_TOTALS, settlement_totals, {})
+    _refresh_days(lake, tables.PAYMENTS_SILVER, tables.SETTLEMENT_TOTALS, settlement_totals, {})
     return lake.read(tables.SETTLEMENT_TOTALS)
 
 
 def _refresh_days(
     lake: Lakehouse,
+    payments: TableSpec,
     spec: TableSpec,
     derive: Callable[[DataFrame], DataFrame],
     other_versions: Mapping[date, object],
@@ -151,7 +158,7 @@ def _refresh_days(
 
     That includes the day which a corrected payment has left, and days of a run that was cut off.
     """
-    silver = lake.table(tables.PAYMENTS_SILVER)
+    silver = lake.table(payments)
     versions = {day: f"{own} {other_versions.get(day)}" for day, own in silver.versions().items()}
     with lake.open_for_update(spec).catching_up(versions) as days:
         if days is None:

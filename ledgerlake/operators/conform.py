@@ -76,7 +76,7 @@ def explode_map(rows: DataFrame, column: str, key: str, value: str) -> DataFrame
 
 def flatten_structs(rows: DataFrame) -> DataFrame:
     """One column per leaf field, under its own name or, where leaves clash, its whole path."""
-    paths = list(_leaf_paths(rows.schema))
+    paths = list(leaf_paths(rows.schema))
     uses = Counter(path[-1].lower() for path in paths)
     names = [path[-1] if uses[path[-1].lower()] == 1 else "_".join(path) for path in paths]
     _refuse_clashes(names)
@@ -130,10 +130,11 @@ def _evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn(_ONCE, F.explode(F.array(values)))
 
 
-def _leaf_paths(schema: StructType, parent: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
+def leaf_paths(schema: StructType, parent: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
+    """The names that lead to each field that is no struct."""
     for field in schema:
         if isinstance(field.dataType, StructType):
-            yield from _leaf_paths(field.dataType, (*parent, field.name))
+            yield from leaf_paths(field.dataType, (*parent, field.name))
         else:
             yield (*parent, field.name)
 

@@ -42,6 +42,11 @@ class Rule:
         if self.test in ("range", "references") and len(self.argument) != 2:
             raise ValueError(f"rule {self.name} needs two values for its {self.test} test")
 
+    @property
+    def compares_rows(self) -> bool:
+        """Whether it depends on other rows if one breaks the rule."""
+        return self.test in _KEY_TESTS
+
 
 def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its ``checked_rows``, ``violations`` and whether it ``passed``.
@@ -52,10 +57,10 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
         raise ValueError("a quality report needs at least one rule")
     row_rules: dict[str, list[Rule]] = {}
     for rule in rules:
-        if rule.test in _ROW_TESTS:
+        if not rule.compares_rows:
             row_rules.setdefault(rule.table, []).append(rule)
-    parts = [_test_rows(tables[name], group) for name, group in row_rules.items()]
-    parts += [_test_keys(tables, rule) for rule in rules if rule.test in _KEY_TESTS]
+    parts = [row_outcomes(tables[name], group, F.lit(1)) for name, group in row_rules.items()]
+    parts += [_test_keys(tables, rule) for rule in rules if rule.compares_rows]
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("violations") == 0)
 
 
@@ -81,11 +86,15 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return _aggregate_to_rows(rows, entries)
 
 
-def _test_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def row_outcomes(rows: DataFrame, rules: Sequence[Rule], weight: Column) -> DataFrame:
+    """For each rule, the summed weight of all rows and of those that break it by themselves."""
     entries = []
     for rule in rules:
-        broken = _ROW_TESTS[rule.test](F.col(rule.column), rule.argument)
-        entries.append(_outcome(rule, F.count("*"), F.count_if(broken)))
+        broken = F.lit(False)
+        if not rule.compares_rows:
+            broken = _ROW_TESTS[rule.test](F.col(rule.column), rule.argument)
+        sums = (F.zeroifnull(F.sum(counted)) for counted in (weight, F.when(broken, weight)))
+        entries.append(_outcome(rule, *sums))
     return _aggregate_to_rows(rows, entries)
 
 

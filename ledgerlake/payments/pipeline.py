@@ -18,7 +18,9 @@ from ledgerlake.operators.timeseries import distinct_days, on_days
 from ledgerlake.payments import cleaning
 from ledgerlake.payments.uploads import OK, current_records, parse_lines, uploaded_records
 from ledgerlake.schemas import LINEAGE, PAYMENT, PAYMENT_RECORD
+from ledgerlake.sources.drops import read_payment_drop
 from ledgerlake.sources.files import CSV_WRITE_OPTIONS, read_csv_stream, write_csv
+from ledgerlake.sources.storage import materialize, scratch_space
 from ledgerlake.sources.uploads import first_versions, last_versions, reuploaded_files
 from ledgerlake.streaming.runner import drain_to_files
 
@@ -65,6 +67,25 @@ def load_bronze(lake: Lakehouse, records: DataFrame) -> DataFrame:
     return lake.append_stream(tables.PAYMENTS_BRONZE, with_audit_time(raw, "ingestion_timestamp"))
 
 
+def load_drop(lake: Lakehouse, path: str) -> DataFrame:
+    """Add the records of one CSV file of any size to bronze, and return them as stored.
+
+    ``line_number`` is a record's position and ``start_line`` the line on which it begins. Malformed
+    records go to a quarantine with their text. Records that are stored already are not added again,
+    so a load that was cut off is simply repeated.
+    """
+    bronze = lake.open_for_update(tables.PAYMENT_DROPS_BRONZE)
+    place, is_record = [*LINEAGE.fieldNames(), "start_line"], F.col("reason").isNull()
+    with scratch_space(lake.spark) as scratch:
+        lines = scratch.keep(read_payment_drop(lake.spark, path, scratch))
+        malformed = lines.where(~is_record).select(*place, "reason", "text")
+        lake.open_for_update(tables.PAYMENT_DROPS_QUARANTINE).add_missing(malformed)
+        records = lines.where(is_record).select("record.*", *place)
+        bronze.add_missing(with_audit_time(records, "ingestion_timestamp"))
+        delivery = materialize(lines.select("landed_at", "source_file").limit(1))
+    return bronze.read_matching(delivery)
+
+
 def load_silver(lake: Lakehouse) -> DataFrame:
     """Merge new bronze records into the silver and quarantine tables, and return silver."""
     return SILVER_LOAD.run(lake)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.book import BookSource, open_book
-from ledgerlake.lakehouse import Lakehouse, tables
-from ledgerlake.loans import borrowers, cleaning, documents, inspection, pipeline, pricing
+from ledgerlake import daily_run
+from ledgerlake.book import BookSource, StoredBook, open_book
+from ledgerlake.concurrency import run_together
+from ledgerlake.lakehouse import Lakehouse, TableSpec, tables
+from ledgerlake.loans import borrowers, cleaning, documents, erasure, inspection, pipeline, pricing
 from ledgerlake.operators.conform import flatten_structs
 from ledgerlake.operators.history import label_changes
+from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.timeseries import split_at
 from ledgerlake.plans import REPORTING_DATE
 from ledgerlake.schemas import DELIVERY_ORDER, LINE_KEY
@@ -139,5 +144,34 @@ def borrower_identity_clusters(spark: SparkSession, source: BookSource) -> DataF
     return borrowers.identity_clusters(materialize(identities))
 
 
+def borrower_data_erasure(
+    spark: SparkSession, source: str, cutoff: date = date(2024, 4, 30)
+) -> DataFrame:
+    """Erase the borrowers who had repaid everything by a date; count each stored row's values.
+
+    :func:`ledgerlake.loans.erasure.erase_expired` does this to a real environment.
+    """
+    lake = Lakehouse(spark)
+    loads = (daily_run.load_loans, daily_run.load_payments)
+    run_together(spark, [partial(load, lake, source) for load in loads])
+    lake.store(tables.DIM_BORROWER, borrowers.borrower_dimension(StoredBook(lake).loans))
+
+    def census(name: str) -> DataFrame:
+        counted = [_personal_values(lake, spec) for spec in erasure.ERASED_TABLES]
+        return reduce(DataFrame.union, counted).toDF("table_name", "row_id", name)
+
+    before = materialize(census("values").distinct())
+    erasure.erase_expired(lake, cutoff)
+    erased = (F.col("values") - F.col("remaining_values")).alias("erased_values")
+    both = lookup_join(census("remaining_values"), before, ["table_name", "row_id"])
+    return both.select("table_name", "row_id", erased, "remaining_values")
+
+
+def _personal_values(lake: Lakehouse, spec: TableSpec) -> DataFrame:
+    rows = lake.read(spec)
+    row_id = F.concat_ws(":", *(spec.key if len(spec.key) == 1 else LINE_KEY))
+    return rows.select(F.lit(spec.name), row_id, erasure.personal_values(rows))
+
+
 def _records(spark: SparkSession, source: str) -> DataFrame:
     return read_feed(spark, source, "loan_records")

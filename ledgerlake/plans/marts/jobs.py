@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
 from functools import partial, reduce
@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import daily_run, end_of_day
-from ledgerlake.book import BookSource, StoredBook, open_book
+from ledgerlake.book import Book, BookSource, SourceBook, StoredBook, open_book
 from ledgerlake.concurrency import run_together
 from ledgerlake.lakehouse import DEFAULT_ENVIRONMENT, Lakehouse, TableSpec, tables
 from ledgerlake.marts import (
+    branches,
     collections,
+    comparison,
     credit_risk,
     dashboard,
     data_quality,
@@ -28,16 +30,15 @@ from ledgerlake.operators.quality import Rule, column_profile
 from ledgerlake.operators.timeseries import split_at
 from ledgerlake.plans import REPORTING_DATE
 from ledgerlake.rates.conversion import payments_in_usd
-from ledgerlake.sources.feeds import read_feed
+from ledgerlake.sources.feeds import ARRIVAL_TIMES, read_feed
 from ledgerlake.sources.storage import materialize
 
-# When each feed's rows arrived, and the time of day at which the day before is closed.
-_ARRIVAL_TIMES = {
-    "fx_responses": "fetched_at",
-    "loan_records": "landed_at",
-    "payment_records": "landed_at",
-    "trial_balances": "exported_at",
+_CLEAN_TABLES = {
+    tables.FX_SILVER: "quotes",
+    tables.LOANS_SILVER: "loans",
+    tables.PAYMENTS_SILVER: "payments",
 }
+# The time of day at which the day before is closed.
 _CLOSING_TIME = time(6, tzinfo=UTC)
 
 
@@ -54,6 +55,39 @@ def lakehouse_daily_run(
     return daily_run.row_counts(lake)
 
 
+def all_sources_gold_run(
+    spark: SparkSession,
+    source: str,
+    environment: str = DEFAULT_ENVIRONMENT,
+    as_of: date = REPORTING_DATE,
+    root: str | None = None,
+) -> DataFrame:
+    """Run central and branch data to the gold marts, and show what branch cash does for each loan."""
+    lake = Lakehouse(spark, root, environment)
+    daily_run.run(lake, source, as_of, all_sources=True)
+    return branches.branch_cash_effect(lake, as_of)
+
+
+def environment_diff(
+    spark: SparkSession, source: str, cutoff: date = date(2024, 7, 1), as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Compare the gold tables built from what had arrived by a date with those built from all.
+
+    :func:`ledgerlake.marts.comparison.compare_environments` compares two real environments.
+    """
+
+    def filled(environment: str, before: date | None) -> Lakehouse:
+        known = SourceBook(spark, source, before)
+        book = StoredBook(_with_silver(Lakehouse(spark, None, environment), known, *_CLEAN_TABLES))
+        pipeline.load_currencies(book.lake, known.currencies)
+        book.store_rates()
+        _store_marts(book.lake, book, pipeline.MARTS, as_of)
+        return book.lake
+
+    builds = [partial(filled, "baseline", cutoff), partial(filled, "candidate", None)]
+    return comparison.compare_environments(*run_together(spark, builds))
+
+
 def end_of_day_close(
     spark: SparkSession, source: str, as_of: date = date(2024, 7, 31)
 ) -> DataFrame:
@@ -66,7 +100,7 @@ def end_of_day_close(
     arrived = (lake.folder / "arrived").path
     read_feed(spark, source, "currency_lookup").write.parquet(f"{arrived}/currency_lookup.parquet")
     for day in (as_of - timedelta(days=1), as_of):
-        for name, column in _ARRIVAL_TIMES.items():
+        for name, column in ARRIVAL_TIMES.items():
             is_early = F.col(column) < F.lit(datetime.combine(as_of, _CLOSING_TIME))
             new = read_feed(spark, source, name).where(is_early if day < as_of else ~is_early)
             new.write.parquet(f"{arrived}/{name}.parquet", mode="append")
@@ -78,19 +112,17 @@ def gold_dashboard_report(
     spark: SparkSession, source: BookSource, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Store four gold tables, then report each market's month from those tables alone."""
-    lake, book = Lakehouse(spark), open_book(spark, source)
-    run_together(
-        spark, [partial(pipeline.build_mart, lake, book, spec, as_of) for spec in dashboard.INPUTS]
-    )
+    lake = Lakehouse(spark)
+    _store_marts(lake, open_book(spark, source), dashboard.INPUTS, as_of)
     return dashboard.REPORTS["dashboard"](lake, as_of)
 
 
 def staging_views(spark: SparkSession, source: BookSource) -> DataFrame:
     """Publish SQL views over the three clean tables, and count each column's rows and nulls."""
-    lake = _with_silver(spark, source, *pipeline.STAGING_VIEWS.values())
+    book = StoredBook(_with_silver(Lakehouse(spark), source, *_CLEAN_TABLES))
     profiles = [
         column_profile(view).select(F.lit(name).alias("view_name"), "*")
-        for name, view in pipeline.publish_staging_views(lake).items()
+        for name, view in pipeline.publish_staging_views(book).items()
     ]
     return reduce(DataFrame.union, profiles)
 
@@ -99,7 +131,7 @@ def int_payments_currency_adjusted(spark: SparkSession, source: BookSource) -> D
     """Store every payment with the rate in force and its amount in US dollars."""
     book = open_book(spark, source)
     # Payments cleaned on the fly are not grouped by date, as the stored ones are.
-    spec = _written_once(tables.PAYMENTS_CURRENCY_ADJUSTED)
+    spec = tables.PAYMENTS_CURRENCY_ADJUSTED.written_once()
     spec = replace(spec, arrives_dated=isinstance(book, StoredBook))
     return Lakehouse(spark).store(spec, payments_in_usd(book.payments, book.rates))
 
@@ -231,7 +263,8 @@ def expected_credit_loss(
 
 
 def _mart(spark: SparkSession, source: BookSource, spec: TableSpec) -> DataFrame:
-    return pipeline.build_mart(Lakehouse(spark), open_book(spark, source), spec, REPORTING_DATE)
+    rows = pipeline.MARTS[spec](open_book(spark, source), REPORTING_DATE)
+    return Lakehouse(spark).store(spec.written_once(), rows)
 
 
 def _fact(
@@ -241,23 +274,24 @@ def _fact(
     inputs: Sequence[TableSpec],
     as_of: date = REPORTING_DATE,
 ) -> DataFrame:
-    """Build a fact as the daily run does: from stored clean tables and stored rates."""
-    book = StoredBook(_with_silver(spark, source, tables.FX_SILVER, *inputs))
+    """Build a fact from stored clean tables and stored rates."""
+    book = StoredBook(_with_silver(Lakehouse(spark), source, tables.FX_SILVER, *inputs))
     book.store_rates()
-    return pipeline.build_mart(book.lake, book, spec, as_of)
+    return book.lake.store(spec.written_once(), pipeline.MARTS[spec](book, as_of))
+
 
+def _with_silver(lake: Lakehouse, source: BookSource, *specs: TableSpec) -> Lakehouse:
+    book = open_book(lake.spark, source)
 
-def _with_silver(spark: SparkSession, source: BookSource, *specs: TableSpec) -> Lakehouse:
-    lake, book = Lakehouse(spark), open_book(spark, source)
-    clean = {
-        tables.FX_SILVER: book.quotes,
-        tables.LOANS_SILVER: book.loans,
-        tables.PAYMENTS_SILVER: book.payments,
-    }
-    run_together(spark, [partial(lake.store, _written_once(spec), clean[spec]) for spec in specs])
+    def store(spec: TableSpec) -> None:
+        lake.store(spec.written_once(), getattr(book, _CLEAN_TABLES[spec]))
+
+    run_together(lake.spark, [partial(store, spec) for spec in specs])
     return lake
 
 
-def _written_once(spec: TableSpec) -> TableSpec:
-    """The layout for a trial table that is never merged into: months, which make fewer files."""
-    return replace(spec, daily=False)
+def _store_marts(lake: Lakehouse, book: Book, specs: Iterable[TableSpec], as_of: date) -> None:
+    def store(spec: TableSpec) -> None:
+        lake.store(spec, pipeline.MARTS[spec](book, as_of))
+
+    run_together(lake.spark, [partial(store, spec) for spec in specs])

@@ -13,6 +13,7 @@ from ledgerlake.operators.history import deleted_rows, label_changes
 from ledgerlake.operators.timeseries import split_at
 from ledgerlake.payments import all_sources, cleaning, matching, monitoring, pipeline, uploads
 from ledgerlake.payments.cleaning import PAYMENT_KEY
+from ledgerlake.payments.orphans import suggest_loans
 from ledgerlake.rates.conversion import payments_in_usd
 from ledgerlake.schemas import DELIVERY_ORDER, LINE_KEY, PAYMENT
 from ledgerlake.sources.feeds import read_feed, stream_feed
@@ -123,6 +124,12 @@ def classify_payments(spark: SparkSession, source: BookSource) -> DataFrame:
     return matching.classify(book.payments, book.loans, book.references)
 
 
+def orphan_payment_matching(spark: SparkSession, source: BookSource) -> DataFrame:
+    """Suggest the loan that each settled payment with an unknown reference was meant for."""
+    book = open_book(spark, source)
+    return suggest_loans(book.payments, book.loans, book.references)
+
+
 def duplicate_charges(spark: SparkSession, source: BookSource) -> DataFrame:
     """Settled payments that look like a second charge under a new transaction id."""
     return monitoring.duplicate_charges(open_book(spark, source).payments)

@@ -124,14 +124,17 @@ def fx_inferred_schema_load(
     spark: SparkSession, source: str, cutoff: date = _NEW_YEAR
 ) -> DataFrame:
     """Load payloads in two runs with the inferred schema, and unnest their wide rates record."""
-    lake = Lakehouse(spark)
-    deliveries = split_at(_responses(spark, source), "fetched_at", cutoff)
-    for run_number, arrivals in enumerate(deliveries, start=1):
-        pipeline.land(lake, arrivals)
-        inferred.load(lake, run_number)
+    lake = _inferred_twice(spark, source, cutoff)
     return lake.read(tables.FX_INFERRED_SILVER).drop("landing_date")
 
 
+def fx_archive_field_coverage(
+    spark: SparkSession, source: str, cutoff: date = _NEW_YEAR
+) -> DataFrame:
+    """Show by month which fields and currencies were delivered, from the evolved raw rate table."""
+    return inferred.field_coverage(inferred.read_bronze(_inferred_twice(spark, source, cutoff)))
+
+
 def fx_rate_calendar(spark: SparkSession, source: BookSource) -> DataFrame:
     """Each currency's usable US dollar rate for every date, carried over short gaps."""
     return daily.rate_calendar(open_book(spark, source).quotes)
@@ -167,6 +170,15 @@ def convert_currency(
     return conversion.payments_in_currency(book.payments, book.rates, target)
 
 
+def _inferred_twice(spark: SparkSession, source: str, cutoff: date) -> Lakehouse:
+    lake = Lakehouse(spark)
+    deliveries = split_at(_responses(spark, source), "fetched_at", cutoff)
+    for run_number, arrivals in enumerate(deliveries, start=1):
+        pipeline.land(lake, arrivals)
+        inferred.load(lake, run_number)
+    return lake
+
+
 def _responses(spark: SparkSession, source: str) -> DataFrame:
     return read_feed(spark, source, "fx_responses")
 

@@ -94,7 +94,7 @@ def loan_state(
     """Store each loan's paid and outstanding amounts, days past due and status."""
     book = open_book(spark, source)
     states = state.loan_state(book.loans, book.payments, as_of, default_days)
-    return Lakehouse(spark).store(tables.LOAN_STATE, states)
+    return Lakehouse(spark).store(tables.LOAN_STATE.written_once(), states)
 
 
 def loan_status_history(
@@ -103,7 +103,7 @@ def loan_status_history(
     """Store a type 2 history of each loan's derived status."""
     book = open_book(spark, source)
     history = state.status_history(book.loans, book.payments, as_of)
-    return Lakehouse(spark).store(tables.LOAN_STATUS_HISTORY, history)
+    return Lakehouse(spark).store(tables.LOAN_STATUS_HISTORY.written_once(), history)
 
 
 def loan_stacking(spark: SparkSession, source: BookSource) -> DataFrame:

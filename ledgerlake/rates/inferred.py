@@ -2,7 +2,7 @@
 
 Bronze then has a column for each field ever seen, and ``rates`` is a record with a field for each
 currency. Parquet files cannot widen a type, so every version of the schema has a bronze table of
-its own, and :func:`read_bronze` presents them as one.
+its own. The view ``fx_inferred`` in the bronze namespace presents them as one, in the latest schema.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
 from ledgerlake.functions.dates import from_epoch_seconds
 from ledgerlake.functions.json_text import parse_json
 from ledgerlake.lakehouse import Lakehouse, tables
-from ledgerlake.operators.conform import explode_map, struct_to_map, with_audit_time
+from ledgerlake.operators.conform import explode_map, leaf_paths, struct_to_map, with_audit_time
 from ledgerlake.rates import pipeline
+from ledgerlake.rates.daily import BASE_CURRENCY
 from ledgerlake.rates.payload_schema import as_struct_type
 from ledgerlake.rates.payloads import payload_head
 
@@ -37,7 +38,7 @@ def load(lake: Lakehouse, run_number: int) -> DataFrame:
     silver = lake.open_for_update(tables.FX_INFERRED_SILVER)
 
     def step(batch: DataFrame) -> None:
-        schema = _without_empty_records(as_struct_type(pipeline.extend_schema(lake, batch)))
+        schema = _payload_type(pipeline.extend_schema(lake, batch))
         version = hashlib.sha256(schema.json().encode()).hexdigest()[:12]
         spec = replace(
             tables.FX_INFERRED_BRONZE, name=f"{tables.FX_INFERRED_BRONZE.name}_{version}"
@@ -46,6 +47,7 @@ def load(lake: Lakehouse, run_number: int) -> DataFrame:
             batch = batch.withColumn("fields", parse_json("payload", schema).cast(_stored(schema)))
         bronze = lake.open_for_update(spec)
         bronze.add_missing(with_audit_time(batch, "ingestion_timestamp"))
+        _publish_view(lake, schema)
         silver.add_missing(_quotes(bronze.read_matching(batch.select(*spec.key)), run_number))
 
     return lake.follow(pipeline.new_payloads(lake), silver, step)
@@ -53,18 +55,67 @@ def load(lake: Lakehouse, run_number: int) -> DataFrame:
 
 def read_bronze(lake: Lakehouse) -> DataFrame:
     """The bronze rows of all runs, with their ``fields`` in the schema as it is now."""
-    schema = _stored(_without_empty_records(as_struct_type(lake.read(tables.FX_PAYLOAD_SCHEMA))))
-    versions = []
-    for name in (lake.folder / tables.FX_INFERRED_BRONZE.layer).names():
-        if name.startswith(tables.FX_INFERRED_BRONZE.name):
-            stored = lake.read(replace(tables.FX_INFERRED_BRONZE, name=name))
-            fields = _widened(F.struct("*"), stored.schema, StructField("fields", schema))
-            versions.append(stored.withColumn("fields", fields))
-    return reduce(DataFrame.unionByName, versions)
+    if not lake.spark.catalog.tableExists(_view_name(lake)):
+        _publish_view(lake, _payload_type(lake.read(tables.FX_PAYLOAD_SCHEMA)))
+    return lake.spark.table(_view_name(lake))
+
 
+def field_coverage(bronze: DataFrame) -> DataFrame:
+    """For each landing month and each field ever seen: the payloads, and how many ``filled`` it.
 
-def _without_empty_records(schema: StructType) -> StructType:
-    return StructType([field for field in schema if field.dataType != StructType()])
+    A currency also gets its lowest and highest rate against the US dollar. A field that the
+    provider has stopped sending, or has not sent yet, shows with a count of 0.
+    """
+    top = bronze.schema["fields"].dataType if "fields" in bronze.columns else StructType()
+    places = [("root", name, "fields") for name in top.names]
+    places += [("rates", name, "fields.rates") for name in _currencies(bronze)]
+    entries = [
+        F.struct(F.lit(parent), _delivered_name(F.lit(name)), F.isnotnull(f"{record}.{name}"))
+        for parent, name, record in places
+    ]
+    listed = F.array(*entries).cast("array<struct<parent:string,field_name:string,filled:boolean>>")
+    base = F.col("fields.base_code").cast("string") if "base_code" in top.names else F.lit(None)
+    spread = _with_rate_map(bronze).select(
+        "landing_date", F.when(base == BASE_CURRENCY, F.col("rates")).alias("rates"), F.inline(listed)
+    )
+    rate = F.when(F.col("parent") == "rates", F.try_element_at("rates", "field_name"))
+    month = F.trunc("landing_date", "month").alias("landing_month")
+    return spread.groupBy(month, "parent", "field_name").agg(
+        F.count("*").alias("payloads"),
+        F.count_if("filled").alias("filled"),
+        F.max(F.when(F.col("filled"), F.col("landing_date"))).alias("last_filled_date"),
+        F.min(rate).alias("low_rate"),
+        F.max(rate).alias("high_rate"),
+    )
+
+
+def _view_name(lake: Lakehouse) -> str:
+    return lake.table(tables.FX_INFERRED_BRONZE).name
+
+
+def _publish_view(lake: Lakehouse, schema: StructType) -> None:
+    """Present the tables of all versions under one name, in a schema that covers them all."""
+    selects = []
+    for name in (lake.folder / tables.FX_INFERRED_BRONZE.layer).names():
+        table = lake.table(replace(tables.FX_INFERRED_BRONZE, name=name))
+        if name.startswith(f"{tables.FX_INFERRED_BRONZE.name}_") and table.exists():
+            had = table.read().schema
+            columns = [name for name in had.names if name != "fields"]
+            if schema.fields:
+                columns.append(_widened("", had, StructField("fields", _stored(schema))))
+            selects.append(f"SELECT {', '.join(columns)} FROM {table.name}")
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {_view_name(lake)} AS {' UNION ALL '.join(selects)}")
+
+
+def _payload_type(fields: DataFrame) -> StructType:
+    """The saved schema. Parquet has no record without fields, so an empty map stands in for one."""
+    nothing = MapType(StringType(), StringType())
+    return StructType(
+        [
+            StructField(field.name, nothing) if field.dataType == StructType() else field
+            for field in as_struct_type(fields)
+        ]
+    )
 
 
 def _stored(data_type: DataType, plain: str = _PLAIN_FIELD) -> DataType:
@@ -78,30 +129,44 @@ def _stored(data_type: DataType, plain: str = _PLAIN_FIELD) -> DataType:
     return stored
 
 
-def _widened(record: Column, had: StructType, field: StructField) -> Column:
-    """One field of a record that was stored with an earlier schema; null if it was not known."""
-    if field.name not in had.names:
-        return F.lit(None).cast(field.dataType).alias(field.name)
-    value, stored_type = record[field.name], had[field.name].dataType
-    if not isinstance(stored_type, StructType):
-        return value.cast(field.dataType).alias(field.name)
-    members = (_widened(value, stored_type, member) for member in field.dataType)
-    return F.when(value.isNotNull(), F.struct(*members)).alias(field.name)
+def _delivered_name(stored: Column) -> Column:
+    escaped = F.unhex(F.substr(stored, F.lit(2))).cast("string")
+    return F.when(stored.startswith("_"), escaped).otherwise(stored)
+
+
+def _widened(record: str, had: DataType, field: StructField) -> str:
+    """SQL for one field of a record that was stored with an earlier schema; null if it was unknown."""
+    value, wanted = f"{record}`{field.name}`", field.dataType
+    stored = {known.name: known.dataType for known in had} if isinstance(had, StructType) else {}
+    if field.name not in stored:
+        value = "NULL"
+    if not isinstance(wanted, StructType):
+        return f"CAST({value} AS {wanted.simpleString()}) AS `{field.name}`"
+    members = ", ".join(_widened(f"{value}.", stored.get(field.name), member) for member in wanted)
+    return f"IF({value} IS NULL, NULL, STRUCT({members})) AS `{field.name}`"
+
+
+def _currencies(bronze: DataFrame) -> list[str]:
+    """The stored names of the fields of ``rates``."""
+    paths = leaf_paths(bronze.schema)
+    return [path[-1] for path in paths if path[:-1] == ("fields", "rates")]
+
+
+def _with_rate_map(bronze: DataFrame) -> DataFrame:
+    """Add ``rates``, a map of the currencies that have a number."""
+    if not _currencies(bronze):
+        return bronze.withColumn("rates", F.lit(None).cast("map<string, double>"))
+    return struct_to_map(bronze.withColumn("rates", F.col("fields.rates")), "rates")
 
 
 def _quotes(bronze: DataFrame, run_number: int) -> DataFrame:
     """One row for each field of ``rates`` that holds a number."""
-    if "fields" in bronze.columns and "rates" in bronze.schema["fields"].dataType.names:
-        wide = struct_to_map(bronze.withColumn("rates", F.col("fields.rates")), "rates")
-    else:
-        wide = bronze.withColumn("rates", F.lit(None).cast("map<string, double>"))
+    wide = _with_rate_map(bronze)
     # A field that was widened to text no longer tells a time from text that spells one.
     headed = wide.select("fetch_id", "landing_date", "rates", payload_head("payload").alias("head"))
-    name = F.col("name")
-    escaped = F.unhex(F.substr(name, F.lit(2))).cast("string")
     return explode_map(headed, "rates", "name", "exchange_rate").select(
         "fetch_id",
-        F.when(name.startswith("_"), escaped).otherwise(name).alias("target_currency"),
+        _delivered_name(F.col("name")).alias("target_currency"),
         F.lit(run_number).alias("run_number"),
         F.col("head.base_code").alias("source_currency"),
         from_epoch_seconds(F.col("head.time_last_update_unix")).alias("exchange_rate_timestamp"),

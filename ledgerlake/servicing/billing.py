@@ -39,6 +39,11 @@ def with_pool(loans: DataFrame, day: Column) -> DataFrame:
     return measured.withColumn("pool", F.when(is_due, DUE).otherwise(OFF_CYCLE))
 
 
+def due_days(day: Column) -> Column:
+    """The days of the month on which a loan must have begun in order to be due on a date."""
+    return F.filter(F.sequence(F.lit(1), F.lit(31)), lambda n: _near(F.abs(F.dayofmonth(day) - n)))
+
+
 def due_loans(loans: DataFrame, as_of: date | None = None) -> DataFrame:
     """Every loan with its pool on a billing date, by default yesterday."""
     billed = loans.select(

@@ -39,13 +39,18 @@ def reconcile(
     loans: DataFrame, payments: DataFrame, trial_balances: DataFrame, tolerance: Decimal = CENT
 ) -> DataFrame:
     """Compare the core system's balance of each loan with the derived one on every closed date."""
+    closed_days = distinct_days(trial_balances, F.col("balance_date"))
+    return compare(trial_balances, loans_on_days(loans, payments, closed_days), tolerance)
+
+
+def compare(trial_balances: DataFrame, states: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
+    """Hold the core system's balances against what each loan had ``outstanding`` on a ``day``."""
     core = snapshots(trial_balances).select(
         *_BALANCE_KEY,
         F.lit(True).alias("in_core"),
         (F.col("principal_balance") + F.col("charges_balance")).alias("core_balance"),
     )
-    closed_days = distinct_days(trial_balances, F.col("balance_date"))
-    derived = loans_on_days(loans, payments, closed_days).select(
+    derived = states.select(
         F.col("day").alias("balance_date"), "loan_id", F.col("outstanding").alias("derived_balance")
     )
     difference = F.col("core_balance") - F.col("derived_balance")

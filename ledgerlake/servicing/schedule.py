@@ -34,6 +34,13 @@ def instalments_due_before(day: Column) -> Column:
     return F.least(F.greatest(passed, F.lit(0)), F.col("term_months"))
 
 
+def days_from_nearest_due(day: Column) -> Column:
+    """The fewest days, in either direction, between a date and any of a loan's instalments."""
+    months = month_number(day) - month_number("origination_date")
+    near = (F.least(F.greatest(months + step, F.lit(1)), "term_months") for step in (-1, 0, 1))
+    return F.least(*(F.abs(F.datediff(day, due_date(number))) for number in near))
+
+
 def with_instalments(loans: DataFrame, first: Column | None = None) -> DataFrame:
     """One row per loan and ``instalment_number``, from 1 or ``first`` on, with its ``due_date``."""
     first = F.lit(1) if first is None else first

@@ -24,6 +24,16 @@ DEFAULT = "Default"
 
 DEFAULT_AFTER_DAYS = 90
 
+STATE_COLUMNS = (
+    *ACCOUNT,
+    "total_due",
+    "paid",
+    "outstanding",
+    "next_due_date",
+    "days_past_due",
+    "loan_status",
+)
+
 
 def outstanding() -> Column:
     """What a loan still owes, given the column ``paid``."""
@@ -58,15 +68,7 @@ def loan_state(
     loans: DataFrame, payments: DataFrame, as_of: date, default_days: int = DEFAULT_AFTER_DAYS
 ) -> DataFrame:
     """Each loan's paid and outstanding amounts, days past due and status on ``as_of``."""
-    return loans_on(loans, payments, as_of, default_days).select(
-        *ACCOUNT,
-        "total_due",
-        "paid",
-        "outstanding",
-        "next_due_date",
-        "days_past_due",
-        "loan_status",
-    )
+    return loans_on(loans, payments, as_of, default_days).select(*STATE_COLUMNS)
 
 
 def loans_on_days(loans: DataFrame, payments: DataFrame, days: Sequence[date]) -> DataFrame:

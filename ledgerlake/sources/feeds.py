@@ -19,6 +19,14 @@ FEED_SCHEMAS = {
     "currency_lookup": schemas.CURRENCY,
 }
 
+# The column that says when each row of a growing feed arrived.
+ARRIVAL_TIMES = {
+    "fx_responses": "fetched_at",
+    "loan_records": "landed_at",
+    "payment_records": "landed_at",
+    "trial_balances": "exported_at",
+}
+
 
 def read_feed(spark: SparkSession, source: str, name: str) -> DataFrame:
     """All rows of ``<source>/<name>.parquet``, which is one file or a folder of them."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -109,6 +110,26 @@ class WorkFolder(Folder):
             file_system.delete(location, True)
 
 
+class Notes:
+    """A small JSON document. Each saved state is a new numbered file, and the last one counts."""
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+
+    def read(self) -> dict | None:
+        """The last saved state; None if there is none."""
+        saved = self._saved()
+        return json.loads(self.folder.read_text(saved[-1])) if saved else None
+
+    def save(self, state: dict) -> None:
+        """Add a state, which appears whole or not at all."""
+        number = max(map(int, self._saved()), default=-1) + 1
+        self.folder.write_text(f"{number:09}", json.dumps(state))
+
+    def _saved(self) -> list[str]:
+        return [name for name in self.folder.names() if name.isdigit()]
+
+
 def scratch_root(spark: SparkSession) -> Folder:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 

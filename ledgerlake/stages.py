@@ -10,14 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ledgerlake.book import StoredBook
-from ledgerlake.daily_run import load_currencies
+from ledgerlake.daily_run import load_all_payments, load_currencies
 from ledgerlake.lakehouse import Lakehouse, tables
 from ledgerlake.loans import all_sources as all_loans
 from ledgerlake.loans import pipeline as loans
 from ledgerlake.marts import pipeline as marts
 from ledgerlake.marts.data_quality import STANDARD_RULES
 from ledgerlake.ml import pipeline as models
-from ledgerlake.payments import all_sources as all_payments
 from ledgerlake.payments import pipeline as payments
 from ledgerlake.rates import inferred
 from ledgerlake.rates import pipeline as rates
@@ -40,11 +39,12 @@ class Run:
     lake: Lakehouse
     source: str
     as_of: date
+    all_sources: bool = False
 
     @property
     def book(self) -> StoredBook:
         """The environment's clean tables."""
-        return StoredBook(self.lake)
+        return StoredBook(self.lake, self.all_sources)
 
     def feed(self, name: str) -> DataFrame:
         """A whole raw feed."""
@@ -61,13 +61,6 @@ def _load_all_loans(run: Run) -> None:
     all_loans.build_fact(run.lake)
 
 
-def _load_all_payments(run: Run) -> None:
-    archive = run.lake.table(tables.PAYMENT_UPLOADS_BRONZE)
-    new_uploads = run.stream("payment_uploads")
-    run.lake.follow(new_uploads, archive, partial(payments.archive_uploads, run.lake))
-    all_payments.refresh(run.lake)
-
-
 STAGES: dict[str, Callable[[Run], object]] = {
     "rates-land": lambda run: rates.land_stream(run.lake, run.stream("fx_responses")),
     "rates-bronze": lambda run: rates.load_bronze(run.lake),
@@ -89,13 +82,13 @@ STAGES: dict[str, Callable[[Run], object]] = {
     "payments-uploads": lambda run: payments.load_branch_payments(
         run.lake, run.feed("payment_uploads")
     ),
-    "payments-all-sources": _load_all_payments,
+    "payments-all-sources": lambda run: load_all_payments(run.lake, run.source),
     "payments-backfill": lambda run: payments.follow_uploads(
         run.lake, run.stream("payment_uploads"), run.feed("payment_uploads")
     ),
     "payments-export": lambda run: payments.export(run.lake, run.book.payments),
     "currencies": lambda run: load_currencies(run.lake, run.source),
-    "marts": lambda run: marts.build_marts(run.lake, run.as_of),
+    "marts": lambda run: marts.build_marts(run.book, run.as_of),
     "quality": lambda run: marts.report_quality(run.lake, run.book, STANDARD_RULES),
     "core-bronze": lambda run: servicing.load_bronze(run.lake, run.stream("trial_balances")),
     "core-history": lambda run: servicing.update_core_history(run.lake),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import money_sum
-from ledgerlake.lakehouse import Lakehouse, UpdatableTable, tables
+from ledgerlake.lakehouse import Lakehouse, RevisedTable, UpdatableTable, tables
 from ledgerlake.lakehouse.updates import IS_CHANGED, STORED_DAY
 from ledgerlake.operators.timeseries import distinct_days, on_days
 from ledgerlake.payments.cleaning import PAYMENT_KEY, check_payments, winning_reports
@@ -47,14 +47,16 @@ def track_balances(lake: Lakehouse, records: DataFrame, loans: DataFrame) -> Dat
 
     A later report can change or withdraw a credit, so nothing is incremented. The winning report
     of each payment is kept, and so are each loan's subtotals per day. A batch sums again only the
-    days that it changes. ``loans`` is read by every batch and should be a stored table. Load it
-    first: a loan that it lacks gets its balance only with its next payment report.
+    days that it changes, and appends only the balances that differ. ``loans`` is read by every
+    batch and should be a stored table. Load it first: a loan that it lacks gets its balance only
+    with its next payment report.
     """
     winners = lake.open_for_update(tables.PAYMENT_WINNERS)
-    by_loan = lake.open_for_update(tables.LOAN_SUBTOTALS)
-    stored = lake.open_for_update(tables.LOAN_BALANCES)
+    by_loan, stored = lake.table(tables.LOAN_SUBTOTALS), lake.table(tables.LOAN_BALANCES)
 
     def rebalance(batch: DataFrame) -> None:
+        by_loan.settle()
+        stored.settle()
         reports = check_payments(batch).valid.drop("customer_location", "payment_channel")
         with winners.merging(reports, winning_reports) as merged, scratch_space(lake.spark) as work:
             changed = merged.where(IS_CHANGED).drop(IS_CHANGED)
@@ -63,20 +65,17 @@ def track_balances(lake: Lakehouse, records: DataFrame, loans: DataFrame) -> Dat
             current = work.keep(
                 _current_subtotals(changed, touched, winners, by_loan)
                 .groupBy("loan_id")
-                .agg(
-                    F.collect_list(F.struct(*_SUBTOTAL)).alias("subtotals"),
-                    F.max("last_paid_at").alias("last_paid_at"),
-                )
+                .agg(F.sort_array(F.collect_list(F.struct(*_SUBTOTAL))).alias("subtotals"))
             )
-            by_loan.replace_matching(touched, current)
+            by_loan.revise(touched, current)
             subtotals = current.select("loan_id", F.inline("subtotals"))
-            stored.replace_matching(touched, balances(loans, subtotals))
+            stored.revise(touched, balances(loans, subtotals))
 
     return lake.follow(records, stored, rebalance)
 
 
 def _current_subtotals(
-    changed: DataFrame, touched: DataFrame, winners: UpdatableTable, by_loan: UpdatableTable
+    changed: DataFrame, touched: DataFrame, winners: UpdatableTable, by_loan: RevisedTable
 ) -> DataFrame:
     """All subtotals of the touched loans, once the changed reports have won."""
     reports = changed.drop(STORED_DAY)

@@ -33,19 +33,23 @@ def drain_stream(writer: DataStreamWriter, checkpoint: Folder, table: str | None
         query.stop()
 
 
+def require_match(output: Folder, checkpoint: Folder, has_batches: bool) -> None:
+    """Refuse a new checkpoint on an old folder, and the reverse: both would lose or repeat data."""
+    if (has_batches or output.has_data()) and not (checkpoint / "offsets").has_data():
+        raise ProgressMismatch(f"{output.path} has data, but {checkpoint.path} has no progress")
+    if has_progress(checkpoint) and not has_batches:
+        raise ProgressMismatch(f"{checkpoint.path} has progress, but {output.path} has no data")
+
+
 def drain_to_files(
     writer: DataStreamWriter, output: Folder, checkpoint: Folder, table: str | None = None
 ) -> None:
     """Append a stream's backlog to a folder of files, exactly once.
 
-    A file sink skips batch numbers it has seen and hides files it did not write. So a new
-    checkpoint on an old folder would silently drop data, as would the reverse. Both are refused.
+    A file sink skips batch numbers it has seen and hides files it did not write, so the folder and
+    the checkpoint must belong together.
     """
-    has_batches = (output / "_spark_metadata").has_data()
-    if (has_batches or output.has_data()) and not (checkpoint / "offsets").has_data():
-        raise ProgressMismatch(f"{output.path} has data, but {checkpoint.path} has no progress")
-    if has_progress(checkpoint) and not has_batches:
-        raise ProgressMismatch(f"{checkpoint.path} has progress, but {output.path} has no data")
+    require_match(output, checkpoint, (output / "_spark_metadata").has_data())
     drain_stream(writer.outputMode("append").option("path", output.path), checkpoint, table)
 
 

@@ -75,3 +75,17 @@ def _close(got: object, wanted: object) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-12)
     return got == wanted
+
+
+def shuffled_scans(result: DataFrame) -> str:
+    """The scans in a physical plan whose rows reach an exchange before any join."""
+
+    def scans(node, is_shuffled: bool) -> list[str]:
+        name, children = node.nodeName(), node.children()
+        is_shuffled = "Exchange" in name or (is_shuffled and "Join" not in name)
+        below = [scans(children.apply(at), is_shuffled) for at in range(children.size())]
+        return sum(below, []) if below else [name] * is_shuffled
+
+    plan = result._jdf.queryExecution().executedPlan()
+    is_adaptive = plan.nodeName() == "AdaptiveSparkPlan"
+    return " ".join(scans(plan.executedPlan() if is_adaptive else plan, False))

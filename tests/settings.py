@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,13 +12,18 @@ from pyspark.sql import SparkSession
 from ledgerlake.lakehouse import Table, TableSpec
 
 
-@contextmanager
-def plans_of_large_inputs(spark: SparkSession) -> Iterator[None]:
+def plans_of_large_inputs(spark: SparkSession) -> AbstractContextManager[None]:
     """Make small inputs take the paths of large ones: no broadcasts, no merged partitions."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
+    return session_settings(spark, settings)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session some settings for the block."""
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
@@ -33,10 +38,10 @@ def cut_off(kind: type[Table], method: str, spec: TableSpec) -> Iterator[None]:
     """Expect the block to fail where it calls a method of one table, as if its process had died."""
     original = getattr(kind, method)
 
-    def failing(table: Table, *arguments):
+    def failing(table: Table, *arguments, **named):
         if table.spec == spec:
             raise OSError("cut off")
-        return original(table, *arguments)
+        return original(table, *arguments, **named)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="cut off"):
         patch.setattr(kind, method, failing)

@@ -41,13 +41,13 @@ def days_of(paths):
 @pytest.fixture
 def days_read(monkeypatch):
     """The days of March that are read from each table, by its name."""
-    seen, read = {}, Table._read_partitions
+    seen, read = {}, Table.read_partitions
 
     def noting(table, partitions):
         seen.setdefault(table.spec.name, set()).update(d.day for d in partitions if d.month == 3)
         return read(table, partitions)
 
-    monkeypatch.setattr(Table, "_read_partitions", noting)
+    monkeypatch.setattr(Table, "read_partitions", noting)
     return seen
 
 

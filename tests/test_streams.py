@@ -8,8 +8,10 @@ from urllib.parse import urlparse
 import pytest
 
 from ledgerlake.book import SourceBook
-from ledgerlake.lakehouse import Lakehouse
+from ledgerlake.lakehouse import Lakehouse, RevisedTable, Table, tables
+from ledgerlake.loans.pipeline import load_bronze
 from ledgerlake.sources.feeds import stream_feed
+from ledgerlake.sources.files import BATCH_BYTES_SETTING
 from ledgerlake.streaming.balances import track_balances
 from ledgerlake.streaming.channel_health import track_channel_health
 from ledgerlake.streaming.daily_rates import track_daily_ranges
@@ -20,7 +22,7 @@ from ledgerlake.streaming.retry_sessions import track_sessions
 from tests.awkward import awkward_feeds
 from tests.builders import deliver, loan, loans_of, payment, utc
 from tests.compare import assert_same, rows
-from tests.settings import run_side_by_side
+from tests.settings import cut_off, run_side_by_side, session_settings
 
 TRACKERS = {
     "stream_payment_dedup": (track_payment_reports, ["payment_records"]),
@@ -96,3 +98,54 @@ def test_other_traffic_turns_a_waiting_payment_into_a_stuck_one(lake, arrive):
     assert rows(track_pending(lake, on_the_deadline), "outcome") == [("waiting",)]
     just_after = arrive(payment(landed_at=utc("2024-03-04 00:00:00.000001")))
     assert rows(track_pending(lake, just_after), "outcome") == [("stuck",)]
+
+
+def test_a_batch_writes_only_the_balances_that_it_changes(spark, lake, arrive):
+    loans = loans_of(spark, *(loan(f"L{number}") for number in range(20)))
+    first = [payment(loan_reference_id=f"L{number}") for number in range(20)]
+    track_balances(lake, arrive(*first), loans)
+    with cut_off(RevisedTable, "revise", tables.LOAN_BALANCES):
+        track_balances(lake, arrive(first[0], payment(at="2024-03-05 10:00:00")), loans)
+    stored = track_balances(lake, arrive(), loans)
+    assert rows(stored.where("credits > 1"), "loan_id", "paid") == [("L1", 800)]
+    for spec in (tables.LOAN_BALANCES, tables.LOAN_SUBTOTALS):
+        assert lake.table(spec).history.read().count() == 21
+
+
+def test_a_backlog_drains_in_bounded_batches_and_a_kill_repeats_only_the_last(spark, lake, tmp_path):
+    sizes = [deliver(tmp_path, "payment_records", [payment()]).stat().st_size for _ in range(6)]
+    bronze, copy, batches = lake.table(tables.PAYMENTS_BRONZE), lake.table(tables.PAYMENT_REPORTS), []
+
+    def step(batch):
+        batches.append(rows(batch, "transaction_id"))
+        if len(batches) == 3:
+            raise OSError("killed")
+        copy.append(batch)
+
+    with session_settings(spark, {BATCH_BYTES_SETTING: str(2 * max(sizes))}):
+        lake.append_stream(bronze.spec, stream_feed(spark, str(tmp_path), "payment_records"))
+    assert (lake.checkpoint(bronze.spec.name) / "commits").names() == ["0", "1", "2"]
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        with pytest.raises(Exception, match="killed"):
+            lake.follow(bronze.read_stream(), copy, step)
+        assert rows(lake.follow(bronze.read_stream(), copy, step)) == rows(bronze.read())
+    assert batches[2] == batches[3] and sum(map(len, batches)) == 6 + len(batches[2])
+
+
+def test_a_replayed_batch_adds_only_the_missing_rows_to_an_erasable_table(
+    spark, lake, tmp_path, monkeypatch
+):
+    def load(*records):
+        deliver(tmp_path, "loan_records", records)
+        return load_bronze(lake, stream_feed(spark, str(tmp_path), "loan_records"))
+
+    def append_one_row(table, batch):
+        append(table, batch.where("loan_id = 'TWICE'").limit(1))
+        raise OSError("killed")
+
+    twice, append = loan("TWICE"), Table._append
+    load(twice)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="killed"):
+        patch.setattr(Table, "_append", append_one_row)
+        load(twice, twice, loan("ONCE"))
+    assert rows(load(), "loan_id") == [("ONCE",)] + [("TWICE",)] * 3
