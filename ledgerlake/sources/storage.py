@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_short_lived: ContextVar[WorkFolder | None] = ContextVar("short_lived", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can read, such as HDFS or an object store."""
@@ -147,7 +150,17 @@ def scratch_root(spark: SparkSession) -> Folder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared scratch space, where they stay for later readers."""
-    return WorkFolder(scratch_root(rows.sparkSession), "rows").keep(rows)
+    return (_short_lived.get() or WorkFolder(scratch_root(rows.sparkSession), "rows")).keep(rows)
+
+
+def keep_only_result(folder: WorkFolder, build: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the rows that ``build`` gives in a folder, and remove all that it materialized."""
+    with scratch_space(folder.spark) as scratch:
+        token = _short_lived.set(scratch)
+        try:
+            return folder.keep(build())
+        finally:
+            _short_lived.reset(token)
 
 
 @contextmanager
