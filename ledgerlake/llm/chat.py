@@ -6,7 +6,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import let
@@ -16,6 +16,7 @@ from ledgerlake.sources.storage import materialize
 
 _ESCAPE = "\\"
 _SPANS = "array<struct<start:int,length:int>>"
+_PAGE = 4096
 
 
 @dataclass(frozen=True)
@@ -94,14 +95,42 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
-    Returns ``conv_id``, ``part``, ``n_parts``, ``formatted`` and ``loss_spans``: the ``start``
-    (from 0) and ``length``, in code points, of each text of a trained role. A conversation is one
-    row, unless it has more than ``turns_per_part`` turns. It then continues in further parts, each
-    well formed, so that no task ever holds a whole conversation of any length.
+    Returns one row per conversation: ``conv_id``, ``formatted`` and ``loss_spans``, the ``start``
+    (from 0) and ``length``, in code points, of each text of a trained role. It is built in parts of
+    ``turns_per_part`` turns, on which no result depends. For conversations that are too large for
+    one row, use :func:`format_in_parts`.
 
     Turns are ordered by ``turn`` with null last, then by role and text. A null role or text is
-    empty, a repeated row is a repeated turn, and rows without a ``conv_id`` form one conversation.
-    Other columns are ignored, and no rows give no rows.
+    empty, texts of any length stay whole, a repeated row is a repeated turn, and rows without a
+    ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
+    """
+    parts = format_in_parts(turns, template, trained_roles, turns_per_part)
+    length, so_far = F.length("formatted"), Window.partitionBy("conv_id").orderBy("part")
+    offset = (F.sum(length).over(so_far) - length).cast("int")
+    moved = F.transform("loss_spans", lambda s: s.withField("start", s["start"] + F.col("offset")))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "formatted", moved.alias("spans"))))
+    joined = (
+        parts.where(F.col("n_parts") > 1)
+        .withColumn("offset", offset)
+        .groupBy("conv_id")
+        .agg(
+            F.array_join(in_order["formatted"], "").alias("formatted"),
+            F.flatten(in_order["spans"]).alias("loss_spans"),
+        )
+    )
+    return parts.where(F.col("n_parts") == 1).select(joined.columns).unionByName(joined)
+
+
+def format_in_parts(
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCT,
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = 1000,
+) -> DataFrame:
+    """The examples of :func:`format_conversations` in slices, so that no task holds a whole one.
+
+    A row is ``part`` (from 0) of ``n_parts``. Laid end to end, the parts are exactly the example,
+    and each one's ``loss_spans`` count from its own start.
     """
     unnumbered = F.col("turn").isNull().alias("unnumbered")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
@@ -109,30 +138,38 @@ def format_conversations(
     parts = (
         _in_parts(rows, turns_per_part)
         .groupBy("conv_id", "part", "n_parts")
-        .agg(F.sort_array(F.collect_list("said")).alias("turns"))
+        .agg(F.sort_array(F.collect_list("said")).alias("turns"), F.max("before").alias("before"))
     )
-    pieces = let(F.col("turns"), lambda said: _pieces(said, template, trained_roles))
-    example = let(pieces, lambda laid_out: _concatenate(laid_out, template.begin))
+    before, is_last = F.col("before"), F.col("part") == F.col("n_parts") - 1
+    pieces = _pieces(F.col("turns"), before, is_last, template, trained_roles)
     # As the one element of a generator, the example is built once for both of its fields.
-    built = parts.withColumn("example", F.explode(F.array(example)))
+    built = parts.withColumn("example", F.explode(F.array(let(pieces, _concatenate))))
     return built.select("conv_id", "part", "n_parts", "example.*")
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Only the turns of overlong conversations need numbering."""
+    """Add ``part`` and ``n_parts``, and for each later part a row with the role ``before`` it.
+
+    Only the turns of overlong conversations need numbering.
+    """
     # Structs are equal even if their field is null, so turns without an id join too.
-    keyed = rows.withColumn("key", F.struct("conv_id"))
+    keyed = rows.withColumns({"key": F.struct("conv_id"), "before": F.lit(None).cast("string")})
     n_parts = F.ceil(F.count("*") / turns_per_part).cast("int").alias("n_parts")
     overlong = materialize(keyed.groupBy("key").agg(n_parts).where(F.col("n_parts") > 1))
     only_part = {"part": F.lit(0), "n_parts": F.lit(1)}
     if overlong.isEmpty():
-        return rows.withColumns(only_part)
+        return keyed.withColumns(only_part)
     ordinary = lookup_join(keyed, overlong, ["key"], "left_anti").withColumns(only_part)
     numbered = running_totals(
         lookup_join(keyed, overlong, ["key"]), ["conv_id"], ["said"], {"number": F.lit(1)}
     )
-    part = F.floor((F.col("number") - 1) / turns_per_part).cast("int")
-    return ordinary.unionByName(numbered.withColumn("part", part).drop("number"))
+    own, following = (F.floor((F.col("number") - back) / turns_per_part) for back in (1, 0))
+    reached = F.sequence(own, F.least(following, F.col("n_parts") - 1)).cast("array<int>")
+    is_own = F.col("part") == own
+    placed = numbered.withColumn("part", F.explode(reached)).withColumns(
+        {"said": F.when(is_own, F.col("said")), "before": F.when(~is_own, F.col("said.role"))}
+    )
+    return ordinary.unionByName(placed.drop("number"))
 
 
 def _runs(roles: Column) -> Column:
@@ -156,29 +193,40 @@ def _runs(roles: Column) -> Column:
     return F.aggregate(roles, F.array().cast(_SPANS), add)
 
 
-def _pieces(turns: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
+def _pieces(
+    turns: Column,
+    before: Column,
+    is_last: Column,
+    template: ChatTemplate,
+    trained_roles: Sequence[str],
+) -> Column:
     """The markers and escaped texts of sorted turns, each flagged if it counts for the loss."""
 
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
-    def block(merged: Column) -> Column:
-        role = merged[0]["role"]
+    def block(run: Column) -> Column:
+        role = F.element_at(turns, run["start"])["role"]
+        previous = F.coalesce(F.get(turns, run["start"] - 2)["role"], before)
+        opening = (
+            F.when(previous.isNull(), F.concat(F.lit(template.begin), template.opener(role)))
+            .when(previous != role, F.concat(template.closer(previous), template.opener(role)))
+            .otherwise(template.joiner)
+        )
         spoken = F.transform(
-            merged["text"],
+            F.slice(turns, run["start"], run["length"])["text"],
             lambda text, index: F.array(
-                piece(F.when(index == 0, template.opener(role)).otherwise(template.joiner)),
+                piece(F.when(index == 0, opening).otherwise(template.joiner)),
                 piece(template.escape(text), role.isin(list(trained_roles))),
             ),
         )
-        return F.concat(F.flatten(spoken), F.array(piece(template.closer(role))))
+        return F.flatten(spoken)
 
-    runs = let(turns["role"], _runs)
-    merged = F.transform(runs, lambda run: F.slice(turns, run["start"], run["length"]))
-    return F.flatten(F.transform(merged, block))
+    end = F.when(is_last, template.closer(F.element_at(turns, -1)["role"])).otherwise("")
+    return F.concat(F.flatten(F.transform(let(turns["role"], _runs), block)), F.array(piece(end)))
 
 
-def _concatenate(pieces: Column, begin: str) -> Column:
+def _concatenate(pieces: Column) -> Column:
     """The pieces as one ``formatted`` text, with the ``loss_spans`` of the flagged ones."""
 
     def advance(state: Column, piece: Column) -> Column:
@@ -187,9 +235,9 @@ def _concatenate(pieces: Column, begin: str) -> Column:
         spans = F.when(piece["trained"], F.concat(state["spans"], span)).otherwise(state["spans"])
         return F.struct((state["end"] + length).alias("end"), spans.alias("spans"))
 
-    start = F.struct(F.lit(len(begin)).alias("end"), F.array().cast(_SPANS).alias("spans"))
+    start = F.struct(F.lit(0).alias("end"), F.array().cast(_SPANS).alias("spans"))
     return F.struct(
-        F.concat(F.lit(begin), F.array_join(pieces["text"], "")).alias("formatted"),
+        F.array_join(pieces["text"], "").alias("formatted"),
         F.aggregate(pieces, start, advance)["spans"].alias("loss_spans"),
     )
 
@@ -224,9 +272,16 @@ def _without(prefix: str, text: Column) -> Column:
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    texts = F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"]))
-    )
+
+    def under(pages: Column, span: Column) -> Column:
+        first, skipped = F.floor(span["start"] / _PAGE).cast("int"), span["start"] % _PAGE
+        count = F.ceil((skipped + span["length"]) / _PAGE).cast("int")
+        around = F.array_join(F.slice(pages, first + 1, count), "")
+        return unescape(F.substr(around, skipped + 1, span["length"]))
+
+    # A position is found by counting from a text's start, so a long one is first cut into pages.
+    paged = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE}}}"), 0)
+    texts = let(paged, lambda pages: F.transform(loss_spans, lambda span: under(pages, span)))
     return F.array_join(texts, "")
 
 
@@ -234,8 +289,7 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = INSTRUCT) -> Da
     """Counts and SHA-256 digests of what can be read back from each formatted conversation.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
-    the masked text. A digest cannot be computed in pieces, so here the parts of an overlong
-    conversation do meet in one task.
+    the masked text.
     """
     turns = parse_turns(F.col("formatted"), template)
     lines = F.transform(
@@ -243,24 +297,11 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = INSTRUCT) -> Da
     )
     read = examples.select(
         "conv_id",
-        "part",
-        "n_parts",
         lines.alias("lines"),
         masked_text(F.col("formatted"), F.col("loss_spans")).alias("masked"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("part", "lines", "masked")))
-    rejoined = (
-        read.where(F.col("n_parts") > 1)
-        .groupBy("conv_id")
-        .agg(
-            F.flatten(in_order["lines"]).alias("lines"),
-            F.array_join(in_order["masked"], "").alias("masked"),
-            F.sum("formatted_chars").alias("formatted_chars"),
-        )
-    )
-    whole = read.where(F.col("n_parts") == 1).select(rejoined.columns).unionByName(rejoined)
-    return whole.select(
+    return read.select(
         "conv_id",
         F.size("lines").cast("long").alias("n_turns"),
         F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),

@@ -3,6 +3,23 @@
 The statements favour the obvious over the fast, which makes them an independent check.
 """
 
+# All columns of the audit but formatted_chars, which depends on the template.
+CONVERSATION_DIGESTS_SQL = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), ''
+                      ORDER BY turn NULLS LAST, role, text) AS transcript,
+           string_agg(if(role = 'assistant', text, ''), ''
+                      ORDER BY turn NULLS LAST, role, text) AS masked
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256,
+       length(masked) AS loss_chars, sha256(masked) AS loss_sha256
+FROM joined
+"""
+
 URL_VERDICTS_SQL = """
 WITH rules(host, path, verdict) AS (
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),

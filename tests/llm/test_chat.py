@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+from itertools import groupby
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,13 +15,15 @@ from ledgerlake.llm.chat import (
     ChatTemplate,
     audit_examples,
     format_conversations,
-    parse_turns,
+    format_in_parts,
 )
+from ledgerlake.llm.definitions import CONVERSATION_DIGESTS_SQL
 from ledgerlake.llm.jobs import audit_conversations, read_table
-from tests.compare import rows
+from tests.compare import assert_same, rows
 from tests.llm.corpus import physical_plan
 
 TURNS = "conv_id long, turn long, role string, text string"
+EXAMPLES = "conv_id long, formatted string, loss_spans array<struct<start:int,length:int>>"
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 
@@ -81,16 +85,26 @@ def test_nulls_ties_repeats_and_control_strings_are_read_back(spark, turns_per_p
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_conversation_with_most_rows_is_cut_into_bounded_parts(spark):
-    turns = [(0, 5, "user", "again")] * 250 + [(n, 0, "user", "hi") for n in range(1, 50)]
-    examples = format_conversations(spark.createDataFrame(turns, TURNS), turns_per_part=100)
-    sizes = examples.withColumn("size", F.size(parse_turns(F.col("formatted"))))
-    assert rows(sizes.where("conv_id = 0"), "part", "n_parts", "size") == [
-        (0, 3, 100),
-        (1, 3, 100),
-        (2, 3, 50),
-    ]
-    assert sizes.count() == 52
+@pytest.mark.parametrize("turns_per_part", [1, 7, 1000, 5000])
+def test_a_conversation_with_most_rows_is_the_same_at_every_part_size(spark, turns_per_part):
+    rng = random.Random(0)
+    long = [(0, n, rng.choice(["user", "assistant"]), f"😀{n}") for n in range(5000)]
+    text, spans = INSTRUCT.begin, []
+    for role, block in groupby(long, key=lambda turn: turn[2]):
+        for index, (*_, said) in enumerate(block):
+            text += INSTRUCT.joiner if index else INSTRUCT.roles[role][0]
+            spans += [(len(text), len(said))] * (role == "assistant")
+            text += said
+        text += INSTRUCT.roles[role][1]
+
+    turns = spark.createDataFrame(long + [(n, 0, "user", "hi") for n in range(1, 50)], TURNS)
+    examples = format_conversations(turns, turns_per_part=turns_per_part).collect()
+    assert len(examples) == 50 and min(examples) == (0, text, spans)
+    audited = audit_examples(spark.createDataFrame([min(examples)], EXAMPLES))
+    assert rows(audited) == [(*expected_digests(long).pop(), len(text))]
+    parts = format_in_parts(turns, turns_per_part=turns_per_part).where("conv_id = 0")
+    slices = [formatted for _, formatted in rows(parts, "part", "formatted")]
+    assert "".join(slices) == text and max(part.count("😀") for part in slices) == turns_per_part
 
 
 def test_another_template_and_other_trained_roles(spark):
@@ -120,3 +134,6 @@ def test_sample_conversations_take_one_shuffle_and_no_python(spark, sample_sourc
     plan = physical_plan(audited)
     assert plan.count("Exchange") == 1 and "Python" not in plan
     assert set(rows(audited, *DIGESTS)) == expected_digests(turns.collect())
+    database = duckdb.connect().register("conversations", turns.toArrow())
+    expected = database.sql(CONVERSATION_DIGESTS_SQL).to_arrow_table()
+    assert_same(audited, expected, ignore=["formatted_chars"])
