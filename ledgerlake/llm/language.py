@@ -12,14 +12,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.columns import whole_row
+from ledgerlake.llm.columns import whole_row, with_fields
 from ledgerlake.llm.kernels import apply_kernel, limit_batches
-from ledgerlake.llm.language_model import PREDICTION_TYPE, UNDETERMINED, LanguageModel, lower_words
+from ledgerlake.llm.language_model import (
+    PREDICTION_TYPE,
+    UNDETERMINED,
+    LanguageModel,
+    lower_words,
+    spaced_lengths,
+)
 from ledgerlake.llm.pieces import Vocabulary
 from ledgerlake.sources.storage import scratch_space
 
 # The model has one number per piece and language, and goes to every task.
 MAX_LANGUAGES = 256
+# A language that was learned from a handful of words must still accept them.
+_MIN_DEVIATION = 0.2
 
 
 def train_language_model(
@@ -29,12 +37,15 @@ def train_language_model(
     label: str = "lang",
     passes: int = 2,
     smoothing: float = 1e-3,
+    tolerance: float = 3.0,
 ) -> LanguageModel:
     """Estimate each language's piece probabilities from all labelled texts.
 
     The texts are read once, into counts per language and word. Each pass of expectation-
     maximisation then goes over the distinct words only. ``smoothing`` is the probability that is
     spread evenly over all pieces, so that no text is impossible. The vocabulary stays as it is.
+    A last pass puts each language's background ``tolerance`` standard deviations below the log
+    probability per character that its own words have.
 
     Rows with a null or ``und`` label or without words teach nothing; if no others are left, the
     model knows no language. More than ``MAX_LANGUAGES`` labels are an error.
@@ -59,25 +70,33 @@ def train_language_model(
             counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
             shares = (1 - smoothing) * counts / counts.sum(axis=0) + smoothing * uniform
             model = replace(model, log_pieces=np.log(shares))
-    return model
+        return _with_background(model, words, tolerance) if found else model
+
+
+def _with_background(model: LanguageModel, words: DataFrame, tolerance: float) -> LanguageModel:
+    moments = words.mapInArrow(partial(_rate_moments, model), "cell long, sum double")
+    totals = moments.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow().sort_by("cell")
+    chars, rates, squares = totals["sum"].to_numpy().reshape(3, -1)
+    deviation = np.sqrt(np.maximum(squares / chars - (rates / chars) ** 2, _MIN_DEVIATION**2))
+    return replace(model, background=rates / chars - tolerance * deviation)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the most probable language of each whole text, and its ``score``.
 
     The score is that language's probability among those learned, which all count as equally likely
-    beforehand. A tie goes to the first by name. A text that is null or has no letter is ``und``
-    with score 0, and so is every text if the model knows no language. Every row stays, with all its
-    columns, and nothing is shuffled.
+    beforehand, times the share of the text that reads like a learned language at all. So it is low
+    for gibberish and for other languages.
+
+    A tie goes to the first by name. A text that is null or has no letter is ``und`` with score 0,
+    and so is every text if the model knows no language. Texts and words of any length are summed
+    exactly. Every row stays, repeated ones too, with all its columns. Nothing is shuffled, and no
+    rows give no rows.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     predicted = apply_kernel(docs.sparkSession, model.predictor, F.col(text), PREDICTION_TYPE)
-    both = docs.select(whole_row(docs).alias("row"), predicted.alias("predicted"))
-    row = F.col("row")
-    for name in ("lang_pred", "score"):
-        row = row.withField(name, F.col("predicted")[name])
-    return both.select(row.alias("row")).select("row.*")
+    return with_fields(docs, predicted)
 
 
 def keep_languages(
@@ -113,3 +132,18 @@ def _expected_counts(
         total += model.expected_counts(batch["word"], languages, batch["count"].to_numpy())
     cells = np.flatnonzero(total)
     yield pa.record_batch({"cell": cells, "count": total.flat[cells]})
+
+
+def _rate_moments(
+    model: LanguageModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per language: the characters, and the sums of their log probabilities and of the squares."""
+    total = np.zeros((3, len(model.languages)))
+    for batch in batches:
+        for number, language in enumerate(model.languages):
+            own = batch.filter(pc.equal(batch["lang"], language))
+            alone = LanguageModel(model.vocabulary, (language,), model.log_pieces[:, [number]])
+            lengths = spaced_lengths(own["word"])
+            rates = alone.log_likelihoods(own["word"])[:, 0] / lengths
+            total[:, number] += rates ** np.arange(3)[:, None] @ (lengths * own["count"].to_numpy())
+    yield pa.record_batch({"cell": np.arange(total.size), "sum": total.reshape(-1)})

@@ -3,10 +3,12 @@
 A word's probability is the sum, over all ways to cut it into pieces, of the product of the pieces'
 probabilities. The forward algorithm computes that sum for many words and languages at once. No
 piece reaches from one word into the next, so a text's probability is the product of its words'.
+A word of any length is summed exactly: a giant one goes by windows that hand on their last sums.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,49 +16,53 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ledgerlake.llm.kernels import Kernel, WordMemo, bounds_of, owners_of, slabs, split_words
-from ledgerlake.llm.pieces import SPACE, Lattice, Vocabulary, in_steps
+from ledgerlake.llm.pieces import BYTE, SPACE, Lattice, Vocabulary, in_steps
 
 UNDETERMINED = "und"
 PREDICTION_TYPE = "struct<lang_pred:string,score:double>"
 
-# A longer run without white space is read as several words of this length, all of which count.
-MAX_WORD_CHARS = 1000
+# The characters whose lattice is held at once, times the languages. No result depends on it.
 _VALUES_AT_ONCE = 1 << 18
 
 
 def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in lower case, and how many each text has."""
-    words, counts = split_words(pc.utf8_lower(texts))
-    if not len(words) or pc.max(pc.binary_length(words)).as_py() <= MAX_WORD_CHARS:
-        return words, counts
-    parts = -(-pc.utf8_length(words).to_numpy() // MAX_WORD_CHARS)
-    cut = [
-        word[start : start + MAX_WORD_CHARS]
-        for word in words.to_pylist()
-        for start in range(0, len(word), MAX_WORD_CHARS)
-    ]
-    return pa.array(cut), np.diff(bounds_of(parts)[bounds_of(counts)])
+    return split_words(pc.utf8_lower(texts))
+
+
+def spaced_lengths(words: pa.Array) -> np.ndarray:
+    """The characters that the model reads for each word: its own and a space."""
+    return pc.utf8_length(words).to_numpy() + 1
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log probability of each piece (rows) in each language (columns)."""
+    """The log probability of each piece (rows) in each language (columns).
+
+    ``background`` has, for each language, the log probability per character of a model that knows
+    nothing. A word is *familiar* as far as some language explains it better than its background.
+    """
 
     vocabulary: Vocabulary
     languages: tuple[str, ...]
     log_pieces: np.ndarray
-
-    def _lattices(self, words: pa.Array, columns: int):
-        """The lattices of the words, each after a space, in slabs of bounded size."""
-        spaced = pc.binary_join_element_wise(SPACE, words.cast(pa.string()), "")
-        for rows in slabs(pc.utf8_length(spaced).to_numpy(), _VALUES_AT_ONCE // (columns + 2)):
-            yield rows, self.vocabulary.lattice(spaced[rows])
+    background: np.ndarray | float = -np.inf
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The log probability of each word (rows) in each language (columns)."""
         result = np.zeros((len(words), len(self.languages)))
-        for rows, lattice in self._lattices(words, len(self.languages)):
-            _, result[rows] = _sum_paths(lattice, self.log_pieces[lattice.piece])
+        size = _VALUES_AT_ONCE // (len(self.languages) + 2)
+        for rows, lattice in self._lattices(words, size):
+            _, result[rows] = _sum_paths(lattice, self._weights(lattice))
+        for row, giant in _giants(words, size):
+            carried = np.zeros((1, len(self.languages)))
+            for start in range(0, len(giant), size):
+                window = self._window(giant, start, size)
+                reach = np.full((len(window.chars) + 1, len(self.languages)), -np.inf)
+                reach[: len(carried)] = carried
+                _advance(reach, window.start, window.end, self._weights(window), window.start)
+                carried = reach[size:]
+            result[row] = reach[-1]
         return result
 
     def expected_counts(
@@ -65,32 +71,38 @@ class LanguageModel:
         """How often each piece is expected to be used, where each word has its language's number
         and occurs ``weights`` times: the forward-backward algorithm."""
         counts = np.zeros(self.log_pieces.shape)
-        for rows, lattice in self._lattices(words, 1):
-            cells = lattice.piece * len(self.languages) + languages[rows][lattice.text]
-            own = self.log_pieces.take(cells)
-            before, total = _sum_paths(lattice, own)
-            after, _ = _sum_paths(lattice, own, backward=True)
-            share = np.exp(before + own + after - total[lattice.text])
-            np.add.at(counts.reshape(-1), cells, share * weights[rows][lattice.text])
+        for rows, lattice, share in self._shares(words, languages):
+            pieces, lengths = self._spelling(lattice)
+            word = np.repeat(rows[lattice.text], lengths)
+            cells = pieces * len(self.languages) + languages[word]
+            np.add.at(counts.reshape(-1), cells, np.repeat(share, lengths) * weights[word])
         return counts
 
     def predictor(self) -> Kernel:
-        """A kernel that gives each text its most probable language and that one's probability."""
+        """A kernel that gives each text its most probable language and a score.
+
+        The score is that language's probability times the share of the text in familiar words.
+        """
         width = len(self.languages)
         names = pa.array([*self.languages, UNDETERMINED])
-        memo = WordMemo(
-            lambda words: pa.FixedSizeListArray.from_arrays(
-                self.log_likelihoods(words).astype(np.float32).reshape(-1), width
-            )
-        )
+
+        def measure(words: pa.Array) -> pa.Array:
+            likelihoods, lengths = self.log_likelihoods(words), spaced_lengths(words)
+            log_odds = (likelihoods - lengths[:, None] * self.background).max(axis=1)
+            familiar = lengths * np.exp(-np.logaddexp(0, -log_odds))
+            values = np.column_stack([likelihoods, familiar, lengths]).astype(np.float32)
+            return pa.FixedSizeListArray.from_arrays(values.reshape(-1), width + 2)
+
+        memo = WordMemo(measure)
 
         def predict(texts: pa.Array) -> pa.StructArray:
             words, counts = lower_words(texts)
             known, places = memo.look_up(words)
             owners = owners_of(counts)
-            by_language = known.flatten().to_numpy().reshape(-1, width).T
-            totals = np.stack([np.bincount(owners, row[places], len(texts)) for row in by_language])
-            score = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+            measured = known.flatten().to_numpy().reshape(-1, width + 2).T
+            sums = np.stack([np.bincount(owners, row[places], len(texts)) for row in measured])
+            totals, familiar_share = sums[:width], sums[width] / np.maximum(sums[width + 1], 1)
+            score = familiar_share / np.exp(totals - totals.max(axis=0)).sum(axis=0)
             has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
             best = np.where(has_letter, totals.argmax(axis=0), width)
             return pa.StructArray.from_arrays(
@@ -99,6 +111,70 @@ class LanguageModel:
 
         return predict
 
+    def _lattices(self, words: pa.Array, size: int) -> Iterator[tuple[np.ndarray, Lattice]]:
+        """The words that fit into ``size``, each after a space, in slabs with their lattices."""
+        lengths = spaced_lengths(words)
+        rows = np.flatnonzero(lengths <= size)
+        spaced = pc.binary_join_element_wise(SPACE, words.cast(pa.string()).take(rows), "")
+        for part in slabs(lengths[rows], size):
+            yield rows[part], self.vocabulary.lattice(spaced[part])
+
+    def _window(self, giant: str, start: int, size: int) -> Lattice:
+        """The occurrences that begin in ``size`` characters of a word, however far they reach."""
+        text = giant[start : start + size + self.vocabulary.longest - 1]
+        whole = self.vocabulary.lattice(pa.array([text]))
+        fields = (whole.text, whole.start, whole.end, whole.piece)
+        return Lattice(whole.chars, whole.bounds, *(field[whole.start < size] for field in fields))
+
+    def _spelling(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of all occurrences, and how many each has: an unknown one is its bytes."""
+        byte_pieces = np.flatnonzero(self.vocabulary.kinds == BYTE)
+        unknown = (lattice.piece == self.vocabulary.unknown) & (len(byte_pieces) > 0)
+        chars, lengths = lattice.chars[lattice.start[unknown]], np.ones(len(unknown), np.int64)
+        lengths[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], chars, side="right")
+        pieces = np.repeat(lattice.piece, lengths)
+        spelled = np.frombuffer(chars.tobytes().decode("utf-32-le").encode(), np.uint8)
+        pieces[np.repeat(unknown, lengths)] = byte_pieces[spelled]
+        return pieces, lengths
+
+    def _weights(self, lattice: Lattice, languages: np.ndarray | None = None) -> np.ndarray:
+        """The log probability of each occurrence in all languages, or in that of its text."""
+        pieces, lengths = self._spelling(lattice)
+        columns = slice(None) if languages is None else np.repeat(languages[lattice.text], lengths)
+        weights = self.log_pieces[pieces, columns]
+        if len(pieces) == len(lengths):
+            return weights
+        return np.add.reduceat(weights, bounds_of(lengths)[:-1])
+
+    def _shares(self, words: pa.Array, languages: np.ndarray) -> Iterator[tuple]:
+        """Some words, their lattice, and the share of their paths through each occurrence."""
+        size = _VALUES_AT_ONCE // 3
+        for rows, lattice in self._lattices(words, size):
+            own = self._weights(lattice, languages[rows])
+            before, total = _sum_paths(lattice, own)
+            after, _ = _sum_paths(lattice, own, backward=True)
+            yield rows, lattice, np.exp(before + own + after - total[lattice.text])
+        for row, giant in _giants(words, size):
+            rows, starts = np.array([row]), range(0, len(giant), size)
+            before, after = np.full((2, len(giant) + 1), -np.inf)
+            before[0] = after[-1] = 0
+            for start in starts:
+                window = self._window(giant, start, size)
+                own = self._weights(window, languages[rows])
+                _advance(before[start:], window.start, window.end, own, window.start)
+            for start in reversed(starts):
+                window = self._window(giant, start, size)
+                own = self._weights(window, languages[rows])
+                from_end = window.end.max() - window.end
+                _advance(after[start:], window.end, window.start, own, from_end)
+                through = before[start + window.start] + own + after[start + window.end]
+                yield rows, window, np.exp(through - before[-1])
+
+
+def _giants(words: pa.Array, size: int) -> Iterator[tuple[int, str]]:
+    for row in np.flatnonzero(spaced_lengths(words) > size):
+        yield row, SPACE + words[row].as_py()
+
 
 def _sum_paths(
     lattice: Lattice, log_weights: np.ndarray, backward: bool = False
@@ -114,8 +190,19 @@ def _sum_paths(
         source, target, first, last = target, source, last, first
     reach = np.full((len(lattice.chars) + len(texts), *log_weights.shape[1:]), -np.inf)
     reach[first] = 0
+    _advance(reach, source, target, log_weights, np.abs(source - first[lattice.text]))
+    return reach[source], reach[last]
+
+
+def _advance(
+    reach: np.ndarray,
+    source: np.ndarray,
+    target: np.ndarray,
+    weights: np.ndarray,
+    order: np.ndarray,
+) -> None:
+    """Add to each cut's sum the paths that arrive from other cuts, which are left in this order."""
     # Pieces that leave one cut all arrive at different ones, so a step updates no cut twice.
-    for step in in_steps(np.abs(source - first[lattice.text])):
+    for step in in_steps(order):
         arrival = target[step]
-        reach[arrival] = np.logaddexp(reach[arrival], reach[source[step]] + log_weights[step])
-    return reach[source], reach[last]
+        reach[arrival] = np.logaddexp(reach[arrival], reach[source[step]] + weights[step])

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import language_model
 from ledgerlake.llm.jobs import language_predictions, read_table
 from ledgerlake.llm.language import identify_language, keep_languages, train_language_model
 from ledgerlake.llm.language_model import LanguageModel
@@ -31,13 +34,15 @@ def model(spark, vocabulary):
     return train_language_model(spark.createDataFrame(texts + odd, LABELLED), vocabulary)
 
 
-def segmentations(text, ids, unknown):
+def segmentations(text, ids, pieces):
     if not text:
         yield []
     for end in range(1, len(text) + 1):
         if end == 1 or text[:end] in ids:
-            for rest in segmentations(text[end:], ids, unknown):
-                yield [ids.get(text[:end], unknown), *rest]
+            in_bytes = (pieces.index(f"<0x{byte:02X}>") for byte in text[:end].encode())
+            first = [ids[text[:end]]] if text[:end] in ids else [*in_bytes]
+            for rest in segmentations(text[end:], ids, pieces):
+                yield first + rest
 
 
 def test_forward_and_backward_sums_equal_listing_every_segmentation(vocabulary):
@@ -48,7 +53,7 @@ def test_forward_and_backward_sums_equal_listing_every_segmentation(vocabulary):
     )
     expected, counts = [], np.zeros_like(log_pieces)
     for word, language, weight in zip(words, languages, weights):
-        paths = list(segmentations(SPACE + word, vocabulary.ids(), vocabulary.unknown))
+        paths = list(segmentations(SPACE + word, vocabulary.ids(), vocabulary.pieces))
         chances = np.exp([log_pieces[path].sum(axis=0) for path in paths])
         expected.append(np.log(chances.sum(axis=0)))
         for path, share in zip(paths, chances[:, language] / chances[:, language].sum()):
@@ -58,6 +63,49 @@ def test_forward_and_backward_sums_equal_listing_every_segmentation(vocabulary):
     np.testing.assert_allclose(model.expected_counts(pa.array(words), languages, weights), counts)
 
 
+def test_a_run_of_any_length_has_the_sums_of_one_uncut_pass(model, monkeypatch):
+    words = pa.array([prose(0, 1200).replace(" ", "").replace("\n", "🦕").lower(), "x" * 49, "the"])
+
+    def sums():
+        counts = model.expected_counts(words, np.array([1, 0, 1]), np.array([2, 1, 3]))
+        return np.vstack([model.log_likelihoods(words), counts])
+
+    uncut = sums()
+    assert len(words[0].as_py()) > 5000
+    for values in (100, 4000):
+        monkeypatch.setattr(language_model, "_VALUES_AT_ONCE", values)
+        np.testing.assert_allclose(sums(), uncut)
+
+
+def test_predictions_and_scores_equal_listing_every_segmentation(spark, model, vocabulary):
+    texts, ids = ["Then Einung", "enge qxz 🦕", "en"], vocabulary.ids()
+    found = by_id(identify_language(texts_frame(spark, texts), model))
+    for doc_id, text in enumerate(texts):
+        totals, familiar = np.ones(2), 0
+        for word in (SPACE + word for word in text.lower().split()):
+            paths = segmentations(word, ids, vocabulary.pieces)
+            chances = sum(np.exp(model.log_pieces[path].sum(axis=0)) for path in paths)
+            odds = max(chances / np.exp(model.background * len(word)))
+            totals, familiar = totals * chances, familiar + len(word) * odds / (1 + odds)
+        score = totals.max() / totals.sum() * familiar / (len(text) + 1)
+        assert found[doc_id].lang_pred == model.languages[totals.argmax()]
+        assert found[doc_id].score == pytest.approx(score, abs=1e-5)
+
+
+def test_gibberish_and_other_languages_go_and_clean_texts_stay(spark, sample_source, vocabulary):
+    def kept_share(texts):
+        return keep_languages(texts, model).count() / texts.count()
+
+    docs, labels = (read_table(spark, sample_source("sf0.1"), n) for n in ("documents", "labels"))
+    model = train_language_model(docs.where("doc_id % 4 = 0 AND lang != 'fr'"), vocabulary)
+    clean = docs.join(labels, "doc_id").where("doc_id % 4 != 0 AND quality = 1")
+    rng, alphabets = random.Random(0), [ascii_lowercase + " " * 5, "абвгдеклмнопрст   "] * 100
+    gibberish = ["".join(rng.choices(letters, k=rng.randint(30, 900))) for letters in alphabets]
+    assert kept_share(clean.where("lang != 'fr'")) >= 0.99
+    assert kept_share(clean.where("lang = 'fr'")) <= 0.05
+    assert kept_share(texts_frame(spark, gibberish)) <= 0.05
+
+
 def test_each_language_is_a_distribution_over_the_vocabulary(model):
     assert model.languages == ("de", "en")
     np.testing.assert_allclose(np.exp(model.log_pieces).sum(axis=0), 1)
