@@ -4,36 +4,46 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# What a license asks of those who reuse a text, from least to most.
-TERMS = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
+# What a license asks of those who reuse a text, from least to most. A notice that has been
+# modified may ask anything, so a person has to read it.
+UNKNOWN = "unknown"
+TERMS = ("public_domain", "permissive", "copyleft", UNKNOWN, "restricted", "proprietary")
 
 
 @dataclass(frozen=True)
 class Notice:
-    """One way to state a license, and the kind of ``terms`` that the license has."""
+    """One way to state a license, and the kind of ``terms`` that the license has.
+
+    If the wording ``is_name``, it counts only after a lead-in such as "licensed under". Other words
+    may stand in for its ``replaceable`` parts.
+    """
 
     license: str
     terms: str
     wording: str
+    is_name: bool = False
+    replaceable: tuple[str, ...] = ()
 
 
-# The names by which short notices refer to software licenses.
+# The names by which short notices refer to licenses, besides their identifiers.
 _NAMES = {
-    ("MIT", "permissive"): ("the MIT License",),
-    ("ISC", "permissive"): ("the ISC License",),
-    ("Apache-2.0", "permissive"): ("the Apache License, Version 2.0", "the Apache 2.0 License"),
-    ("BSD-2-Clause", "permissive"): ("the BSD 2-Clause License",),
-    ("BSD-3-Clause", "permissive"): ("the BSD 3-Clause License",),
-    ("MPL-2.0", "copyleft"): ("the Mozilla Public License, version 2.0",),
-    ("GPL-2.0", "copyleft"): ("the GNU General Public License, version 2", "the GPLv2"),
-    ("GPL-3.0", "copyleft"): ("the GNU General Public License, version 3", "the GPLv3"),
-    ("LGPL-2.1", "copyleft"): ("the GNU Lesser General Public License, version 2.1",),
-    ("LGPL-3.0", "copyleft"): ("the GNU Lesser General Public License, version 3",),
-    ("AGPL-3.0", "copyleft"): ("the GNU Affero General Public License, version 3",),
-    ("CC0-1.0", "public_domain"): ("CC0 1.0",),
+    ("MIT", "permissive"): ("MIT License",),
+    ("ISC", "permissive"): ("ISC License",),
+    ("Apache-2.0", "permissive"): ("Apache License, Version 2.0",),
+    ("BSD-2-Clause", "permissive"): ("2-Clause BSD License",),
+    ("BSD-3-Clause", "permissive"): ("3-Clause BSD License",),
+    ("MPL-2.0", "copyleft"): ("Mozilla Public License, version 2.0",),
+    ("CC0-1.0", "public_domain"): ("CC0", "Creative Commons Zero"),
 }
 
-# The Creative Commons licenses: short name, long name and terms.
+# The GNU licenses: short name, long name and versions.
+_GNU = (
+    ("GPL", "General Public License", ("2.0", "3.0")),
+    ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+    ("AGPL", "Affero General Public License", ("3.0",)),
+)
+
+# The Creative Commons licenses: short name, long name and terms; and their versions.
 _CREATIVE_COMMONS = (
     ("BY", "Attribution", "permissive"),
     ("BY-SA", "Attribution-ShareAlike", "copyleft"),
@@ -42,6 +52,10 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 )
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# The parts of the grants in which a work or its owner is named.
+_REPLACEABLE = ("This program", "the copyright holder")
 
 _GNU_GRANT = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
@@ -93,18 +107,23 @@ _GRANTS = {
 
 
 def standard_notices() -> list[Notice]:
-    """Short statements, SPDX tags and opening grants of common licenses, and reserved rights."""
-    names = _NAMES | {
-        (f"CC-{short}-4.0", terms): (f"CC {short} 4.0", f"a Creative Commons {long} 4.0")
-        for short, long, terms in _CREATIVE_COMMONS
-    }
+    """Names, identifiers and opening grants of common licenses, and reserved rights.
+
+    A license that is named without a version has an identifier without one.
+    """
+    names = dict(_NAMES)
+    for short, long, versions in _GNU:
+        for suffix in ("", *(f"-{version}" for version in versions)):
+            names[f"{short}{suffix}", "copyleft"] = (f"GNU {short}{suffix}", f"GNU {long}{suffix}")
+    for short, long, terms in _CREATIVE_COMMONS:
+        for suffix in ("", *(f"-{version}" for version in _CREATIVE_COMMONS_VERSIONS)):
+            names[f"CC-{short}{suffix}", terms] = (f"Creative Commons {long}{suffix}",)
+
     notices = [Notice("All-Rights-Reserved", "proprietary", "All rights reserved.")]
     for (license_id, terms), spellings in names.items():
-        wordings = [
-            f"{verb} under {name}" for verb in ("Licensed", "Released") for name in spellings
-        ]
-        wordings.append(f"SPDX-License-Identifier: {license_id}")
-        if license_id in _GRANTS:
-            wordings.append(_GRANTS[license_id])
-        notices += [Notice(license_id, terms, wording) for wording in wordings]
+        for name in (license_id, *spellings):
+            notices.append(Notice(license_id, terms, name, is_name=True))
+        if grant := _GRANTS.get(license_id):
+            replaceable = tuple(part for part in _REPLACEABLE if part in grant)
+            notices.append(Notice(license_id, terms, grant, replaceable=replaceable))
     return notices

@@ -4,15 +4,21 @@ The words around a cue such as "license" form a candidate block. It is compresse
 once with each notice as a Zstandard raw dictionary: the more a notice shrinks the block, the more
 of it the block contains. The notices that rank high enough are then compared with the block word
 for word, which tells close relatives apart and shows what was changed.
+
+A wrong "permissive" is the costly mistake. So a notice has its license's terms only if nothing but
+its replaceable parts differs and its sentence adds nothing to it; else its terms are unknown.
 """
 
 from __future__ import annotations
 
 import re
+import sys
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from difflib import SequenceMatcher
 from functools import lru_cache
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,25 +28,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgerlake.llm.kernels import apply_kernel
-from ledgerlake.llm.license_notices import TERMS, Notice, standard_notices
-
-# Every notice must match this pattern, which is how its candidates are found.
-CUES = r"licen[cs]|copyright|permission|redistribut|reserved|released\W+under"
-
-_WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
-# Words that name a license, its version or its conditions, or that negate. A text that differs
-# from a notice in one of them states something else.
-_DECISIVE = re.compile(
-    r"\S*\d\S*|mit|isc|apache|bsd|mozilla|mpl|[al]?gpl|lesser|affero|cc|nc|nd|sa|attribution"
-    r"|noncommercial|noderivatives|sharealike|neither|not|never"
+from ledgerlake.llm.license_notices import TERMS, UNKNOWN, Notice, standard_notices
+
+# A notice, or the words around a name, must match this pattern, which is how candidates are found.
+CUES = (
+    r"licen[cs]|copyright|permission|redistribut|reserved"
+    r"|(?:released|available|distributed|published|provided)\W+under"
 )
-_NEGATIONS = frozenset({"not", "never"})
+
+# "GPLv3", "GPL-3.0" and "GPL, version 3" all have the same two words.
+_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+(?=[vV]\d)|[^\W\d_]+")
+_UNSPOKEN = frozenset({"v", "version"})
+_SPELLINGS = {"licence": "license", "licenced": "licensed", "noderivs": "noderivatives"}
 _LIST_NUMBER = re.compile(r"\d")
 # A notice may be interrupted by this many foreign words in a row.
 _MAX_GAP = 8
-# Only words this close together belong to one notice, even if no other word is between them.
-_CHARS_PER_WORD = 32
+
+# Patterns over the spelled words around a notice, each of which is followed by a space.
+_LEAD_IN_WORDS = 12
+_TAG = "spdx license identifier "
+_UNDER = r"\bunder (?:(?:the|a|an|either|both|terms|and|conditions|of) )*$"
+_LEAD_IN = re.compile(rf"{_UNDER}|{_TAG}$")
+_DENIAL = re.compile(rf"\b(?:not|never|no longer|\w+n t) (?:\w+ )?{_UNDER}")
+_DOUBT = re.compile(
+    r"\b(?:not?|never|nor|neither|none|nothing|cannot|\w+n t|was|were|formerly|previously|until"
+    r"|will|would|might|if|unless|except|only|noncommercial|commercial) "
+)
+_NAME_ENDINGS = (
+    r"(?:(?:licenses?|public|international|unported|generic|universal|only"
+    r"|or (?:at your option )?(?:any )?later) )*"
+)
+_CONJUNCTION = re.compile(rf"{_NAME_ENDINGS}(?:(?:and|or|the|a) )*")
+_HARMLESS_TAIL = re.compile(
+    rf"{_NAME_ENDINGS}(?:at your option |the license )?(?:$|see |https? |www )"
+    r"|and to permit persons to whom the software is furnished to do so "
+    r"(?:$|subject to the following conditions (?:$|the above copyright notice ))"
+)
+_SENTENCE_END = re.compile(r"[.!?]\S*\s|\n[^\n]*\n")
 
 _FINDING = pa.struct(
     [
@@ -52,6 +76,7 @@ _FINDING = pa.struct(
         ("similarity", pa.float64()),
         ("missing_words", pa.list_(pa.string())),
         ("added_words", pa.list_(pa.string())),
+        ("modified", pa.bool_()),
     ]
 )
 
@@ -68,6 +93,7 @@ class Finding:
     similarity: float
     missing_words: list[str]
     added_words: list[str]
+    modified: bool
 
 
 def scan_licenses(
@@ -86,12 +112,18 @@ def scan_licenses(
     breaks do not count. Of overlapping notices the one with the most agreeing words, less the
     differing ones, wins, and then the one listed first. The default notices are the standard ones.
 
-    A null or empty text, like any without a notice, has no findings and null terms. Every row
-    stays, with all its columns, and nothing is shuffled.
+    A finding is ``modified`` if its words differ or its sentence qualifies it. Its terms are then
+    unknown, unless its license is stricter anyway. Each license of "A and B" or "A or B" is a
+    finding, and one that is plainly denied is none.
+
+    A null or empty text, like any without a notice, has no findings and null terms. Texts of any
+    length are scanned whole. Every row stays, repeated ones too, with all its columns. Nothing is
+    shuffled, and no rows give no rows.
     """
     notices = standard_notices() if notices is None else list(notices)
     for notice in notices:
-        if notice.terms not in TERMS or not re.search(cues, notice.wording, re.IGNORECASE):
+        has_cue = notice.is_name or re.search(cues, notice.wording, re.IGNORECASE)
+        if notice.terms not in TERMS or not has_cue:
             raise ValueError(f"a notice of {notice.license} has unknown terms or matches no cue")
     found = apply_kernel(
         docs.sparkSession,
@@ -109,8 +141,29 @@ def scan_licenses(
     )
 
 
-def _spell(word: str) -> str:
-    return _SPELLINGS.get(word.lower(), word.lower())
+class Words:
+    """The words of a text in a uniform spelling, with their places in it."""
+
+    def __init__(self, text: str) -> None:
+        self.text, self.spelled, self.starts, self.ends = text, [], array("l"), array("l")
+        for found in _WORD.finditer(text):
+            word = found[0].lower().removesuffix(".0")
+            if word not in _UNSPOKEN:
+                self.spelled.append(sys.intern(_SPELLINGS.get(word, word)))
+                self.starts.append(found.start())
+                self.ends.append(found.end())
+
+    def between(self, start: int, end: int) -> str:
+        """These words, each followed by a space."""
+        return "".join(f"{word} " for word in self.spelled[max(start, 0) : end])
+
+    def begins_sentence(self, at: int, by_line: bool = False) -> bool:
+        """Whether a word follows a full stop or a blank line, or is capitalised on a new line."""
+        if not 0 < at < len(self.spelled):
+            return True
+        gap = self.text[self.ends[at - 1] : self.starts[at]]
+        starts_anew = by_line or self.text[self.starts[at] : self.ends[at]].istitle()
+        return bool(_SENTENCE_END.search(gap)) or (starts_anew and "\n" in gap)
 
 
 def _compressor(dictionary: Sequence[str] = ()) -> zstandard.ZstdCompressor:
@@ -119,8 +172,10 @@ def _compressor(dictionary: Sequence[str] = ()) -> zstandard.ZstdCompressor:
 
 
 def _bytes(words: Sequence[str]) -> bytes:
-    # The compressor looks for no match in the last few bytes, so these are left blank.
-    return f" {' '.join(words)} ".encode() + bytes(8)
+    # With its checksum, even a short word saves more than a match costs. The compressor looks for
+    # no match in the last few bytes, so these are left blank.
+    spelled = (word.encode() for word in words)
+    return b" " + b"".join(b"%b%08x " % (word, crc32(word)) for word in spelled) + bytes(8)
 
 
 class Scanner:
@@ -131,8 +186,11 @@ class Scanner:
     ) -> None:
         self.notices, self.cues = notices, re.compile(cues, re.IGNORECASE)
         self.min_reduction, self.min_similarity = min_reduction, min_similarity
-        self.wordings = [tuple(map(_spell, _WORD.findall(notice.wording))) for notice in notices]
-        self.pairs = {pair for words in self.wordings for pair in zip(words, words[1:])}
+        self.wordings = [tuple(Words(notice.wording).spelled) for notice in notices]
+        # Each pair of neighbours in a notice, and the word of a notice that has only one.
+        self.phrases = {
+            words[at : at + 2] for words in self.wordings for at in range(max(len(words) - 1, 1))
+        }
         # The most words that a notice with all the additions that are allowed can span.
         self.reach = int(max(map(len, self.wordings), default=1) / min_similarity) + _MAX_GAP
         self.plain = _compressor()
@@ -153,42 +211,71 @@ class Scanner:
         return pa.array(found, pa.list_(_FINDING))
 
     def scan(self, text: str) -> list[Finding]:
-        """The confirmed notices of a text that no better one overlaps, in order."""
-        offers = []
-        for block in self._blocks(text):
-            for merit, finding in self.judge(tuple(_spell(word[0]) for word in block)):
-                start, end = block[finding.start].start(), block[finding.end - 1].end()
-                offers.append((merit, replace(finding, start=start, end=end)))
-        taken, winners = bytearray(len(text)), []
-        for _, finding in sorted(offers, key=lambda offer: offer[0], reverse=True):
-            if taken.find(1, finding.start, finding.end) < 0:
-                taken[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
-                winners.append(finding)
-        return sorted(winners, key=lambda finding: finding.start)
-
-    def _blocks(self, text: str) -> Iterator[list[re.Match]]:
-        """Runs of words around a cue in which pairs of words from the notices keep turning up.
+        """The notices that a text states, in order."""
+        words, findings = Words(text), []
+        statements = self._statements(words)
+        lows = [0, *(stated[-1].end for stated in statements)]
+        highs = [*(stated[0].start for stated in statements[1:]), len(words.spelled)]
+        for stated, low, high in zip(statements, lows, highs):
+            start, end = stated[0].start, stated[-1].end
+            if _DENIAL.search(words.between(start - _LEAD_IN_WORDS, start)):
+                continue
+            is_qualified = _is_qualified(words, range(start, low, -1), range(end, high))
+            for found in stated:
+                if found.modified or is_qualified:
+                    terms = max(found.terms, UNKNOWN, key=TERMS.index)
+                    found = replace(found, terms=terms, modified=True)
+                place = {"start": words.starts[found.start], "end": words.ends[found.end - 1]}
+                findings.append(replace(found, **place))
+        return findings
+
+    def _statements(self, words: Words) -> list[list[Finding]]:
+        """Each notice, or each list of names after a lead-in. Any other name is a mere mention."""
+        statements, names_end = [], None
+        for number, found in self._winners(words):
+            if not self.notices[number].is_name:
+                statements.append([found])
+                names_end = None
+            elif _LEAD_IN.search(words.between(found.start - _LEAD_IN_WORDS, found.start)):
+                statements.append([found])
+                names_end = found.end
+            elif names_end and _continues_list(words, names_end, found.start):
+                statements[-1].append(found)
+                names_end = found.end
+            else:
+                names_end = None
+        return statements
+
+    def _winners(self, words: Words) -> list[tuple[int, Finding]]:
+        """The confirmed notices that no better one overlaps, in order, with their numbers."""
+        offers = [
+            (merit, number, replace(found, start=first + found.start, end=first + found.end))
+            for first, last in self._blocks(words)
+            for merit, number, found in self.judge(tuple(words.spelled[first:last]))
+        ]
+        taken, winners = bytearray(len(words.spelled)), []
+        for _, number, found in sorted(offers, key=lambda offer: (-offer[0], offer[1])):
+            if taken.find(1, found.start, found.end) < 0:
+                taken[found.start : found.end] = b"\1" * (found.end - found.start)
+                winners.append((number, found))
+        return sorted(winners, key=lambda winner: winner[1].start)
+
+    def _blocks(self, words: Words) -> Iterator[tuple[int, int]]:
+        """Runs of words near a cue in which phrases of the notices keep turning up.
 
         A long run is cut into blocks that overlap by the length of the longest notice.
         """
-        for low, high in self._surroundings(text):
-            words = list(_WORD.finditer(text, low, high))
-            spelled = [_spell(word[0]) for word in words]
-            known = (at for at, pair in enumerate(zip(spelled, spelled[1:])) if pair in self.pairs)
-            for start, end in _merged(((at, at + 2) for at in known), _MAX_GAP):
-                start, end = max(start - 2, 0), min(end + 2, len(words))
+        spelled = words.spelled
+        known = (
+            (at, at + 1 + (pair in self.phrases))
+            for at, pair in enumerate(zip(spelled, [*spelled[1:], ""]))
+            if pair in self.phrases or pair[:1] in self.phrases
+        )
+        for start, end in _merged(known, _MAX_GAP):
+            low = words.starts[max(start - _LEAD_IN_WORDS, 0)]
+            if self.cues.search(words.text, low, words.ends[min(end + 1, len(spelled) - 1)]):
                 for first in range(start, max(end - self.reach, start + 1), self.reach):
-                    block = words[first : min(first + 2 * self.reach, end)]
-                    if self.cues.search(text, block[0].start(), block[-1].end()):
-                        yield block
-
-    def _surroundings(self, text: str) -> Iterator[tuple[int, int]]:
-        """Stretches of bounded length such that each cue's surroundings lie whole within one."""
-        margin = self.reach * _CHARS_PER_WORD
-        near = ((cue.start() - margin, cue.end() + margin) for cue in self.cues.finditer(text))
-        for start, end in _merged(near, 0):
-            for low in range(start, end - 2 * margin, 16 * margin):
-                yield max(low, 0), min(low + 18 * margin, end)
+                    yield first, min(first + 2 * self.reach, end)
 
     def ranking(self, block: Sequence[str]) -> list[tuple[float, int]]:
         """The reduction of each notice that shrinks a block enough, with its number; best first."""
@@ -201,25 +288,52 @@ class Scanner:
         ranked = sorted(enumerate(reductions), key=lambda entry: -entry[1])
         return [(share, number) for number, share in ranked if share >= self.min_reduction]
 
-    def _judge(self, block: tuple[str, ...]) -> list[tuple[tuple[int, int], Finding]]:
-        """Every confirmed occurrence of a winning notice in a block, with positions in words."""
+    def _judge(self, block: tuple[str, ...]) -> list[tuple[int, int, Finding]]:
+        """The merit, number and finding, placed in words, of each confirmed notice in a block."""
         offers = []
         for reduction, number in self.ranking(block):
             notice, wording = self.notices[number], self.wordings[number]
-            for start, end, missing, added in _alignments(wording, block):
+            for start, end, edits in _alignments(wording, block):
+                missing = [wording[at] for lost, _ in edits for at in lost]
+                added = [word for _, new in edits for word in new]
                 agreeing = len(wording) - len(missing)
                 similarity = agreeing / max(len(wording), end - start)
-                changed = [*missing, *(word for word in added if not _LIST_NUMBER.fullmatch(word))]
-                negated = not _NEGATIONS.isdisjoint(block[max(start - 2, 0) : start])
-                if similarity < self.min_similarity or negated:
-                    continue
-                if not any(map(_DECISIVE.fullmatch, changed)):
-                    details = (start, end, reduction, similarity, missing, added)
-                    merit = (agreeing - len(missing) - len(added), -number)
-                    offers.append((merit, Finding(notice.license, notice.terms, *details)))
+                if similarity >= (1 if notice.is_name else self.min_similarity):
+                    modified = not all(_is_allowed(notice, *edit) for edit in edits)
+                    details = (start, end, reduction, similarity, missing, added, modified)
+                    merit = agreeing - len(missing) - len(added)
+                    offers.append((merit, number, Finding(notice.license, notice.terms, *details)))
         return offers
 
 
+def _is_allowed(notice: Notice, lost: range, new: Sequence[str]) -> bool:
+    """Whether an edit only numbers a list, or stays within a replaceable part."""
+    if not lost and all(map(_LIST_NUMBER.fullmatch, new)):
+        return True
+    for part in notice.replaceable:
+        start = len(Words(notice.wording.partition(part)[0]).spelled)
+        if start <= lost.start and lost.stop <= start + len(Words(part).spelled):
+            return True
+    return False
+
+
+def _continues_list(words: Words, end: int, start: int) -> bool:
+    is_joined = _CONJUNCTION.fullmatch(words.between(end, start))
+    return bool(is_joined) and not any(map(words.begins_sentence, range(end, start + 1)))
+
+
+def _is_qualified(words: Words, before: range, after: range) -> bool:
+    """Whether a statement's sentence casts doubt on it, or goes on with anything of substance.
+
+    The ranges lead away from the statement, up to its neighbours. A tag ends with its line.
+    """
+    is_tag = words.between(before.start - _LEAD_IN_WORDS, before.start).endswith(_TAG)
+    first = next((at for at in before if words.begins_sentence(at, is_tag)), before.stop)
+    last = next((at for at in after if words.begins_sentence(at, is_tag)), after.stop)
+    is_doubted = _DOUBT.search(words.between(first, before.start))
+    return bool(is_doubted) or not _HARMLESS_TAIL.match(words.between(after.start, last))
+
+
 def _merged(spans: Iterator[tuple[int, int]], gap: int) -> list[list[int]]:
     """Spans in order of start, joined where at most ``gap`` lies between them."""
     joined = []
@@ -231,12 +345,11 @@ def _merged(spans: Iterator[tuple[int, int]], gap: int) -> list[list[int]]:
     return joined
 
 
-def _alignments(
-    wording: tuple[str, ...], block: tuple[str, ...]
-) -> Iterator[tuple[int, int, list[str], list[str]]]:
-    """The places where a block resembles a wording: start, end, missing words and added words.
+def _alignments(wording: Sequence[str], block: Sequence[str]) -> Iterator[tuple[int, int, list]]:
+    """The places where a block resembles a wording: start, end, and the edits between the two.
 
-    Each is grown around the longest shared run of words that is not yet part of another.
+    An edit is the positions that the wording loses and the words that it gains there. Each place
+    is grown around the longest shared run of words that is not yet part of another.
     """
     matcher = SequenceMatcher(None, wording, block, autojunk=False)
     slack = len(wording) // 4 + 1
@@ -248,10 +361,13 @@ def _alignments(
             continue
         first = max(core.b - core.a - slack, low)
         near = block[first : min(core.b - core.a + len(wording) + slack, high)]
-        shared = SequenceMatcher(None, wording, near, autojunk=False).get_matching_blocks()[:-1]
-        in_wording = {run.a + step for run in shared for step in range(run.size)}
-        in_block = {first + run.b + step for run in shared for step in range(run.size)}
-        start, end = min(in_block), max(in_block) + 1
-        missing = [word for at, word in enumerate(wording) if at not in in_wording]
-        yield start, end, missing, [block[at] for at in range(start, end) if at not in in_block]
-        pending += [(low, start), (end, high)]
+        steps = SequenceMatcher(None, wording, near, autojunk=False).get_opcodes()
+        shared = [step for step in steps if step[0] == "equal"]
+        start, end = shared[0][3], shared[-1][4]
+        edits = [
+            (range(lost, lost_end), near[max(new, start) : min(new_end, end)])
+            for kind, lost, lost_end, new, new_end in steps
+            if kind != "equal"
+        ]
+        yield first + start, first + end, edits
+        pending += [(low, first + start), (first + end, high)]

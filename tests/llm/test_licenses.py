@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import textwrap
 
 import pytest
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.jobs import license_findings, read_table
 from ledgerlake.llm.license_notices import Notice, standard_notices
-from ledgerlake.llm.licenses import CUES, Scanner, scan_licenses
+from ledgerlake.llm.licenses import CUES, Scanner, Words, scan_licenses
 from tests.compare import rows
 from tests.llm.corpus import by_id, prose, texts_frame
 
 NOTICES = standard_notices()
 MIT_GRANT = next(notice.wording for notice in NOTICES if notice.wording.startswith("Permission is"))
+BSD_GRANT = next(notice.wording for notice in NOTICES if "Neither" in notice.wording)
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +24,10 @@ def scanner():
     return Scanner(NOTICES, CUES, 0.25, 0.8)
 
 
+def stated(notice):
+    return f"Licensed under {notice.wording}" if notice.is_name else notice.wording
+
+
 def surrounded(notice, seed):
     comment = textwrap.indent(textwrap.fill(notice, 60, break_on_hyphens=False), " * ")
     return f"😀 {prose(seed)}\n{comment}\n{prose(-seed)}"
@@ -29,18 +35,18 @@ def surrounded(notice, seed):
 
 def test_every_notice_beats_its_relatives(scanner):
     for seed, notice in enumerate(NOTICES):
-        text = surrounded(notice.wording.upper(), seed)
+        text = surrounded(stated(notice).upper(), seed)
         (found,) = scanner.scan(text)
-        assert (found.license, found.similarity) == (notice.license, 1)
+        assert (found.license, found.terms, found.similarity) == (notice.license, notice.terms, 1)
         assert text[found.start : found.end].split()[0] == notice.wording.upper().split()[0]
 
 
 def test_compression_discards_unrelated_notices_but_none_that_would_be_confirmed(scanner):
     exhaustive = Scanner(NOTICES, CUES, float("-inf"), 0.8)
     for seed, notice in enumerate(NOTICES):
-        words = notice.wording.split()
+        words = stated(notice).split()
         words[len(words) // 2 :: 12] = ["changed"] * len(words[len(words) // 2 :: 12])
-        text = surrounded(f"{' '.join(words)} {NOTICES[-seed].wording}", seed)
+        text = surrounded(f"{' '.join(words)} {stated(NOTICES[-seed])}", seed)
         assert scanner.scan(text) == exhaustive.scan(text)
     ranking = scanner.ranking("released under the mit license".split())
     assert NOTICES[ranking[0][1]].license == "MIT"
@@ -61,6 +67,9 @@ def test_changed_wording_is_reported(scanner):
         "A driving license is needed, and all seats are reserved.",
         "Licensed under the Apache License, Version 1.1.",
         "This is not licensed under the MIT License.",
+        "It is no longer licensed under the MIT License.",
+        "It isn't licensed under the MIT License.",
+        "The MIT License is short.",
         "Licensed under the Acme License.",
     ],
 )
@@ -68,6 +77,60 @@ def test_mentions_other_versions_and_denials_are_no_findings(scanner, text):
     assert scanner.scan(text) == []
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        MIT_GRANT.replace("without restriction", "for non-commercial purposes only"),
+        MIT_GRANT.replace("granted", "denied"),
+        f"No {MIT_GRANT}",
+        f"{MIT_GRANT}, except for military use.",
+        "Licensed under the MIT License for teaching purposes.",
+        "LICENSED UNDER THE MIT LICENSE\nWITH THE COMMONS CLAUSE.",
+        "Earlier releases were licensed under the MIT License.",
+        "SPDX-License-Identifier: MIT AND LicenseRef-Acme",
+    ],
+)
+def test_any_change_or_qualification_makes_the_terms_unknown(scanner, text):
+    assert [(f.license, f.terms, f.modified) for f in scanner.scan(text)] == [("MIT", "unknown", 1)]
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("# SPDX-License-Identifier: (MIT AND GPL-3.0-or-later)\nimport os", "MIT GPL-3.0"),
+        ("Licensed under either the Apache License 2.0 or the MIT license.", "Apache-2.0 MIT"),
+        ("licensed under a Creative Commons Attribution-NoDerivs 4.0 License", "CC-BY-ND-4.0"),
+        ("Available under the Creative Commons Attribution-ShareAlike 4.0 License", "CC-BY-SA-4.0"),
+        ("Licensed under the terms of the MIT License; see COPYING.", "MIT"),
+        ("Licensed under the GNU GPL v3. Released under the LGPLv2.1.", "GPL-3.0 LGPL-2.1"),
+        ("Licensed under CC BY-NC 3.0", "CC-BY-NC-3.0"),
+        (BSD_GRANT.replace("the copyright holder", "Us").replace("Nei", "3. Nei"), "BSD-3-Clause"),
+    ],
+)
+def test_other_lead_ins_lists_and_replaceable_parts_modify_nothing(scanner, text, expected):
+    assert [found.license for found in scanner.scan(text) if not found.modified] == expected.split()
+
+
+def test_findings_equal_trying_every_notice_at_every_word_ties_included():
+    notices = [*NOTICES, Notice("Twin", "restricted", "MIT License", is_name=True)]
+    scanner, rng = Scanner(notices, CUES, 0.25, 0.8), random.Random(0)
+    wordings = [Words(notice.wording).spelled for notice in notices]
+    for seed in range(40):
+        parts = [*map(stated, rng.sample(notices, 4) + notices[-1:]), rng.choice(notices).wording]
+        text = ". ".join(rng.sample([*parts, prose(seed, 20)], 7))
+        words, matches, taken, expected = Words(text), [], set(), []
+        for number, wording in enumerate(wordings):
+            for at in range(len(words.spelled)):
+                if words.spelled[at : at + len(wording)] == wording:
+                    matches.append((-len(wording), number, at))
+        for size, number, at in sorted(matches):
+            if taken.isdisjoint(range(at, at - size)):
+                taken.update(range(at, at - size))
+                if not notices[number].is_name or words.between(at - 1, at) == "under ":
+                    expected.append((words.starts[at], notices[number].license))
+        assert [(found.start, found.license) for found in scanner.scan(text)] == sorted(expected)
+
+
 def test_every_notice_of_a_very_long_text_is_found(scanner):
     text = prose(1, 50_000) + " Released under the MIT License. All rights reserved." * 3000
     found = scanner.scan(text)
