@@ -29,11 +29,12 @@ from ledgerlake.llm.set_overlap import link_similar, shingle_holders
 from ledgerlake.llm.union_find import MEMBERSHIP, merge_groups
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.ranking import drop_copies
+from ledgerlake.operators.running import running_totals
 from ledgerlake.sources.storage import WorkFolder, materialize, scratch_space
 
 _ROWS_PER_CELL = 128
 _CELLS_PER_BLOCK = 8
-_ONE_VISITOR_IN = 4
+_VISITING_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class NearDuplicateSearch:
 
     Two documents are linked if the Jaccard similarity of their sets of ``shingle_words``-word
     shingles is at least ``threshold``. No link is false. One right at the threshold is missed with
-    about ``miss_chance``, and closer ones far more rarely. ``cell_bytes`` is the text in a cell.
+    about ``miss_chance``, and closer ones far more rarely. ``cell_bytes`` is the text in a cell;
+    with its visitors, a cell has up to half as much again, plus three documents.
     """
 
     shingle_words: int = 5
@@ -72,7 +74,7 @@ def near_duplicate_groups(
     count as lower case, shingles are compared by 64-bit hashes, and a text shorter than a shingle
     has all its words as one. A null or blank text has no shingles and is linked with nothing. So
     is a row without an id, which is kept with a null component. Repeated rows get equal results.
-    Other columns are ignored, and no rows give no rows.
+    Texts of any length are compared whole. Other columns are ignored, and no rows give no rows.
     """
     groups = _groups(docs, search, id_column, text)
     return groups.select(F.col("id").alias(id_column), "n_shingles", "component_id", "kept")
@@ -115,8 +117,9 @@ def _groups(docs: DataFrame, search: NearDuplicateSearch, id_column: str, text:
     takes_part = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
 
     with scratch_space(spark) as scratch:
-        sketches = scratch.keep(texts.select("id", "key", sketched).select("id", "key", "sketch.*"))
-        first = F.min(F.struct("id", "key", "n_shingles", "bands"))
+        measured = texts.select("id", "key", F.octet_length("text").alias("n_bytes"), sketched)
+        sketches = scratch.keep(measured.select("id", "key", "n_bytes", "sketch.*"))
+        first = F.min(F.struct("id", "key", "n_bytes", "n_shingles", "bands"))
         originals = scratch.keep(
             sketches.where(takes_part)
             .groupBy("fingerprint")
@@ -142,14 +145,22 @@ def _groups(docs: DataFrame, search: NearDuplicateSearch, id_column: str, text:
 
 
 def _weight(search: NearDuplicateSearch) -> Column:
-    """The share of a cell that a document takes up, at about eight bytes to the shingle."""
-    return F.greatest(F.col("n_shingles") * 8 / search.cell_bytes, F.lit(1 / _ROWS_PER_CELL))
+    """The share of a cell that a document takes up."""
+    return F.greatest(F.col("n_bytes") / search.cell_bytes, F.lit(1 / _ROWS_PER_CELL))
+
+
+def _room(search: NearDuplicateSearch) -> Column:
+    """The weight as an exact number that leaves room for a second document in any cell."""
+    return F.least(_weight(search), F.lit(0.5)).cast("decimal(7,6)")
 
 
 def _neighbourhoods(
     originals: DataFrame, search: NearDuplicateSearch, scratch: WorkFolder
 ) -> DataFrame:
-    """The members of each neighbourhood, named by its ``anchor``, and its number of ``cells``.
+    """The members of each neighbourhood, named by its ``anchor``, and their ``place`` in it.
+
+    Where one cell is not enough, the members are laid end to end by weight, in a random order, and
+    the whole part of the place where one ends is its cell. Elsewhere the place is null.
 
     A bucket is led by its smallest id and goes, whole, to the smallest leader of that document's
     own buckets. Buckets are counted by partial aggregation, and joined back with salt.
@@ -168,13 +179,16 @@ def _neighbourhoods(
     anchors = pooled.groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     members = scratch.keep(
         originals.join(anchors, "id").select(
-            "id", "key", "n_shingles", F.explode("anchors").alias("anchor")
+            "id", "key", "n_bytes", "n_shingles", F.explode("anchors").alias("anchor")
         )
     )
-    cells = F.least(F.ceil(F.sum(_weight(search))), F.ceil(F.count("*") / 2)).alias("cells")
-    sizes = members.groupBy("anchor").agg(cells, F.min("n_shingles").alias("smallest"))
-    crowded = scratch.keep(sizes.where(F.col("cells") > 1))
-    return lookup_join(members, crowded, ["anchor"], "left").fillna({"cells": 1})
+    sizes = members.groupBy("anchor").agg(F.sum(_room(search)), F.min("n_shingles"))
+    sizes = sizes.toDF("anchor", "cells", "smallest")
+    crowded = scratch.keep(sizes.where(F.col("cells") > 1).drop("cells"))
+    members = scratch.keep(lookup_join(members, crowded, ["anchor"], "left"))
+    is_crowded, ends = F.col("smallest").isNotNull(), {"place": _room(search)}
+    placed = running_totals(members.where(is_crowded), ["anchor"], ["key"], ends, scratch.keep)
+    return placed.unionByName(members.where(~is_crowded), allowMissingColumns=True)
 
 
 def _draw(choices: Column, purpose: str) -> Column:
@@ -190,9 +204,10 @@ def _verify(rows: DataFrame, cell: list[str], search: NearDuplicateSearch) -> Da
 
 def _link_cells(candidates: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """The groups that are found within single cells."""
-    home, away = _draw(F.col("cells"), "home"), _draw(F.col("cells"), "away")
-    visits = (_draw(F.lit(_ONE_VISITOR_IN), "visitor") == 0) & (home != away)
-    cells = F.when(visits, F.array(home, away)).otherwise(F.array(home))
+    home = F.zeroifnull(F.floor("place"))
+    # A cell's first documents visit the cell of half its number, so all form a shallow tree.
+    visits = (home > 0) & (F.col("place") - _room(search) < home + _VISITING_SHARE)
+    cells = F.when(visits, F.array(home, F.shiftright(home, 1))).otherwise(F.array(home))
     placed = candidates.withColumn("cell", F.explode(cells))
     placed = placed.withColumns({"node": F.col("id"), "probe": F.lit(True)})
     return _verify(placed, ["anchor", "cell"], search)
@@ -202,7 +217,7 @@ def _link_across_cells(
     candidates: DataFrame, components: DataFrame, search: NearDuplicateSearch, scratch: WorkFolder
 ) -> DataFrame:
     """The components after adding the links between documents that shared no cell."""
-    crowded = candidates.where(F.col("cells") > 1)
+    crowded = candidates.where(F.col("place").isNotNull())
     if crowded.isEmpty():
         return components
     labelled = _able_to_link(crowded, search).join(components.toDF("id", "node"), "id", "left")
@@ -223,7 +238,7 @@ def _able_to_link(crowded: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """
     width, ratio = search.shingle_words, search.ratio
     own = (
-        crowded.select("anchor", _draw(F.col("cells"), "home").alias("cell"), "key", "text")
+        crowded.select("anchor", F.floor("place").alias("cell"), "key", "text")
         .groupBy("anchor", "cell")
         .applyInArrow(
             lambda cell: shingle_holders(cell, width),

@@ -145,6 +145,21 @@ def test_near_copies_and_pages_of_one_template_take_linear_work(spark, monkeypat
     assert sum(compared) < 3 * 6000
 
 
+def test_long_repetitive_texts_fill_cells_by_their_bytes(spark, monkeypatch):
+    fullest, verify = [], search_module._verify
+
+    def measuring(placed, cell, search):
+        sizes = placed.groupBy(cell).agg(F.sum(F.octet_length("text")).alias("bytes"))
+        fullest.append(sizes.agg(F.max("bytes")).first()[0])
+        return verify(placed, cell, search)
+
+    monkeypatch.setattr(search_module, "_verify", measuring)
+    texts = [f"{prose('refrain', 60)} " * 100 + f"own{n}" for n in range(120)]
+    search = NearDuplicateSearch(cell_bytes=100_000)
+    assert near_duplicate_groups(texts_frame(spark, texts), search).where("kept").count() == 1
+    assert fullest[0] <= 2 * 100_000 + 2 * len(texts[0]) and fullest[1] is None
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_chain_of_groups_becomes_one_component(spark):
     members = [(node + step, node) for node in range(300) for step in (0, 1)]
