@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlake.llm.kernels import BATCH_BYTES, apply_kernel, limit_batches
-from ledgerlake.llm.warc_format import BLANK_LINE, capture_records, gzip_members, parse_archive
+from ledgerlake.llm.warc_format import DAMAGED, LINE_END, capture_records, gzip_members, parse_lines
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.ranking import drop_copies
 from ledgerlake.sources.storage import Folder, materialize, scratch_space
@@ -64,9 +64,10 @@ def write_archives(
     ``captured_at`` or now. Of pages with equal payloads of at least ``min_revisit_bytes``, the one
     with the largest id holds the payload and the others are revisit records that refer to it.
 
-    A text payload is written in UTF-8 and a null one is empty. A null URL is ``about:blank``, and
-    spaces and control characters in a URL are percent-encoded. Repeated rows give records with the
-    same ids, which are read as one capture. Other columns are ignored, and no rows give no records.
+    A text payload of any length is written whole, in UTF-8, and a null one is empty. A null URL is
+    ``about:blank``, and spaces and control characters in a URL are percent-encoded. Repeated rows
+    give records with the same ids, which are read as one capture. Other columns are ignored, and no
+    rows give no records.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -114,7 +115,9 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
     Besides the main WARC headers, a row has the ``start_line``, ``status`` and ``fields`` of an
     HTTP message or a metadata block, and the ``payload`` as stored, with its measured
     ``payload_bytes`` and ``payload_digest``. Bytes that form no whole record are not dropped but
-    come as rows of the type ``damaged``.
+    come as rows of the type ``damaged``. A file that is truncated, or cannot be unpacked to its end
+    for another reason, gives the whole records before that point and then one such row. Only a cut
+    right between two records cannot be told from the end of the file.
     """
     schema = _RECORD if with_payload else _RECORD.remove(_RECORD.get_field_index("payload"))
 
@@ -123,7 +126,7 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
         fragments = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         held, size = [], 0
         for archive, rows in groupby(fragments, itemgetter(0)):
-            for record in parse_archive(map(itemgetter(1), rows)):
+            for record in parse_lines(map(itemgetter(1), rows)):
                 held.append(record | {"archive": archive})
                 size += record.get("payload_bytes", 0) + _RECORD_BYTES
                 if size >= BATCH_BYTES:
@@ -132,9 +135,15 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
         yield pa.RecordBatch.from_pylist(held, schema)
 
     limit_batches(spark)
-    text = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
-    fragments = text.select("_metadata.file_path", F.col("value").cast("binary"))
-    return fragments.mapInArrow(parse, from_arrow_schema(schema))
+    options = {"pathGlobFilter": "*.warc.gz", "ignoreCorruptFiles": "true"}
+    archive = F.col("_metadata.file_path").alias("archive")
+    text = spark.read.options(**options).text(path, lineSep=LINE_END.decode())
+    fragments = text.select(archive, F.col("value").cast("binary"))
+    records = materialize(fragments.mapInArrow(parse, from_arrow_schema(schema)))
+    listed = spark.read.format("binaryFile").load(path, **options).where(F.col("length") > 0)
+    opened = records.select("archive").distinct()
+    unread = listed.select(archive).join(opened, "archive", "left_anti")
+    return records.unionByName(unread.withColumn("record_type", F.lit(DAMAGED)), True)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from urllib.parse import quote
 
 # This ends a record's header, and also the record.
 BLANK_LINE = b"\r\n\r\n"
+LINE_END = BLANK_LINE[:-1]
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The record type given to bytes that are no whole record.
 DAMAGED = "damaged"
@@ -113,6 +114,31 @@ def _named_fields(lines: str) -> list[tuple[str, str]]:
     return [(name.strip().lower(), value.strip(" \t\r")) for name, colon, value in split if colon]
 
 
+def parse_lines(lines: Iterator[bytes]) -> Iterator[dict]:
+    """The records of one archive, given as the stretches between its ``LINE_END``s.
+
+    An archive ends in a blank line. The last byte of that is a stretch of its own, which a reader
+    only gives if it reaches the end of the file. Without it, the last record is a damaged one.
+    """
+    is_exhausted = False
+
+    def fragments() -> Iterator[bytes]:
+        nonlocal is_exhausted
+        parts = [next(lines)]
+        for line in lines:
+            if line.startswith(b"\n"):
+                yield LINE_END.join(parts)
+                parts, line = [], line[1:]
+            parts.append(line)
+        is_exhausted = True
+        yield LINE_END.join(parts)
+
+    for record in parse_archive(fragments()):
+        yield record
+        if is_exhausted and record["record_type"] != DAMAGED:
+            yield _damaged(b"")
+
+
 def parse_archive(fragments: Iterator[bytes]) -> Iterator[dict]:
     """The records of one archive, given as the stretches between its blank lines.
 

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.jobs import archive_round_trip, read_table
 from ledgerlake.llm.warc import assemble_captures, read_records, resolve_revisits, write_archives
-from ledgerlake.llm.warc_format import BLANK_LINE, capture_records, gzip_members, parse_archive
+from ledgerlake.llm.warc_format import (
+    BLANK_LINE,
+    LINE_END,
+    capture_records,
+    gzip_members,
+    parse_lines,
+)
 from tests.compare import rows
 
 PAGES = "page_id long, url string, html string"
@@ -45,7 +51,7 @@ def foreign_record(kind, name, block=b"", content_type="application/http", **fie
 def test_any_payload_is_parsed_back(parts):
     payload = b"".join(parts)
     data = b"".join(capture_records("0" * 64, "http://a/", "2024", payload, {"k": "v"}, None) * 2)
-    records = list(parse_archive(iter(data.split(BLANK_LINE))))
+    records = list(parse_lines(iter(data.split(LINE_END))))
     assert [record["record_type"] for record in records] == ["request", "response", "metadata"] * 2
     assert records[1]["payload"] == records[4]["payload"] == payload
 
@@ -130,6 +136,26 @@ def test_foreign_records_join_in_either_direction_across_files(spark, tmp_path):
     assert (revisit.request, revisit.metadata, revisit.original) == (None, [], None)
 
 
+def test_a_truncated_file_gives_its_whole_records_and_one_damaged_row(spark, tmp_path):
+    pages = [(n, f"http://example.org/{n}", f"\r\n\r{n}\r\n\r\r\n\r\n\r") for n in range(5)]
+    frame = spark.createDataFrame(pages, PAGES).coalesce(1)
+    write_archives(frame, f"{tmp_path}/archives")
+    (whole,) = (tmp_path / "archives").glob("*.warc.gz")
+    content = rest = whole.read_bytes()
+    while rest:
+        member = zlib.decompressobj(31)
+        member.decompress(rest)
+        start, rest = len(content) - len(rest), member.unused_data
+        for size in (start + 30, len(content) - len(rest) - 40):
+            whole.with_name(f"{size:05}.warc.gz").write_bytes(content[:size])
+    records = read_records(spark, str(whole.parent))
+    counts = records.groupBy("archive").agg(
+        F.count("record_id"), F.count_if(F.col("record_type") == "damaged")
+    )
+    cut_in_each_record = [(before, 1) for before in range(15) for _ in range(2)]
+    assert [found[1:] for found in rows(counts)] == [*cut_in_each_record, (15, 0)]
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     spark.createDataFrame([], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert archive_round_trip(spark, str(tmp_path)).count() == 0
