@@ -1,11 +1,14 @@
 """From raw documents to the token ids of a training mixture, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the source folder.
-All but the last return rows with the columns of ``documents``.
+All but the last return rows with the columns of ``documents``. In every stage, texts of any length
+are read whole, further columns stay unchanged whatever their names, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm.jobs import MIXTURE, encode_and_verify, read_table
@@ -14,7 +17,7 @@ from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.near_duplicates import drop_near_duplicates
 from ledgerlake.llm.pieces import Vocabulary
 from ledgerlake.llm.quality import drop_low_quality
-from ledgerlake.sources.storage import materialize, scratch_space
+from ledgerlake.sources.storage import WorkFolder, keep_only_result, scratch_root, scratch_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,8 +28,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that ``lang`` names.
 
-    The languages are learned from these documents. One with a null ``lang`` is judged like the
-    others, a text without letters goes, and if no document has a ``lang``, all go.
+    The languages are learned from these documents. Gibberish and text in other languages go, as
+    does a text without letters. One with a null ``lang`` is judged like the others, repeated rows
+    are judged alike, and if no document has a ``lang``, all go.
     """
     return keep_languages(docs, train_language_model(docs, Vocabulary()))
 
@@ -65,11 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages. No documents give no rows.
 
     Each stage's result is written as Parquet to shared scratch space and read again, so the loss
-    of an executor repeats no earlier stage.
+    of an executor repeats no earlier stage. Only the last result stays there.
     """
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
     with scratch_space(spark) as scratch:
-        for _, stage in earlier:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        folders = [scratch] * (len(STAGES) - 1) + [WorkFolder(scratch_root(spark), "tokens")]
+        for (_, stage), folder in zip(STAGES, folders):
+            docs = keep_only_result(folder, partial(stage, spark, docs, sf_dir))
+    return docs

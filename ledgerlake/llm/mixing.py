@@ -81,9 +81,10 @@ def plan_mixture(
     ``taken`` words.
 
     The result depends only on the rows and the seed. Null is a source like any other. A null or
-    blank text has size 0 and is never taken. Rows with equal id, source and text are drawn as one
-    and get equal copies. Other columns are ignored, and no rows give no rows. More than
-    ``MAX_SOURCES`` sources are an error.
+    blank text has size 0 and is never taken, and a very long one is counted and taken whole. Ties
+    in size are ordered by a seeded hash. Rows with equal id, source and text are drawn as one and
+    get equal copies. Other columns are ignored, and no rows give no rows. More than ``MAX_SOURCES``
+    sources are an error.
     """
     drawn = _draw(docs, mixture, id_column, source, text)
     return drawn.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(

@@ -18,8 +18,8 @@ from ledgerlake.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from ledgerlake.llm.text_signals import text_signals
 from ledgerlake.sources.storage import materialize
 
-# The model is fitted to one count per pattern of votes, of which there are at most 3 ** MAX_RULES.
-MAX_RULES = 12
+# The model is fitted to one count per pattern of votes. Twelve rules never show more than these.
+MAX_PATTERNS = 3**12
 
 # Documents that no vote can save: too short, or mostly repetition.
 BASE_FAILURE = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
@@ -88,8 +88,6 @@ def score_quality(
     A null or empty text has no words and fails the base. Texts of any length are read whole, equal
     texts get equal verdicts, every input row gives one row, and no rows give no rows.
     """
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"at most {MAX_RULES} rules can vote")
     kept_columns = F.struct(*keep_columns).alias("row")
     measured = docs.select(kept_columns, F.inline(F.array(text_signals(F.col(text)))))
     votes = F.array(*(rule.vote() for rule in rules)).cast("array<tinyint>")
@@ -112,7 +110,9 @@ def score_quality(
 
 def fit_quality_model(scored: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
     """Estimate the rules' accuracies from the ``votes`` of all rows."""
-    counts = scored.groupBy("votes").count().collect()
+    counts = scored.groupBy("votes").count().limit(MAX_PATTERNS + 1).collect()
+    if len(counts) > MAX_PATTERNS:
+        raise ValueError(f"the rules vote in over {MAX_PATTERNS} patterns; use fewer of them")
     return LabelModel.fit({tuple(votes): count for votes, count in sorted(counts)}, len(rules))
 
 

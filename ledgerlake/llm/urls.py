@@ -40,8 +40,9 @@ def judge_urls(
     are joined with four-byte hash prefixes, a table small enough to broadcast long after the rules
     are not. Only the hits go on to the join on full SHA-256 digests.
 
-    Every input row stays, repeated ones too. A rule without a host is ignored and a null path is
-    empty. An unknown verdict or a rule longer than ``MAX_RULE_LENGTH`` is an error.
+    Every input row stays, repeated ones too, and no rows give no rows. A rule without a host is
+    ignored and a null path is empty. An unknown verdict or a rule longer than ``MAX_RULE_LENGTH``
+    is an error.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW!r} or {BLOCK!r}")

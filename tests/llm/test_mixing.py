@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from dataclasses import replace
+from fractions import Fraction
 from math import ceil, floor
 
 import pytest
@@ -82,3 +83,21 @@ def test_sample_sources_meet_their_targets(spark, sample_source):
     assert_meets_targets(plan)
     sources = plan.select("source", "target", "source_size").distinct()
     assert sources.agg(F.sum("target") / F.sum("source_size")).first()[0] == pytest.approx(1.5)
+
+
+def test_copies_equal_one_walk_along_each_source(spark):
+    docs, seed = skewed_docs(spark), F.lit(MIXTURE.seed)
+    draws = [F.xxhash64(seed, F.xxhash64("doc_id", "text")), F.xxhash64(seed, "source")]
+    listed = [
+        (len((text or "").split()), tie_break, doc_id, source, Fraction(draw % 10**12, 10**12))
+        for doc_id, source, text, tie_break, draw in docs.select("*", *draws).collect()
+    ]
+    sizes, positions, expected = Counter(), {}, []
+    for size, _, _, source, _ in listed:
+        sizes[source] += size
+    targets = MIXTURE.targets(sizes)
+    for size, _, doc_id, source, offset in sorted(listed):
+        before = positions.get(source, offset)
+        positions[source] = before + (Fraction(targets[source]) / sizes[source] if size else 0)
+        expected.append((doc_id, floor(positions[source]) - floor(before)))
+    assert rows(plan_mixture(docs, MIXTURE), "doc_id", "copies") == sorted(expected)

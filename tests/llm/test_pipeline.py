@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import codecs
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ PLANTED = [
     (102, " | ".join(made_up_words(0, 80)), "en", "s2", 0),
     (103, None, None, None, None),
     (104, prose(104), None, None, None),
+    (105, codecs.encode(prose(105), "rot13"), None, "s0", 0),
 ]
 ODD = [(None,) * 5, (200, "", "en", "", 0), (201, prose(201, 40_000), "en", "s0", 0), CLEAN[1]]
 
@@ -38,12 +42,16 @@ def test_each_stage_decides_and_the_whole_run_agrees(spark, tmp_path):
         results.append(materialize(stage(spark, results[-1], str(tmp_path))))
         assert results[-1].dtypes == docs.dtypes
     _, good, identified, distinct, mixed = results
-    assert ids_of(good) == ids_of(identified) == [*range(60), 100, 101, 104]
+    assert ids_of(good) == [*range(60), 100, 101, 104, 105]
+    assert ids_of(identified) == [*range(60), 100, 101, 104]
     assert ids_of(distinct) == [*range(60), 104]
     copies = rows(plan_mixture(distinct, MIXTURE), "doc_id", "copies")
     assert ids_of(mixed) == [doc_id for doc_id, count in copies for _ in range(count)]
 
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
     tokens = run(spark, str(tmp_path))
+    assert len(set(scratch.iterdir()) - before) == 1
     assert ids_of(tokens.where("round_trip AND n_tokens > 0")) == ids_of(mixed)
 
 

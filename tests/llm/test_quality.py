@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.jobs import quality_verdicts, read_table
 from ledgerlake.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
-from ledgerlake.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from ledgerlake.llm.quality import RULES, Rule, drop_low_quality, fit_quality_model, score_quality
 from ledgerlake.llm.text_signals import text_signals
 from tests.compare import rows
 from tests.llm.corpus import WORD, by_id, made_up_words, physical_plan, prose, texts_frame
@@ -119,3 +119,19 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_sourc
     labelled = verdicts.join(read_table(spark, source, "labels"), "doc_id")
     kept_share = dict(rows(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept_share[1] > 0.995 and kept_share[0] < 0.02
+
+
+def test_sample_verdicts_equal_plain_counting(spark, sample_source):
+    found = by_id(quality_verdicts(spark, sample_source("sf0.01")))
+    for doc in read_table(spark, sample_source("sf0.01"), "documents").collect():
+        verdict, plain = found[doc.doc_id].asDict(), plain_signals(doc.text)
+        assert all(verdict[name] == plain[name] for name in verdict.keys() & plain.keys())
+        fails = plain["n_words"] < 20 or 100 * plain["n_repeat_words"] > 30 * plain["n_words"]
+        assert verdict["base_failed"] == fails
+        assert verdict["kept"] == (not fails and verdict["quality"] >= 0.5)
+
+
+def test_a_rule_can_be_added_to_the_standard_ones(spark):
+    rules = [*RULES, Rule("brevity", "n_words < 100", "n_words > 100")]
+    scored = score_quality(texts_frame(spark, [prose(n) for n in range(5)]), rules=rules)
+    assert all("brevity" in failed for (failed,) in rows(scored, "failed_rules"))
