@@ -53,7 +53,7 @@ class Book(Protocol):
 
 
 class SourceBook(Book):
-    """Clean tables as transformations of the raw feeds, or of what had arrived ``before`` a date."""
+    """Clean tables derived from the raw feeds, or from what had arrived ``before`` a date."""
 
     def __init__(self, spark: SparkSession, source: str, before: date | None = None) -> None:
         self.spark = spark

@@ -1,4 +1,4 @@
-"""Rows that are stored in hash buckets, so that looking some up shuffles none of the stored ones."""
+"""Rows that are stored in hash buckets, so that a lookup shuffles none of them."""
 
 from __future__ import annotations
 

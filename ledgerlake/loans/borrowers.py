@@ -24,7 +24,10 @@ def with_borrower_key(loans: DataFrame) -> DataFrame:
         F.concat(F.lit("name:"), _full_name("|"), F.lit("|"), F.col("dob").cast("string")),
         F.concat(F.lit("loan:"), "loan_id"),
     )
-    keyed = {"borrower_key": F.sha2(identity, 256), "key_basis": F.substring_index(identity, ":", 1)}
+    keyed = {
+        "borrower_key": F.sha2(identity, 256),
+        "key_basis": F.substring_index(identity, ":", 1),
+    }
     if "retained" in loans.columns:
         keyed = {name: F.coalesce(f"retained.{name}", value) for name, value in keyed.items()}
     return loans.withColumns(keyed)

@@ -20,7 +20,7 @@ TOLERANCE = 1e-9
 
 
 class ColumnMismatch(LookupError):
-    """A table has a column in one environment that it lacks, or has in another type, in the other."""
+    """A column is missing from one environment's table, or has another type there."""
 
 
 def row_differences(baseline: DataFrame, candidate: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -57,7 +57,7 @@ def row_differences(baseline: DataFrame, candidate: DataFrame, key: Sequence[str
 def compare_environments(
     baseline: Lakehouse, candidate: Lakehouse, specs: Sequence[TableSpec] = tuple(MARTS)
 ) -> DataFrame:
-    """Count the unpaired rows, changed rows and changed values per table and column outside its key.
+    """Count the unpaired rows, changed rows and changed values per table and non-key column.
 
     The rows behind the counts replace the candidate's audit table. No gold table changes, and a
     missing table or column stops the comparison before it reads any row.

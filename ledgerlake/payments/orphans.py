@@ -82,7 +82,7 @@ def _by_amount(orphans: DataFrame, loans: DataFrame, multiples: Sequence[Decimal
 
 
 def _payable(multiples: Sequence[Decimal]) -> Column:
-    """The distinct whole-cent amounts that are less than a cent from a multiple of the instalment."""
+    """The distinct whole-cent amounts less than a cent from a multiple of the instalment."""
     exact = [F.col("monthly_emi") * F.lit(multiple) for multiple in multiples]
     cents = [to_cent(amount, 2).cast(MONEY) for amount in exact for to_cent in (F.floor, F.ceil)]
     return F.array_distinct(F.array(*cents))

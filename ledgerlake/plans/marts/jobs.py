@@ -62,7 +62,7 @@ def all_sources_gold_run(
     as_of: date = REPORTING_DATE,
     root: str | None = None,
 ) -> DataFrame:
-    """Run central and branch data to the gold marts, and show what branch cash does for each loan."""
+    """Run central and branch data to the gold marts, and show the effect of branch cash."""
     lake = Lakehouse(spark, root, environment)
     daily_run.run(lake, source, as_of, all_sources=True)
     return branches.branch_cash_effect(lake, as_of)

@@ -2,7 +2,7 @@
 
 Bronze then has a column for each field ever seen, and ``rates`` is a record with a field for each
 currency. Parquet files cannot widen a type, so every version of the schema has a bronze table of
-its own. The view ``fx_inferred`` in the bronze namespace presents them as one, in the latest schema.
+its own. The view ``fx_inferred`` in the bronze namespace shows them all in the latest schema.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import re
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,9 +74,8 @@ def field_coverage(bronze: DataFrame) -> DataFrame:
     ]
     listed = F.array(*entries).cast("array<struct<parent:string,field_name:string,filled:boolean>>")
     base = F.col("fields.base_code").cast("string") if "base_code" in top.names else F.lit(None)
-    spread = _with_rate_map(bronze).select(
-        "landing_date", F.when(base == BASE_CURRENCY, F.col("rates")).alias("rates"), F.inline(listed)
-    )
+    usd_rates = F.when(base == BASE_CURRENCY, F.col("rates")).alias("rates")
+    spread = _with_rate_map(bronze).select("landing_date", usd_rates, F.inline(listed))
     rate = F.when(F.col("parent") == "rates", F.try_element_at("rates", "field_name"))
     month = F.trunc("landing_date", "month").alias("landing_month")
     return spread.groupBy(month, "parent", "field_name").agg(
@@ -135,7 +133,7 @@ def _delivered_name(stored: Column) -> Column:
 
 
 def _widened(record: str, had: DataType, field: StructField) -> str:
-    """SQL for one field of a record that was stored with an earlier schema; null if it was unknown."""
+    """SQL for one field of a record stored with an earlier schema; null if it was unknown."""
     value, wanted = f"{record}`{field.name}`", field.dataType
     stored = {known.name: known.dataType for known in had} if isinstance(had, StructType) else {}
     if field.name not in stored:

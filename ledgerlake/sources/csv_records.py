@@ -153,8 +153,8 @@ def _scan(
     running = {name: aggregate(value).over(in_split) for name, value in values.items()}
     scanned = scratch.keep(rows.withColumns(running))
     earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(start, -1)
-    carried = F.struct(*(F.zeroifnull(aggregate(name).over(earlier)).alias(name) for name in values))
+    carried = [F.zeroifnull(aggregate(name).over(earlier)).alias(name) for name in values]
     totals = scanned.groupBy(_SPLIT).agg(*(F.max(name).alias(name) for name in values))
-    offsets = scratch.keep(totals.select(*_SPLIT, carried.alias("carried")))
+    offsets = scratch.keep(totals.select(*_SPLIT, F.struct(*carried).alias("carried")))
     whole = {name: combine(F.col(name), F.col("carried")[name]) for name in values}
     return scanned.join(offsets, _SPLIT).withColumns(whole).drop("carried")

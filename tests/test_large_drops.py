@@ -40,7 +40,8 @@ def random_file(random):
         random.choice(strays) if random.random() < 0.3 else ",".join(random.choices(fields, k=3))
         for _ in range(60)
     ]
-    return random.choice(["\n", "\r\n"]).join(["A,b,C", *lines, "1,2,3"]) + random.choice(["", "\n"])
+    last = random.choice(["1,2,3", "1,2,3\n"])
+    return random.choice(["\n", "\r\n"]).join(["A,b,C", *lines, last])
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -63,7 +64,7 @@ def test_any_split_gives_what_one_reader_in_order_would(spark, tmp_path, split_b
 
         scratch.keep = keep_with_small_text_splits
         found = rows(read_csv_records([str(tmp_path)], ["a", "b", "c"], scratch))
-    assert found == [record for name in sorted(files) for record in read_in_order(name, files[name])]
+    assert found == [record for file in sorted(files.items()) for record in read_in_order(*file)]
 
 
 def test_a_drop_that_was_cut_off_loads_once_and_reaches_silver(spark, tmp_path):

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
 
 from ledgerlake.book import SourceBook
+from ledgerlake.loans.pipeline import SILVER_LOAD as LOAN_LOAD
 from ledgerlake.ml import anomalies, classifier, forecast, payment_failure, pipeline, segments
+from ledgerlake.payments.pipeline import SILVER_LOAD as PAYMENT_LOAD
 from ledgerlake.plans.models import jobs as models
-from ledgerlake.sources.feeds import stream_feed
+from ledgerlake.schemas import LINE_KEY
+from ledgerlake.sources.feeds import read_feed, stream_feed
 from tests.builders import deliver, loan, loans_of, payment, payments_of, write_source
 from tests.compare import assert_same, rows
 
@@ -20,16 +24,34 @@ def area_under_curve(scores, labels):
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / negatives
 
 
-def test_default_risk_ranks_better_than_the_credit_score(spark, sample_source):
+@pytest.fixture(scope="module")
+def saved_scores(spark, sample_source):
+    """Per feed, the ``probability`` that the saved model gives the lines that win in silver."""
+    source = sample_source("sf0.1")
+    lines = models.saved_model_scoring(spark, source).drop("loan_id")
+
+    def of_winners(feed, records, load):
+        winners = load.resolve(load.check(read_feed(spark, source, records)).valid)
+        scored = winners.join(lines.where(lines.feed == feed), list(LINE_KEY))
+        return scored.select(*load.silver.key, "probability")
+
+    return {
+        "loans": of_winners("loans", "loan_records", LOAN_LOAD),
+        "payments": of_winners("payments", "payment_records", PAYMENT_LOAD),
+    }
+
+
+def test_default_risk_ranks_better_than_the_credit_score(spark, sample_source, saved_scores):
     source = sample_source("sf0.1")
     scores = SourceBook(spark, source).loans.select("loan_id", "internal_credit_score")
+    scores = scores.join(saved_scores["loans"], "loan_id")
     scored = models.default_risk_model(spark, source).join(scores, "loan_id").toPandas()
-    for split in ("train", "test"):
+    for split, estimate in product(("train", "test"), ("default_probability", "probability")):
         part = scored[scored.data_split == split]
         defaulted = part.defaulted.astype(bool)
         by_score = area_under_curve(-part.internal_credit_score.fillna(650), defaulted)
-        assert area_under_curve(part.default_probability, defaulted) > by_score
-        assert part.default_probability.mean() == pytest.approx(defaulted.mean(), abs=0.05)
+        assert area_under_curve(part[estimate], defaulted) > by_score
+        assert part[estimate].mean() == pytest.approx(defaulted.mean(), abs=0.05)
 
 
 def test_default_labels_are_the_state_on_day_180(spark, awkward_source, awkward_definitions):
@@ -44,15 +66,17 @@ def test_default_labels_are_the_state_on_day_180(spark, awkward_source, awkward_
     assert all(0 < probability < 1 for *_, probability in scored)
 
 
-def test_payment_failures_are_predicted_as_well_as_by_channel(spark, sample_source):
+def test_payment_failures_are_predicted_as_well_as_by_channel(spark, sample_source, saved_scores):
     source = sample_source("sf0.1")
     key = ["transaction_id", "loan_reference_id"]
     channels = SourceBook(spark, source).payments.select(*key, "payment_channel")
+    channels = channels.join(saved_scores["payments"], key)
     scored = models.payment_failure_model(spark, source).join(channels, key).toPandas()
     train, test = (scored[scored.data_split == split] for split in ("train", "test"))
     baseline = test.payment_channel.map(train.groupby("payment_channel").failed.mean())
     baseline_error = ((baseline.fillna(train.failed.mean()) - test.failed) ** 2).mean()
-    assert ((test.failure_probability - test.failed) ** 2).mean() <= 1.01 * baseline_error
+    for estimate in (test.failure_probability, test.probability):
+        assert ((estimate - test.failed) ** 2).mean() <= 1.01 * baseline_error
 
 
 @pytest.mark.parametrize("test_from", [date(2024, 1, 1), date(2024, 6, 1)])

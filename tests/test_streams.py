@@ -112,9 +112,10 @@ def test_a_batch_writes_only_the_balances_that_it_changes(spark, lake, arrive):
         assert lake.table(spec).history.read().count() == 21
 
 
-def test_a_backlog_drains_in_bounded_batches_and_a_kill_repeats_only_the_last(spark, lake, tmp_path):
+def test_a_backlog_drains_in_batches_and_a_kill_repeats_only_the_last(spark, lake, tmp_path):
     sizes = [deliver(tmp_path, "payment_records", [payment()]).stat().st_size for _ in range(6)]
-    bronze, copy, batches = lake.table(tables.PAYMENTS_BRONZE), lake.table(tables.PAYMENT_REPORTS), []
+    bronze, copy = lake.table(tables.PAYMENTS_BRONZE), lake.table(tables.PAYMENT_REPORTS)
+    batches = []
 
     def step(batch):
         batches.append(rows(batch, "transaction_id"))

@@ -116,7 +116,8 @@ def test_a_close_reads_only_what_changed_and_can_be_cut_off_or_repeated(
     corrected = loan("WRONG", "2024-02-12", psn="B", currency="EUR", monthly_emi=100.0, **LATER)
     deliver(source, "loan_records", [corrected, loan("LATE", "2024-03-20", psn="B", **LATER)])
     reversal = paid("OLD", "2024-02-11", transaction_id="REVERSED", status="FAILED", **LATER)
-    deliver(source, "payment_records", [reversal, paid("OLD", "2024-04-29", transaction_id="TWICE")])
+    same_id = paid("OLD", "2024-04-29", transaction_id="TWICE")
+    deliver(source, "payment_records", [reversal, same_id])
     deliver(source, "fx_responses", [quote("2024-01-19", {"PHP": 40}, fetched_at="2024-04-30")])
     as_of, days_read, read_partitions = date(2024, 4, 29), set(), Table.read_partitions
 
