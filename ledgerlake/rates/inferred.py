@@ -69,7 +69,7 @@ def field_coverage(bronze: DataFrame) -> DataFrame:
     places = [("root", name, "fields") for name in top.names]
     places += [("rates", name, "fields.rates") for name in _currencies(bronze)]
     entries = [
-        F.struct(F.lit(parent), _delivered_name(F.lit(name)), F.isnotnull(f"{record}.{name}"))
+        F.struct(F.lit(parent), F.lit(name), F.isnotnull(f"{record}.{name}"))
         for parent, name, record in places
     ]
     listed = F.array(*entries).cast("array<struct<parent:string,field_name:string,filled:boolean>>")
@@ -78,13 +78,14 @@ def field_coverage(bronze: DataFrame) -> DataFrame:
     spread = _with_rate_map(bronze).select("landing_date", usd_rates, F.inline(listed))
     rate = F.when(F.col("parent") == "rates", F.try_element_at("rates", "field_name"))
     month = F.trunc("landing_date", "month").alias("landing_month")
-    return spread.groupBy(month, "parent", "field_name").agg(
+    counted = spread.groupBy(month, "parent", "field_name").agg(
         F.count("*").alias("payloads"),
         F.count_if("filled").alias("filled"),
         F.max(F.when(F.col("filled"), F.col("landing_date"))).alias("last_filled_date"),
         F.min(rate).alias("low_rate"),
         F.max(rate).alias("high_rate"),
     )
+    return counted.withColumn("field_name", _delivered_name(F.col("field_name")))
 
 
 def _view_name(lake: Lakehouse) -> str:
