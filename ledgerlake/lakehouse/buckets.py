@@ -40,7 +40,8 @@ class Buckets:
 
     def is_fragmented(self) -> bool:
         """Whether appends have left so many files that the table should be replaced."""
-        return len(self.read().inputFiles()) > MAX_FILES_PER_BUCKET * self._layout()["buckets"]
+        files = len(self.read()._jdf.inputFiles())
+        return files > MAX_FILES_PER_BUCKET * self._layout()["buckets"]
 
     def deal(self, rows: DataFrame, anew: bool = False) -> DataFrame:
         """Shuffle rows into one task per bucket, for :meth:`append` or, ``anew``, for replacing."""

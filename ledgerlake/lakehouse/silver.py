@@ -38,8 +38,11 @@ class SilverLoad:
     def rebuild(self, lake: Lakehouse) -> DataFrame:
         """Derive silver and quarantine from all of bronze again, as after a change of the rules."""
         valid, rejected = self.check(lake.read(self.bronze))
-        lake.store(self.quarantine, drop_copies(rejected, self.quarantine.key))
-        return lake.store(self.silver, self.resolve(valid))
+        stores = [
+            partial(lake.store, self.silver, self.resolve(valid)),
+            partial(lake.store, self.quarantine, drop_copies(rejected, self.quarantine.key)),
+        ]
+        return run_together(lake.spark, stores)[0]
 
     def ingest(self, lake: Lakehouse, records: DataFrame) -> DataFrame:
         """Load records that come as a table rather than as files, and return the silver table."""

@@ -223,7 +223,9 @@ class Table:
             self.append(batch)
 
         self.finish_rewrite()
-        require_match(self.folder, checkpoint, self.exists())
+        # A stream without input leaves an empty table and no progress, and may start from there.
+        if begun.read() or (self.exists() and not self.read().isEmpty()):
+            require_match(self.folder, checkpoint, self.exists())
         drain_stream(stream.writeStream.foreachBatch(add), checkpoint)
         if not self.exists():
             self.overwrite(self.spark.createDataFrame([], stream.schema))

@@ -145,6 +145,8 @@ def test_a_replayed_batch_adds_only_the_missing_rows_to_an_erasable_table(
         raise OSError("killed")
 
     twice, append = loan("TWICE"), Table._append
+    (tmp_path / "loan_records.parquet").mkdir()
+    assert load_bronze(lake, stream_feed(spark, str(tmp_path), "loan_records")).count() == 0
     load(twice)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="killed"):
         patch.setattr(Table, "_append", append_one_row)
