@@ -60,7 +60,7 @@ def read_payment_drop(spark: SparkSession, path: str, scratch: WorkFolder) -> Da
     """Each ``record`` of one CSV file, or its ``reason`` and ``text``, with lineage and place."""
     listed = _list_files(spark, _literal(path), "*")
     named = listed.select("_metadata.file_name", F.col("modificationTime").alias("landed_at"))
-    lines = _payment_lines(_paths(listed) or [_literal(path)], scratch)
+    lines = _payment_lines([_literal(path)], scratch)
     dated = lines.join(scratch.keep(named), "file_name")
     return dated.withColumnRenamed("file_name", "source_file")
 
