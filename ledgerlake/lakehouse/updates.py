@@ -13,11 +13,13 @@ import logging
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlake.concurrency import run_together
 from ledgerlake.lakehouse.buckets import Buckets
 from ledgerlake.lakehouse.changes import ChangeLog, added, difference
 from ledgerlake.lakehouse.table import Table, TableSpec
@@ -31,6 +33,7 @@ STORED_DAY = "stored_day"
 _MANIFEST = "manifest.json"
 _CREATING = "creating"
 _RECOVERED = "recovered"
+_KEYS_LISTED = "_keys_listed"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -47,8 +50,8 @@ class UpdatableTable(Table):
         if not spec.dated_by:
             raise ValueError(f"{spec.name} has no date partitions and can only be replaced")
         super().__init__(spec, namespace, layer_folder)
-        # These three describe the stored rows, so they lie where replacing the table clears them.
-        self._key_days = Buckets(f"{self.name}_keys", self.folder / "_keys" / "days", "hash")
+        self._key_days = Buckets(f"{self.name}_keys", layer_folder / "_keys" / spec.name, "hash")
+        # These two and the mark that the keys are listed lie where replacing the table clears them.
         self._inputs = Notes(self.folder / "_inputs")
         self._changes = ChangeLog(self.folder / "_changes")
 
@@ -224,8 +227,9 @@ class UpdatableTable(Table):
         started.write_text(_CREATING, "")
         if self.spec.indexed:
             with cached(rows):
-                self.overwrite(rows)
-                self._list_all_keys(rows)
+                writes = [partial(write, rows) for write in (self.overwrite, self._list_all_keys)]
+                run_together(self.spark, writes)
+            self.folder.write_text(_KEYS_LISTED, "")
         else:
             self.overwrite(rows)
         started.remove()
@@ -235,9 +239,12 @@ class UpdatableTable(Table):
         return rows.select(_hashed(columns), self.spec.day(rows).alias("day"))
 
     def _key_list(self) -> Buckets:
-        """The list of each key's day, made anew if it is missing or appends have fragmented it."""
-        if not self._key_days.exists() or self._key_days.is_fragmented():
+        """The list of each key's day, made anew if it is stale or appends have fragmented it."""
+        is_listed = self.folder.has_file(_KEYS_LISTED)
+        if not (is_listed and self._key_days.exists()) or self._key_days.is_fragmented():
             self._list_all_keys(self.read())
+        if not is_listed:
+            self.folder.write_text(_KEYS_LISTED, "")
         return self._key_days
 
     def _list_all_keys(self, rows: DataFrame) -> None:

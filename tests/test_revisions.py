@@ -116,6 +116,9 @@ def test_a_merge_shuffles_no_stored_key_and_compaction_drops_stale_ones(spark, l
     assert shuffled_scans(days) == "Scan ExistingRDD" and days.count() == 2
     monkeypatch.setattr(buckets, "MAX_FILES_PER_BUCKET", 0)
     assert rows(table.days_holding(ids(spark, 1))) == [(date(2024, 3, 2),)]
+    monkeypatch.undo()
+    table.overwrite(events(spark, (1, 3, 0)))
+    assert rows(table.days_holding(ids(spark, 1))) == [(date(2024, 3, 3),)]
 
 
 def test_the_change_log_has_the_net_effect_of_every_write_even_a_cut_off_one(spark, lake):
