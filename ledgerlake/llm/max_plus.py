@@ -3,6 +3,9 @@
 The state of the search at a character is the piece that covers it. In a unigram model a path
 weighs the sum of its pieces' scores. In a byte-pair model a step between pieces that may not be
 neighbours weighs minus infinity, which leaves the byte-pair encoding as the best path.
+
+Of equally good paths, the one that has the longer piece where they last differ wins, as in
+SentencePiece. Transfer matrices carry that order, so chunk boundaries never decide a tie.
 """
 
 from __future__ import annotations
@@ -79,20 +82,31 @@ class PathSearch:
         return before, after
 
     def transfer_matrix(self, text: str, entry: int, exit_: int | None) -> np.ndarray:
-        """The greatest weight from each piece over position ``entry`` up to each over ``exit_``.
+        """The best path from each piece over position ``entry`` up to each over ``exit_``.
 
-        The first piece counts and the last does not. Without an exit there is one column, for
-        paths through the end of the text.
+        It has two layers: the paths' weights, and their ranks in a tie with others to the same
+        exit, lowest first. The first piece counts and the last does not. Without an exit there is
+        one column, for paths through the end of the text.
         """
         lattice = self.vocabulary.lattice(pa.array([text]))
         entries = lattice.covering(entry)
         best = np.full((len(lattice.piece), len(entries)), -np.inf)
         best[entries, np.arange(len(entries))] = 0
-        self._forward(lattice, best)
-        if exit_ is not None:
-            return best[lattice.covering(exit_)].T
-        last = lattice.covering(len(text) - 1)
-        return (best[last].T + self.weights[lattice.piece[last]]).max(axis=1, keepdims=True)
+        steps = self._forward(lattice, best)
+        weight = self.weights[lattice.piece]
+        if exit_ is None:
+            last = lattice.covering(len(text) - 1)
+            through = best[last].T + weight[last]
+            ends = last[through.argmax(axis=1, keepdims=True)]
+            weights = through.max(axis=1, keepdims=True)
+        else:
+            exits = lattice.covering(exit_)
+            ends, weights = np.tile(exits, (len(entries), 1)), best[exits].T
+        if self.rules:
+            # A text has one byte-pair encoding, so nothing ties.
+            return np.stack([weights, np.zeros_like(weights)])
+        parents = np.stack([_parents(own, own + weight, *steps) for own in best.T])
+        return np.stack([weights, _path_ranks(parents, ends)])
 
     def best_paths(
         self, texts: pa.Array, first: np.ndarray | None = None, last: np.ndarray | None = None
@@ -121,11 +135,7 @@ class PathSearch:
         before, after = self._forward(lattice, best)
         through = best + self.weights[lattice.piece]
 
-        # Of equally good pieces that end at one place the longest wins, as in SentencePiece.
-        nowhere = len(best)
-        parent = np.full(nowhere, nowhere, np.int32)
-        tight = through[before] == best[after]
-        np.minimum.at(parent, after[tight], before[tight])
+        nowhere, parent = len(best), _parents(best, through, before, after)
         ends = fitting(np.flatnonzero(lattice.end == lattice.bounds[1:][lattice.text]), last)
         ends = ends[np.lexsort((-through[ends], lattice.text[ends]))]
         current = ends[np.diff(lattice.text[ends], prepend=-1) > 0]
@@ -154,29 +164,62 @@ class PathSearch:
         return as_lists(bounds_of(copies)[starts], ids)
 
 
+def _parents(
+    best: np.ndarray, through: np.ndarray, before: np.ndarray, after: np.ndarray
+) -> np.ndarray:
+    """The longest of the best pieces before each occurrence. One more index stands for none."""
+    parent = np.full(len(best) + 1, len(best), np.int32)
+    tight = through[before] == best[after]
+    np.minimum.at(parent, after[tight], before[tight])
+    return parent
+
+
+def _path_ranks(parents: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Rank the paths that lead back from each row of ``ends`` by that row of ``parents``."""
+    ranks, current, nowhere = np.zeros_like(ends), ends, parents.shape[1] - 1
+    while (current < nowhere).any():
+        ranks, current = _ranked(ranks, current), np.take_along_axis(parents, current, axis=1)
+    return ranks
+
+
+def _ranked(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The dense ranks of pairs of whole numbers from 0 up."""
+    pairs = first * (second.max() + 1) + second
+    return np.unique(pairs, return_inverse=True)[1].reshape(pairs.shape)
+
+
+def _winner(weights: np.ndarray, ranks: np.ndarray, axis: int = 0) -> np.ndarray:
+    """Where along an axis the weight is greatest and, among equals, the rank lowest."""
+    return np.where(weights == weights.max(axis, keepdims=True), ranks, np.inf).argmin(axis)
+
+
 def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The max-plus product: the transfer matrix of two chunks in a row. It is associative."""
-    return (left[:, :, None] + right[None, :, :]).max(axis=1)
+    middle = _winner(left[0][:, :, None] + right[0], right[1], axis=1)
+    entries, exits = np.indices(middle.shape)
+    (head, head_rank), (tail, tail_rank) = left[:, entries, middle], right[:, middle, exits]
+    return np.stack([head + tail, _ranked(tail_rank, head_rank)])
 
 
 def boundary_states(matrices: Sequence[np.ndarray]) -> list[int]:
     """The state at each chunk boundary, outer ones included, on the best path through all chunks.
 
     Neighbouring matrices are multiplied up a balanced tree. Going down again, the states at the
-    ends of each product decide the state in its middle.
+    ends of each product decide the state in its middle. The last matrix has one column.
     """
     tree = [list(matrices)]
     while len(level := tree[-1]) > 1:
         paired = [product(left, right) for left, right in zip(level[::2], level[1::2])]
         tree.append(paired + level[2 * len(paired) :])
     (whole,) = tree.pop()
-    states = [int(state) for state in np.unravel_index(whole.argmax(), whole.shape)]
+    states = [int(_winner(*whole[:, :, 0])), 0]
     for level in reversed(tree):
         finer = []
         for number, (entry, exit_) in enumerate(zip(states, states[1:])):
             finer.append(entry)
             if 2 * number + 1 < len(level):
                 left, right = level[2 * number : 2 * number + 2]
-                finer.append(int((left[entry] + right[:, exit_]).argmax()))
+                weights, ranks = right[:, :, exit_]
+                finer.append(int(_winner(left[0, entry] + weights, ranks)))
         states = [*finer, states[-1]]
     return states

@@ -45,7 +45,7 @@ def encode_pieces(
 ) -> DataFrame:
     """Add the ``ids`` that the SentencePiece library gives each whole text, whatever its length.
 
-    Only where a unigram model has equally good segmentations may another of them be chosen.
+    Ties in a unigram model go to the longer last piece, however the text is cut into chunks.
     ``round_trip`` says whether decoding the ids restores the text. It does unless the model's
     normalisation loses something; as in the library, a literal U+2581 comes back as a space.
 
@@ -128,9 +128,9 @@ def _scan(texts: DataFrame, shared: Broadcast[Encoder], chunk_chars: int) -> Dat
 
     matrix = apply_kernel(
         spark,
-        lambda: for_each_chunk(Encoder.transfer_matrix, pa.list_(pa.list_(pa.float64()))),
+        lambda: for_each_chunk(Encoder.transfer_matrix, pa.list_(pa.list_(pa.list_(pa.float64())))),
         F.struct("window", "entry", "exit"),
-        "array<array<double>>",
+        "array<array<array<double>>>",
     )
     path = apply_kernel(
         spark,

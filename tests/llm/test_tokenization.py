@@ -68,15 +68,20 @@ def test_runs_of_random_pieces_get_the_librarys_ids(encoder, library, vocabulary
     assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-def test_a_unigram_model_gets_the_librarys_ids(tmp_path):
+@pytest.mark.parametrize("score_levels", [2**13, 2])
+@pytest.mark.parametrize("across_words", [True, False])
+def test_a_unigram_model_gets_the_librarys_ids(tmp_path, score_levels, across_words):
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
 
-    # A model written by hand, without byte pieces, in which a piece may reach across words.
+    # A model written by hand, without byte pieces, whose paths often tie if it has few scores.
     rng = random.Random(0)
     spellings = {"".join(rng.choices("ab▁", k=rng.randint(1, 4))) for _ in range(60)}
+    spellings = {piece for piece in spellings if across_words or "▁" not in piece[1:]}
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
-    pieces += [(piece, -rng.randint(1, 2**13) / 2**10, NORMAL) for piece in sorted(spellings)]
+    pieces += [
+        (piece, -rng.randint(1, score_levels) / 2**10, NORMAL) for piece in sorted(spellings)
+    ]
     model = b"".join(
         field(
             1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
@@ -90,23 +95,25 @@ def test_a_unigram_model_gets_the_librarys_ids(tmp_path):
         text = "".join(rng.choices("aaabbb ?", k=rng.randint(0, 60)))
         expected, chunked = library.encode(text), scanned(unigram, text, rng.randint(1, 9))
         assert unigram.encode(pa.array([text])).to_pylist() == [expected]
-        # The same pieces in another order are equally good.
-        assert sorted(chunked) == sorted(expected)
-        assert library.decode(chunked) == library.decode(expected)
+        assert chunked == expected
 
 
-def test_the_tree_of_products_finds_the_best_states():
+def test_the_tree_of_products_finds_the_best_states_and_breaks_ties_from_the_end():
     rng = np.random.default_rng(0)
-    for count in range(1, 8):
-        sizes = rng.integers(1, 4, count + 1)
-        matrices = [rng.normal(size=shape) for shape in zip(sizes, sizes[1:])]
-
-        def weight(states):
-            return sum(matrix[a, b] for matrix, a, b in zip(matrices, states, states[1:]))
-
-        best = max(all_choices(*map(range, sizes)), key=weight)
+    for count in [*range(1, 8)] * 5:
+        sizes = [*rng.integers(1, 4, count), 1]
+        matrices = [
+            np.stack([rng.integers(0, 2, shape), rng.random(shape).argsort(axis=0)])
+            for shape in zip(sizes, sizes[1:])
+        ]
+
+        def merit(states):
+            steps = np.array([m[:, a, b] for m, a, b in zip(matrices, states, states[1:])])
+            return steps[:, 0].sum(), (-steps[::-1, 1]).tolist()
+
+        best = max(all_choices(*map(range, sizes)), key=merit)
         assert boundary_states(matrices) == list(best)
-        assert reduce(product, matrices).max() == pytest.approx(weight(best))
+        assert reduce(product, matrices)[0].max() == merit(best)[0]
 
 
 def test_a_full_memo_forgets_without_mixing_up_results():
