@@ -6,9 +6,10 @@
 3. A neighbourhood is cut into *cells* of bounded size. A task compares full sets within a cell and
    returns the groups that it finds. Some documents also visit a second cell, which ties the cells
    of a huge group of near copies together in linear work.
-4. A neighbourhood that was cut may have documents outside its largest group. Those that have too
-   many shingles of their own to match anything are set aside, and the rest are compared with all
-   others, block against block. So cutting loses no link.
+4. A neighbourhood that was cut may still hold several groups. An exact prefix filter sets aside
+   the documents that can match no other group, and sorts the rest into lists by their rarest
+   shingles. Those outside the largest group of a list, or of the neighbourhood if that is less
+   work, are compared with all others in it, block against block. So cutting loses no link.
 
 No step lists the pairs of a bucket, and no task holds more than two blocks.
 """
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.columns import narrow_side, whole_row
 from ledgerlake.llm.kernels import apply_kernel
 from ledgerlake.llm.minhash import SKETCH_TYPE, Banding, sketch
-from ledgerlake.llm.set_overlap import link_similar, shingle_holders
+from ledgerlake.llm.prefix_filter import prefix_lists
+from ledgerlake.llm.set_overlap import link_similar
 from ledgerlake.llm.union_find import MEMBERSHIP, merge_groups
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.ranking import drop_copies
@@ -35,6 +37,8 @@ from ledgerlake.sources.storage import WorkFolder, materialize, scratch_space
 _ROWS_PER_CELL = 128
 _CELLS_PER_BLOCK = 8
 _VISITING_SHARE = 0.25
+# Documents that all have to meet: one list of a neighbourhood, or the members of all its lists.
+_POOL = ["anchor", "is_list", "passage"]
 
 
 @dataclass(frozen=True)
@@ -220,9 +224,16 @@ def _link_across_cells(
     crowded = candidates.where(F.col("place").isNotNull())
     if crowded.isEmpty():
         return components
-    labelled = _able_to_link(crowded, search).join(components.toDF("id", "node"), "id", "left")
-    labelled = scratch.keep(labelled.withColumn("node", F.coalesce("node", "id")))
-    found = _verify(_tiles(labelled, search), ["anchor", "low", "high"], search)
+    labelled = crowded.join(components.toDF("id", "node"), "id", "left").withColumns(
+        {"node": F.coalesce("node", "id"), "cell": F.floor("place").cast("long")}
+    )
+    mixed = labelled.groupBy("anchor").agg((F.min("node") < F.max("node")).alias("is_mixed"))
+    mixed = scratch.keep(mixed.where("is_mixed"))
+    members = scratch.keep(lookup_join(labelled, mixed, ["anchor"], "left_semi", ["key"]))
+    lists = prefix_lists(members, search.shingle_words, search.ratio, scratch)
+    texts = members.select("anchor", "key", "text")
+    pooled = texts.join(narrow_side(_pools(lists, search, scratch)), ["anchor", "key"])
+    found = _verify(_tiles(pooled), [*_POOL, "low", "high"], search)
     merged = merge_groups(found, scratch)
 
     moved = lookup_join(components, merged.toDF("component", "final"), ["component"], "left")
@@ -230,62 +241,51 @@ def _link_across_cells(
     return scratch.keep(known.unionByName(merged).distinct())
 
 
-def _able_to_link(crowded: DataFrame, search: NearDuplicateSearch) -> DataFrame:
-    """Leave out the documents that provably match nothing in their neighbourhood.
+def _pools(lists: DataFrame, search: NearDuplicateSearch, scratch: WorkFolder) -> DataFrame:
+    """The members of each pool, with its ``largest`` group and ``inner`` and ``outer`` blocks.
 
-    A shingle that nobody else there holds is in every union and in no intersection. This clears,
-    in linear work, the many pages that share a template but not their content.
+    A long document is on many lists, so a neighbourhood becomes one pool where that ships less
+    text. Either way every similar pair meets. A pool that fits one tile is a single outer block.
     """
-    width, ratio = search.shingle_words, search.ratio
-    own = (
-        crowded.select("anchor", F.floor("place").alias("cell"), "key", "text")
-        .groupBy("anchor", "cell")
-        .applyInArrow(
-            lambda cell: shingle_holders(cell, width),
-            "anchor long, key long, shingle long, holders long",
+    whole = lists.withColumn("passage", F.lit(0).cast("long")).distinct()
+    both = lists.withColumn("is_list", F.lit(True)).union(whole.withColumn("is_list", F.lit(False)))
+    groups = both.groupBy(*_POOL, "node").agg(
+        F.sum(F.least(_weight(search) / _CELLS_PER_BLOCK, F.lit(1.0))).alias("blocks")
+    )
+    is_cut = F.sum("blocks") > 2
+    inside = F.when(is_cut, F.max("blocks")).otherwise(0.0)
+    outside = F.sum("blocks") - inside
+    inner, outer = F.ceil(inside), F.greatest(F.when(is_cut, F.ceil(outside)), F.lit(1))
+    layouts = scratch.keep(
+        groups.groupBy(_POOL).agg(
+            F.when(is_cut, F.max(F.struct("blocks", "node"))["node"]).alias("largest"),
+            inner.alias("inner"),
+            outer.alias("outer"),
+            (inside * outer + outside * (outer + inner)).alias("shipped"),
         )
-        .groupBy("anchor", "shingle")
-        .agg(F.sum("holders").alias("holders"), F.min("key").alias("key"))
-        .where(F.col("holders") == 1)
-        .groupBy("anchor", "key")
-        .agg(F.count("*").alias("own"))
     )
-    most_shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
-    return (
-        crowded.join(own, ["anchor", "key"], "left")
-        .where(most_shared * ratio.denominator >= least_union * ratio.numerator)
-        .select(crowded.columns)
+    cheaper = scratch.keep(
+        layouts.groupBy("anchor", "is_list")
+        .agg(F.sum("shipped").alias("shipped"))
+        .groupBy("anchor")
+        .agg(F.min(F.struct("shipped", "is_list"))["is_list"].alias("is_list"))
     )
+    chosen = lookup_join(both, cheaper, ["anchor", "is_list"], "left_semi", ["key"])
+    return scratch.keep(lookup_join(chosen, layouts, _POOL, spread_by=["key"]))
 
 
-def _tiles(labelled: DataFrame, search: NearDuplicateSearch) -> DataFrame:
-    """Place rows in tiles (``low``, ``high``) so that each outsider meets every neighbour.
+def _tiles(pooled: DataFrame) -> DataFrame:
+    """Place rows in tiles (``low``, ``high``) so that each outsider meets all others in its pool.
 
-    Outsiders, those not in the neighbourhood's largest group, fill the first blocks. Two blocks of
-    the largest group never meet, so a neighbourhood that is all one group costs nothing.
+    Outsiders, those not in the pool's largest group, fill the first blocks. Two blocks of the
+    largest group never meet.
     """
-    groups = labelled.groupBy("anchor", "node").agg(
-        F.sum(F.least(_weight(search) / _CELLS_PER_BLOCK, F.lit(1.0))).alias("blocks")
-    )
-    outer = F.greatest(F.ceil(F.sum("blocks") - F.max("blocks")), F.lit(1))
-    layouts = (
-        groups.groupBy("anchor")
-        .agg(
-            F.max(F.struct("blocks", "node"))["node"].alias("largest"),
-            F.ceil(F.max("blocks")).alias("inner"),
-            outer.alias("outer"),
-            F.count("*").alias("groups"),
-        )
-        .where(F.col("groups") > 1)
-    )
     inner, outer, block, partner = map(F.col, ("inner", "outer", "block", "partner"))
     inside = F.col("node") == F.col("largest")
     own_block = F.when(inside, outer + _draw(inner, "block")).otherwise(_draw(outer, "block"))
     partners = F.when(inside, outer).otherwise(outer + inner)
     return (
-        lookup_join(labelled, materialize(layouts), ["anchor"], spread_by=["key"])
-        .withColumn("block", own_block)
+        pooled.withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns(
             {

@@ -59,13 +59,3 @@ def link_similar(cell: pa.Table, width: int, threshold: Fraction) -> pa.Table:
         similar = numbers[threshold.denominator * (total - distance) >= needed]
         groups.union(similar, np.full_like(similar, numbers[row]))
     return groups.memberships(nodes)
-
-
-def shingle_holders(cell: pa.Table, width: int) -> pa.Table:
-    """Each distinct shingle of a cell, with how many rows hold it and the ``key`` of one."""
-    shingles, sizes = shingle_sets(cell["text"].combine_chunks(), width)
-    distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
-    rows = cell.select(["anchor", "key"]).take(owners_of(sizes)[first])
-    return rows.append_column("shingle", [distinct.view(np.int64)]).append_column(
-        "holders", [holders]
-    )

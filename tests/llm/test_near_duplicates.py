@@ -19,6 +19,7 @@ from ledgerlake.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_groups,
 )
+from ledgerlake.llm.prefix_filter import prefix_lists
 from ledgerlake.llm.union_find import MEMBERSHIP, merge_groups
 from ledgerlake.sources.storage import scratch_space
 from tests.compare import rows
@@ -55,6 +56,17 @@ def edited_copies(seed, count, most_edits, length=100):
     return copies
 
 
+def filled_forms(count, choices, length=100):
+    """Pages of one template with five slots, and the value that each has in each slot."""
+    rng, template, pages = random.Random(count), made_up_words("form", length), []
+    values = [[rng.randrange(choices) for _ in range(5)] for _ in range(count)]
+    for own in values:
+        words = list(template)
+        words[10:85:15] = [f"slot{slot}value{value}" for slot, value in enumerate(own)]
+        pages.append(" ".join(words))
+    return pages, values
+
+
 def one_by_one_signature(elements, length):
     """The published algorithm without early stopping."""
     lowest = [length << 32] * length
@@ -145,6 +157,54 @@ def test_near_copies_and_pages_of_one_template_take_linear_work(spark, monkeypat
     assert sum(compared) < 3 * 6000
 
 
+def test_twice_the_near_misses_of_a_template_send_twice_the_rows_to_tiles(spark, monkeypatch):
+    tiled, verify = [], search_module._verify
+
+    def counting(placed, cell, search):
+        if "low" in cell:
+            tiled.append(placed.count())
+        return verify(placed, cell, search)
+
+    monkeypatch.setattr(search_module, "_verify", counting)
+    for count in (4000, 8000):
+        pages, values = filled_forms(count, choices=300)
+        found = near_duplicate_groups(texts_frame(spark, pages), NearDuplicateSearch(3, 0.85))
+        # A slot is in 3 of 98 shingles, so two pages are similar if they agree in three slots.
+        group, first = np.arange(count), {}
+        for page, own in enumerate(values):
+            for slots in combinations(enumerate(own), 3):
+                low, high = sorted(group[[page, first.setdefault(slots, page)]])
+                group[group == high] = low
+        assert rows(found, "doc_id", "component_id") == list(enumerate(group.tolist()))
+    assert tiled[1] < 2.2 * tiled[0] and tiled[1] < 4 * 8000
+
+
+@pytest.mark.parametrize("width, threshold", [(1, Fraction(1, 2)), (3, Fraction(17, 20))])
+def test_similar_sets_of_any_sizes_share_a_prefix_list(spark, width, threshold):
+    rng = random.Random(0)
+    texts = edited_copies(3, 100, 4) + filled_forms(100, choices=4)[0]
+    texts = [" ".join(text.split()[: rng.randint(40, 100)]) for text in texts]
+    sets, keys = [shingles(text, width) for text in texts], rng.sample(range(2**62), len(texts))
+    members = spark.createDataFrame(
+        [
+            (0, min(map(len, sets)), key % 7, key, text, len(text), len(own), key)
+            for key, text, own in zip(keys, texts, sets)
+        ],
+        "anchor long, smallest long, cell long, key long, text string, n_bytes int,"
+        " n_shingles long, node long",
+    )
+    lists = {key: set() for key in keys}
+    with scratch_space(spark) as scratch:
+        for entry in prefix_lists(members, width, threshold, scratch).collect():
+            lists[entry.key].add(entry.passage)
+    similar = [
+        (a, b)
+        for (a, left), (b, right) in combinations(zip(keys, sets), 2)
+        if len(left & right) >= threshold * len(left | right)
+    ]
+    assert len(similar) > 100 and all(lists[a] & lists[b] for a, b in similar)
+
+
 def test_long_repetitive_texts_fill_cells_by_their_bytes(spark, monkeypatch):
     fullest, verify = [], search_module._verify
 
