@@ -131,7 +131,8 @@ def _compare(options: Namespace) -> None:
 
 def _erase(options: Namespace) -> None:
     """Erase, for good, the personal data of borrowers who had repaid all loans by a date."""
-    print(f"{erase_expired(_lakehouse(options), options.cutoff).count()} loans are erased")
+    register = erase_expired(_lakehouse(options), options.cutoff, options.all_sources)
+    print(f"{register.count()} loans are erased")
 
 
 def _lakehouse(options: Namespace) -> Lakehouse:
@@ -188,7 +189,7 @@ def _parser() -> ArgumentParser:
     load_drop.add_argument("file", help="path of the CSV file")
     compare = add("compare", _compare, session, stored, saved)
     compare.add_argument("--baseline", required=True, help="environment to compare with")
-    erase = add("erase", _erase, session, stored)
+    erase = add("erase", _erase, session, stored, branches)
     erase.add_argument("--cutoff", type=date.fromisoformat, required=True)
     extract = add("extract", _extract, session, stored)
     extract.add_argument("--url", required=True, help="JDBC address")

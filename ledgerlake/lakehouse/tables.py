@@ -24,7 +24,7 @@ FX_INFERRED_BRONZE = TableSpec(
 )
 LOANS_BRONZE = TableSpec("bronze", "loans_bronze", erasable=True)
 LOANS_DATABASE_BRONZE = TableSpec("bronze", "loans_database_bronze")
-LOAN_UPLOADS_BRONZE = TableSpec("bronze", "loan_uploads_bronze", ("upload_id",))
+LOAN_UPLOADS_BRONZE = TableSpec("bronze", "loan_uploads_bronze", ("upload_id",), erasable=True)
 LOAN_UPLOAD_LINES = TableSpec("bronze", "loan_upload_lines", ("upload_id", "line_number"))
 PAYMENTS_BRONZE = TableSpec("bronze", "payments_bronze")
 PAYMENT_UPLOADS_BRONZE = TableSpec(
@@ -136,6 +136,7 @@ FIRST_PAYMENTS = TableSpec(
 )
 
 # State: what streams and incremental loads remember between batches.
+FX_DAY_SUMMARIES = TableSpec("state", "fx_day_summaries", _PAIR_DAY, "exchange_date")
 CHANNEL_OUTCOMES = TableSpec("state", "channel_outcomes", dated_by="transaction_timestamp")
 PAYMENT_WINNERS = TableSpec("state", "payment_winners", _PAYMENT, "payment_date", **_MERGED)
 LOAN_SUBTOTALS = TableSpec("state", "loan_subtotals", _LOAN, revised=True)

@@ -54,5 +54,5 @@ def build_fact(lake: Lakehouse) -> DataFrame:
     """Replace the origination fact of all sources, from the stored loans and quotes."""
     book = StoredBook(lake)
     book.store_rates()
-    facts = new_loans(lake.read(tables.ALL_LOANS), book.rates, "source")
+    facts = new_loans(book.with_retained_keys(lake.read(tables.ALL_LOANS)), book.rates, "source")
     return publish(lake, tables.FCT_ALL_NEW_LOANS, facts)

@@ -4,33 +4,49 @@ The loans to erase are first put on a register, with their borrower keys, which
 out again afterwards. Then the raw archive is rewritten, and the tables that derive from it are
 replaced, so that no earlier version of a row stays in their files. Every step can be repeated.
 
-This covers the central loan feed. Landing files, exports, the branches' uploads and the copy of
-the origination database are outside it.
+This covers the central loan feed, the branches' uploads, the copy of the origination database and
+the table that they share. Landing files, exports and the differences that a comparison of
+environments has stored are outside it.
 """
 
 from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.book import StoredBook
-from ledgerlake.lakehouse import Lakehouse, tables
+from ledgerlake.concurrency import run_together
+from ledgerlake.lakehouse import Lakehouse, Table, tables
 from ledgerlake.loans.borrowers import borrower_dimension, with_borrower_key
+from ledgerlake.loans.personal_data import (
+    without_personal_content,
+    without_personal_data,
+    without_personal_lines,
+)
 from ledgerlake.loans.pipeline import SILVER_LOAD
-from ledgerlake.operators.conform import leaf_paths
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.servicing.state import PAID_OFF, loan_state
 from ledgerlake.sources.storage import scratch_space
 
-PERSONAL_FIELDS = (
-    "first_name", "last_name", "psn", "dob", "email", "phone", "ip_address", "lat", "lon"
-)
 ERASED_TABLES = (
     tables.LOANS_BRONZE, tables.LOANS_QUARANTINE, tables.LOANS_SILVER, tables.DIM_BORROWER
 )
+# Where an environment has loans from other sources too: the raw tables, then the clean ones.
+OTHER_COPIES = (
+    tables.LOANS_DATABASE_BRONZE,
+    tables.LOAN_UPLOADS_BRONZE,
+    tables.LOAN_UPLOAD_LINES,
+    tables.LOAN_UPLOADS_QUARANTINE,
+    tables.BRANCH_LOANS_BRONZE,
+    tables.BRANCH_LOANS_QUARANTINE,
+    tables.BRANCH_LOANS,
+    tables.ALL_LOANS_QUARANTINE,
+    tables.ALL_LOANS,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -44,43 +60,63 @@ def expired_loans(loans: DataFrame, payments: DataFrame, cutoff: date) -> DataFr
     return lookup_join(owned, current.distinct(), ["borrower_key"], "left_anti", ["loan_id"])
 
 
-def personal_values(rows: DataFrame) -> Column:
-    """How many of a row's personal fields, nested or not, have a value."""
-    return sum(F.col(".".join(path)).isNotNull().cast("int") for path in _personal_paths(rows))
-
-
-def without_personal_data(records: DataFrame, loan_ids: DataFrame) -> DataFrame:
-    """The records with the personal fields of these loans set to null, and all else as it was."""
-    listed = loan_ids.select(F.col("loan_id").alias("_id"), F.lit(True).alias("_listed"))
-    marked = lookup_join(records.withColumn("_id", F.trim("loan_id")), listed, ["_id"], "left")
-    columns = {name: F.col(name) for name in records.columns}
-    for name, *inner in _personal_paths(records):
-        kept = F.when(F.col("_listed").isNull(), F.col(".".join([name, *inner])))
-        columns[name] = columns[name].withField(".".join(inner), kept) if inner else kept
-    return marked.select(*(value.alias(name) for name, value in columns.items()))
-
-
-def erase_expired(lake: Lakehouse, cutoff: date) -> DataFrame:
+def erase_expired(lake: Lakehouse, cutoff: date, all_sources: bool = False) -> DataFrame:
     """Erase the borrowers who have expired by ``cutoff``, and return the register of erased loans.
 
+    An open loan from any source keeps its borrower, and an erased loan is erased in every table.
+    With ``all_sources``, as in the daily run, branch cash counts towards repayment and the borrower
+    dimension has the branches' loans.
+
     All rows, financial values and borrower keys stay. A registered loan that a later file has
     delivered again is erased again.
     """
-    bronze, register = lake.table(tables.LOANS_BRONZE), lake.open_for_update(tables.ERASED_LOANS)
-    bronze.finish_rewrite()
+    copies = _stored_copies(lake)
     SILVER_LOAD.run(lake)
-    book = StoredBook(lake)
+    book, register = StoredBook(lake, all_sources), lake.open_for_update(tables.ERASED_LOANS)
     with scratch_space(lake.spark) as scratch:
-        expired = scratch.keep(expired_loans(book.loans, book.payments, cutoff))
+        loans = book.with_retained_keys(_loans_of_any_source(lake))
+        expired = scratch.keep(expired_loans(loans, book.payments, cutoff))
         register.add_missing(expired.withColumn("expired_on", F.lit(cutoff)))
-    bronze.rewrite(without_personal_data(bronze.read(), register.read()))
+    run_together(lake.spark, [partial(_erase_in, table, register.read()) for table in copies])
     SILVER_LOAD.rebuild(lake)
     lake.store(tables.DIM_BORROWER, borrower_dimension(book.loans))
-    for spec in ERASED_TABLES:
+    for spec in ERASED_TABLES + OTHER_COPIES:
         for folder in lake.table(spec).leftovers():
             _log.warning("%s is left from an interrupted write; have it removed", folder.path)
     return register.read()
 
 
-def _personal_paths(rows: DataFrame) -> list[tuple[str, ...]]:
-    return [path for path in leaf_paths(rows.schema) if path[-1] in PERSONAL_FIELDS]
+def _stored_copies(lake: Lakehouse) -> list[Table]:
+    """The tables that an erasure rewrites, with any interrupted change to them completed."""
+    copies = [
+        lake.open_for_update(spec) if spec.dated_by else lake.table(spec)
+        for spec in (tables.LOANS_BRONZE, *OTHER_COPIES)
+    ]
+    for table in copies:
+        table.finish_rewrite()
+    return [table for table in copies if table.exists()]
+
+
+def _loans_of_any_source(lake: Lakehouse) -> DataFrame:
+    """One clean row per loan: that of the central feed, else of another table that has it."""
+    loans = lake.read(tables.LOANS_SILVER)
+    for table in map(lake.table, (tables.ALL_LOANS, tables.BRANCH_LOANS)):
+        if table.exists():
+            others = table.read().join(loans.select("loan_id"), "loan_id", "left_anti")
+            loans = loans.union(others.select(loans.columns))
+    return loans
+
+
+def _erase_in(table: Table, loan_ids: DataFrame) -> None:
+    """Rewrite a table that has loans as records, as parsed or unreadable lines, or as files."""
+    rows = table.read()
+    with scratch_space(table.spark) as scratch:
+        if {"upload_id", "content"} <= set(rows.columns):
+            rows = without_personal_content(rows, loan_ids, scratch)
+        if {"upload_id", "text"} <= set(rows.columns):
+            rows = without_personal_lines(rows, loan_ids)
+        if "loan" in rows.columns:
+            rows = without_personal_data(rows, loan_ids, "loan.loan_id")
+        if "loan_id" in map(str.lower, rows.columns):
+            rows = without_personal_data(rows, loan_ids)
+        table.rewrite(rows)

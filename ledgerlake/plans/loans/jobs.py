@@ -13,6 +13,7 @@ from ledgerlake.book import BookSource, StoredBook, open_book
 from ledgerlake.concurrency import run_together
 from ledgerlake.lakehouse import Lakehouse, TableSpec, tables
 from ledgerlake.loans import borrowers, cleaning, documents, erasure, inspection, pipeline, pricing
+from ledgerlake.loans.personal_data import personal_values
 from ledgerlake.operators.conform import flatten_structs
 from ledgerlake.operators.history import label_changes
 from ledgerlake.operators.joins import lookup_join
@@ -170,7 +171,7 @@ def borrower_data_erasure(
 def _personal_values(lake: Lakehouse, spec: TableSpec) -> DataFrame:
     rows = lake.read(spec)
     row_id = F.concat_ws(":", *(spec.key if len(spec.key) == 1 else LINE_KEY))
-    return rows.select(F.lit(spec.name), row_id, erasure.personal_values(rows))
+    return rows.select(F.lit(spec.name), row_id, personal_values(rows))
 
 
 def _records(spark: SparkSession, source: str) -> DataFrame:
