@@ -140,9 +140,10 @@ class StoredBook(Book):
         stored = self.lake.table(self.specs["loans"]).read_days(days)
         return self.with_retained_keys(stored.drop(*LINE_KEY))
 
-    def store_rates(self) -> None:
-        """Rebuild the stored rate calendar from the stored quotes."""
-        self.lake.store(tables.FX_RATE_CALENDAR, rate_calendar(self.quotes))
+    def store_rates(self, deciding: DataFrame | None = None) -> None:
+        """Rebuild the stored rate calendar from the stored quotes, or the ``deciding`` ones."""
+        quotes = self.quotes if deciding is None else deciding
+        self.lake.store(tables.FX_RATE_CALENDAR, rate_calendar(quotes))
 
 
 # A job that needs only the clean tables takes a source folder or a book.

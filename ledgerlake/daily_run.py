@@ -18,6 +18,7 @@ from ledgerlake.marts.markets import standard_currencies
 from ledgerlake.payments import all_sources as all_payments
 from ledgerlake.payments import pipeline as payments
 from ledgerlake.rates import pipeline as rates
+from ledgerlake.rates.summaries import deciding_quotes
 from ledgerlake.sources.feeds import read_feed, stream_feed
 from ledgerlake.sources.storage import Folder
 
@@ -81,8 +82,8 @@ def run(lake: Lakehouse, source: str, as_of: date, all_sources: bool = False) ->
     lending = (load_all_loans, load_all_payments) if all_sources else (load_loans, load_payments)
     loads = (load_rates, *lending, load_currencies)
     run_together(lake.spark, [partial(load, lake, source) for load in loads])
-    book = StoredBook(lake, all_sources)
-    builds = [partial(rates.build_gold, lake), partial(marts.build_marts, book, as_of)]
+    book, quotes = StoredBook(lake, all_sources), deciding_quotes(lake)
+    builds = [partial(rates.build_gold, lake, quotes), partial(marts.build_marts, book, as_of)]
     run_together(lake.spark, builds)
 
 

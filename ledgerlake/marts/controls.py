@@ -2,6 +2,7 @@
 
 * A rule on single rows moves by the weighted count of the changed rows that break it.
 * A rule on keys has a tally per value. Its violations are observed while the tally is written.
+* Quotes are only ever added, so a rule on single quotes adds up the batches of their stream.
 * A revised gold table has observed its own totals, and a dated one is counted per partition.
 """
 
@@ -23,6 +24,7 @@ from ledgerlake.lakehouse.changes import WEIGHT, weighted
 from ledgerlake.lakehouse.upkeep import Step, upkeep
 from ledgerlake.operators.quality import Rule, quality_report, row_outcomes
 from ledgerlake.sources.storage import Notes
+from ledgerlake.streaming.runner import drain_stream
 
 CONTROL = "control string, checked_rows long, violations long, total_usd double"
 
@@ -77,12 +79,15 @@ def _key_counts(rows: DataFrame, spec: TableSpec, part: Column) -> dict[str, lis
 def rule_controls(book: StoredBook, rules: Sequence[Rule]) -> list[Control]:
     """Bring the stored quality report up to date, and return its rows.
 
-    Rules on loans and payments read only what has changed. Those on the quotes and the currency
-    list read these tables whole.
+    Rules on loans, payments and single quotes read only what has changed. Those on the currency
+    list, and any that compare quotes with other rows, read these tables whole.
     """
     followed = [rule for rule in rules if rule.table in book.specs]
-    others = [rule for rule in rules if rule.table not in book.specs]
+    on_quotes = [rule for rule in rules if rule.table == "quotes" and not rule.compares_rows]
+    others = [rule for rule in rules if rule not in followed + on_quotes]
     controls = _follow_rules(book, followed)
+    if on_quotes:
+        controls += quote_controls(book.lake, on_quotes)
     if others:
         tested = {name: getattr(book, name) for name in (*book.specs, "quotes", "currencies")}
         controls += [Control(*row[:3]) for row in quality_report(tested, others).collect()]
@@ -96,6 +101,38 @@ def rule_controls(book: StoredBook, rules: Sequence[Rule]) -> list[Control]:
     return controls
 
 
+def quote_controls(lake: Lakehouse, rules: Sequence[Rule]) -> list[Control]:
+    """Count the new quotes towards rules on single rows. Other rules start from the first quote.
+
+    The counts are saved with the number of their batch, so one that is repeated adds nothing.
+    """
+    checkpoint = lake.checkpoint(f"quote_rules_{_short_digest(repr(list(rules)))}")
+    notes = Notes(checkpoint / "counts")
+
+    def saved() -> dict:
+        return notes.read() or {"batch": -1, "counts": {rule.name: (0, 0) for rule in rules}}
+
+    def count(quotes: DataFrame, batch: int) -> None:
+        state = saved()
+        if batch > state["batch"]:
+            _add_outcomes(state["counts"], row_outcomes(quotes, rules, F.lit(1)))
+            notes.save(state | {"batch": batch})
+
+    new_quotes = lake.table(tables.FX_SILVER).read_stream()
+    drain_stream(new_quotes.writeStream.foreachBatch(count), checkpoint)
+    return [Control(name, *counts) for name, counts in saved()["counts"].items()]
+
+
+def _add_outcomes(counts: dict[str, Sequence[int]], outcomes: DataFrame) -> None:
+    """Move each rule's checked rows and violations by its one row of outcomes."""
+    for name, *moves in outcomes.collect():
+        counts[name] = [sum(pair) for pair in zip(counts.get(name, (0, 0)), moves)]
+
+
+def _short_digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
 def _follow_rules(book: StoredBook, rules: Sequence[Rule]) -> list[Control]:
     on_keys = [rule for rule in rules if rule.compares_rows]
     on_rows = [rule for rule in rules if not rule.compares_rows]
@@ -112,9 +149,8 @@ def _follow_rules(book: StoredBook, rules: Sequence[Rule]) -> list[Control]:
     with upkeep(book.lake, "rules", book.specs, tallies, lambda old: old["terms"] == terms) as step:
         counts = dict(step.earlier["counts"]) if step.earlier else {}
         for source, changes in step.changes.items():
-            own = [rule for rule in rules if rule.table == source]
-            for name, *moves in row_outcomes(changes, own, F.col(WEIGHT)).collect() if own else ():
-                counts[name] = [sum(pair) for pair in zip(counts.get(name, (0, 0)), moves)]
+            if own := [rule for rule in rules if rule.table == source]:
+                _add_outcomes(counts, row_outcomes(changes, own, F.col(WEIGHT)))
         step.notes.update(terms=terms, counts=counts)
         revising = [partial(_revise_tally, step, rule, fixed.get(rule.name)) for rule in on_keys]
         run_together(book.lake.spark, revising)
@@ -125,7 +161,7 @@ def _follow_rules(book: StoredBook, rules: Sequence[Rule]) -> list[Control]:
 
 
 def _tally_of(rule: Rule) -> TableSpec:
-    name = f"rule_tally_{hashlib.sha256(rule.name.encode()).hexdigest()[:12]}"
+    name = f"rule_tally_{_short_digest(rule.name)}"
     return TableSpec("state", name, ("value",), revised=True, totalled="violations")
 
 

@@ -23,6 +23,7 @@ from ledgerlake.marts.settlements import settlement_totals, settlements
 from ledgerlake.operators.quality import Rule, quality_report, require_key
 from ledgerlake.payments.pipeline import SILVER_LOAD
 from ledgerlake.rates.conversion import payments_in_usd
+from ledgerlake.rates.summaries import deciding_quotes
 from ledgerlake.schemas import CURRENCY, LINE_KEY
 from ledgerlake.servicing.state import loan_state, status_history
 from ledgerlake.sources.files import load_seed
@@ -109,7 +110,8 @@ def build_marts(book: StoredBook, as_of: date) -> None:
     """
     lake = book.lake
     publish_staging_views(book, bare_names=not lake.is_trial)
-    book.store_rates()
+    quotes = deciding_quotes(lake)
+    book.store_rates(quotes)
     digest = F.bit_xor(F.xxhash64(*book.rates.columns))
     rate_versions = dict(book.rates.groupBy("calendar_date").agg(digest).collect())
 
@@ -129,7 +131,7 @@ def build_marts(book: StoredBook, as_of: date) -> None:
         run_together(lake.spark, publishing)
 
     def by_currency() -> None:
-        publish(lake, tables.DIM_CURRENCY, MARTS[tables.DIM_CURRENCY](book, as_of))
+        publish(lake, tables.DIM_CURRENCY, currency_dimension(book.currencies, quotes))
 
     run_together(lake.spark, [by_loan, by_currency, *(partial(by_day, s) for s in _DAY_BY_DAY)])
 

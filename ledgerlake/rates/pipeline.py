@@ -67,9 +67,10 @@ def load_silver(lake: Lakehouse) -> DataFrame:
     return lake.append_stream(tables.FX_SILVER, payloads.silver_rows(bronze))
 
 
-def build_gold(lake: Lakehouse) -> DataFrame:
-    """Rebuild the daily rates from all of silver, which also takes in every late quote."""
-    return lake.store(tables.FX_GOLD, daily.daily_rate_changes(lake.read(tables.FX_SILVER)))
+def build_gold(lake: Lakehouse, deciding: DataFrame | None = None) -> DataFrame:
+    """Rebuild the daily rates, late quotes included, from silver or its ``deciding`` quotes."""
+    quotes = lake.read(tables.FX_SILVER) if deciding is None else deciding
+    return lake.store(tables.FX_GOLD, daily.daily_rate_changes(quotes))
 
 
 def extend_schema(lake: Lakehouse, landed: DataFrame) -> DataFrame:

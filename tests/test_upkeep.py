@@ -127,7 +127,8 @@ def test_a_close_reads_only_what_changed_and_can_be_cut_off_or_repeated(
 
     def empty_if_clean(table):
         whole = table._scan().drop("partition_day", "partition_month")
-        return whole.limit(0) if table.spec in StoredBook(lake).specs.values() else whole
+        clean = (*StoredBook(lake).specs.values(), tables.FX_SILVER)
+        return whole.limit(0) if table.spec in clean else whole
 
     with monkeypatch.context() as patch:
         # Any use of a whole clean table would now give a wrong result.
