@@ -9,6 +9,7 @@ _PAIR_DAY = ("exchange_date", "source_currency", "target_currency")
 _CHANNEL_DAY = ("payment_date", "payment_channel", "currency")
 _LOAN_VERSION = ("loan_id", "valid_from")
 _LOAN_BALANCE = ("balance_date", "loan_id")
+_BORROWER_DAY = ("borrower_key", "origination_date")
 _UPLOADED_LINE = ("landing_date", "upload_id", "line_number")
 # The layout of a large table in which every load replaces a few rows by their keys.
 _MERGED = {"daily": True, "indexed": True}
@@ -142,6 +143,7 @@ PAYMENT_WINNERS = TableSpec("state", "payment_winners", _PAYMENT, "payment_date"
 LOAN_SUBTOTALS = TableSpec("state", "loan_subtotals", _LOAN, revised=True)
 LOAN_ACCOUNTS = TableSpec("state", "loan_accounts", _LOAN, revised=True)
 LOAN_TIMERS = TableSpec("state", "loan_timers", dated_by="turns_on", daily=True)
+BORROWER_DAYS = TableSpec("state", "borrower_days", _BORROWER_DAY, revised=True)
 DAILY_TOTALS = TableSpec("state", "daily_totals", ("collection_date", "currency"), revised=True)
 PAYMENT_PROGRESS = TableSpec("state", "payment_progress", _PAYMENT, "last_landed_at", **_MERGED)
 PAYMENT_ATTEMPTS = TableSpec("state", "payment_attempts", dated_by="transaction_timestamp")

@@ -91,13 +91,15 @@ def upkeep(
     """Give the block one step, with the netted changes of each source under the source's key.
 
     ``can_follow`` sees the notes of the step before and may demand a fresh start, as when the rules
-    have changed. So does the replacement of any source or target by another writer.
+    have changed. So does a new target, or the replacement of any table by another writer.
     """
     progress = Notes(lake.checkpoint(f"{name}_upkeep"))
     followed = {key: lake.open_for_update(spec) for key, spec in sources.items()}
     positions = {key: table.change_log().position() for key, table in followed.items()}
 
     def resume(saved: dict) -> dict[str, DataFrame] | None:
+        if any(spec.name not in saved["revisions"] for spec in targets):
+            return None
         changes = {
             key: table.change_log().since(saved["positions"][key], table.read())
             for key, table in followed.items()

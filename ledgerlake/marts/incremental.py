@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +18,14 @@ from ledgerlake.concurrency import run_together
 from ledgerlake.lakehouse import tables
 from ledgerlake.lakehouse.changes import WEIGHT, added
 from ledgerlake.lakehouse.upkeep import Step, upkeep
-from ledgerlake.loans.borrowers import borrower_dimension, with_borrower_key
+from ledgerlake.marts import borrower_upkeep
 from ledgerlake.marts.collections import instalments_by_day
 from ledgerlake.marts.originations import new_loans
-from ledgerlake.operators.joins import lookup_join
-from ledgerlake.operators.timeseries import distinct_days, on_days
+from ledgerlake.operators.timeseries import on_days
 from ledgerlake.schemas import LINE_KEY, MONEY_TOTAL
 from ledgerlake.servicing import accounts
 
-_TABLES = (tables.FCT_NEW_LOANS, tables.DIM_BORROWER, tables.DAILY_TOTALS, *accounts.TABLES)
+_TABLES = (tables.FCT_NEW_LOANS, tables.DAILY_TOTALS, *borrower_upkeep.TABLES, *accounts.TABLES)
 
 
 def keep_up(book: StoredBook, as_of: date, rate_versions: Mapping[date, int]) -> None:
@@ -45,16 +44,14 @@ def keep_up(book: StoredBook, as_of: date, rate_versions: Mapping[date, int]) ->
     with upkeep(book.lake, "marts", book.specs, _TABLES, can_follow) as step:
         step.notes.update(as_of=as_of.isoformat(), rates=rates)
 
-        def follow_loans() -> None:
-            changes = book.with_retained_keys(step.changes["loans"].drop(*LINE_KEY))
-            _revise_originations(step, book, changes)
-            _revise_borrowers(step, book, changes)
-
         def follow_accounts() -> None:
             since = step.earlier and date.fromisoformat(step.earlier["as_of"])
             step.add(tables.DAILY_TOTALS, _daily_moves(step, accounts.advance(step, since, as_of)))
 
-        run_together(book.lake.spark, [follow_loans, follow_accounts])
+        changes = book.with_retained_keys(step.changes["loans"].drop(*LINE_KEY))
+        follow_loans = partial(_revise_originations, step, book, changes)
+        follow_borrowers = partial(borrower_upkeep.revise_borrowers, step, book, changes)
+        run_together(book.lake.spark, [follow_loans, follow_borrowers, follow_accounts])
 
 
 def _revise_originations(step: Step, book: StoredBook, changes: DataFrame) -> None:
@@ -69,34 +66,6 @@ def _revise_originations(step: Step, book: StoredBook, changes: DataFrame) -> No
     step.revise(tables.FCT_NEW_LOANS, scope, new_loans(loans, book.rates))
 
 
-def _revise_borrowers(step: Step, book: StoredBook, changes: DataFrame) -> None:
-    """Revise the borrowers who gained or lost a loan.
-
-    A first or latest loan cannot be subtracted, so it is found again among the keys of the
-    originations. Of the clean loans, only the days of these borrowers' latest loans are read.
-    """
-    touched = with_borrower_key(changes).select("borrower_key").distinct()
-    if step.is_fresh:
-        step.revise(tables.DIM_BORROWER, touched, borrower_dimension(added(changes)))
-        return
-    touched = step.scratch.keep(touched)
-    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("day")
-    held = book.lake.read(tables.FCT_NEW_LOANS).select("borrower_key", "loan_id", day)
-    holdings = step.scratch.keep(
-        lookup_join(held, touched, ["borrower_key"], "left_semi", ["loan_id"])
-        .groupBy("borrower_key")
-        .agg(
-            F.max(F.struct("day", "loan_id")).alias("latest"),
-            F.min("day").alias("first_loan_date"),
-            F.count("*").alias("loan_count"),
-        )
-    )
-    on_those_days = book.loans_of_days(distinct_days(holdings, F.col("latest.day")))
-    latest = on_those_days.join(holdings.select("latest.loan_id"), "loan_id", "left_semi")
-    details = borrower_dimension(latest).drop("first_loan_date", "loan_count")
-    step.revise(tables.DIM_BORROWER, touched, details.join(holdings.drop("latest"), "borrower_key"))
-
-
 def _daily_moves(step: Step, account_changes: DataFrame) -> DataFrame:
     """What the changes add to the sums of each day and currency.
 
