@@ -11,7 +11,8 @@
    shingles. Those outside the largest group of a list, or of the neighbourhood if that is less
    work, are compared with all others in it, block against block. So cutting loses no link.
 
-No step lists the pairs of a bucket, and no task holds more than two blocks.
+No step lists the pairs of a bucket, and no task holds more than two blocks. A Bloom filter of ids
+keeps the texts that share no bucket out of the shuffles.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.bloom import split_by_keys
 from ledgerlake.llm.columns import narrow_side, whole_row
 from ledgerlake.llm.kernels import apply_kernel
 from ledgerlake.llm.minhash import SKETCH_TYPE, Banding, sketch
@@ -49,12 +51,16 @@ class NearDuplicateSearch:
     shingles is at least ``threshold``. No link is false. One right at the threshold is missed with
     about ``miss_chance``, and closer ones far more rarely. ``cell_bytes`` is the text in a cell;
     with its visitors, a cell has up to half as much again, plus three documents.
+
+    ``filter_words`` bounds the broadcast Bloom filters, at about 60 bytes a word. They work well
+    up to some twenty candidates a word; beyond that more texts are shuffled, for the same result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     miss_chance: float = 1e-6
     cell_bytes: int = 1 << 19
+    filter_words: int = 1 << 20
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_chance < 1:
@@ -99,11 +105,12 @@ def drop_near_duplicates(
         .where(~F.col("kept") | (F.col("count") > 1))
     )
     rows = docs.select(*_identity(id_column, text), whole_row(docs).alias("row"))
-    single = rows.join(narrow_side(exceptions), ["id", "key"], "left_anti")
+    suspects, cleared = split_by_keys(rows, exceptions, "id", search.filter_words)
+    single = cleared.unionByName(suspects.join(narrow_side(exceptions), ["id", "key"], "left_anti"))
     repeated = exceptions.where("kept")
     if repeated.isEmpty():
         return single.select("row.*")
-    copies = rows.join(narrow_side(repeated), ["id", "key"], "left_semi")
+    copies = suspects.join(narrow_side(repeated), ["id", "key"], "left_semi")
     return single.unionByName(drop_copies(copies, ["id", "key"])).select("row.*")
 
 
@@ -130,8 +137,9 @@ def _groups(docs: DataFrame, search: NearDuplicateSearch, id_column: str, text:
             .agg(first.alias("first"), F.count("*").alias("copies"))
             .select("fingerprint", "copies", "first.*")
         )
-        places = _neighbourhoods(originals, search, scratch)
-        candidates = texts.join(narrow_side(places), ["id", "key"])
+        places = scratch.keep(_neighbourhoods(originals, search, scratch))
+        suspects, _ = split_by_keys(texts, places, "id", search.filter_words)
+        candidates = suspects.join(narrow_side(places), ["id", "key"])
         candidates = scratch.keep(drop_copies(candidates, ["id", "key", "anchor"]))
         components = merge_groups(_link_cells(candidates, search), scratch)
         components = _link_across_cells(candidates, components, search, scratch)

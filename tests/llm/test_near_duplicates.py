@@ -244,6 +244,24 @@ def test_repeated_rows_missing_ids_clashing_columns_and_no_rows(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("words", "most_shuffled"), [(1 << 20, 100), (1, 300)])
+def test_a_full_filter_shuffles_more_texts_for_the_same_result(
+    spark, monkeypatch, words, most_shuffled
+):
+    texts = [prose(seed) for seed in range(250)] + [prose(seed) + " more" for seed in range(50)]
+    shuffled, split = [], search_module.split_by_keys
+
+    def counting(*arguments):
+        suspects, cleared = split(*arguments)
+        shuffled.append(suspects.count())
+        return suspects, cleared
+
+    monkeypatch.setattr(search_module, "split_by_keys", counting)
+    kept = drop_near_duplicates(texts_frame(spark, texts), NearDuplicateSearch(filter_words=words))
+    assert rows(kept) == list(enumerate(texts[:250]))
+    assert len(shuffled) == 2 and 50 <= min(shuffled) <= max(shuffled) <= most_shuffled
+
+
 def test_sample_documents_equal_all_pairs(spark, sample_source):
     docs = rows(read_table(spark, sample_source("sf0.01"), "documents"), "doc_id", "text")
     assert rows(near_duplicates(spark, sample_source("sf0.01"))) == brute_force(docs, 3, 0.85)
