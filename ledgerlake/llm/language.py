@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import whole_row, with_fields
-from ledgerlake.llm.kernels import apply_kernel, limit_batches
+from ledgerlake.llm.kernels import apply_kernel, limit_batches, per_worker
 from ledgerlake.llm.language_model import (
     PREDICTION_TYPE,
     UNDETERMINED,
@@ -95,7 +95,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    predicted = apply_kernel(docs.sparkSession, model.predictor, F.col(text), PREDICTION_TYPE)
+    # A worker's later tasks reuse the words that it has measured.
+    predict = per_worker(docs.sparkSession, model.predictor())
+    predicted = apply_kernel(docs.sparkSession, lambda: predict.value, F.col(text), PREDICTION_TYPE)
     return with_fields(docs, predicted)
 
 

@@ -23,6 +23,8 @@ PREDICTION_TYPE = "struct<lang_pred:string,score:double>"
 
 # The characters whose lattice is held at once, times the languages. No result depends on it.
 _VALUES_AT_ONCE = 1 << 18
+# Above this, a sum of products of probabilities has lost nothing to underflow.
+_SMALLEST_SAFE = 1e-250
 
 
 def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -52,8 +54,14 @@ class LanguageModel:
         """The log probability of each word (rows) in each language (columns)."""
         result = np.zeros((len(words), len(self.languages)))
         size = _VALUES_AT_ONCE // (len(self.languages) + 2)
+        is_faint = np.zeros(len(words), bool)
         for rows, lattice in self._lattices(words, size):
-            _, result[rows] = _sum_paths(lattice, self._weights(lattice))
+            chances = _multiply_out(lattice, np.exp(self._weights(lattice)))
+            is_faint[rows] = (chances < _SMALLEST_SAFE).any(axis=1)
+            result[rows] = np.log(np.maximum(chances, _SMALLEST_SAFE))
+        faint = np.flatnonzero(is_faint)
+        for rows, lattice in self._lattices(words.take(faint), size):
+            _, result[faint[rows]] = _sum_paths(lattice, self._weights(lattice))
         for row, giant in _giants(words, size):
             carried = np.zeros((1, len(self.languages)))
             for start in range(0, len(giant), size):
@@ -140,11 +148,18 @@ class LanguageModel:
     def _weights(self, lattice: Lattice, languages: np.ndarray | None = None) -> np.ndarray:
         """The log probability of each occurrence in all languages, or in that of its text."""
         pieces, lengths = self._spelling(lattice)
-        columns = slice(None) if languages is None else np.repeat(languages[lattice.text], lengths)
-        weights = self.log_pieces[pieces, columns]
+        if languages is None:
+            weights = self.log_pieces.take(pieces, axis=0)
+        else:
+            weights = self.log_pieces[pieces, np.repeat(languages[lattice.text], lengths)]
         if len(pieces) == len(lengths):
             return weights
-        return np.add.reduceat(weights, bounds_of(lengths)[:-1])
+        starts = bounds_of(lengths)[:-1]
+        summed = weights.take(starts, axis=0)
+        for byte in range(1, lengths.max()):
+            longer = np.flatnonzero(lengths > byte)
+            summed[longer] += weights[starts[longer] + byte]
+        return summed
 
     def _shares(self, words: pa.Array, languages: np.ndarray) -> Iterator[tuple]:
         """Some words, their lattice, and the share of their paths through each occurrence."""
@@ -176,6 +191,23 @@ def _giants(words: pa.Array, size: int) -> Iterator[tuple[int, str]]:
         yield row, SPACE + words[row].as_py()
 
 
+def _multiply_out(lattice: Lattice, chances: np.ndarray) -> np.ndarray:
+    """The summed probability of all paths through each text.
+
+    This takes no logarithms, so it is much cheaper than :func:`_sum_paths`, but may underflow.
+    """
+    texts = np.arange(len(lattice.bounds) - 1)
+    source, target = lattice.start + lattice.text, lattice.end + lattice.text
+    reach = np.zeros((chances.shape[1], len(lattice.chars) + len(texts)))
+    reach[:, lattice.bounds[:-1] + texts] = 1
+    for step in in_steps(lattice.offset):
+        flows = reach.take(source[step], axis=1) * chances.take(step, axis=0).T
+        arrival = target[step]
+        for own, flow in zip(reach, flows):
+            np.add.at(own, arrival, flow)
+    return reach[:, lattice.bounds[1:] + texts].T
+
+
 def _sum_paths(
     lattice: Lattice, log_weights: np.ndarray, backward: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:

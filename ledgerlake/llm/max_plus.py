@@ -64,7 +64,8 @@ class PathSearch:
             ends = lattice.end[low : low + _OCCURRENCES_AT_ONCE]
             before, after = low + owners_of(fan_out[ends]), ranges(first_at[ends], fan_out[ends])
             if self.rules:
-                allowed = self.rules.may_follow(lattice.piece[before], lattice.piece[after])
+                pieces = lattice.piece[before], lattice.piece[after]
+                allowed = np.flatnonzero(self.rules.may_follow(*pieces))
                 before, after = before[allowed], after[allowed]
             steps.append(np.stack([before, after], dtype=np.int32, casting="unsafe"))
         return tuple(np.hstack(steps))
@@ -169,7 +170,7 @@ def _parents(
 ) -> np.ndarray:
     """The longest of the best pieces before each occurrence. One more index stands for none."""
     parent = np.full(len(best) + 1, len(best), np.int32)
-    tight = through[before] == best[after]
+    tight = np.flatnonzero(through.take(before) == best.take(after))
     np.minimum.at(parent, after[tight], before[tight])
     return parent
 

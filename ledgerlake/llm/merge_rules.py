@@ -12,6 +12,10 @@ import pandas as pd
 
 from ledgerlake.llm.pieces import Vocabulary
 
+_SLOT_BITS = 20
+# 2^64 over the golden ratio: multiplying by it spreads close numbers over the highest bits.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
 
 class MergeRules:
     """How each piece is built from its characters, merge by merge."""
@@ -36,6 +40,8 @@ class MergeRules:
         self.joins = pd.Index(list(joins), dtype=np.int64)
         # A pair that is not found gets index -1, the last score.
         self.join_scores = np.array([*joins.values(), -np.inf], np.float32)
+        # Made at first use, so that it does not travel with the job.
+        self._verdicts: np.ndarray | None = None
 
     def _replay(self, piece: str, id_: int, ids: dict[str, int], scores: dict[str, float]) -> None:
         symbols = list(piece)
@@ -53,9 +59,20 @@ class MergeRules:
     def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each left and right piece are both built before any merge crosses between them.
 
-        The best score merges first, and of equal scores the leftmost.
+        The best score merges first, and of equal scores the leftmost. Few pairs make up most of a
+        text, so each slot of a fixed table remembers a pair, its verdict in the lowest bit.
         """
-        codes, pairs = pd.factorize(left.astype(np.int64) * self.size + right)
+        if self._verdicts is None:
+            self._verdicts = np.full(1 << _SLOT_BITS, -1, np.int64)
+        pairs = left.astype(np.int64) * self.size + right
+        slots = (pairs.view(np.uint64) * _SPREAD >> (64 - _SLOT_BITS)).view(np.int64)
+        verdicts = self._verdicts.take(slots)
+        missing = np.flatnonzero(verdicts >> 1 != pairs)
+        codes, new = pd.factorize(pairs[missing])
+        verdicts[missing] = self._verdicts[slots[missing]] = (2 * new + self._judge(new))[codes]
+        return (verdicts & 1).astype(bool)
+
+    def _judge(self, pairs: np.ndarray) -> np.ndarray:
         allowed = np.ones(len(pairs), bool)
         waiting = np.arange(len(pairs))
         at_left, at_right = (
@@ -73,4 +90,4 @@ class MergeRules:
             left_merges = (in_left >= in_right)[goes_on]
             at_left, at_right = at_left[goes_on] + left_merges, at_right[goes_on] + ~left_merges
             waiting = waiting[goes_on]
-        return allowed[codes]
+        return allowed

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -99,22 +100,37 @@ class Encoder:
         self, window: str, entry: int, exit_: int | None, entry_state: int, exit_state: int
     ) -> np.ndarray:
         """A chunk's ids from its entry piece up to its exit piece, which starts the next chunk."""
-        start, first_end = self._piece_over(window, entry, entry_state)
-        last_start = end = len(window)
-        if exit_ is not None:
-            last_start, end = self._piece_over(window, exit_, exit_state)
-        low, high = self._inner_words(window, entry, exit_) or (end, end)
-        first, last = first_end - start, end - last_start
-        head, tail = self.search.best_paths(
-            pa.array([window[start:low], window[high:end]]),
-            np.array([first, 0]),
-            np.array([last if low == end else 0, last]),
-        )
-        ids = np.concatenate([head.values, self._segment([window[low:high]]).values, tail.values])
-        if exit_ is None:
-            return ids
-        (exit_piece,) = self.search.best_paths(pa.array([window[last_start:end]]), np.array([last]))
-        return ids[: len(ids) - len(exit_piece)]
+        return self.backtraces([(window, entry, exit_, entry_state, exit_state)])[0]
+
+    def backtraces(self, chunks: Sequence[tuple]) -> list[np.ndarray]:
+        """The :meth:`backtrace` of many chunks, in one search.
+
+        A look-up goes over the whole memo, however few words it asks for, so they share one.
+        """
+        if not chunks:
+            return []
+        inner, outer = [], []
+        for window, entry, exit_, entry_state, exit_state in chunks:
+            start, first_end = self._piece_over(window, entry, entry_state)
+            last_start = end = len(window)
+            if exit_ is not None:
+                last_start, end = self._piece_over(window, exit_, exit_state)
+            low, high = self._inner_words(window, entry, exit_) or (end, end)
+            first, last = first_end - start, end - last_start
+            inner.append(window[low:high])
+            outer += [
+                (window[start:low], first, last if low == end else 0),
+                (window[high:end], 0, last),
+                (window[last_start:end], last, 0),
+            ]
+        texts, firsts, lasts = zip(*outer)
+        ends = self.search.best_paths(pa.array(texts), np.array(firsts), np.array(lasts))
+        paths = []
+        for number, words in enumerate(self._segment(inner)):
+            head, tail, exit_piece = ends[3 * number : 3 * number + 3]
+            ids = np.concatenate([head.values, words.values, tail.values])
+            paths.append(ids[: len(ids) - len(exit_piece)])
+        return paths
 
 
 class Decoder:

@@ -108,19 +108,28 @@ class Vocabulary:
         bounds, owners = bounds_of(lengths), owners_of(lengths)
         limit = bounds[1:][owners]
 
-        found = np.full((len(chars), self.longest), -1, np.int32)
+        found, counts = [], np.zeros(len(chars), np.int64)
         starts, nodes = np.arange(len(chars)), np.zeros(len(chars), np.int64)
         for depth in range(self.longest):
             nodes = self._edges.get_indexer(nodes * _CODE_POINTS + chars[starts + depth]) + 1
-            found[starts, depth] = self._piece_at[nodes]
-            goes_on = (nodes > 0) & (starts + depth + 1 < limit[starts])
+            pieces = self._piece_at[nodes]
+            if depth == 0:
+                pieces[pieces < 0] = self.unknown
+            hits = np.flatnonzero(pieces >= 0)
+            at = starts[hits]
+            shorter = counts[at]
+            counts[at] = shorter + 1
+            found.append((at, shorter, pieces[hits]))
+            goes_on = np.flatnonzero((nodes > 0) & (starts + depth + 1 < limit[starts]))
             starts, nodes = starts[goes_on], nodes[goes_on]
             if not len(starts):
                 break
-        found[found[:, 0] < 0, 0] = self.unknown
-        cells = np.flatnonzero(found >= 0)
-        start, depth = np.divmod(cells, self.longest)
-        return Lattice(chars, bounds, owners[start], start, start + depth + 1, found.flat[cells])
+        first, start = bounds_of(counts), owners_of(counts)
+        end, piece = np.empty_like(start), np.empty(len(start), np.int32)
+        for length, (at, shorter, pieces) in enumerate(found, 1):
+            places = first[at] + shorter
+            end[places], piece[places] = at + length, pieces
+        return Lattice(chars, bounds, owners[start], start, end, piece)
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

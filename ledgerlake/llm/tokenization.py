@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import whole_row
-from ledgerlake.llm.kernels import Kernel, apply_kernel, limit_batches, per_worker
+from ledgerlake.llm.kernels import apply_kernel, limit_batches, per_worker
 from ledgerlake.llm.max_plus import PathSearch, boundary_states
 from ledgerlake.llm.piece_codec import Decoder, Encoder
 from ledgerlake.llm.pieces import Vocabulary
@@ -120,21 +120,22 @@ def _scan(texts: DataFrame, shared: Broadcast[Encoder], chunk_chars: int) -> Dat
             for start in range(0, len(chunks), _CHUNKS_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(chunks[start : start + _CHUNKS_PER_BATCH], _CHUNK)
 
-    def for_each_chunk(method, result_type: pa.DataType) -> Kernel:
-        encoder = shared.value
-        return lambda chunks: pa.array(
-            [method(encoder, *chunk.values()).tolist() for chunk in chunks.to_pylist()], result_type
-        )
+    def matrices(chunks: pa.Array) -> pa.Array:
+        found = [shared.value.transfer_matrix(*chunk).tolist() for chunk in _as_tuples(chunks)]
+        return pa.array(found, pa.list_(pa.list_(pa.list_(pa.float64()))))
+
+    def paths(chunks: pa.Array) -> pa.Array:
+        return pa.array(shared.value.backtraces(_as_tuples(chunks)), pa.list_(pa.int32()))
 
     matrix = apply_kernel(
         spark,
-        lambda: for_each_chunk(Encoder.transfer_matrix, pa.list_(pa.list_(pa.list_(pa.float64())))),
+        lambda: matrices,
         F.struct("window", "entry", "exit"),
         "array<array<array<double>>>",
     )
     path = apply_kernel(
         spark,
-        lambda: for_each_chunk(Encoder.backtrace, pa.list_(pa.int32())),
+        lambda: paths,
         F.struct("window", "entry", "exit", "entry_state", "exit_state"),
         "array<int>",
     )
@@ -155,6 +156,10 @@ def _scan(texts: DataFrame, shared: Broadcast[Encoder], chunk_chars: int) -> Dat
         return materialize(traced.groupBy("digest").agg(F.flatten(in_order["ids"]).alias("ids")))
 
 
+def _as_tuples(structs: pa.Array) -> list[tuple]:
+    return [tuple(fields.values()) for fields in structs.to_pylist()]
+
+
 def _combine(chunks: pa.Table) -> pa.Table:
     chunks = chunks.sort_by("chunk")
     states = boundary_states([np.array(matrix.as_py()) for matrix in chunks["matrix"]])

@@ -146,3 +146,18 @@ def test_held_out_texts_are_identified_although_their_labels_are_hidden(
     held_out = language_predictions(spark, str(tmp_path)).where("held_out").join(docs, "doc_id")
     pairs = rows(held_out, "lang_pred", "lang")
     assert len(pairs) > 200 and sum(a == b for a, b in pairs) > 0.98 * len(pairs)
+
+
+def test_only_words_that_would_underflow_are_summed_in_logarithms(model, monkeypatch):
+    words = pa.array(["the", "zq🦕" * 60, "übung"])
+    lattice = model.vocabulary.lattice(pa.array([SPACE + word for word in words.to_pylist()]))
+    summed, in_logarithms = [], language_model._sum_paths
+    _, expected = in_logarithms(lattice, model._weights(lattice))
+
+    def noting(lattice, weights):
+        summed.append(len(lattice.bounds) - 1)
+        return in_logarithms(lattice, weights)
+
+    monkeypatch.setattr(language_model, "_sum_paths", noting)
+    assert model.log_likelihoods(words) == pytest.approx(expected, rel=1e-12)
+    assert summed == [1]

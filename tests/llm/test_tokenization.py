@@ -157,3 +157,25 @@ def test_sample_documents_get_the_librarys_ids(spark, sample_source, library):
     found = by_id(piece_ids(spark, sample_source("sf0.01")))
     for doc in read_table(spark, sample_source("sf0.01"), "documents").collect():
         assert found[doc.doc_id].ids == library.encode(doc.text) and found[doc.doc_id].round_trip
+
+
+def test_the_chunks_of_a_batch_share_one_look_into_the_memo(encoder, library, monkeypatch):
+    text = prose(3, 400)
+    chunks = [tuple(chunk.values()) for chunk in encoder.cut(text, 97)]
+    states = boundary_states([encoder.transfer_matrix(*chunk) for chunk in chunks])
+    asked, look_up = [], encoder.memo.look_up
+    monkeypatch.setattr(encoder.memo, "look_up", lambda words: asked.append(1) or look_up(words))
+    paths = encoder.backtraces([(*own, *ends) for own, *ends in zip(chunks, states, states[1:])])
+    assert np.concatenate(paths).tolist() == library.encode(text)
+    assert len(chunks) > 10 and len(asked) == 1
+
+
+def test_neighbours_are_judged_once_and_rightly_where_they_share_a_slot(encoder, monkeypatch):
+    rules, judged = encoder.search.rules, []
+    left, right = np.random.default_rng(0).integers(rules.size, size=(2, 100_000))
+    judge = rules._judge
+    expected = judge(left * rules.size + right)
+    monkeypatch.setattr(rules, "_judge", lambda pairs: judged.append(len(pairs)) or judge(pairs))
+    for _ in range(2):
+        assert (rules.may_follow(left, right) == expected).all()
+    assert 0 < judged[1] < judged[0] / 10
