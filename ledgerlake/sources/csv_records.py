@@ -7,7 +7,8 @@ taken if its lines add up to well-formed fields of the right number, unless its
 closed the candidate before. Any other line stands alone, so a stray quote costs only its own line.
 
 All positions come from prefix scans: each split is scanned alone and then offset by the totals of
-the splits before it. No task holds more than a split, or one record.
+the splits before it. Spark's splits grow with the file, so they are cut again into ones of a fixed
+number of lines. No group holds more than such a split, or one record.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from ledgerlake.sources.storage import WorkFolder
 
 _SPLIT = ["file_name", "split"]
 _STRETCH = ["file_name", "stretch"]
+_LINES_PER_SPLIT = 1 << 14
 
 
 def read_csv_records(paths: list[str], names: Sequence[str], scratch: WorkFolder) -> DataFrame:
@@ -38,7 +40,7 @@ def read_csv_records(paths: list[str], names: Sequence[str], scratch: WorkFolder
     """
     lines = _numbered_lines(paths, scratch)
     is_header = F.transform(F.split(_line_text(), ","), snake_case) == F.lit(list(names))
-    headers = lines.where((F.col("split") == 0) & (F.col("line") == 1))
+    headers = lines.where(F.col("starts_file") & (F.col("line") == 1))
     headers = scratch.keep(headers.select("file_name", is_header.alias("good_header")))
     stretches = lookup_join(_stretches(lines, len(names), scratch), headers, ["file_name"])
     records = _records(lines, scratch.keep(stretches))
@@ -66,11 +68,23 @@ def _line_text() -> Column:
 def _numbered_lines(paths: list[str], scratch: WorkFolder) -> DataFrame:
     """Each line's ``value``, its ``line`` number, and its ``stretch``: the odd lines so far."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = scratch.spark.read.text(paths, lineSep="\n").select(
+    placed = scratch.spark.read.text(paths, lineSep="\n").select(
         "value",
         "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("split"),
+        "_metadata.file_block_start",
+        "_metadata.file_block_length",
         F.monotonically_increasing_id().alias("position"),
+    )
+    # The lower 33 bits of a position count a task's rows. Each split takes the number of one of
+    # its block's bytes, so that the splits of a file are in order.
+    piece = F.floor(F.col("position") % 2**33 / _LINES_PER_SPLIT)
+    start, length = F.col("file_block_start"), F.col("file_block_length")
+    lines = placed.select(
+        "value",
+        "file_name",
+        (start + F.least(piece, length - 1)).alias("split"),
+        (start == 0).alias("starts_file"),
+        "position",
         (quotes % 2 == 1).alias("is_odd"),
     )
     counted = {"line": F.lit(1), "stretch": F.col("is_odd").cast("int")}

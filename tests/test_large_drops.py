@@ -12,7 +12,7 @@ import pytest
 from ledgerlake.cli import main
 from ledgerlake.lakehouse import Lakehouse, Table, tables
 from ledgerlake.payments.pipeline import load_drop
-from ledgerlake.sources.csv_records import read_csv_records
+from ledgerlake.sources.csv_records import _numbered_lines, read_csv_records
 from ledgerlake.sources.storage import scratch_space
 from tests.builders import PAYMENT_HEADER, payment_line
 from tests.compare import rows
@@ -89,3 +89,11 @@ def test_a_drop_that_was_cut_off_loads_once_and_reaches_silver(spark, tmp_path):
         (4, "bad_shape", '"cut'),
     ]
     assert rows(lake.read(tables.PAYMENTS_SILVER), "transaction_id") == [("A",), ("B",)]
+
+
+def test_a_long_split_is_scanned_in_groups_of_bounded_size(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("".join(f'{number}"\n' for number in range(1, 35_001)))
+    with scratch_space(spark) as scratch:
+        lines = _numbered_lines([str(tmp_path)], scratch)
+        assert max(size for _, size in lines.groupBy("split").count().collect()) <= 1 << 14
+        assert lines.where("value = concat(line, chr(34)) AND stretch = line").count() == 35_000
