@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ledgerlake.session import shuffle_partitions
+from ledgerlake.sources.files import TABLE_WRITE_OPTIONS
 from ledgerlake.sources.storage import Folder
 
 # Each append adds a file to the buckets that it reaches. This many on average call for compaction.
@@ -52,6 +53,7 @@ class Buckets:
         """Make these rows the table, and the whole content of its folder."""
         count = shuffle_partitions(self.spark)
         writer = dealt.write.format("parquet").bucketBy(count, self.column).sortBy(self.column)
+        writer = writer.options(**TABLE_WRITE_OPTIONS)
         writer.saveAsTable(self.name, mode="overwrite", path=self.folder.path)
         self.spark.catalog.refreshTable(self.name)
         layout = {"buckets": count, "schema": self.spark.table(self.name).schema.jsonValue()}

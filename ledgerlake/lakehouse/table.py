@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType
 
 from ledgerlake.functions.dates import END_OF_TIME, utc_date
 from ledgerlake.operators.timeseries import on_days
-from ledgerlake.sources.files import appending, stream_reader
+from ledgerlake.sources.files import TABLE_WRITE_OPTIONS, appending, stream_reader
 from ledgerlake.sources.storage import Folder, Notes, WorkFolder
 from ledgerlake.streaming.runner import (
     ProgressMismatch,
@@ -153,6 +153,13 @@ class Table:
             digests[date.fromisoformat(folder.partition("=")[2])].update(name.encode())
         return {day: digest.hexdigest()[:16] for day, digest in digests.items()}
 
+    def placed(self, rows: DataFrame, in_place: DataFrame) -> DataFrame:
+        """Both sets of rows, ready to be written to a dated table. Only the first is shuffled.
+
+        Those ``in_place`` must come grouped by partition, as from a scan of a table of this layout.
+        """
+        return self._with_partition(in_place).unionByName(self._dealt(rows))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table's data and schema.
 
@@ -207,7 +214,8 @@ class Table:
         column, writer = self.spec.partition_column, stream.writeStream
         if column:
             writer = self._with_partition(stream).writeStream.partitionBy(column)
-        drain_to_files(writer.format("parquet"), self.folder, checkpoint, self.name)
+        writer = writer.format("parquet").options(**TABLE_WRITE_OPTIONS)
+        drain_to_files(writer, self.folder, checkpoint, self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def _append_batches(self, stream: DataFrame, checkpoint: Folder) -> None:
@@ -253,7 +261,8 @@ class Table:
         writer.saveAsTable(self.name, mode="overwrite", path=self.folder.path)
         if self.spec.dated_by and not self.folder.has_data():
             # No rows give no partitions, and a later session reads the schema from a file.
-            rows.limit(0).write.parquet((self.folder / self.spec.folder_of(END_OF_TIME)).path)
+            nothing = rows.drop(self.spec.partition_column).limit(0)
+            nothing.write.parquet((self.folder / self.spec.folder_of(END_OF_TIME)).path)
         self.spark.catalog.refreshTable(self.name)
 
     def _append(self, rows: DataFrame) -> None:
@@ -295,12 +304,16 @@ class Table:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.spec.partition_column, self.spec.partition(rows))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        column = self.spec.partition_column
-        if column is None:
-            return rows.write.format("parquet")
+    def _dealt(self, rows: DataFrame) -> DataFrame:
         placed = self._with_partition(rows)
-        if not self.spec.arrives_dated:
-            # Rebalancing packs small partitions into few files and splits large ones across tasks.
-            placed = placed.hint("rebalance", column)
-        return placed.write.format("parquet").partitionBy(column)
+        if self.spec.arrives_dated:
+            return placed
+        # Rebalancing packs small partitions into few files and splits large ones across tasks.
+        return placed.hint("rebalance", self.spec.partition_column)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        column, writer = self.spec.partition_column, rows.write
+        if column:
+            placed = rows if column in rows.columns else self._dealt(rows)
+            writer = placed.write.partitionBy(column)
+        return writer.format("parquet").options(**TABLE_WRITE_OPTIONS)

@@ -1,38 +1,5 @@
-"""A Bloom filter in Spark expressions, which keeps rows out of a shuffle that cannot concern them.
+"""The Bloom filter that keeps texts out of a shuffle that cannot concern them."""
 
-Each key sets four bits in one 64-bit word. The filter is a table of the words in use, so it is
-built by partial aggregation, and its number of rows has a bound that no input can exceed.
-"""
+from ledgerlake.operators.bloom import split_by_keys
 
-from __future__ import annotations
-
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-_BITS_PER_KEY = 4
-
-
-def split_by_keys(
-    rows: DataFrame, keys: DataFrame, column: str, words: int
-) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``column`` may occur in ``keys``, and those where it certainly does not.
-
-    Every row is in exactly one part, and none is shuffled. At most ``words`` rows are broadcast.
-    With eight keys to a word, about one other row in thirty passes; with far more keys, all do.
-    Null is a key like any other.
-    """
-    if rows.select(column).dtypes != keys.select(column).dtypes:
-        raise TypeError(f"{column} must have the same type on both sides to hash alike")
-    word = F.pmod(F.xxhash64(column), F.lit(words))
-    mask = reduce(lambda low, high: low.bitwiseOR(high), _bits(F.hash(column)))
-    bloom = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    bloom = F.broadcast(bloom.toDF(f"{column}_word", f"{column}_bits"))
-    passes = (bloom[0] == word) & (bloom[1].bitwiseAND(mask) == mask)
-    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
-
-
-def _bits(hashed: Column) -> list[Column]:
-    places = (F.shiftright(hashed, 6 * number).bitwiseAND(63) for number in range(_BITS_PER_KEY))
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+__all__ = ["split_by_keys"]

@@ -7,6 +7,8 @@ Only those that come out differently are written, and reach the marts as changes
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ledgerlake.loans.documents import parse_uploads
 from ledgerlake.marts.originations import new_loans
 from ledgerlake.marts.pipeline import publish
 from ledgerlake.operators.conform import flatten_structs
-from ledgerlake.operators.ranking import deduplicate, drop_copies
+from ledgerlake.operators.ranking import deduplicate, drop_copies, resolving_repeats
 from ledgerlake.schemas import LINEAGE
 from ledgerlake.sources.uploads import last_versions, with_lineage
 
@@ -46,7 +48,9 @@ def build_silver(lake: Lakehouse, central: TableSpec = tables.LOANS_DATABASE_BRO
     rejected = invalid.unionByName(corrupt, allowMissingColumns=True)
     lake.store(tables.ALL_LOANS_QUARANTINE, drop_copies(rejected, _LINE))
     silver = lake.open_for_update(tables.ALL_LOANS)
-    silver.mirror(deduplicate(valid, ["loan_id"], [*map(F.desc, _LINE)]))
+    pick = partial(deduplicate, keys=["loan_id"], order=[*map(F.desc, _LINE)])
+    with resolving_repeats(valid, ["loan_id"], pick) as winners:
+        silver.mirror(winners)
     return silver.read()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.lakehouse import Lakehouse, tables
+from ledgerlake.operators.bloom import split_by_scope
 from ledgerlake.operators.ranking import deduplicate
 from ledgerlake.payments.cleaning import PAYMENT_KEY, PENDING, check_payments
 from ledgerlake.payments.uploads import OK, parse_lines
@@ -42,7 +43,9 @@ def refresh(lake: Lakehouse) -> DataFrame:
         branch = lake.read(tables.BRANCH_REPORTS)
         with shared.catching_up(gateway.versions()) as days:
             if days is None:
-                shared.overwrite(winners(gateway.read(), branch))
+                rivals, alone = split_by_scope(gateway.read(), branch.select(*PAYMENT_KEY))
+                alone = alone.withColumn("upload_id", F.lit(None).cast("long"))
+                shared.overwrite(shared.placed(winners(rivals, branch), in_place=alone))
             else:
                 touched = touched.union(gateway.read_days(days).select(*PAYMENT_KEY))
                 touched = scratch.keep(touched.distinct())

@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.lakehouse import Table, TableSpec
 
@@ -48,6 +48,18 @@ def cut_off(kind: type[Table], method: str, spec: TableSpec) -> Iterator[None]:
         yield
 
 
+def count_rows_given(patch: pytest.MonkeyPatch, owner: object, name: str) -> list[int]:
+    """A list that gets, for each call of a function, the rows of its first DataFrame argument."""
+    counts, original = [], getattr(owner, name)
+
+    def counting(*arguments, **named):
+        counts.append(next(rows for rows in arguments if isinstance(rows, DataFrame)).count())
+        return original(*arguments, **named)
+
+    patch.setattr(owner, name, counting)
+    return counts
+
+
 def run_side_by_side(request, run: Callable[[str], object]) -> dict[str, Future]:
     """For a fixture: the outcome of ``run`` for the ``name`` of each selected test that uses it.
 
