@@ -12,7 +12,7 @@ from ledgerlake.concurrency import run_together
 from ledgerlake.lakehouse.environment import Lakehouse
 from ledgerlake.lakehouse.table import TableSpec
 from ledgerlake.operators.conform import Conformed, with_audit_time
-from ledgerlake.operators.ranking import drop_copies
+from ledgerlake.operators.ranking import drop_copies, resolving_repeats
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,15 @@ class SilverLoad:
     def merge(self, lake: Lakehouse, records: DataFrame) -> None:
         """Merge raw records into silver and quarantine. Merging them again changes nothing."""
         valid, rejected = self.check(records)
-        keep = partial(lake.open_for_update(self.silver).merge, valid, self.resolve)
+        silver = lake.open_for_update(self.silver)
+
+        def keep() -> None:
+            if silver.exists():
+                silver.merge(valid, self.resolve)
+                return
+            with resolving_repeats(valid, self.silver.key, self.resolve) as winners:
+                silver.add_missing(winners)
+
         run_together(lake.spark, [keep, partial(self.set_aside, lake, rejected)])
 
     def set_aside(self, lake: Lakehouse, rejected: DataFrame) -> DataFrame:

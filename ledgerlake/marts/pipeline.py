@@ -91,9 +91,14 @@ def publish_staging_views(book: StoredBook, bare_names: bool = False) -> dict[st
 def publish(
     lake: Lakehouse, spec: TableSpec, rows: DataFrame, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Replace a gold table, or some of its days, unless the new rows have a bad key."""
+    """Replace a gold table, or some of its days, unless the new rows have a bad key.
+
+    Rows that arrive dated are derived one by one, so their keys are cheap to derive again. They
+    are staged only where a whole stored table would else go before they are worked out.
+    """
+    is_staged = not spec.arrives_dated or (days is None and lake.table(spec).exists())
     with scratch_space(lake.spark) as scratch:
-        staged = scratch.keep(rows)
+        staged = scratch.keep(rows) if is_staged else rows
         require_key(staged, spec.key, spec.name)
         if days is None:
             return lake.store(spec, staged)

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.bloom import key_hash
+
 _ROW_TESTS = {
     "not_null": lambda value, _: value.isNull(),
     "accepted_values": lambda value, accepted: value.isNotNull() & ~value.isin(list(accepted)),
@@ -64,11 +66,22 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("violations") == 0)
 
 
+def _lacks_key(key: Sequence[str]) -> Column:
+    return F.greatest(F.lit(False), *(F.col(name).isNull() for name in key))
+
+
+def may_have_bad_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a key is null or the hashes of two are equal. Only the hashes are shuffled."""
+    counts = rows.groupBy(F.when(~_lacks_key(key), key_hash(key)).alias("hash")).count()
+    return not counts.where(F.isnull("hash") | (F.col("count") > 1)).isEmpty()
+
+
 def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
     """Raise :class:`KeyViolation` unless the key columns are never null and never repeated."""
-    missing = F.greatest(F.lit(False), *(F.col(name).isNull() for name in key))
+    if not may_have_bad_key(rows, key):
+        return
     counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    offender = counts.where((F.col("_rows") > 1) | missing).drop("_rows").first()
+    offender = counts.where((F.col("_rows") > 1) | _lacks_key(key)).drop("_rows").first()
     if offender is not None:
         raise KeyViolation(f"{table_name} has a missing or repeated key: {offender.asDict()}")
 
