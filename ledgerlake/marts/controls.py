@@ -22,7 +22,7 @@ from ledgerlake.concurrency import run_together
 from ledgerlake.lakehouse import Lakehouse, TableSpec, tables
 from ledgerlake.lakehouse.changes import WEIGHT, weighted
 from ledgerlake.lakehouse.upkeep import Step, upkeep
-from ledgerlake.operators.quality import Rule, quality_report, row_outcomes
+from ledgerlake.operators.quality import Rule, may_have_bad_key, quality_report, row_outcomes
 from ledgerlake.sources.storage import Notes
 from ledgerlake.streaming.runner import drain_stream
 
@@ -67,12 +67,16 @@ def table_control(lake: Lakehouse, spec: TableSpec) -> Control:
 def _key_counts(rows: DataFrame, spec: TableSpec, part: Column) -> dict[str, list]:
     """The rows, rows with a bad key, and US dollars of each part; at most one part per day."""
     dollars = next((name for name in rows.columns if name.endswith("_usd")), F.lit(None))
-    per_key = rows.groupBy(part.cast("string").alias("part"), *spec.key).agg(
-        F.count("*").alias("rows"), F.sum(dollars).alias("usd")
-    )
-    is_bad = F.greatest(F.col("rows") > 1, *(F.isnull(name) for name in spec.key))
-    bad_rows = F.zeroifnull(F.sum(F.when(is_bad, F.col("rows"))))
-    per_part = per_key.groupBy("part").agg(F.sum("rows"), bad_rows, F.sum("usd"))
+    part = part.cast("string").alias("part")
+    if may_have_bad_key(rows, spec.key):
+        per_key = rows.groupBy(part, *spec.key).agg(
+            F.count("*").alias("rows"), F.sum(dollars).alias("usd")
+        )
+        is_bad = F.greatest(F.col("rows") > 1, *(F.isnull(name) for name in spec.key))
+        bad_rows = F.zeroifnull(F.sum(F.when(is_bad, F.col("rows"))))
+        per_part = per_key.groupBy("part").agg(F.sum("rows"), bad_rows, F.sum("usd"))
+    else:
+        per_part = rows.groupBy(part).agg(F.count("*"), F.lit(0), F.sum(dollars))
     return {name: counts for name, *counts in per_part.collect()}
 
 

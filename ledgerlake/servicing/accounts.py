@@ -14,19 +14,20 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ledgerlake.concurrency import run_together
+from ledgerlake.functions.dates import END_OF_TIME
 from ledgerlake.functions.money import money_sum
 from ledgerlake.lakehouse import tables
 from ledgerlake.lakehouse.changes import WEIGHT, added, netted, weighted
 from ledgerlake.lakehouse.upkeep import Step
 from ledgerlake.operators.history import type2_history
-from ledgerlake.payments.cleaning import SETTLED
 from ledgerlake.schemas import MONEY_TOTAL
 from ledgerlake.servicing.ledger import ACCOUNT, TERMS, receipts
-from ledgerlake.servicing.state import STATE_COLUMNS, turning_points, with_standing
+from ledgerlake.servicing.state import STATE_COLUMNS, turns_within, with_standing
 
 TABLES = (tables.LOAN_ACCOUNTS, tables.LOAN_STATE, tables.LOAN_STATUS_HISTORY)
 
@@ -51,6 +52,30 @@ def standing_on(accounts: DataFrame, day: date) -> DataFrame:
     return with_standing(credited, F.lit(day)).select(*STATE_COLUMNS)
 
 
+def turning_points_of(accounts: DataFrame) -> DataFrame:
+    """Each loan's standing on every ``day`` on which its status can change.
+
+    An account has its credits of one currency in order of date, so nothing is shuffled.
+    """
+
+    def extended(sums: Column, amount: Column) -> Column:
+        return F.array_append(sums, (F.element_at(sums, -1) + amount).cast(MONEY_TOTAL))
+
+    own = F.filter("subtotals", lambda paid: paid["currency"] == F.col("currency"))
+    loans = accounts.where(F.col("origination_date").isNotNull())
+    loans = loans.select(*ACCOUNT, *TERMS, F.coalesce(own, F.array()).alias("own"))
+    days, begins = F.col("own.payment_date"), F.col("origination_date")
+    nothing = F.array(F.lit(0)).cast(ArrayType(MONEY_TOTAL))
+    steps = F.arrays_zip(
+        F.array_prepend(days, begins),
+        F.array_append(days, F.lit(END_OF_TIME)),
+        F.aggregate("own.amount", nothing, extended),
+    )
+    spans = loans.select(*ACCOUNT, *TERMS, F.inline(steps).alias("span_from", "span_to", "paid"))
+    spans = spans.withColumn("span_from", F.greatest("span_from", begins))
+    return turns_within(spans.where(F.col("span_from") < F.col("span_to")))
+
+
 def advance(step: Step, since: date | None, as_of: date) -> DataFrame:
     """Take accounts, states and histories from one reporting date to the same or a later one.
 
@@ -71,8 +96,7 @@ def advance(step: Step, since: date | None, as_of: date) -> DataFrame:
         terms = netted(terms.unionByName(weighted(_loans_of(old))))
         accounts = step.scratch.keep(_accounts(added(terms), moves.unionByName(subtotals_of(old))))
 
-    points = turning_points(_loans_of(accounts), _payments_of(accounts))
-    points = step.scratch.keep(points.select("loan_id", "day", "loan_status"))
+    points = step.scratch.keep(turning_points_of(accounts).select("loan_id", "day", "loan_status"))
     has_come = F.col("day") <= as_of
     timers = points.where(~has_come).groupBy("loan_id").agg(F.min("day").alias("turns_on"))
     history = type2_history(points.where(has_come), ["loan_id"], "day", "loan_status")
@@ -126,9 +150,3 @@ def _accounts(loans: DataFrame, moves: DataFrame) -> DataFrame:
 
 def _loans_of(accounts: DataFrame) -> DataFrame:
     return accounts.where(F.col("origination_date").isNotNull()).select(*ACCOUNT, *TERMS)
-
-
-def _payments_of(accounts: DataFrame) -> DataFrame:
-    """Each subtotal as one settled payment."""
-    payments = subtotals_of(accounts).withColumnRenamed("loan_id", "loan_reference_id")
-    return payments.withColumn("status", F.lit(SETTLED))

@@ -100,11 +100,16 @@ def turning_points(
     Those are the origination, each day with a credit, and the day on which a stretch without
     credits reaches default. No other date needs to be looked at.
     """
+    points = turns_within(_paid_spans(loans, payments), default_days)
+    return points.where(F.col("day") <= F.lit(as_of))
+
+
+def turns_within(spans: DataFrame, default_days: int = DEFAULT_AFTER_DAYS) -> DataFrame:
+    """The turning points of loans that have ``paid`` a sum from ``span_from`` until ``span_to``."""
     start = F.col("span_from")
     defaults_on = F.date_add(due_date(oldest_unpaid()), default_days)
     slips = F.when((defaults_on > start) & (defaults_on < F.col("span_to")), defaults_on)
-    points = _sample_spans(_paid_spans(loans, payments), F.array(start, slips), default_days)
-    return points.where(F.col("day") <= F.lit(as_of))
+    return _sample_spans(spans, F.array(start, slips), default_days).dropna(subset="day")
 
 
 def status_history(
