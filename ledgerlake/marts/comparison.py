@@ -41,7 +41,7 @@ def row_differences(baseline: DataFrame, candidate: DataFrame, key: Sequence[str
         return F.when(~same, F.struct(F.lit(field.name).alias("column_name"), *values))
 
     left, right = (
-        rows.select(*key, F.struct(*baseline.columns).alias(name))
+        rows.select(*key, F.struct(*baseline.drop(*key).columns).alias(name))
         for name, rows in (("old", baseline), ("new", candidate))
     )
     compared = [difference(field) for field in baseline.schema if field.name not in key]

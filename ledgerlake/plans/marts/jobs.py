@@ -14,6 +14,8 @@ from ledgerlake import daily_run, end_of_day
 from ledgerlake.book import Book, BookSource, SourceBook, StoredBook, open_book
 from ledgerlake.concurrency import run_together
 from ledgerlake.lakehouse import DEFAULT_ENVIRONMENT, Lakehouse, TableSpec, tables
+from ledgerlake.lakehouse.silver import SilverLoad
+from ledgerlake.loans.pipeline import SILVER_LOAD as LOAN_LOAD
 from ledgerlake.marts import (
     branches,
     collections,
@@ -27,9 +29,12 @@ from ledgerlake.marts import (
 )
 from ledgerlake.operators.history import label_changes
 from ledgerlake.operators.quality import Rule, column_profile
+from ledgerlake.operators.ranking import resolving_repeats
 from ledgerlake.operators.timeseries import split_at
+from ledgerlake.payments.pipeline import SILVER_LOAD as PAYMENT_LOAD
 from ledgerlake.plans import REPORTING_DATE
 from ledgerlake.rates.conversion import payments_in_usd
+from ledgerlake.schemas import LINE_KEY
 from ledgerlake.sources.feeds import ARRIVAL_TIMES, read_feed
 from ledgerlake.sources.storage import materialize
 
@@ -73,16 +78,32 @@ def environment_diff(
 ) -> DataFrame:
     """Compare the gold tables built from what had arrived by a date with those built from all.
 
+    Both are written once and read whole, so no table is shuffled into date partitions.
     :func:`ledgerlake.marts.comparison.compare_environments` compares two real environments.
     """
 
     def filled(environment: str, before: date | None) -> Lakehouse:
-        known = SourceBook(spark, source, before)
-        book = StoredBook(_with_silver(Lakehouse(spark, None, environment), known, *_CLEAN_TABLES))
-        pipeline.load_currencies(book.lake, known.currencies)
+        known, lake = SourceBook(spark, source, before), Lakehouse(spark, None, environment)
+        book = StoredBook(lake)
+
+        def store_clean(load: SilverLoad, feed: str) -> None:
+            valid = load.check(known.feed(feed)).valid
+            with resolving_repeats(valid, load.silver.key, load.resolve) as winners:
+                lake.store(replace(load.silver, dated_by=None), winners.drop(*LINE_KEY))
+
+        def store_mart(spec: TableSpec) -> None:
+            lake.store(replace(spec, dated_by=None), pipeline.MARTS[spec](book, as_of))
+
+        cleaning = [
+            partial(store_clean, LOAN_LOAD, "loan_records"),
+            partial(store_clean, PAYMENT_LOAD, "payment_records"),
+            partial(lake.store, tables.FX_SILVER, known.quotes),
+        ]
+        run_together(spark, cleaning)
+        pipeline.load_currencies(lake, known.currencies)
         book.store_rates()
-        _store_marts(book.lake, book, pipeline.MARTS, as_of)
-        return book.lake
+        run_together(spark, [partial(store_mart, spec) for spec in pipeline.MARTS])
+        return lake
 
     builds = [partial(filled, "baseline", cutoff), partial(filled, "candidate", None)]
     return comparison.compare_environments(*run_together(spark, builds))
