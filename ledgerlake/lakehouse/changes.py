@@ -41,6 +41,11 @@ def added(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(WEIGHT) > 0).drop(WEIGHT)
 
 
+def removed(changes: DataFrame) -> DataFrame:
+    """The rows that netted changes take away."""
+    return changes.where(F.col(WEIGHT) < 0).drop(WEIGHT)
+
+
 class ChangeLog:
     """One folder of changes for each write. Nothing is logged until someone asks for a position."""
 

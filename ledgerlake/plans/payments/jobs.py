@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.book import BookSource, open_book
-from ledgerlake.lakehouse import Lakehouse
+from ledgerlake.lakehouse import Lakehouse, tables
+from ledgerlake.lakehouse.changes import added, removed
+from ledgerlake.operators.bloom import split_by_scope
 from ledgerlake.operators.history import deleted_rows, label_changes
 from ledgerlake.operators.timeseries import split_at
 from ledgerlake.payments import all_sources, cleaning, matching, monitoring, pipeline, uploads
@@ -83,11 +85,18 @@ def payments_reupload_refresh(spark: SparkSession, source: str) -> DataFrame:
     shown = [*PAYMENT_KEY, "amount", "currency", "status", "transaction_timestamp", "upload_id"]
     pipeline.SILVER_LOAD.ingest(lake, _records(spark, source))
     pipeline.archive_uploads(lake, first_versions(files))
-    first = materialize(all_sources.refresh(lake).select(*shown, *LINE_KEY))
+    all_sources.refresh(lake)
+    log = lake.open_for_update(tables.ALL_PAYMENTS).change_log()
+    first = log.position()
     pipeline.archive_uploads(lake, files)
-    final = all_sources.refresh(lake).select(first.columns)
-    stored = label_changes(first, final, PAYMENT_KEY, label="action", same="kept").drop("previous")
-    return stored.unionByName(deleted_rows(first, final, PAYMENT_KEY, "action")).drop(*LINE_KEY)
+    final = all_sources.refresh(lake)
+    changes = materialize(log.since(first, final))
+    old, new = (side(changes).select(*shown, *LINE_KEY) for side in (removed, added))
+    labelled = label_changes(old, new, PAYMENT_KEY, label="action", same="kept").drop("previous")
+    changed = labelled.unionByName(deleted_rows(old, new, PAYMENT_KEY, "action")).drop(*LINE_KEY)
+    near, others = split_by_scope(final.select(*shown), new.select(*PAYMENT_KEY))
+    kept = others.unionByName(near.join(new, list(PAYMENT_KEY), "left_anti"))
+    return changed.unionByName(kept.withColumn("action", F.lit("kept")))
 
 
 def read_payment_files(spark: SparkSession, source: str) -> DataFrame:
